@@ -1,0 +1,64 @@
+"""Running sums and maxima over groups of any size.
+
+A plain window sorts a whole group in one task. Here the caller also names a *block*, a value that never falls along
+the ordering, such as a slice of time or a band of amounts. Rows are windowed within their block, and a second window
+over one summary row per block supplies what the earlier blocks of the group contribute.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetledger.functions import ColumnOrName, as_column
+
+
+def running_sums(
+    rows: DataFrame, columns: Sequence[str], *, groups: Sequence[str], block: ColumnOrName, order: Sequence[str]
+) -> DataFrame:
+    """Per column, add ``<column>_before``, its sum over the group's earlier rows, and ``<column>_overall``."""
+
+    def add(left: Column, right: Column) -> Column:
+        return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+    return _running(rows, columns, groups, block, order, F.sum, add)
+
+
+def running_maxima(
+    rows: DataFrame, columns: Sequence[str], *, groups: Sequence[str], block: ColumnOrName, order: Sequence[str]
+) -> DataFrame:
+    """Like :func:`running_sums` for maxima; ``<column>_before`` is null on the first row of a group."""
+    return _running(rows, columns, groups, block, order, F.max, F.greatest)
+
+
+def _running(
+    rows: DataFrame,
+    columns: Sequence[str],
+    groups: Sequence[str],
+    block: ColumnOrName,
+    order: Sequence[str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    # Structs are equal even where their fields are null, so null groups join, on the partitioning of the window.
+    blocked = rows.withColumn("_block", F.struct(*groups, as_column(block).alias("_position")))
+
+    whole_group = Window.partitionBy(*(f"_block.{group}" for group in groups))
+    earlier_blocks = whole_group.orderBy("_block._position").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy("_block")
+        .agg(*(aggregate(name).alias(name) for name in columns))
+        .select(
+            "_block",
+            *(aggregate(name).over(earlier_blocks).alias(f"_{name}_carried") for name in columns),
+            *(aggregate(name).over(whole_group).alias(f"{name}_overall") for name in columns),
+        )
+    )
+
+    earlier_rows = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = blocked.withColumns({f"_{name}_within": aggregate(name).over(earlier_rows) for name in columns})
+    return within.join(carried, "_block", "left").select(
+        *rows.columns,
+        *(combine(F.col(f"_{name}_within"), F.col(f"_{name}_carried")).alias(f"{name}_before") for name in columns),
+        *(f"{name}_overall" for name in columns),
+    )
