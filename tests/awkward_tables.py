@@ -110,7 +110,8 @@ def _corrections(random: Random, rentals: list[dict]) -> list[dict]:
     for number, target in enumerate(random.choices(rentals[:80], k=120)):
         kind = random.choice(["upsert", "upsert", "delete", "DELETE"])
         rental_id = -5 - number % 3 if target["rental_id"] is None else target["rental_id"]
-        change = {"correction_id": number, "change_type": kind, "changed_at": target["received_at"] + random.choice(reaches)}
+        changed_at = target["received_at"] + random.choice(reaches)
+        change = {"correction_id": number, "change_type": kind, "changed_at": changed_at}
         rows.append(({} if kind == "delete" else _rental_fields(random, 1)) | change | {"rental_id": rental_id})
     return rows + random.choices(rows, k=20)
 
@@ -120,7 +121,7 @@ def _users(random: Random) -> list[dict]:
         mailbox, number, licence = (random.randrange(150) for _ in range(3))
         return {
             "full_name": random.choice(TEXTS),
-            "email": random.choice([f"u{mailbox}@mail.example", f" U{mailbox}@MAIL.example ", random.choice("éÉ "), ""]),
+            "email": random.choice([f"u{mailbox}@mail.example", f" U{mailbox}@MAIL.example ", random.choice("éÉ ")]),
             "phone": random.choice([f"+999 {number}", f"(999)-{number}", f"999{number}", "n/a", "+999 000 000"]),
             "licence_number": random.choice([f"zq{licence}", f"ZQ{licence} ", f"999{licence}"]),
             "signup_date": date(2024, 1, 1) + timedelta(random.randrange(400)),

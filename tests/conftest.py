@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetledger.session import session_builder, sql_settings
-from tests.helpers import LARGE_SCALE_SETTINGS
+from tests.awkward_tables import awkward_tables
+from tests.helpers import LARGE_SCALE_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,14 @@ def at_large_scale(spark: SparkSession) -> Iterator[None]:
     """Make small frames take the paths of large ones."""
     with sql_settings(spark, LARGE_SCALE_SETTINGS):
         yield
+
+
+@pytest.fixture(scope="session")
+def folders(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Folders of input tables by name: two samples, the awkward tables, and tables without rows."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }

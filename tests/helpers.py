@@ -96,3 +96,11 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected: Dat
 def data_files(folder: str | Path) -> dict[Path, int]:
     """Every data file under a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stop("stopped on purpose")

@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fleetledger.registry import all_queries, equivalent_sql
-from tests.awkward_tables import awkward_tables
-from tests.helpers import LARGE_SCALE_SETTINGS, assert_rows, run_sql, write_tables
+from tests.helpers import LARGE_SCALE_SETTINGS, assert_rows, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
@@ -18,15 +17,6 @@ SETTINGS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(data_root, tmp_path_factory):
-    return {
-        "sample": str(data_root / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The future result of every selected case. One query at a time would leave most cores idle."""
@@ -48,6 +38,7 @@ def results(request, spark, folders):
 def test_query_matches_sql(name, tables, folders, results):
     expected = run_sql(folders[tables], equivalent_sql(QUERIES[name]))
     actual = results[name, tables].result()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
     assert tables == "empty" or len(expected) > 0
