@@ -2,5 +2,5 @@
 
 Rentals are aggregated before any window or join sees them. A window partition then holds one row per day, month or
 desk, a size that does not grow with the number of rentals. Where single rentals have to be put in order, the work
-goes through :mod:`fleetledger.operators.running`.
+goes through :mod:`fleetledger.operators.timelines`.
 """

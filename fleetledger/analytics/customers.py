@@ -8,8 +8,8 @@ from fleetledger.functions.money import cents, sum_or_zero
 from fleetledger.functions.times import day_label, month_label, month_number
 from fleetledger.kpis.users import user_days
 from fleetledger.operators.cooccurrence import cooccurrence
-from fleetledger.operators.ranking import distribution, nearest_rank_quantiles, top_per_group
-from fleetledger.operators.skew import lookup
+from fleetledger.operators.quantiles import nearest_rank_quantiles
+from fleetledger.operators.ranking import top_per_group, with_standing
 from fleetledger.sources.scratch import materialize
 
 _ACTIVITY_WINDOWS = (1, 7, 30)
@@ -53,10 +53,10 @@ def rfm_scores(rentals: DataFrame) -> DataFrame:
     by_score = quintiles.select(F.map_from_entries(F.collect_list(F.struct("score", F.struct(*_QUINTILES)))))
 
     def score(name: str) -> Column:
-        limits = F.col("quintiles")[name]
-        return sum(((merits[name] > limits[quintile]).cast("int") for quintile in _QUINTILES), start=1).alias(name)
+        exceeded = " + ".join(f"int({name} > quintiles['{name}'].{quintile})" for quintile in _QUINTILES)
+        return F.expr(f"1 + {exceeded} AS {name}")
 
-    return users.withColumn("quintiles", by_score.scalar()).select(
+    return users.withColumns(merits | {"quintiles": by_score.scalar()}).select(
         "user_id",
         F.datediff(users.select(F.max("last_day")).scalar(), "last_day").alias("recency_days"),
         "frequency",
@@ -68,18 +68,13 @@ def rfm_scores(rentals: DataFrame) -> DataFrame:
 def spend_concentration(rentals: DataFrame) -> DataFrame:
     """Users with positive spending, ranked, with the share of revenue from them and all who spent at least as much."""
     spenders = materialize(
-        rentals.where(F.col("user_id").isNotNull())
+        rentals.where("user_id IS NOT NULL")
         .groupBy("user_id")
-        .agg((-cents(F.sum("total_amount"))).alias("negated_cents"))
-        .where(F.col("negated_cents") < 0)
+        .agg(cents(F.sum("total_amount")).alias("cents"))
+        .where("cents > 0")
     )
-    standings = distribution(spenders, "negated_cents").select(
-        "negated_cents",
-        (F.col("copies_before") + 1).alias("spend_rank"),
-        ((F.col("mass_before") + F.col("mass")) / F.col("mass_overall")).alias("cumulative_share"),
-    )
-    return lookup(spenders, standings, "negated_cents").select(
-        "user_id", (F.col("negated_cents") / -100).alias("total_spent"), "spend_rank", "cumulative_share"
+    return with_standing(spenders, F.col("cents")).selectExpr(
+        "user_id", "cents / 100 AS total_spent", "rank AS spend_rank", "cumulative_share"
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import day_label, ends_after_start, epoch_micros, from_epoch_micros
+from fleetledger.functions import all_present
+from fleetledger.functions.times import SECONDS_PER_HOUR, day_label, ends_after_start, epoch_seconds, period_number
 from fleetledger.kpis.locations import desk_days
 from fleetledger.kpis.vehicles import listed_fleet
-from fleetledger.operators.running import running_sums
-from fleetledger.operators.skew import with_time_slice
+from fleetledger.operators.ranking import top_per_group
+from fleetledger.operators.skew import lookup
 
 
 def weekday_hour_demand(rentals: DataFrame) -> DataFrame:
@@ -74,23 +75,36 @@ def vehicle_type_mix(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
 def peak_concurrent_rentals(rentals: DataFrame) -> DataFrame:
     """The most rentals that were out at once from each location, and when that first happened.
 
-    Pickups count up and returns count down. Both are netted per instant, so a return and a pickup at the same
-    moment do not overlap.
+    Pickups count up and returns count down. Counts per hour rule out nearly all of a busy location's time, so only
+    the events of its few fullest hours are shuffled and put in order. They are netted per instant, so a return and
+    a pickup at the same moment do not overlap.
     """
-    pickup = F.struct(epoch_micros("rental_start_time").alias("at"), F.lit(1).alias("change"))
-    dropoff = F.struct(epoch_micros("rental_end_time").alias("at"), F.lit(-1).alias("change"))
-    events = rentals.where(F.col("pickup_location").isNotNull() & ends_after_start()).select(
-        "pickup_location", F.inline(F.array(pickup, dropoff))
+    events = (
+        rentals.where(all_present("pickup_location") & ends_after_start())
+        .selectExpr("pickup_location", "posexplode(array(rental_end_time, rental_start_time)) AS (is_pickup, at)")
+        .withColumn("change", F.expr("2 * is_pickup - 1"))
+        .withColumn("hour", period_number(epoch_seconds("at"), SECONDS_PER_HOUR))
     )
-    instants = (
-        with_time_slice(events, "pickup_location", "at")
-        .groupBy("pickup_location", "time_slice", "at")
+    in_hour = Window.partitionBy("pickup_location", "hour").orderBy("at")
+    levels = (
+        lookup(events, _possible_peak_hours(events), "pickup_location", "hour")
+        .where("out_before IS NOT NULL")
+        .groupBy("pickup_location", "hour", "out_before", "at")
         .agg(F.sum("change").alias("change"))
+        .withColumn("out", F.col("out_before") + F.sum("change").over(in_hour))
     )
-    levels = running_sums(instants, ["change"], groups=["pickup_location"], block="time_slice", order=["at"])
-    first_reached = levels.groupBy("pickup_location", (F.col("change_before") + F.col("change")).alias("out")).agg(
-        F.min("at").alias("at")
-    )
-    return first_reached.groupBy("pickup_location").agg(
-        F.max("out").alias("peak_rentals"), from_epoch_micros(F.max_by("at", "out")).alias("first_peak_at")
+    peaks = top_per_group(levels, 1, ["pickup_location"], [F.desc("out"), "at"])
+    return peaks.selectExpr("pickup_location", "out AS peak_rentals", "at AS first_peak_at")
+
+
+def _possible_peak_hours(events: DataFrame) -> DataFrame:
+    """The hours whose pickups could lift ``out_before``, the number out at their start, to the best at any hour's end."""
+    location = Window.partitionBy("pickup_location")
+    return (
+        events.groupBy("pickup_location", "hour")
+        .agg(F.sum("change").alias("change"), F.sum("is_pickup").alias("pickups"))
+        .withColumn("out_after", F.sum("change").over(location.orderBy("hour")))
+        .withColumns({"out_before": F.expr("out_after - change"), "best": F.max("out_after").over(location)})
+        .where("pickups > 0 AND out_before + pickups >= best")
+        .select("pickup_location", "hour", "out_before")
     )

@@ -1,15 +1,15 @@
 """What each vehicle's timeline shows: time on rent, idle time and double bookings.
 
-Timelines are cut into slices, so a placeholder vehicle id with a large share of all records is spread over many tasks.
+Long timelines are cut into slices, so a placeholder vehicle id with a large share of all records is spread over many
+tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import all_present
-from fleetledger.functions.times import MICROS_PER_HOUR, ends_after_start, epoch_micros, from_epoch_micros, month_label
-from fleetledger.operators.running import running_maxima, running_sums
-from fleetledger.operators.skew import with_time_slice
+from fleetledger.functions.times import ends_after_start, hours_between, month_label, month_number, month_start
+from fleetledger.operators.timelines import Timelines
 from fleetledger.sources.scratch import materialize
 
 # Ranges of booking numbers are expanded in chunks of this length, which bounds the size of the arrays.
@@ -17,67 +17,58 @@ _CHUNK = 65_536
 
 
 def _periods(rentals: DataFrame, *columns: str) -> DataFrame:
-    """Rentals with a vehicle, the given columns and a positive length; ``start`` and ``end`` are in microseconds."""
-    return rentals.where(all_present("vehicle_id", *columns) & ends_after_start()).select(
-        "vehicle_id",
-        epoch_micros("rental_start_time").alias("start"),
-        epoch_micros("rental_end_time").alias("end"),
-        *columns,
+    """The ``start`` and ``end`` of the rentals that have a vehicle, the given columns and a positive length."""
+    return rentals.where(all_present("vehicle_id", *columns) & ends_after_start()).selectExpr(
+        "vehicle_id", "rental_start_time AS start", "rental_end_time AS end", *columns
     )
 
 
 def monthly_utilization(rentals: DataFrame) -> DataFrame:
     """The hours and the share of each month that each vehicle was out. Time in several records counts once."""
-    periods = (
-        with_time_slice(_periods(rentals), "vehicle_id", "start")
-        .groupBy("vehicle_id", "time_slice", "start")
-        .agg(F.max("end").alias("end"))
-    )
     # Each period keeps the part that no earlier one has covered, which leaves pieces that do not overlap.
     pieces = (
-        running_maxima(periods, ["end"], groups=["vehicle_id"], block="time_slice", order=["start"])
+        Timelines.of(_periods(rentals), "vehicle_id", ["start"])
+        .without_heavy_copies()
+        .running_maxima("end")
         .withColumn("start", F.greatest("start", "end_before"))
-        .where(F.col("start") < F.col("end"))
+        .where("start < end")
+        .withColumns({"first_month": month_number("start"), "last_month": month_number("end")})
     )
-
-    def month_of(micros: Column) -> Column:
-        return F.trunc(from_epoch_micros(micros).cast("date"), "month")
-
-    months = F.sequence(month_of(F.col("start")), month_of(F.col("end") - 1), F.expr("INTERVAL 1 MONTH"))
-    in_month = F.least("end", epoch_micros(F.add_months("month", 1))) - F.greatest("start", epoch_micros("month"))
+    month = F.col("month")
+    since = F.when(month == F.col("first_month"), F.col("start")).otherwise(month_start(month))
+    until = F.when(month == F.col("last_month"), F.col("end")).otherwise(month_start(month + 1))
     busy = (
-        pieces.withColumn("month", F.explode(months))
+        pieces.withColumn("month", F.explode(F.sequence("first_month", "last_month")))
         .groupBy("vehicle_id", "month")
-        .agg((F.sum(in_month) / MICROS_PER_HOUR).alias("busy_hours"))
+        .agg(F.sum(hours_between(since, until)).alias("busy_hours"))
+        # A rental that ends on the stroke of a new month has no time in it.
+        .where("busy_hours > 0")
+        .withColumn("month", month_start(month))
     )
     return busy.select(
         "vehicle_id",
         month_label("month").alias("rental_month"),
         "busy_hours",
-        (F.col("busy_hours") / (24 * F.dayofmonth(F.last_day("month")))).alias("utilization"),
+        F.expr("least(busy_hours / (24 * day(last_day(month))), 1) AS utilization"),
     )
 
 
 def turnaround(rentals: DataFrame) -> DataFrame:
     """Per return location, how long vehicles stood until their next trip and how often that began elsewhere."""
     order = ["start", "end", "pickup_location", "dropoff_location"]
-    trips = (
-        with_time_slice(_periods(rentals, "pickup_location", "dropoff_location"), "vehicle_id", "start")
-        .distinct()
-        .withColumn("trip", F.struct(*order))
-    )
-    # The greatest of a vehicle's earlier trips is the one just before.
-    consecutive = running_maxima(trips, ["trip"], groups=["vehicle_id"], block="time_slice", order=order)
-    idle_hours = F.greatest(F.col("start") - F.col("trip_before.end"), F.lit(0)) / MICROS_PER_HOUR
-    returned_at = F.col("trip_before.dropoff_location")
+    trips = Timelines.of(_periods(rentals, "pickup_location", "dropoff_location"), "vehicle_id", order)
     return (
-        consecutive.where(F.col("trip_before").isNotNull())
-        .groupBy(returned_at.alias("dropoff_location"))
+        trips.without_heavy_copies()
+        .with_previous()
+        # This leaves out a vehicle's first trip and every repeat of a trip.
+        .where(F.col("previous") != F.struct(*order))
+        .withColumn("idle_hours", F.greatest(hours_between("previous.end", "start"), F.lit(0)))
+        .groupBy("previous.dropoff_location")
         .agg(
             F.count("*").alias("turnarounds"),
-            F.avg(idle_hours).alias("avg_idle_hours"),
-            F.max(idle_hours).alias("max_idle_hours"),
-            F.count_if(F.col("pickup_location") != returned_at).alias("relocations"),
+            F.avg("idle_hours").alias("avg_idle_hours"),
+            F.max("idle_hours").alias("max_idle_hours"),
+            F.count_if(F.expr("pickup_location != previous.dropoff_location")).alias("relocations"),
         )
     )
 
@@ -89,49 +80,51 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
     vehicle's bookings numbered by start, a booking overlaps exactly those from the next number up to the last that
     starts before it ends. Partners are fetched by number, so no pair is formed that is not part of the result.
     """
-    bookings = materialize(_numbered_conflicts(rentals))
-    first, last, chunk = F.col("number") + 1, F.col("last_partner"), F.col("chunk")
+    bookings = materialize(_numbered(materialize(_conflicting_bookings(rentals))))
     earlier = (
-        bookings.where(first <= last)
-        .withColumn("chunk", F.explode(F.sequence(first, last, F.lit(_CHUNK))))
-        .select(
+        bookings.where("number < last_partner")
+        .selectExpr("*", f"explode(sequence(number + 1, last_partner, {_CHUNK})) AS chunk")
+        .selectExpr(
             "vehicle_id",
-            F.explode(F.sequence(chunk, F.least(chunk + (_CHUNK - 1), last))).alias("number"),
-            F.col("rental_id").alias("earlier_id"),
-            F.col("end").alias("earlier_end"),
+            f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, last_partner))) AS number",
+            "rental_id AS earlier_id",
+            "end AS earlier_end",
         )
     )
-    return earlier.join(bookings, ["vehicle_id", "number"]).select(
+    return earlier.join(bookings, ["vehicle_id", "number"]).selectExpr(
         "vehicle_id",
-        F.least("earlier_id", "rental_id").alias("rental_id_a"),
-        F.greatest("earlier_id", "rental_id").alias("rental_id_b"),
-        from_epoch_micros("start").alias("overlap_start"),
-        from_epoch_micros(F.least("earlier_end", "end")).alias("overlap_end"),
+        "least(earlier_id, rental_id) AS rental_id_a",
+        "greatest(earlier_id, rental_id) AS rental_id_b",
+        "start AS overlap_start",
+        "least(earlier_end, end) AS overlap_end",
     )
 
 
-def _numbered_conflicts(rentals: DataFrame) -> DataFrame:
-    """The bookings that overlap another, with their ``number`` and that of their ``last_partner``."""
-    bookings = (
-        _periods(rentals, "rental_id")
-        .groupBy("vehicle_id", "rental_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+def _conflicting_bookings(rentals: DataFrame) -> DataFrame:
+    """The bookings that may overlap another: all that do, and the last of each slice, whose successor is not at hand."""
+    records = _periods(rentals, "rental_id")
+    bookings = records.groupBy("vehicle_id", "rental_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    timelines = Timelines.of(bookings, "vehicle_id", ["start", "rental_id"], key_source=records)
+    return (
+        timelines.running_maxima("end")
+        .withColumn("next_start", F.lead("start").over(timelines.slice_window()))
+        .where("end_before > start OR coalesce(next_start < end, time_slice IS NOT NULL)")
+        .select(*bookings.columns)
     )
+
+
+def _numbered(bookings: DataFrame) -> DataFrame:
+    """The bookings with their ``number`` and that of their ``last_partner``, the last to start before they end."""
     # An end sorts before a start at the same instant, so back-to-back bookings do not overlap.
-    events = bookings.select("vehicle_id", "rental_id", F.posexplode(F.array("end", "start")).alias("starts", "at"))
-    swept = running_sums(
-        with_time_slice(events.withColumn("ends", 1 - F.col("starts")), "vehicle_id", "at"),
-        ["starts", "ends"],
-        groups=["vehicle_id"],
-        block="time_slice",
-        order=["at", "starts", "rental_id"],
-    )
-    others_out = F.col("starts_before") - F.col("ends_before") - F.col("ends")
-    numbered = swept.groupBy("vehicle_id", "rental_id").agg(
-        F.min("at").alias("start"),
-        F.max("at").alias("end"),
-        (F.min("starts_before") + 1).alias("number"),
-        F.max("starts_before").alias("last_partner"),
-        F.max(others_out).alias("others_out"),
+    events = bookings.selectExpr("vehicle_id", "rental_id", "posexplode(array(end, start)) AS (starts, at)")
+    return (
+        Timelines.of(events, "vehicle_id", ["at", "starts", "rental_id"])
+        .running_sums("starts")
+        .groupBy("vehicle_id", "rental_id")
+        .agg(
+            F.min("at").alias("start"),
+            F.max("at").alias("end"),
+            (F.min("starts_before") + 1).alias("number"),
+            F.max("starts_before").alias("last_partner"),
+        )
     )
-    return numbered.where((F.col("others_out") > 0) | (F.col("last_partner") > F.col("number"))).drop("others_out")

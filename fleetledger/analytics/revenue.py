@@ -1,5 +1,7 @@
 """Revenue by place and over time."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,32 +17,41 @@ from fleetledger.functions.times import (
     period_number,
 )
 from fleetledger.kpis.locations import desk_days
-from fleetledger.operators.ranking import percentiles
+from fleetledger.operators.quantiles import percentiles
 from fleetledger.operators.skew import lookup
 
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
-# The grains of the regional rollup, by the number of columns that are rolled up.
-_GRAINS = ["location", "city", "region", "all"]
+# The places to which a desk belongs, from widest to narrowest, and how many of them each grain of the rollup keeps.
+_HIERARCHY = ("region_name", "city", "pickup_location")
+_GRAINS = {"all": 0, "region": 1, "city": 2, "location": 3}
 
 
 def regional_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
-    """Transactions, revenue and exact distinct users per location, city and region, and in total."""
-    per_user = rentals.groupBy("pickup_location", "user_id").agg(
-        F.count("rental_id").alias("transactions"), F.sum("total_amount").alias("revenue")
+    """Transactions, revenue and exact distinct users per location, city and region, and in total.
+
+    ``rollup`` would shuffle every user once per grain. Here rentals are reduced to one row per user and desk, and
+    those are brought together by user, after which all four grains are counted where the rows lie.
+    """
+    per_desk = rentals.groupBy("pickup_location", "user_id").agg(
+        F.count("rental_id").alias("total_transactions"), F.sum("total_amount").alias("total_revenue")
     )
-    places = locations.select(F.col("location_id").alias("pickup_location"), "region_name", "city")
-    hierarchy = ["region_name", "city", "pickup_location"]
+    places = locations.selectExpr("location_id AS pickup_location", "region_name", "city")
+
+    def group(grain: str, depth: int) -> Column:
+        columns = (name if level < depth else f"NULL AS {name}" for level, name in enumerate(_HIERARCHY))
+        return F.expr(f"struct('{grain}' AS grain, {', '.join(columns)})")
+
+    figures = ("total_transactions", "total_revenue")
+    sums = [F.sum(name).alias(name) for name in figures]
     return (
-        lookup(per_user, places, "pickup_location")
-        .rollup(*hierarchy)
-        .agg(
-            F.get(F.lit(_GRAINS), F.bit_count(F.grouping_id())).alias("grain"),
-            F.sum("transactions").alias("total_transactions"),
-            F.sum("revenue").alias("total_revenue"),
-            F.count_distinct("user_id").alias("unique_users"),
-        )
-        .select("grain", *hierarchy, "total_transactions", "total_revenue", "unique_users")
+        lookup(per_desk, places, "pickup_location", key_source=rentals)
+        .repartition("user_id")
+        .select("user_id", *figures, F.inline(F.array(*starmap(group, _GRAINS.items()))))
+        .groupBy("user_id", "grain", *_HIERARCHY)
+        .agg(*sums)
+        .groupBy("grain", *_HIERARCHY)
+        .agg(*sums, F.count("user_id").alias("unique_users"))
     )
 
 

@@ -1,8 +1,5 @@
 """Column expressions shared by all jobs. They are built from Spark's own functions and stay in the JVM."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,4 +13,4 @@ def as_column(column: ColumnOrName) -> Column:
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed down to the scan."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))

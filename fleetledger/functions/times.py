@@ -15,8 +15,6 @@ MICROS_PER_HOUR = 1_000_000 * SECONDS_PER_HOUR
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_SECONDS_FROM_YEAR_ONE_TO_EPOCH = 719_162 * SECONDS_PER_DAY
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
@@ -35,17 +33,22 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 
-def period_number(micros: ColumnOrName, period_micros: int) -> Column:
-    """The number of the period in which an instant lies, when time is cut into equal periods from 1970 on."""
-    period = F.lit(period_micros)
-    return F.call_function("div", as_column(micros) - F.pmod(micros, period), period)
+def period_number(instant: ColumnOrName, length: int) -> Column:
+    """The number of the period in which an instant lies, with the instant and the periods' length in one unit."""
+    period = F.lit(length)
+    return F.call_function("div", as_column(instant) - F.pmod(instant, period), period)
 
 
-def epoch_seconds(time: ColumnOrName) -> Column:
+def epoch_seconds(column: str) -> Column:
     """Seconds since 1970 of a time whose fraction of a second has been cut off."""
-    # The cast truncates towards zero. Counting from year one makes that a cut for times before 1970 as well.
-    since_year_one = (as_column(time).cast("timestamp_ntz") - F.expr(_YEAR_ONE)).cast("long")
-    return since_year_one - _SECONDS_FROM_YEAR_ONE_TO_EPOCH
+    # unix_timestamp is a plain division, far cheaper than subtracting times, but before 1970 it rounds fractions up.
+    time = f"CAST({column} AS TIMESTAMP_NTZ)"
+    return F.expr(f"unix_timestamp({time}) - IF({time} < {_EPOCH} AND extract(SECOND FROM {time}) % 1 > 0, 1, 0)")
+
+
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The fractional hours from one time to another, fractions of seconds included."""
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND)) / MICROS_PER_HOUR
 
 
 def duration_seconds() -> Column:
@@ -70,7 +73,7 @@ def ends_after_start() -> Column:
 
 def arrival_delay_hours() -> Column:
     """How long after the return a record was received, fractions of seconds included."""
-    return (epoch_micros("received_at") - epoch_micros("rental_end_time")) / MICROS_PER_HOUR
+    return hours_between("rental_end_time", "received_at")
 
 
 def rental_day() -> Column:
@@ -91,3 +94,8 @@ def month_label(day: ColumnOrName) -> Column:
 def month_number(day: ColumnOrName) -> Column:
     """A running number of a date's month, so that calendar months can be subtracted."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_start(number: Column) -> Column:
+    """The first day of the month with that :func:`month_number`."""
+    return F.add_months(F.expr("DATE '2000-01-01'"), number - 2000 * 12)

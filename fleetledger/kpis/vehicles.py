@@ -8,6 +8,7 @@ from fleetledger.functions.money import cents
 from fleetledger.functions.times import duration_seconds, total_hours
 from fleetledger.operators.ranking import with_descending_rank
 from fleetledger.operators.skew import lookup
+from fleetledger.sources.scratch import materialize
 
 
 def listed_fleet(vehicles: DataFrame, *attributes: str) -> DataFrame:
@@ -19,9 +20,9 @@ def listed_fleet(vehicles: DataFrame, *attributes: str) -> DataFrame:
     return vehicles.select("vehicle_id", vehicle_type.alias("vehicle_type"), *attributes).distinct()
 
 
-def with_vehicle_type(rows: DataFrame, vehicles: DataFrame, *attributes: str) -> DataFrame:
-    """Add the columns of :func:`listed_fleet` to rows with a ``vehicle_id``; they are null for unlisted vehicles."""
-    return lookup(rows, listed_fleet(vehicles, *attributes), "vehicle_id")
+def with_vehicle_type(rows: DataFrame, vehicles: DataFrame, *, reused: bool = False) -> DataFrame:
+    """Add the ``vehicle_type`` of :func:`listed_fleet` to rows with a ``vehicle_id``; null for unlisted vehicles."""
+    return lookup(rows, listed_fleet(vehicles), "vehicle_id", reused=reused)
 
 
 def _vehicle_figures(rentals: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def duration_by_vehicle_type(rentals: DataFrame, vehicles: DataFrame) -> DataFra
 
 def vehicle_performance(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every listed vehicle, rented or not, with its figures and its rank by revenue within its type."""
-    figures = (
+    figures = materialize(
         listed_fleet(vehicles)
         .join(_vehicle_figures(rentals).drop("timed_rentals"), "vehicle_id", "left")
         .fillna(0, ["total_transactions", "total_revenue", "total_hours"])

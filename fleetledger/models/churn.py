@@ -2,8 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +64,10 @@ def fit_churn_model(training: DataFrame) -> Column:
     labelled = training.select(
         array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("churned").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients)), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    # With so few features Newton's method settles in a handful of passes, where gradient descent takes dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(labelled)
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def predict_churn(rentals: DataFrame, cutoff: str, horizon_days: int = 90) -> DataFrame:

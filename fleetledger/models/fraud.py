@@ -5,15 +5,20 @@ Each signal measures one way of being odd. Its *surprise* is minus the logarithm
 least as odd in that way, which puts all signals on one scale. The score is the sum of the surprises.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.analytics.routes import ROUTE
 from fleetledger.functions import all_present
+from fleetledger.functions.numbers import signed_log
 from fleetledger.functions.times import duration_hours, rental_day
 from fleetledger.kpis.vehicles import with_vehicle_type
 from fleetledger.operators.ranking import with_descending_rank
 from fleetledger.operators.skew import lookup
+from fleetledger.session import side_by_side
 from fleetledger.sources.scratch import materialize
 
 SIGNALS = ("price", "duration", "route", "spend_jump", "account_age")
@@ -39,69 +44,86 @@ def suspicious_rentals(rentals: DataFrame, users: DataFrame, vehicles: DataFrame
     A signal that cannot be measured for lack of data adds nothing.
     """
     signals = materialize(_binned_signals(rentals, users, vehicles))
-    oddest_first = Window.partitionBy("signal").orderBy(F.desc("bin"))
-    surprise = F.log(F.sum("count").over(Window.partitionBy("signal")) / F.sum("count").over(oddest_first))
-    surprises = materialize(
-        signals.unpivot([], list(SIGNALS), "signal", "bin")
-        .where(F.col("bin").isNotNull())
-        .groupBy("signal", "bin")
-        .count()
-        .withColumn("surprise", surprise)
+    surprises = _surprises(signals)
+    columns = [f"{name}_surprise" for name in SIGNALS]
+    named = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in SIGNALS)
+    scored = signals.select(*_CARRIED, *(surprises[name].alias(f"{name}_surprise") for name in SIGNALS)).selectExpr(
+        "*", f"{' + '.join(columns)} AS suspicion_score"
     )
+    ranked = with_descending_rank(scored, "suspicion_rank", F.col("suspicion_score"))
+    return ranked.withColumn("main_signal", F.expr(f"greatest({named}).name"))
 
-    columns = {name: f"{name}_surprise" for name in SIGNALS}
-    scored = signals
-    for name, column in columns.items():
-        table = surprises.where(F.col("signal") == name).select("bin", "surprise").toDF(name, column)
-        scored = lookup(scored, table, name, key_source=signals)
-    largest = F.greatest(*(F.struct(F.col(column).alias("size"), F.lit(name).alias("name")) for name, column in columns.items()))
-    scored = scored.fillna(0.0, list(columns.values())).select(
-        *_CARRIED,
-        *columns.values(),
-        sum(map(F.col, columns.values())).alias("suspicion_score"),
-        largest["name"].alias("main_signal"),
-    )
-    return with_descending_rank(scored, "suspicion_rank", F.col("suspicion_score"))
+
+def _surprises(signals: DataFrame) -> dict[str, Column]:
+    """Per signal, the expression that turns its bin into a surprise.
+
+    The counts are fetched as constants. Bins are logarithms of doubles, so a signal has fewer than 30,000 of them.
+    """
+    counts: dict[str, dict[int, int]] = {name: {} for name in SIGNALS}
+    bins = signals.select(F.posexplode(F.array(*SIGNALS)).alias("signal", "bin")).where("bin IS NOT NULL")
+    for signal, number, rentals in bins.groupBy("signal", "bin").count().collect():
+        counts[SIGNALS[signal]][number] = rentals
+    return {name: _surprise(name, counts[name]) for name in SIGNALS}
 
 
-def _signed_log(value: Column) -> Column:
-    """A logarithm that keeps the order of zeros and negative values, such as refunds and reversed times."""
-    return F.signum(value) * F.log1p(F.abs(value))
+def _surprise(signal: str, counts: dict[int, int]) -> Column:
+    if not counts:
+        return F.lit(0.0)
+    oddest = max(counts)
+    at_least_as_odd = list(accumulate(counts.get(number, 0) for number in range(oddest, min(counts) - 1, -1)))
+    oddest_first = ", ".join(f"{math.log(at_least_as_odd[-1] / rentals)}D" for rentals in at_least_as_odd)
+    return F.expr(f"coalesce(get(array({oddest_first}), int({oddest} - {signal})), 0)")
 
 
 def _binned_signals(rentals: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per rental record, the bin of each signal; a higher bin is odder."""
-    amount, length = F.col("log_amount"), F.col("log_hours")
-    logged = rentals.withColumns({"log_amount": _signed_log(F.col("total_amount")), "log_hours": _signed_log(duration_hours())})
-    typed = materialize(
-        with_vehicle_type(logged.select(*_CARRIED, *ROUTE, amount, length), vehicles).withColumn(
-            "length_band", F.floor(length * _LENGTH_BANDS)
-        )
-    )
-    charged, timed = typed.where(amount > 0), typed.where(length > 0)
-    routes = typed.where(all_present(*ROUTE)).groupBy(*ROUTE).count()
-    rarity = F.log(F.sum("count").over(Window.partitionBy("pickup_location")) / F.col("count"))
-    habits = charged.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.avg(amount).alias("usual_spend"))
+    logged = rentals.select(
+        *_CARRIED, *ROUTE, signed_log("total_amount").alias("amount"), signed_log(duration_hours()).alias("length")
+    ).withColumn("length_band", F.floor(F.col("length") * _LENGTH_BANDS))
+    typed = with_vehicle_type(logged, vehicles, reused=True)
     norms = {
-        ("vehicle_type", "length_band"): (
-            charged.where(length > 0).groupBy("vehicle_type", "length_band").agg(F.avg(amount).alias("usual_price"))
-        ),
-        ("vehicle_type",): timed.groupBy("vehicle_type").agg(F.avg(length).alias("usual_length")),
-        ROUTE: routes.select(*ROUTE, rarity.alias("route_rarity")),
-        ("user_id",): users.select("user_id", "signup_date", F.lit(True).alias("listed")).join(habits, "user_id", "full"),
+        ("vehicle_type", "length_band"): _vehicle_norms(typed),
+        ROUTE: _route_norms(rentals),
+        ("user_id",): _account_norms(logged, users),
     }
     compared = typed
-    for keys, table in norms.items():
+    for keys, table in side_by_side(rentals.sparkSession, lambda keys: materialize(norms[keys]), norms).items():
         compared = lookup(compared, table, *keys, key_source=typed)
 
-    account_days = F.datediff(rental_day(), "signup_date")
-    no_account = (F.col("user_id").isNotNull() & F.col("listed").isNull()) | (account_days < 0)
-    oddness = (
-        F.abs(amount - F.col("usual_price")),
-        F.abs(length - F.col("usual_length")),
-        F.col("route_rarity"),
-        amount - F.col("usual_spend"),
-        F.when(no_account, 1.0).otherwise(-F.log1p(account_days)),
+    no_account = "(user_id IS NOT NULL AND listed IS NULL) OR account_days < 0"
+    oddness = {
+        "price": "abs(amount - usual_price)",
+        "duration": "abs(length - usual_length)",
+        "route": "route_rarity",
+        "spend_jump": "amount - usual_spend",
+        "account_age": f"IF({no_account}, 1, -ln(1 + account_days))",
+    }
+    bins = (f"bigint(rint(({oddness[name]}) / {_BIN_WIDTH})) AS {name}" for name in SIGNALS)
+    return compared.withColumn("account_days", F.datediff(rental_day(), "signup_date")).selectExpr(*_CARRIED, *bins)
+
+
+def _vehicle_norms(typed: DataFrame) -> DataFrame:
+    """The usual price of each vehicle type and length, beside the usual length of that type."""
+    same_type = Window.partitionBy("vehicle_type")
+    usual_length = F.try_divide(F.sum("lengths").over(same_type), F.sum("timed").over(same_type))
+    return (
+        typed.groupBy("vehicle_type", "length_band")
+        .agg(
+            F.expr("avg(amount) FILTER (WHERE amount > 0 AND length > 0) AS usual_price"),
+            F.expr("sum(length) FILTER (WHERE length > 0) AS lengths"),
+            F.expr("count_if(length > 0) AS timed"),
+        )
+        .select("vehicle_type", "length_band", "usual_price", usual_length.alias("usual_length"))
     )
-    bins = (F.rint(value / _BIN_WIDTH).cast("long").alias(name) for name, value in zip(SIGNALS, oddness))
-    return compared.select(*_CARRIED, *bins)
+
+
+def _route_norms(rentals: DataFrame) -> DataFrame:
+    routes = rentals.where(all_present(*ROUTE)).groupBy(*ROUTE).count()
+    rarity = F.log(F.sum("count").over(Window.partitionBy("pickup_location")) / F.col("count"))
+    return routes.select(*ROUTE, rarity.alias("route_rarity"))
+
+
+def _account_norms(logged: DataFrame, users: DataFrame) -> DataFrame:
+    charged = logged.where("amount > 0 AND user_id IS NOT NULL")
+    habits = charged.groupBy("user_id").agg(F.avg("amount").alias("usual_spend"))
+    return users.selectExpr("user_id", "signup_date", "true AS listed").join(habits, "user_id", "full")

@@ -1,7 +1,5 @@
 """What a rental should cost, and which locations charge more."""
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -9,21 +7,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import all_present
-from fleetledger.functions.times import duration_hours, rental_day, time_literal
+from fleetledger.functions.times import duration_hours, time_literal
 from fleetledger.kpis.vehicles import with_vehicle_type
 from fleetledger.operators.cooccurrence import cooccurrence
 from fleetledger.operators.propagation import propagate
 from fleetledger.sources.scratch import materialize
 
-_NUMBERS = ("log_hours", "log_hours_beyond_few", "log_hours_beyond_day", "season_sin", "season_cos", "age", "one_way")
-_CATEGORIES = ("type", "make", "desk", "weekday")
+# The inputs of the price model. The three lengths let the price per hour fall after a few hours and after a day.
+_NUMBERS = {
+    "log_hours": "ln(duration_hours)",
+    "log_hours_beyond_few": "ln(1 + duration_hours / 4)",
+    "log_hours_beyond_day": "ln(1 + duration_hours / 24)",
+}
+_CATEGORIES = {"type": "vehicle_type", "desk": "pickup_location", "weekday": "weekday(rental_start_time)"}
+
+# Rentals are pooled for training if their lengths lie in the same of this many bands per factor of e.
+_LENGTH_BANDS = 1
 
 # Every coefficient is pulled towards 0 with the weight of this many rentals, which tames rarely seen categories.
 _PRIOR_RENTALS = 2.0
 
-_TYPICAL_VEHICLE_AGE = 4
-_MAX_VEHICLE_AGE = 20
-
 
 def priced_rentals(rentals: DataFrame) -> DataFrame:
     """The rentals with a positive amount and a positive length, which is added as ``duration_hours``."""
@@ -33,57 +36,54 @@ def priced_rentals(rentals: DataFrame) -> DataFrame:
 
 def price_features(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The priced rentals with the inputs of the price model, none of which is ever null, and their ``log_amount``."""
-    hours, day = F.col("duration_hours"), rental_day()
-    season = 2 * math.pi * F.dayofyear(day) / 365.25
-    age = F.coalesce(F.year(day).cast("long") - F.col("model_year"), F.lit(_TYPICAL_VEHICLE_AGE))
-    numbers = (
-        F.log(hours),
-        F.log1p(hours / 4),
-        F.log1p(hours / 24),
-        F.sin(season),
-        F.cos(season),
-        F.greatest(F.least(age, F.lit(_MAX_VEHICLE_AGE)), F.lit(0)),
-        F.col("pickup_location") != F.col("dropoff_location"),
-    )
-    categories = (F.col("vehicle_type"), F.col("brand"), F.col("pickup_location"), F.weekday(day))
-    return with_vehicle_type(priced_rentals(rentals), vehicles, "brand", "model_year").select(
+    return with_vehicle_type(priced_rentals(rentals), vehicles).selectExpr(
         "rental_id",
-        "rental_start_time",
         "duration_hours",
         "total_amount",
-        F.log("total_amount").alias("log_amount"),
-        *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(_NUMBERS, numbers)),
-        *(F.concat_ws("=", F.lit(name), value).alias(name) for name, value in zip(_CATEGORIES, categories)),
+        "ln(total_amount) AS log_amount",
+        *(f"{value} AS {name}" for name, value in _NUMBERS.items()),
+        *(f"concat_ws('=', '{name}', {value}) AS {name}" for name, value in _CATEGORIES.items()),
     )
 
 
-def fit_price_model(training: DataFrame) -> PipelineModel:
-    """A ridge regression of the amount's logarithm on :func:`price_features`, solved in one pass over the rows.
+def fit_price_model(training: DataFrame) -> PipelineModel | None:
+    """A ridge regression of the amount's logarithm on :func:`price_features`; none if there are no rows.
 
-    In logarithms the vehicle, desk and season act as factors on the price, and a mistyped amount does little harm.
+    In logarithms the vehicle type, desk and weekday act as factors on the price, and a mistyped amount does little
+    harm. Rentals that agree in these and roughly in length are pooled into one weighted mean. They are thus read
+    once, and the regression runs on a table whose size does not grow with their number.
     """
-    indexes, vectors = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "vector"))
-    regression = LinearRegression(
-        labelCol="log_amount", solver="normal", regParam=_PRIOR_RENTALS / training.count(), standardization=False
+    pools = materialize(
+        training.groupBy(*_CATEGORIES, F.floor(F.col("log_hours") * _LENGTH_BANDS).alias("length_band")).agg(
+            F.count("*").alias("rentals"), *(F.avg(name).alias(name) for name in (*_NUMBERS, "log_amount"))
+        )
     )
+    rentals = pools.agg(F.sum("rentals")).first()[0]
+    if not rentals:
+        return None
+    indexes, vectors = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "vector"))
     stages = [
         StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*_NUMBERS, *vectors], outputCol="features"),
-        regression,
+        LinearRegression(
+            labelCol="log_amount",
+            weightCol="rentals",
+            solver="normal",
+            regParam=_PRIOR_RENTALS / rentals,
+            standardization=False,
+        ),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(pools)
 
 
 def predict_amounts(rentals: DataFrame, vehicles: DataFrame, cutoff: str) -> DataFrame:
-    """Learn prices from the rentals that start before ``cutoff`` and price all others; 0 if there is nothing to learn."""
-    features = materialize(price_features(rentals, vehicles))
-    is_history = F.coalesce(F.col("rental_start_time") < time_literal(cutoff), F.lit(False))
-    training, unseen = features.where(is_history), features.where(~is_history)
-    if training.isEmpty():
-        estimate = F.lit(0.0)
-    else:
-        unseen, estimate = fit_price_model(training).transform(unseen), F.exp("prediction")
+    """Learn prices from the rentals that start before ``cutoff`` and price all others, at 0 if there are none."""
+    is_history = F.col("rental_start_time") < time_literal(cutoff)
+    model = fit_price_model(price_features(rentals.where(is_history), vehicles))
+    unseen, estimate = price_features(rentals.where(~is_history), vehicles), F.lit(0.0)
+    if model:
+        unseen, estimate = model.transform(unseen), F.exp("prediction")
     return unseen.select("rental_id", "duration_hours", "total_amount", estimate.alias("predicted_amount"))
 
 

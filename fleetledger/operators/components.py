@@ -1,9 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.skew import lookup
+from fleetledger.operators.skew import lookup, rows_per_task
 from fleetledger.sources.scratch import materialize
 
 
@@ -12,35 +16,54 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node moves to the member of its neighbourhood with the lowest hash, and the links are
     rewritten between those representatives. That removes a constant share of the nodes whatever the shape of the
-    graph, so a chain of length n takes about log n passes, each on less data than the one before. Every pass is
-    stored, so a lost executor never sets the work back by more than one.
+    graph, so a chain of length n takes about log n passes, each on less data than the one before. The passes end
+    when the links that are left have been counted and found few enough for one task to finish. Every pass is stored,
+    so a lost executor never sets the work back by more than one.
     """
     links = materialize(_simple(links))
     moves: list[DataFrame] = []
-    while not moves or not links.isEmpty():
+    while not moves or links.count() > rows_per_task(links.sparkSession):
         moves.append(materialize(_representatives(links, seed=len(moves))))
-        links = materialize(_simple(_follow(_follow(links, "a", moves[-1]), "b", moves[-1])))
+        links = materialize(_simple(_follow(links, moves[-1], "a", "b")))
 
     # Composed from the last and smallest step backwards, so that the large first step takes part in one join only.
-    labels = moves.pop()
+    labels = links.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
     while moves:
-        labels = _follow(moves.pop(), "component", labels)
+        labels = _follow(moves.pop(), labels, "component")
     return labels
 
 
 def _simple(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return links.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
 
 
 def _representatives(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    candidates = ends.select("node", F.explode(F.array("a", "b")).alias("candidate"))
-    return candidates.groupBy("node").agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("component"))
+    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
+    return offers.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
+
+
+def _follow(rows: DataFrame, move: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the columns by the place to which ``move`` sends them, if it does."""
+    moved = rows
+    for column in columns:
+        targets = move.selectExpr(f"node AS {column}", "component AS _target")
+        moved = lookup(moved, targets, column, key_source=rows)
+        moved = moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return moved
 
 
-def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by the place to which ``move`` sends them, if it does."""
-    targets = move.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    return lookup(rows, targets, column).withColumn(column, F.coalesce("_target", column)).drop("_target")
+def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the larger root of each link under the smaller and flatten the trees, until no link joins two trees."""
+    blocks = [np.array([batch["a"], batch["b"]]) for batch in batches]
+    if not blocks:
+        return
+    nodes, ends = np.unique(np.hstack(blocks), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

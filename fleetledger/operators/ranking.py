@@ -1,69 +1,51 @@
-"""Exact ranks, order statistics and top-k lists that never sort a whole group in one task."""
+"""Exact ranks and top-k lists that never sort a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import ColumnOrName
-from fleetledger.operators.running import running_sums
-from fleetledger.operators.skew import lookup
-from fleetledger.sources.scratch import materialize
+from fleetledger.operators.skew import lookup, range_limits, with_range
 
-# Neighbouring bands differ by 0.1% in value; all finite doubles together fall into fewer than 1.5 million bands.
-_BANDS_PER_LOG_UNIT = 1024
 
+def with_standing(rows: DataFrame, value: Column, groups: Sequence[str] = ()) -> DataFrame:
+    """Add where each row stands in its group by a non-null number, highest first.
 
-def distribution(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """The exact cumulative distribution of a numeric column: one row per group and distinct non-null value.
+    ``rank`` is 1 plus the number of rows with a higher value. ``cumulative_share`` is the part of the group's total
+    that comes from rows with at least this value.
 
-    ``copies`` counts the rows with the value and ``mass`` adds them up. Both also come as ``_before``, over the
-    group's smaller values, and as ``_overall``. Ties collapse before the shuffle, and the distinct values are
-    accumulated in narrow bands, so neither a dominant group nor a dominant value ends up in one task.
+    This is a sample sort. Rows are shuffled once, into ranges of values, and a count per range tells how many lie
+    ahead. The rows are read three times, so store them first if they are dear to compute.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("mass", F.col("copies") * F.col(value))
+    ranged = with_range(rows, "_range", value, range_limits(rows, value))
+    highest_range_first = Window.partitionBy(*groups).orderBy(F.desc("_range"))
+    ranges = (
+        ranged.groupBy(*groups, "_range")
+        .agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
+        .select(
+            *groups,
+            "_range",
+            (F.sum("rows").over(highest_range_first) - F.col("rows")).alias("_rows_ahead"),
+            F.sum("total").over(highest_range_first).alias("_total_through"),
+            F.sum("total").over(Window.partitionBy(*groups)).alias("_total"),
+        )
     )
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    return running_sums(counts, ["copies", "mass"], groups=groups, block=band, order=[value])
-
-
-def with_descending_rank(rows: DataFrame, name: str, value: Column, groups: Sequence[str] = ()) -> DataFrame:
-    """Add the column ``name``: 1 plus the number of rows in the group with a higher value."""
-    keyed = materialize(rows.withColumn("_negated", -value))
-    ranks = distribution(keyed, "_negated", groups).select(
-        *groups, "_negated", (F.col("copies_before") + 1).alias(name)
+    # Ties need not meet to be ranked, so a range that holds only ties stays spread over many tasks.
+    salt = F.expr("IF(_range % 2 = 1, spark_partition_id(), 0)")
+    in_range = Window.partitionBy(*groups, "_range", "_salt").orderBy(value.desc())
+    whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = ranged.withColumn("_salt", salt).withColumns(
+        {"_rank": F.rank().over(in_range), "_total_behind": F.sum(value).over(whole_range) - F.sum(value).over(in_range)}
+    )
+    return lookup(local, ranges, *groups, "_range", key_source=ranged).selectExpr(
+        *rows.columns, "_rows_ahead + _rank AS rank", "try_divide(_total_through - _total_behind, _total) AS cumulative_share"
     )
-    return lookup(keyed, ranks, *groups, "_negated").drop("_negated")
-
-
-def nearest_rank_quantiles(
-    rows: DataFrame, value: str, groups: Sequence[str], fractions: Mapping[str, tuple[int, int]]
-) -> DataFrame:
-    """Per group, an exact quantile for each named fraction: for (3, 4), value number ceil(3n / 4) of n, ascending."""
-    size = F.col("copies_overall")
-    picks = (_value_at(value, F.ceil(size * part / whole)).alias(name) for name, (part, whole) in fractions.items())
-    return distribution(rows, value, groups).groupBy(*groups).agg(*picks)
-
-
-def percentiles(rows: DataFrame, value: str, groups: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per group, ``value_count`` and an exact, linearly interpolated percentile for each named share."""
-
-    def percentile(share: float) -> Column:
-        offset = (F.col("copies_overall") - 1) * share
-        lower, upper = _value_at(value, F.floor(offset) + 1), _value_at(value, F.ceil(offset) + 1)
-        return lower + (upper - lower) * F.max(offset - F.floor(offset))
-
-    picks = (percentile(share).alias(name) for name, share in shares.items())
-    return distribution(rows, value, groups).groupBy(*groups).agg(F.sum("copies").alias("value_count"), *picks)
 
 
-def _value_at(value: str, position: Column) -> Column:
-    before = F.col("copies_before")
-    return F.max(F.when(position.between(before + 1, before + F.col("copies")), F.col(value)))
+def with_descending_rank(rows: DataFrame, name: str, value: Column, groups: Sequence[str] = ()) -> DataFrame:
+    """Add the ``rank`` of :func:`with_standing` as the column ``name``."""
+    return with_standing(rows, value, groups).drop("cumulative_share").withColumnRenamed("rank", name)
 
 
 def top_per_group(rows: DataFrame, k: int, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

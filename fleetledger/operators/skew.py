@@ -1,14 +1,15 @@
 """Joins and partitions that hold up when one key has a large share of all rows.
 
-A key is *heavy* if it has more rows than one task should get. That limit is the session setting
-``spark.fleetledger.rowsPerTask``; it changes how work is spread and never a result.
+A key is *heavy* if it has more rows than one task should get, which is the session setting
+``spark.fleetledger.rowsPerTask``. Heavy keys and the limits of ranges are found in a small random probe of the rows.
+The probe only decides which task gets a row: every row is processed, and no result depends on it.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.sources.scratch import materialize
@@ -16,66 +17,103 @@ from fleetledger.sources.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.fleetledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+# A task's worth of rows leaves this many in the probe, which measures it to about 10%.
+_PROBED_ROWS_PER_TASK = 100
+
 # Bounds the list of heavy keys, which is broadcast. A key beyond it has under 0.01% of the rows and stays unsplit.
-MAX_HEAVY_KEYS = 10_000
+_MAX_HEAVY_KEYS = 10_000
+
+# Bounds the list of range limits, which travels with the tasks.
+_MAX_RANGES = 8_192
+
 
-# Rows are counted per era of about 407 days, so that a stray far-off time cannot stretch the slices of the rest.
-_ERA_BITS = 45
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows above which a group is split over several tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def lookup(facts: DataFrame, table: DataFrame, *keys: str, key_source: DataFrame | None = None) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to every row of ``facts``. Null keys match.
+def lookup(
+    facts: DataFrame, table: DataFrame, *keys: str, key_source: DataFrame | None = None, reused: bool = False
+) -> DataFrame:
+    """Left-join ``table`` to ``facts``, which may have heavy keys. Null keys match.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast and the facts stay where they are. A larger
     one is joined through a shuffle in which every heavy key is salted over as many tasks as it needs. Heavy keys are
-    counted in ``key_source`` if given, a cheaper frame with about the same keys as ``facts``.
+    looked for in ``key_source`` if given, a cheaper frame with about the same keys as ``facts``. If the result is
+    ``reused`` by several actions, a shuffled join is stored so that it runs only once.
     """
     if not _within_broadcast_threshold(table):
         # The estimate for a derived table can be far too high; once it is stored its size is known.
         table = materialize(table)
     if _within_broadcast_threshold(table):
         return _left_join(facts, F.broadcast(table), keys)
-
-    heavy = F.broadcast(_heavy_keys(facts if key_source is None else key_source, keys))
-    shares = F.coalesce("_shares", F.lit(1))
-    # The input partition spreads even identical rows and, unlike a random salt, is the same when a task is retried.
-    salted = _left_join(facts, heavy, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), shares))
-    replicas = _left_join(table, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return _left_join(salted.drop("_shares"), replicas.drop("_shares"), [*keys, "_salt"]).drop("_salt")
+    heavy = heavy_keys(facts if key_source is None else key_source, *keys)
+    joined = _left_join(facts, table, keys) if heavy is None else _salted_join(facts, table, keys, heavy)
+    return materialize(joined) if reused else joined
+
+
+def heavy_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
+    """The heavy keys, ready to be broadcast, each with the number of ``_shares`` that it needs; none if there are none."""
+    limit = min(rows_per_task(rows.sparkSession), _PROBED_ROWS_PER_TASK)
+    heaviest = (
+        _probe(rows.select(*keys))
+        .groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {limit}) AS _shares"))
+        .where("_shares > 1")
+        .orderBy("_shares", ascending=False)
+        .limit(_MAX_HEAVY_KEYS)
+    )
+    # Fetched once, so that both sides of a join are certain to see the same list.
+    found = heaviest.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found, heaviest.schema)) if len(found) else None
 
 
-def with_time_slice(rows: DataFrame, key: str, micros: str) -> DataFrame:
-    """Add ``time_slice``, which cuts each key's timeline into consecutive pieces that fit a task.
+def range_limits(rows: DataFrame, value: Column) -> list[float]:
+    """Values that cut the rows into ranges of about equal size, two per shuffle partition."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(2 * partitions, _MAX_RANGES)
+    shares = ", ".join(str(step / ranges) for step in range(1, ranges))
+    values = _probe(rows.select(value.cast("double").alias("value"))).coalesce(partitions)
+    return values.selectExpr(f"percentile_approx(value, array({shares}), {4 * ranges})").first()[0] or []
 
-    An ordinary key gets one slice per era and a heavy key as many equally long ones as it needs. The slice never
-    falls as the time in ``micros`` rises, so it can serve as the block of :mod:`fleetledger.operators.running`.
-    """
-    dated = rows.withColumn("_era", F.shiftright(micros, _ERA_BITS))
-    weighed = _left_join(dated, F.broadcast(_heavy_keys(dated, [key, "_era"])), [key, "_era"])
-    era_length = F.lit(1 << _ERA_BITS)
-    slice_length = F.ceil(era_length / F.coalesce("_shares", F.lit(1)))
-    slice_start = F.col(micros) - F.pmod(micros, era_length) % slice_length
-    return weighed.withColumn("time_slice", slice_start).drop("_era", "_shares")
 
+def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float]) -> DataFrame:
+    """Add the column ``name``, the number of the value's range, which never falls as the value rises.
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys, each with the number of ``_shares`` into which its rows should be split."""
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    The values between two limits have an even number, and each limit has an odd one to itself. A value with many
+    copies is bound to be a limit, so a range is either small or holds nothing but ties.
+    """
+    # Adding zero turns -0.0, which the binary search would place below 0.0, into 0.0.
+    edges = sorted({limit + 0.0 for limit in limits or [0.0]})
+    search = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_value", outputCol="_reached")
+    last_reached = f"get(array({', '.join(f'{edge}D' for edge in edges)}), int(_reached) - 1)"
     return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
-        .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_shares"), *keys)
-        .limit(MAX_HEAVY_KEYS)
+        search.transform(rows.withColumn("_value", value.cast("double") + 0.0))
+        .withColumn(name, F.expr(f"2 * int(_reached) - int(_value <=> {last_reached})"))
+        .drop("_value", "_reached")
     )
 
 
+def _probe(rows: DataFrame) -> DataFrame:
+    return rows.sample(min(1.0, _PROBED_ROWS_PER_TASK / rows_per_task(rows.sparkSession)), seed=0)
+
+
 def _within_broadcast_threshold(table: DataFrame) -> bool:
+    """The planner's own test for a broadcast, which the Python API does not offer."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    shares = F.coalesce("_shares", F.lit(1))
+    # The input partition spreads even identical rows and, unlike a random salt, is the same when a task is retried.
+    salted = _left_join(facts, heavy, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), shares))
+    replicas = _left_join(table, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _left_join(salted.drop("_shares"), replicas.drop("_shares"), [*keys, "_salt"]).drop("_salt")
+
+
 def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())

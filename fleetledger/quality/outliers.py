@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import SECONDS_PER_DAY, duration_seconds
 from fleetledger.kpis.vehicles import with_vehicle_type
-from fleetledger.operators.ranking import nearest_rank_quantiles
+from fleetledger.operators.quantiles import nearest_rank_quantiles
 from fleetledger.operators.skew import lookup
-from fleetledger.sources.scratch import materialize
 
 # A rate that misses a limit by no more than this is taken to lie on it.
 _TOLERANCE = 1e-6
@@ -22,10 +21,10 @@ def daily_rate_outliers(rentals: DataFrame, vehicles: DataFrame, spreads: float
     """
     rates = (
         rentals.withColumn("days_begun", F.ceil(duration_seconds() / SECONDS_PER_DAY))
-        .where(F.col("total_amount").isNotNull() & (F.col("days_begun") > 0))
-        .select("rental_id", "vehicle_id", "total_amount", F.try_divide("total_amount", "days_begun").alias("daily_rate"))
+        .where("total_amount IS NOT NULL AND days_begun > 0")
+        .selectExpr("rental_id", "vehicle_id", "total_amount", "try_divide(total_amount, days_begun) AS daily_rate")
     )
-    typed = materialize(with_vehicle_type(rates, vehicles))
+    typed = with_vehicle_type(rates, vehicles, reused=True)
     quartiles = nearest_rank_quantiles(typed, "daily_rate", ["vehicle_type"], _QUARTILES)
 
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")

@@ -1,5 +1,6 @@
 """The building blocks against brute force, with heavy keys and nulls."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 from random import Random
@@ -9,15 +10,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetledger.functions.times import from_epoch_micros
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.cooccurrence import cooccurrence
 from fleetledger.operators.propagation import propagate
-from fleetledger.operators.ranking import nearest_rank_quantiles, percentiles, top_per_group, with_descending_rank
-from fleetledger.operators.running import running_maxima, running_sums
-from fleetledger.operators.skew import lookup, with_time_slice
+from fleetledger.operators.quantiles import nearest_rank_quantiles, percentiles
+from fleetledger.operators.ranking import top_per_group, with_descending_rank, with_standing
+from fleetledger.operators.skew import ROWS_PER_TASK_SETTING, lookup, with_range
+from fleetledger.operators.timelines import Timelines
 from fleetledger.operators.transport import shortest_transfers
 from fleetledger.session import sql_settings
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import LARGE_SCALE_SETTINGS, assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -54,27 +57,44 @@ class TestLookup:
         assert max(per_task.values()) < 6000 / 8
 
 
-def test_time_slices_keep_order_and_split_only_heavy_keys(spark, at_large_scale):
-    hour = 3_600_000_000
-    rows = [("busy", n * 7 * hour) for n in range(-1300, 1300)] + [("quiet", n * 300 * hour) for n in range(20)]
-    sliced = rows_of(with_time_slice(spark.createDataFrame([*rows, ("busy", 2**60)], "key string, at long"), "key", "at"))
-    sizes = Counter((key, time_slice) for key, _, time_slice in sliced)
-
-    assert all(a[2] <= b[2] for a, b in pairwise(sliced) if a[0] == b[0])
-    assert max(sizes.values()) <= 30
-    assert [size for (key, _), size in sizes.items() if key == "quiet"] == [20]
-
-
-@pytest.mark.parametrize("groups", [["group"], []])
-@pytest.mark.parametrize(("running", "aggregate", "at_start"), [(running_sums, F.sum, 0), (running_maxima, F.max, None)])
-def test_running_figures_equal_a_plain_window(values, groups, running, aggregate, at_start):
-    rows = values.select("group", "number", F.nullif(F.col("number") * 37 % 11 - 5, F.lit(2)).alias("x"))
-    whole = Window.partitionBy(*groups)
-    before = aggregate("x").over(whole.orderBy("number").rowsBetween(Window.unboundedPreceding, -1))
-    assert_rows(
-        running(rows, ["x"], groups=groups, block=F.floor(F.col("number") / 7), order=["number"]),
-        rows.select("*", F.coalesce(before, F.lit(at_start)), aggregate("x").over(whole)),
-    )
+def test_a_limit_has_a_range_to_itself(spark):
+    expected = [(-1e300, 0), (-0.0, 1), (0.0, 1), (1e-300, 2), (4.999, 2), (5.0, 3), (5.001, 4), (None, None)]
+    rows = spark.createDataFrame([(value,) for value, _ in expected], "value double")
+    assert list(map(tuple, with_range(rows, "range", F.col("value"), [-0.0, 5.0, 5.0]).collect())) == expected
+
+
+class TestTimelines:
+    def test_slices_keep_order_and_split_only_heavy_keys(self, spark, at_large_scale):
+        hour = 3_600_000_000
+        busy = [("busy", n * 7 * hour) for n in range(-650, 650)] + [("busy", n) for n in range(1, 1300)]
+        rows = [*busy, ("busy", 2**57), *(("quiet", n * 300 * hour) for n in range(20))]
+        timed = spark.createDataFrame(rows, "key string, at long").withColumn("at", from_epoch_micros("at"))
+        with sql_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+            sliced = rows_of(Timelines.of(timed, "key", ["at"]).rows)
+        sizes = Counter((key, time_slice) for key, _, time_slice in sliced)
+
+        assert all(a[2] <= b[2] for a, b in pairwise(sliced) if a[0] == b[0] == "busy")
+        assert max(sizes.values()) <= 30
+        assert [size for (key, _), size in sizes.items() if key == "quiet"] == [20]
+
+    @pytest.mark.parametrize("rows_per_task", ["25", "200", "1000000"])
+    def test_running_figures_equal_a_plain_window(self, spark, values, rows_per_task):
+        rows = values.select(
+            F.coalesce("group", F.lit("none")).alias("key"),
+            from_epoch_micros(F.floor(F.col("number") / 3)).alias("at"),
+            "number",
+            F.nullif(F.col("number") * 37 % 11 - 5, F.lit(2)).alias("x"),
+        )
+        with sql_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+            timelines = Timelines.of(rows, "key", ["at", "number"])
+        in_order = Window.partitionBy("key").orderBy("at", "number")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        for found, plain in [
+            (timelines.running_sums("x"), F.zeroifnull(F.sum("x").over(earlier))),
+            (timelines.running_maxima("x"), F.max("x").over(earlier)),
+            (timelines.with_previous(), F.lag(F.struct("at", "number")).over(in_order)),
+        ]:
+            assert sorted(found.drop("time_slice").collect()) == sorted(rows.select("*", plain).collect())
 
 
 class TestRanking:
@@ -82,6 +102,18 @@ class TestRanking:
         plain = F.rank().over(Window.partitionBy("group").orderBy(F.desc("value")))
         assert_rows(with_descending_rank(values, "rank", F.col("value"), ["group"]), values.withColumn("rank", plain))
 
+    @pytest.mark.parametrize("step", [1.0, math.ulp(1.0)])
+    def test_ties_share_their_standing_without_sharing_a_task(self, spark, step):
+        amount = 1 + step * F.when(F.col("id") % 3 == 0, 3000).when(F.col("id") % 3 == 1, 3001).otherwise(F.col("id"))
+        rows = spark.range(0, 6000, numPartitions=40).withColumn("amount", amount)
+        highest_first = Window.orderBy(F.desc("amount"))
+        share = F.sum("amount").over(highest_first) / F.sum("amount").over(Window.partitionBy())
+        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+        with sql_settings(spark, settings | {ROWS_PER_TASK_SETTING: "25"}):
+            found = with_standing(rows, F.col("amount")).withColumn("task", F.spark_partition_id()).toArrow()
+        assert_rows(found.drop("task"), rows.select("*", F.rank().over(highest_first), share))
+        assert max(Counter(found["task"].to_pylist()).values()) < 6000 / 8
+
     def test_quantiles_equal_those_of_numpy(self, values):
         groups = defaultdict(list)
         for group, _, value in rows_of(values):
@@ -100,14 +132,16 @@ class TestRanking:
         assert_rows(places, [(group, place) for group in (None, "a", "b") for place in (1, 2)] + [("single", 1)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, at_large_scale):
+@pytest.mark.parametrize("settings", [{}, LARGE_SCALE_SETTINGS], ids=["one pass", "many passes"])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, settings):
     chain = Random(2).sample(range(-1000, 1000), 2000)
     star, cycle, pair = range(5000, 5400), [2**62, 7001, 7002, 2**62], [8000, 8001, 8000]
     links = [*pairwise(chain), *((5000, leaf) for leaf in star), *pairwise(cycle), *pairwise(pair)]
 
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(links, "a long, b long"))):
-        members[component].append(node)
+    with sql_settings(spark, settings):
+        for node, component in rows_of(connected_components(spark.createDataFrame(links, "a long, b long"))):
+            members[component].append(node)
     assert sorted(members.values()) == sorted(sorted(set(nodes)) for nodes in (chain, star, cycle, pair))
     assert all(component in nodes for component, nodes in members.items())
 
