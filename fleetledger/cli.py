@@ -10,11 +10,13 @@ from fleetledger.plans import corrections, exchange, kpi_jobs, refresh, reports,
 from fleetledger.quality.landed_files import check_lines
 from fleetledger.registry import all_queries
 from fleetledger.session import session_builder
+from fleetledger.sources.catalog import describe_tables
 from fleetledger.sources.formats import FILE_FORMATS, write_table
 from fleetledger.sources.quarantine import write_screened
 from fleetledger.sources.schemas import CORE_TABLES, SCHEMAS
+from fleetledger.sources.scratch import temporary_scratch
 from fleetledger.sources.tables import Delivery, land_as_csv, read_rentals, read_table
-from fleetledger.streaming import figures, records, sessions
+from fleetledger.streaming import figures, matching, records, sessions
 
 log = logging.getLogger("fleetledger")
 
@@ -35,7 +37,7 @@ STREAMS = {
     "return-windows": figures.ReturnWindowStream,
     "validate": records.ValidationStream,
     "deduplicate": records.DeduplicationStream,
-    "match-corrections": records.CorrectionMatchStream,
+    "match-corrections": matching.CorrectionMatchStream,
     "sessions": sessions.SessionStream,
 }
 
@@ -50,6 +52,13 @@ def _show(frame: DataFrame) -> None:
     frame.show(_ROWS_SHOWN, truncate=False)
 
 
+def _show_or_write(frame: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        log.info("%d rows written to %s", write_table(frame, args.output, args.output_format), args.output)
+    else:
+        _show(frame)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write stored tables to a landing folder as CSV files."""
     land_as_csv(spark, args.input, args.output, args.tables)
@@ -70,6 +79,17 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(reports.run_reports(spark, args.input, args.top))
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter a folder of published KPI tables into a database of the catalog."""
+    _show(describe_tables(reports.register_kpi_tables(spark, args.input, database=args.database)))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run an SQL query over a folder of published KPI tables, and show or write its result."""
+    reports.register_kpi_tables(spark, args.input)
+    _show_or_write(spark.sql(args.statement), args)
+
+
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run both KPI jobs and the reports; pass the id of a stopped run to resume it."""
     _show(workflow.run_workflow(spark, _delivery(args), args.output, args.run_id))
@@ -111,11 +131,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a folder of stored tables, and show or write its result."""
-    result = all_queries()[args.name](spark, args.input)
-    if args.output:
-        log.info("%d rows written to %s", write_table(result, args.output, args.output_format), args.output)
-    else:
-        _show(result)
+    _show_or_write(all_queries()[args.name](spark, args.input), args)
+
+
+def _query_list() -> str:
+    return "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,10 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-file", help="write the log to this file as well as to the console")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    delivery, output, output_format = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    delivery, output, optional_output, output_format = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     delivery.add_argument("--input-format", choices=FILE_FORMATS, default="csv")
     delivery.add_argument("--infer-schema", action="store_true", help="guess the column types instead of checking them")
     output.add_argument("--output", required=True, help="the folder to write to")
+    optional_output.add_argument("--output", help="the folder to write to; without it the first rows are shown")
     output_format.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
 
     def add(name: str, run: Command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -139,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile, delivery)
     add("job", _job, delivery, output, output_format).add_argument("name", choices=KPI_JOBS)
     add("reports", _reports).add_argument("--top", type=int, default=5, help="the number of rows per report")
+    add("register", _register).add_argument("--database", required=True)
+    add("sql", _sql, optional_output, output_format).add_argument("statement")
     add("workflow", _workflow, delivery, output).add_argument("--run-id")
     add("ingest", _ingest, output)
     add("merge-corrections", _merge_corrections, output)
@@ -152,9 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--interval", help='for example "5 minutes"')
 
-    command = add("query", _query, output_format)
-    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--output", help="the folder to write to; without it the first rows are shown")
+    command = add("query", _query, optional_output, output_format)
+    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
+    command.formatter_class, command.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
     return parser
 
 
@@ -167,7 +190,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spark = session_builder(f"fleetledger {args.command}").getOrCreate()
         log.info("Spark %s, application %s", spark.version, spark.sparkContext.applicationId)
-        args.run(spark, args)
+        with temporary_scratch(spark):
+            args.run(spark, args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetledger.kpis.locations import location_figures
 from fleetledger.session import side_by_side
 from fleetledger.sources.catalog import describe_tables
-from fleetledger.sources.formats import read_csv, write_table
+from fleetledger.sources.formats import overwrite, read_csv
 from fleetledger.sources.schemas import CORE_TABLES
 from fleetledger.sources.tables import Delivery
 
@@ -47,7 +47,7 @@ def export(frame: DataFrame, path: str, file_format: str = "csv", *, header: boo
 
     Text survives exactly in CSV too, and empty text stays distinct from null.
     """
-    write_table(frame, path, file_format, header=header)
+    overwrite(frame, path, file_format, header=header)
     if file_format == "parquet":
         return frame.sparkSession.read.parquet(path)
     return read_csv(frame.sparkSession, path, frame.schema, header=header, multiline=True)

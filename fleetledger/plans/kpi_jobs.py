@@ -5,7 +5,7 @@ Each job overwrites its tables under the output folder, so running it again on t
 
 import logging
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -29,6 +29,8 @@ KPI_TABLES = (LOCATION_TABLE, DAILY_TABLE, USER_TABLE)
 
 SCREENED_UPLOADS = "screened_uploads"
 
+Figures = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class JobReport:
@@ -68,25 +70,33 @@ def kpi_tables(rentals: DataFrame) -> dict[str, DataFrame]:
     return {LOCATION_TABLE: location_kpis(rentals), DAILY_TABLE: daily, USER_TABLE: users}
 
 
-def run_location_job(spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet") -> JobReport:
-    """Write ``location_kpis`` from the delivered rentals."""
-    with _reporting("location job") as report:
+def _run_on_rentals(
+    spark: SparkSession, delivery: Delivery, table: str, figures: Figures, output_dir: str, output_format: str
+) -> JobReport:
+    with _reporting(f"{table} job") as report:
         rentals, read = counted(_load(spark, delivery, "rental_transactions"))
-        report.rows_written = write_kpi_tables(spark, {LOCATION_TABLE: location_kpis(rentals)}, output_dir, output_format)
+        report.rows_written = write_kpi_tables(spark, {table: figures(rentals)}, output_dir, output_format)
         report.rows_read = {"rental_transactions": read()}
     return report
 
 
-def run_user_metrics_job(spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet") -> JobReport:
+def run_location_job(
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+) -> JobReport:
+    """Write ``location_kpis`` from the delivered rentals."""
+    return _run_on_rentals(spark, delivery, LOCATION_TABLE, location_kpis, output_dir, output_format)
+
+
+def run_user_metrics_job(
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+) -> JobReport:
     """Write ``user_metrics`` alone, which needs nothing but the delivered rentals."""
-    with _reporting("user metrics job") as report:
-        rentals, read = counted(_load(spark, delivery, "rental_transactions"))
-        report.rows_written = write_kpi_tables(spark, {USER_TABLE: user_metrics(rentals)}, output_dir, output_format)
-        report.rows_read = {"rental_transactions": read()}
-    return report
+    return _run_on_rentals(spark, delivery, USER_TABLE, user_metrics, output_dir, output_format)
 
 
-def run_user_transaction_job(spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet") -> JobReport:
+def run_user_transaction_job(
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+) -> JobReport:
     """Write ``user_transaction_kpis`` and ``user_metrics`` from one scan of the delivered rentals.
 
     The master tables enter no figure. They are still loaded in full, so that a broken delivery stops the job before
@@ -96,12 +106,15 @@ def run_user_transaction_job(spark: SparkSession, delivery: Delivery, output_dir
         inputs = side_by_side(spark, lambda table: counted(_load(spark, delivery, table)), CORE_TABLES)
         side_by_side(spark, lambda table: drain(inputs[table].frame), MASTER_TABLES)
         daily, users = daily_and_user_tables(inputs["rental_transactions"].frame)
-        report.rows_written = write_kpi_tables(spark, {DAILY_TABLE: daily, USER_TABLE: users}, output_dir, output_format)
+        figures = {DAILY_TABLE: daily, USER_TABLE: users}
+        report.rows_written = write_kpi_tables(spark, figures, output_dir, output_format)
         report.rows_read = {table: loaded.rows() for table, loaded in inputs.items()}
     return report
 
 
-def run_validated_location_job(spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet") -> JobReport:
+def run_validated_location_job(
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+) -> JobReport:
     """Check the delivered uploads, quarantine the rows that fail, and write ``location_kpis`` from those that pass.
 
     An upload that lacks a required column fails the job before anything is written.

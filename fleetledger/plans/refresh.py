@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import day_label, month_label, month_number, rental_day, time_literal
+from fleetledger.functions.times import day_label, month_label, month_number, month_start, rental_day, time_literal
 from fleetledger.kpis import locations
 from fleetledger.quality.arrivals import latest_versions
 from fleetledger.session import side_by_side
@@ -12,7 +12,7 @@ from fleetledger.sources.formats import overwrite_partitions, publish
 
 
 def write_latest_versions(rentals: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return ``latest_rentals``, one record per rental; records without an id go to ``unidentified_rentals``."""
+    """Write and return ``latest_rentals``, a record per rental. Those without an id go to ``unidentified_rentals``."""
     outputs = {
         "latest_rentals": latest_versions(rentals),
         "unidentified_rentals": rentals.where(F.col("rental_id").isNull()),
@@ -51,7 +51,8 @@ class MonthPartitionedKpis:
             rentals.where(touched)
             .groupBy(rental_day().alias("day"), "pickup_location")
             .agg(F.count("rental_id").alias("total_transactions"), F.sum("total_amount").alias("total_revenue"))
-            .withColumns({"rental_month": month_label("day"), "rental_date": day_label("day"), "load_no": F.lit(load_no)})
+            .withColumns({"rental_month": month_label("day"), "rental_date": day_label("day")})
+            .withColumn("load_no", F.lit(load_no))
         )
         overwrite_partitions(figures.drop("day"), self._path, "rental_month")
 
@@ -70,16 +71,16 @@ class IncrementalLocationKpis:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._totals = BatchTable(spark, f"{path}/totals", f"{locations.TOTALS_SCHEMA}, batches_seen bigint")
-        self._seen = BatchTable(spark, f"{path}/vehicles", "pickup_location bigint, vehicle_id bigint, since bigint")
+        self._seen = BatchTable(spark, f"{path}/vehicles", "pickup_location bigint, vehicle_id bigint")
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge a batch; ids must rise. Returns false, and changes nothing, if the batch has been merged before."""
         if batch_id in self._totals.batch_ids():
             return False
         # The totals are written last. After a stop in between, the pairs are found stored and are not added again.
-        unseen = locations.vehicle_sightings(batch).join(self._seen.read(), ["pickup_location", "vehicle_id"], "left_anti")
-        self._seen.append(unseen.withColumn("since", F.lit(batch_id).cast("long")), batch_id)
-        new_vehicles = locations.sighting_totals(self._seen.read().where(F.col("since") == batch_id))
+        sightings = locations.vehicle_sightings(batch)
+        self._seen.append(sightings.join(self._seen.read(), sightings.columns, "left_anti"), batch_id)
+        new_vehicles = locations.sighting_totals(self._seen.delta(batch_id))
         added = locations.merge_totals(locations.rental_totals(batch)).withColumn("batches_seen", F.lit(1))
         return self._totals.replace(locations.merge_totals(self._totals.read(), added, new_vehicles), batch_id)
 
@@ -91,7 +92,7 @@ class IncrementalLocationKpis:
         month = month_number("received_at")
         periods = rentals.select(month - month % months_per_batch).distinct()
         for first_month in sorted(row[0] for row in periods.collect()):
-            start, end = (time_literal(f"{m // 12:04}-{m % 12 + 1:02}-01") for m in (first_month, first_month + months_per_batch))
+            start, end = month_start(F.lit(first_month)), month_start(F.lit(first_month + months_per_batch))
             self.merge(rentals.where((F.col("received_at") >= start) & (F.col("received_at") < end)), first_month)
 
     def read(self) -> DataFrame:

@@ -48,10 +48,15 @@ TOP_LOCATIONS = TopReport("locations", "location_kpis_parquet", "pickup_location
 REPORTS = (TOP_DAYS, TOP_USERS, TOP_LOCATIONS)
 
 
-def register_kpi_tables(spark: SparkSession, output_dir: str, tables: Iterable[str] = KPI_TABLES) -> dict[str, DataFrame]:
-    """Make the written KPI folders queryable as ``<table>_parquet``. A half-written folder is refused."""
+def register_kpi_tables(
+    spark: SparkSession, output_dir: str, tables: Iterable[str] = KPI_TABLES, database: str | None = None
+) -> dict[str, DataFrame]:
+    """Make the written KPI folders queryable as ``<table>_parquet``, in the session or in a catalog ``database``.
+
+    A half-written folder is refused.
+    """
     folders = {f"{table}_parquet": f"{output_dir}/{table}" for table in tables}
-    return side_by_side(spark, lambda name: register_folder(spark, name, folders[name]), folders)
+    return side_by_side(spark, lambda name: register_folder(spark, name, folders[name], database), folders)
 
 
 def run_report(spark: SparkSession, report: TopReport, output_dir: str, k: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetledger.sources.formats import write_table
+from fleetledger.sources.formats import overwrite
 from fleetledger.sources.storage import complete_subfolders
 
 Resolve = Callable[[DataFrame], DataFrame]
@@ -54,18 +54,27 @@ class BatchTable:
         """The batches that have taken effect, oldest first."""
         return [commit.batch_id for commit in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later batches do not change a frame that has been returned."""
+    def read(self, batch_column: str | None = None) -> DataFrame:
+        """The current rows, with the id of the batch that brought each if a ``batch_column`` is named.
+
+        Later batches do not change a frame that has been returned.
+        """
         stored = self._stored(self._live_commits())
-        return (self._resolve(stored) if self._resolve else stored).drop(_BATCH_COLUMN)
+        current = self._resolve(stored) if self._resolve else stored
+        return current.withColumnRenamed(_BATCH_COLUMN, batch_column) if batch_column else current.drop(_BATCH_COLUMN)
+
+    def delta(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added to a table without ``resolve``."""
+        return self._stored([_Commit(batch_id, "delta")]).drop(_BATCH_COLUMN)
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch of rows. Returns false, and changes nothing, if the batch has taken effect before."""
         if not self._is_new(batch_id):
             return False
-        rows, live = self._stamped(rows, batch_id), self._live_commits()
-        if self._resolve and sum(commit.kind == "delta" for commit in live) >= self._max_deltas:
-            self._write(self._resolve(self._stored(live).unionByName(rows)), _Commit(batch_id, "snapshot"))
+        rows = self._stamped(rows, batch_id)
+        if self._resolve and sum(commit.kind == "delta" for commit in self._live_commits()) >= self._max_deltas:
+            whole = self._stored(self._live_commits()).unionByName(rows)
+            self._write(self._resolve(whole), _Commit(batch_id, "snapshot"))
         else:
             self._write(rows, _Commit(batch_id, "delta"))
         return True
@@ -100,10 +109,10 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{commit.folder}" for commit in commits))
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(_BATCH_COLUMN, F.lit(batch_id).cast("long")).select(*self._schema.names)
+        return rows.withColumn(_BATCH_COLUMN, F.lit(batch_id).cast("long")).selectExpr(*self._schema.names)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        write_table(rows, f"{self._path}/{commit.folder}")
+        overwrite(rows, f"{self._path}/{commit.folder}")
 
 
 def newest_per_key(*keys: str) -> Resolve:

@@ -6,22 +6,33 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.sources.storage import is_complete
+from fleetledger.sources.storage import is_complete, qualified
 
 
 class IncompleteTableError(RuntimeError):
     """A table folder is absent, or its last write did not run to its end."""
 
 
-def register_folder(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Register a Parquet folder in the session under a name, with the schema of its files and without copying it.
+def register_folder(spark: SparkSession, name: str, folder: str, database: str | None = None) -> DataFrame:
+    """Register a Parquet folder under a name, with the schema of its files and without copying it.
 
+    The name belongs to the session, or to a ``database`` of the catalog, where other sessions find it too.
     Registering again picks up whatever the folder holds by then.
     """
     if not is_complete(spark, folder):
         raise IncompleteTableError(f"{folder} has not been written completely")
-    spark.read.parquet(folder).createOrReplaceTempView(name)
-    return spark.table(name)
+    if database is None:
+        spark.read.parquet(folder).createOrReplaceTempView(name)
+        return spark.table(name)
+    # A view and not a table: replacing or dropping it can never touch the files.
+    view = f"{_quoted(database)}.{_quoted(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(qualified(spark, folder))}")
+    return spark.table(view)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

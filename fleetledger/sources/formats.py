@@ -78,20 +78,25 @@ def counted(frame: DataFrame) -> Counted:
     return Counted(frame.observe(observation, F.count(F.lit(1)).alias("rows")), rows)
 
 
-def write_table(frame: DataFrame, path: str, file_format: str = "parquet", *, header: bool = True) -> int:
-    """Overwrite a folder with the frame and return the number of rows written."""
+def overwrite(frame: DataFrame, path: str, file_format: str = "parquet", *, header: bool = True) -> None:
+    """Overwrite a folder with the frame, and mark it as complete whatever the cluster's default is."""
     check_format(file_format)
-    frame, rows_written = counted(frame)
     writer = frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     if file_format == "csv":
         writer = writer.options(header=header, **_CSV_WRITE_OPTIONS)
     writer.save(path, format=file_format)
+
+
+def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> int:
+    """Overwrite a folder with the frame and return the number of rows written."""
+    frame, rows_written = counted(frame)
+    overwrite(frame, path, file_format)
     return rows_written()
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder with the frame and return the stored table."""
-    frame.write.mode("overwrite").parquet(path)
+    overwrite(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

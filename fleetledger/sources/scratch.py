@@ -1,15 +1,25 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor.
 
-Results are lazy and may still read their scratch tables long after a job has returned, so nothing is removed here.
-Everything lies under ``<checkpoint folder>/fleetledger/<application id>`` and can go once the application has ended.
+Results are lazy and may still read their scratch tables long after a job has returned, so these are only removed
+where the caller says that the results are done with, by :func:`temporary_scratch`. All others lie under
+``<checkpoint folder>/fleetledger/<application id>`` and can go once the application has ended.
 """
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.session import sql_settings
 from fleetledger.sources.formats import publish
+from fleetledger.sources.storage import locate
+
+# Held in the session, so that worker threads and the sessions of streaming batches see it too.
+_ENCLOSING_FOLDER = "spark.fleetledger.internal.scratchFolder"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -19,15 +29,35 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetledger-"))
+    own_folder = tempfile.mkdtemp(prefix="fleetledger-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder."""
-    return f"{_checkpoint_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    parent = spark.conf.get(_ENCLOSING_FOLDER, None)
+    parent = parent or f"{_checkpoint_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table. This cuts its lineage and tells the planner its true size."""
     return publish(frame, scratch_dir(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a ``with`` block into a new folder, and remove that folder when the block ends.
+
+    Write or fetch results inside the block. Nothing else should run in the session meanwhile.
+    """
+    own_folder = scratch_dir(spark, "run")
+    file_system, location = locate(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        with sql_settings(spark, {_ENCLOSING_FOLDER: own_folder}):
+            yield
+    finally:
+        file_system.delete(location, True)

@@ -6,17 +6,24 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that it means the same to any application."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last write to a table folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -24,13 +31,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in ``folder`` whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    file_system, pattern = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, StructField, TimestampNTZType
 
 from fleetledger.functions.fields import is_missing
 from fleetledger.session import side_by_side, sql_settings
-from fleetledger.sources.formats import check_format, read_csv, write_table
+from fleetledger.sources.formats import check_format, overwrite, read_csv
 from fleetledger.sources.schemas import REQUIRED_FIELDS, SCHEMAS
 
 # Tables with free text, whose CSV records may span several lines.
@@ -90,7 +90,7 @@ def land_as_csv(spark: SparkSession, data_dir: str, landing_dir: str, tables: It
     delivery = Delivery(landing_dir, "csv")
 
     def land(table: str) -> None:
-        write_table(read_table(spark, data_dir, table), delivery.path(table), "csv")
+        overwrite(read_table(spark, data_dir, table), delivery.path(table), "csv")
 
     side_by_side(spark, land, tables)
     return delivery

@@ -1,6 +1,5 @@
 """What all streaming jobs share: reading an inbox, checkpoints, and writing each batch exactly once."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
@@ -11,18 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetledger.session import sql_settings
 from fleetledger.sources.formats import drain
 from fleetledger.sources.schemas import SCHEMAS
-
-log = logging.getLogger(__name__)
+from fleetledger.sources.storage import qualified
 
 # Used where the session does not say otherwise. State grows with users, vehicles and records, so it is kept off
-# the heap, and a batch uploads only its changes. No output here waits for a watermark, so idle batches are skipped.
+# the heap, and a batch uploads only its changes.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a local or mounted disk, the default way of committing a checkpoint file starts several shell commands.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -68,19 +72,14 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-                _warn_of_dropped_rows(query)
 
     def _missing_settings(self) -> dict[str, str]:
         defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if qualified(self.spark, self.output_dir).startswith("file:"):
+            defaults |= _MOUNTED_DISK_DEFAULTS
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        log.warning("%d rows arrived behind the watermark and were not matched", dropped)
-
-
 def batch_writer(stream: DataFrame, output_mode: str, commit: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
     """A writer that hands each batch and its id to ``commit``, which returns false if it has seen the batch before."""
 

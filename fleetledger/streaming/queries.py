@@ -1,9 +1,9 @@
-"""The streaming jobs as queries: each replays stored tables in batches, restarting in between, and returns its result."""
+"""The streaming jobs as queries: each replays stored tables in batches, with restarts, and returns its result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources.scratch import scratch_dir
-from fleetledger.streaming import figures, records, sessions
+from fleetledger.streaming import figures, matching, records, sessions
 from fleetledger.streaming.replay import replay
 
 
@@ -49,8 +49,7 @@ def stream_deduplicate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections paired with the rental records that they amend, and those that match nothing."""
-    # A replay is in order of time, so state can be let go of early.
-    return replay(records.CorrectionMatchStream(spark, *_folders(spark), max_disorder="1 day"), data_dir)
+    return replay(matching.CorrectionMatchStream(spark, *_folders(spark)), data_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Streams that pass on single records: validated, freed of repeats, or paired with their corrections."""
+"""Streams that pass on single records: validated, or freed of repeats."""
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
-from fleetledger.functions.times import MICROS_PER_DAY, epoch_micros
 from fleetledger.quality.uploads import acceptance_report, check_uploads
 from fleetledger.sources.batch_table import BatchTable
 from fleetledger.sources.quarantine import OUTCOME_COLUMN, ScreenedTable, with_outcome
@@ -57,83 +56,10 @@ class DeduplicationStream(StreamJob):
             rentals.where(identified)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(*RENTAL_FIELDS)
-            .agg(F.min("first_received").alias("first_received"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
+            .agg(F.min("first_received").alias("first_received"), F.expr("min(batch_time) = max(batch_time) AS new"))
         )
         passed_on = versions.where("new").drop("new").unionByName(rentals.where(~identified))
         return {"versions": batch_writer(passed_on, "update", self._versions.append)}
 
     def result(self) -> DataFrame:
         return self._versions.read()
-
-
-class CorrectionMatchStream(StreamJob):
-    """Pairs each correction with the records of its rental received from 30 days before to 1 day after the change.
-
-    Either side may come first. Both are remembered for as long as a partner can still arrive, given that neither
-    stream is out of order by more than ``max_disorder``. Each rental's records are spread over ``salts`` parts of the
-    state, and the far fewer corrections are sent to all of them, so an id that floods the stream has no single home.
-    """
-
-    inputs = ("rental_transactions", "rental_corrections")
-
-    _CORRECTION = ("correction_id", "rental_id", "change_type", "new_amount")
-    _SCHEMA = (
-        "correction_id bigint, rental_id bigint, change_type string, new_amount double, "
-        "received_at timestamp_ntz, old_amount double, entry string"
-    )
-
-    def __init__(
-        self, spark: SparkSession, inbox_dir: str, output_dir: str, max_disorder: str = "365 days", salts: int = 8
-    ) -> None:
-        super().__init__(spark, inbox_dir, output_dir)
-        self._max_disorder = max_disorder
-        self._salts = salts
-        self._path = f"{output_dir}/matches"
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        log = self.arrivals("rental_corrections").withColumnRenamed("total_amount", "new_amount")
-        corrections = (
-            log.select(*self._CORRECTION, "changed_at", _event_time("changed_at").alias("changed"))
-            .withWatermark("changed", self._max_disorder)
-            .dropDuplicates(["correction_id", "changed"])
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        )
-        records = (
-            self.arrivals()
-            .where(F.col("rental_id").isNotNull())
-            .select(
-                F.col("rental_id").alias("record_id"),
-                F.pmod(F.hash("received_at", F.spark_partition_id()), F.lit(self._salts)).alias("record_salt"),
-                _event_time("received_at").alias("received"),
-                "received_at",
-                F.col("total_amount").alias("old_amount"),
-            )
-            .withWatermark("received", self._max_disorder)
-        )
-        # The first range is the rule. The second tells Spark when to let go of state, and is a little wider because
-        # days between instants follow the daylight saving of the session's time zone.
-        lead = epoch_micros("changed_at") - epoch_micros("received_at")
-        amends = (
-            F.expr("rental_id = record_id AND salt = record_salt")
-            & lead.between(-MICROS_PER_DAY, 30 * MICROS_PER_DAY)
-            & F.expr("received >= changed - INTERVAL 31 DAYS AND received <= changed + INTERVAL 2 DAYS")
-        )
-        # An outer join would hold back unmatched corrections until a later one moves the watermark. Listing every
-        # correction beside the matches shows them at once, also at the end of the stream.
-        matches = corrections.join(records, amends).select(*self._CORRECTION, "received_at", "old_amount")
-        entries = matches.withColumn("entry", F.lit("match")).unionByName(
-            log.select(*self._CORRECTION, F.lit("correction").alias("entry")), allowMissingColumns=True
-        )
-        return {"matches": file_writer(entries, self._path).partitionBy("entry")}
-
-    def result(self) -> DataFrame:
-        """The matches, and one row without a record for each correction that has none so far."""
-        entries = self.spark.read.schema(self._SCHEMA).parquet(self._path)
-        matches, corrections = (entries.where(F.col("entry") == kind).drop("entry") for kind in ("match", "correction"))
-        unmatched = corrections.distinct().join(matches.select("correction_id").distinct(), "correction_id", "left_anti")
-        return matches.unionByName(unmatched)
-
-
-def _event_time(column: str) -> Column:
-    """A wall-clock time as the instant that it is in UTC, since watermarks need instants."""
-    return F.timestamp_micros(epoch_micros(column))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetledger.cli import main
+from fleetledger.registry import all_queries
 from tests.helpers import arrow_table, assert_rows, correction, rental, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -26,7 +27,7 @@ def run(command: str, source: str | Path, target: Path | None = None) -> int:
     return main([*command.split(), "--input", str(source), *(["--output", str(target)] if target else [])])
 
 
-def test_from_landing_to_reports(stored, tmp_path, capsys):
+def test_from_landing_to_reports(spark, stored, tmp_path, capsys):
     landing, output = tmp_path / "landing", tmp_path / "kpis"
     assert run("land", stored, landing) == 0
     assert run("profile", landing) == 0
@@ -35,6 +36,19 @@ def test_from_landing_to_reports(stored, tmp_path, capsys):
     assert run("reports --top 1", output) == 0
     assert capsys.readouterr().out.count("2024-05-01|12.5") == 2
 
+    statement = "SELECT user_id, total_spent * 2 FROM user_metrics_parquet ORDER BY total_spent DESC LIMIT 5"
+    assert main(["sql", statement, "--input", str(output)]) == 0
+    assert "25.0" in capsys.readouterr().out
+    assert run("register --database published", output) == 0
+    assert spark.table("published.location_kpis_parquet").count() == 1
+
+
+def test_the_help_tells_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n      {query.__doc__}" in shown and query.__doc__ for name, query in all_queries().items())
+
 
 def test_a_job_reads_and_writes_either_format(spark, stored, tmp_path):
     assert run("job users --input-format parquet --output-format csv", stored, tmp_path / "out") == 0

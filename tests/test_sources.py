@@ -13,9 +13,10 @@ from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.sources.catalog import IncompleteTableError, register_folder
 from fleetledger.sources.formats import write_table
 from fleetledger.sources.schemas import SCHEMAS
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, temporary_scratch
+from fleetledger.sources.storage import exists
 from fleetledger.sources.tables import Delivery, MissingColumnsError, land_as_csv, read_table
-from tests.helpers import assert_rows, data_files
+from tests.helpers import Stop, assert_rows, data_files, stop
 
 HEADER = "total_amount,rental_id,user_id,vehicle_id,pickup_location,rental_start_time,rental_end_time"
 
@@ -81,6 +82,26 @@ def test_registering_again_shows_a_rewritten_folder_but_never_a_half_written_one
         register_folder(spark, "rewritten", str(tmp_path))
 
 
+def test_a_folder_registered_in_a_database_is_seen_by_other_sessions(spark, tmp_path):
+    folder = str(tmp_path / "odd ` name")
+    for rows in (2, 3):
+        write_table(spark.range(rows), folder)
+        register_folder(spark, "numbers", folder, "figures")
+        assert spark.newSession().table("figures.numbers").count() == rows
+    spark.sql("DROP DATABASE figures CASCADE")
+    assert spark.read.parquet(folder).count() == 3
+
+
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with pytest.raises(Stop), temporary_scratch(spark):
+        files = materialize(spark.range(3)).inputFiles()
+        assert files and all(exists(spark, file) for file in files)
+        stop()
+    assert not any(exists(spark, file) for file in files)
+    assert kept.count() == materialize(kept).count() == 3
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetledger.sources.batch_table import BatchTable
-from fleetledger.streaming import figures, records, sessions
+from fleetledger.streaming import figures, matching, records, sessions
 from tests.helpers import arrow_table, assert_rows, at, correction, data_files, rental, stop, upload, write_tables
 
 
@@ -119,7 +119,7 @@ def test_a_version_is_passed_on_once_with_its_earliest_arrival(spark, tmp_path):
 
 
 def test_corrections_meet_their_records_whichever_comes_first(spark, tmp_path):
-    rig = Rig(spark, tmp_path, records.CorrectionMatchStream)
+    rig = Rig(spark, tmp_path, matching.CorrectionMatchStream)
     early = correction(1, "2024-05-01 12:00", rental_id=2)
     job = rig.feed([rental(), rental()], [early])
     assert_rows(job.result().select("correction_id", "old_amount"), [(1, None)])
@@ -131,6 +131,23 @@ def test_corrections_meet_their_records_whichever_comes_first(spark, tmp_path):
     assert_rows(job.result().select("correction_id", "old_amount"), [(1, 20.0), (2, 10.0), (2, 10.0), (3, None)])
 
 
+def test_a_correction_is_matched_however_late_it_is_logged(spark, tmp_path):
+    rig = Rig(spark, tmp_path, matching.CorrectionMatchStream)
+    rig.feed([rental(), rental(rental_id=2, received_at="2030-01-01")], [correction(1, "2030-01-01", rental_id=2)])
+    rig.feed([], [])
+    job = rig.feed([], [correction(2, "2024-05-02")])
+    assert_rows(job.result().select("correction_id", "old_amount"), [(1, 10.0), (2, 10.0)])
+
+
+def test_matching_survives_a_stop_after_the_batch_was_stored(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, matching.CorrectionMatchStream)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(matching, "lookup", stop)
+        rig.feed([rental()], [correction(1, "2024-05-02")])
+    job = rig.feed([rental(total_amount=20.0)], [])
+    assert_rows(job.result().select("correction_id", "old_amount"), [(1, 10.0), (1, 20.0)])
+
+
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     def starts(*days):
         return [rental(rental_start_time=f"2024-05-{day:02}") for day in days]
