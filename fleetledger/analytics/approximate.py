@@ -98,8 +98,9 @@ def audit_sample(rentals: DataFrame, size: int = 20, seed: int = 0) -> DataFrame
 
     The draw takes the lowest hashes, so it depends on the seed and on which rentals exist, and on nothing else.
     """
-    members = rentals.where(all_present("pickup_location", "rental_id")).select("pickup_location", "rental_id").distinct()
-    lot = F.xxhash64(F.lit(seed), "pickup_location", "rental_id")
+    identity = ("pickup_location", "rental_id")
+    members = rentals.where(all_present(*identity)).select(*identity).distinct()
+    lot = F.xxhash64(F.lit(seed), *identity)
     drawn = top_per_group(members, size, ["pickup_location"], [lot, "rental_id"]).drop("place")
     populations = members.groupBy("pickup_location").agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))

@@ -26,7 +26,8 @@ def top_users_per_location(rentals: DataFrame, users: DataFrame, k: int = 5) ->
     winners = materialize(top_per_group(spending, k, ["pickup_location"], [cents("total_spent").desc(), "user_id"]))
     # Filtering by the few winners first spares the whole user table a shuffle.
     names = users.select("user_id", "full_name").join(winners, "user_id", "left_semi")
-    return winners.join(names, "user_id", "left").select("pickup_location", "place", "user_id", "full_name", "total_spent")
+    named = winners.join(names, "user_id", "left")
+    return named.select("pickup_location", "place", "user_id", "full_name", "total_spent")
 
 
 def rfm_scores(rentals: DataFrame) -> DataFrame:

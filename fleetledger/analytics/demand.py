@@ -98,7 +98,10 @@ def peak_concurrent_rentals(rentals: DataFrame) -> DataFrame:
 
 
 def _possible_peak_hours(events: DataFrame) -> DataFrame:
-    """The hours whose pickups could lift ``out_before``, the number out at their start, to the best at any hour's end."""
+    """The hours in which a location can have had its peak, with the rentals that were ``out_before`` they began.
+
+    Those and the hour's pickups together must reach the most that were out at the end of any hour.
+    """
     location = Window.partitionBy("pickup_location")
     return (
         events.groupBy("pickup_location", "hour")

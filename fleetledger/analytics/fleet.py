@@ -101,7 +101,7 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
 
 
 def _conflicting_bookings(rentals: DataFrame) -> DataFrame:
-    """The bookings that may overlap another: all that do, and the last of each slice, whose successor is not at hand."""
+    """The bookings that may overlap another: all that do, and the last of each slice, which cannot see the next."""
     records = _periods(rentals, "rental_id")
     bookings = records.groupBy("vehicle_id", "rental_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     timelines = Timelines.of(bookings, "vehicle_id", ["start", "rental_id"], key_source=records)

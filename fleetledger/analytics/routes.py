@@ -41,10 +41,10 @@ def vehicle_balance(rentals: DataFrame) -> DataFrame:
     def movement(location: str, time: str) -> Column:
         return F.struct(F.col(location).alias("location_id"), F.col(time).cast("date").alias("activity_date"))
 
-    movements = F.array(movement("pickup_location", "rental_start_time"), movement("dropoff_location", "rental_end_time"))
+    pickup, dropoff = movement("pickup_location", "rental_start_time"), movement("dropoff_location", "rental_end_time")
     days = (
         rentals.where(all_present(*ROUTE) & ends_after_start())
-        .select(F.posexplode(movements).alias("is_dropoff", "movement"))
+        .select(F.posexplode(F.array(pickup, dropoff)).alias("is_dropoff", "movement"))
         .groupBy("movement.location_id", "movement.activity_date")
         .agg(F.sum(1 - F.col("is_dropoff")).alias("pickups"), F.sum("is_dropoff").alias("dropoffs"))
     )

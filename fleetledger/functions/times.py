@@ -28,11 +28,6 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return F.call_function("div", as_column(time).cast("timestamp_ntz") - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
-def from_epoch_micros(micros: ColumnOrName) -> Column:
-    """The inverse of :func:`epoch_micros`."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
-
-
 def period_number(instant: ColumnOrName, length: int) -> Column:
     """The number of the period in which an instant lies, with the instant and the periods' length in one unit."""
     period = F.lit(length)

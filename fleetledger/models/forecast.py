@@ -31,9 +31,9 @@ def forecast_pickups(rentals: DataFrame, first_day: str, days: int = 14) -> Data
     weight = F.sum(pickups * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS))
     level = sum_or_zero(F.when(age <= _LEVEL_DAYS, pickups)) / F.least(F.max(age), F.lit(_LEVEL_DAYS))
     last_year = F.when(age <= _WEEKDAY_DAYS, pickups)
-    weekdays = [sum_or_zero(F.when(F.weekday("day") == number, last_year)) + _WEEKDAY_PRIOR for number in range(7)]
-    mean_weekday = sum_or_zero(last_year) / 7 + _WEEKDAY_PRIOR
-    pickups_per_weight = history.select(F.array(*(F.try_divide(level * day / mean_weekday, weight) for day in weekdays)))
+    weekdays = F.array(*(sum_or_zero(F.when(F.weekday("day") == number, last_year)) for number in range(7)))
+    scale = F.try_divide(level / (sum_or_zero(last_year) / 7 + _WEEKDAY_PRIOR), weight)
+    pickups_per_weight = history.select(F.transform(weekdays, lambda seen: (seen + _WEEKDAY_PRIOR) * scale))
 
     horizon = (
         history.groupBy("pickup_location")

@@ -67,11 +67,7 @@ def fit_price_model(training: DataFrame) -> PipelineModel | None:
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*_NUMBERS, *vectors], outputCol="features"),
         LinearRegression(
-            labelCol="log_amount",
-            weightCol="rentals",
-            solver="normal",
-            regParam=_PRIOR_RENTALS / rentals,
-            standardization=False,
+            labelCol="log_amount", weightCol="rentals", regParam=_PRIOR_RENTALS / rentals, standardization=False
         ),
     ]
     return Pipeline(stages=stages).fit(pools)
@@ -100,11 +96,12 @@ def location_price_index(rentals: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     same_vehicle = Window.partitionBy("vehicle_id")
     vehicle_rentals = F.sum("rentals").over(same_vehicle)
+    vehicle_mean = F.sum("logs").over(same_vehicle) / vehicle_rentals
     cells = materialize(
         priced_rentals(rentals.where(all_present("vehicle_id", "pickup_location")))
         .groupBy("vehicle_id", "pickup_location")
         .agg(F.count("*").alias("rentals"), F.sum(F.log(F.col("total_amount") / F.col("duration_hours"))).alias("logs"))
-        .withColumns({"vehicle_rentals": vehicle_rentals, "vehicle_mean": F.sum("logs").over(same_vehicle) / vehicle_rentals})
+        .withColumns({"vehicle_rentals": vehicle_rentals, "vehicle_mean": vehicle_mean})
     )
     count = F.sum("rentals")
     desks = materialize(

@@ -27,7 +27,7 @@ _SCORE_DECIMALS = 9
 def recommend_locations(
     rentals: DataFrame, cutoff: str, k: int = 3, max_broadcast_desks: int = MAX_BROADCAST_DESKS
 ) -> DataFrame:
-    """For every user with rentals before ``cutoff``, the ``k`` best desks at which they have none, best ``place`` first."""
+    """For every user with rentals before ``cutoff``, the ``k`` best desks at which they have none, by ``place``."""
     visits = materialize(
         rentals.where(all_present("user_id", "pickup_location") & (F.col("rental_start_time") < time_literal(cutoff)))
         .groupBy("user_id", F.col("pickup_location").alias("location_id"))
@@ -46,7 +46,8 @@ def _affinities(visits: DataFrame) -> DataFrame:
     """
     weighed = visits.withColumn("say", 1 / F.sqrt(F.count("*").over(Window.partitionBy("user_id"))))
     pairs = cooccurrence(weighed, "user_id", "location_id", F.col("say")).where("item_a != item_b")
-    return pairs.select("item_a", "item_b", (F.col("product") / F.sum("product").over(Window.partitionBy("item_a"))).alias("affinity"))
+    affinity = F.col("product") / F.sum("product").over(Window.partitionBy("item_a"))
+    return pairs.select("item_a", "item_b", affinity.alias("affinity"))
 
 
 def _suggest_by_matrix(visits: DataFrame, affinities: DataFrame, desks: DataFrame, k: int) -> DataFrame:
@@ -97,4 +98,5 @@ def _suggest_by_join(visits: DataFrame, affinities: DataFrame, desks: DataFrame,
         .join(visits, ["user_id", "location_id"], "left_anti")
         .join(desks, "location_id")
     )
-    return top_per_group(candidates, k, ["user_id"], [F.desc("score"), "rank"]).select("user_id", "place", "location_id")
+    best = top_per_group(candidates, k, ["user_id"], [F.desc("score"), "rank"])
+    return best.select("user_id", "place", "location_id")

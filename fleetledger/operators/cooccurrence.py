@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The widest dense matrix that a task multiplies; a block of owners with more distinct items is halved.
 _MAX_BLOCK_WIDTH = 1024
 
+# The product is formed this many rows at a time, which keeps it small even for a single owner with more items.
+_STRIPE_HEIGHT = 256
+
 
 def cooccurrence(cells: DataFrame, owner: str, item: str, weight: Column | None = None) -> DataFrame:
     """For all items ``item_a`` and ``item_b`` with a common owner, the summed ``product`` of their weights.
@@ -48,6 +51,7 @@ def _block_products(owners: pa.ListArray) -> Iterator[pa.RecordBatch]:
     matrix = np.zeros((len(owners), len(items)))
     rows = np.repeat(np.arange(len(owners)), owners.value_lengths().to_numpy())
     matrix[rows, columns] = entries.field("weight").to_numpy()
-    product = matrix.T @ matrix
-    a, b = np.nonzero(product)
-    yield pa.record_batch({"item_a": items[a], "item_b": items[b], "product": product[a, b]})
+    for first in range(0, len(items), _STRIPE_HEIGHT):
+        stripe = matrix[:, first : first + _STRIPE_HEIGHT].T @ matrix
+        a, b = np.nonzero(stripe)
+        yield pa.record_batch({"item_a": items[first + a], "item_b": items[b], "product": stripe[a, b]})

@@ -31,7 +31,7 @@ def percentiles(rows: DataFrame, value: str, groups: Sequence[str], shares: Mapp
     neighbours = {
         f"{name}_{side}": f"{side}({offset}) + 1" for name, offset in offsets.items() for side in ("floor", "ceil")
     }
-    between = (f"{name}_floor + ({name}_ceil - {name}_floor) * ({offset} % 1) AS {name}" for name, offset in offsets.items())
+    between = (f"{name}_floor + ({name}_ceil - {name}_floor) * ({offsets[name]} % 1) AS {name}" for name in shares)
     return _values_at(rows, value, groups, neighbours).selectExpr(*groups, "value_count", *between)
 
 

@@ -35,11 +35,12 @@ def with_standing(rows: DataFrame, value: Column, groups: Sequence[str] = ()) ->
     salt = F.expr("IF(_range % 2 = 1, spark_partition_id(), 0)")
     in_range = Window.partitionBy(*groups, "_range", "_salt").orderBy(value.desc())
     whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranged.withColumn("_salt", salt).withColumns(
-        {"_rank": F.rank().over(in_range), "_total_behind": F.sum(value).over(whole_range) - F.sum(value).over(in_range)}
-    )
+    behind = F.sum(value).over(whole_range) - F.sum(value).over(in_range)
+    local = ranged.withColumn("_salt", salt).withColumns({"_rank": F.rank().over(in_range), "_total_behind": behind})
     return lookup(local, ranges, *groups, "_range", key_source=ranged).selectExpr(
-        *rows.columns, "_rows_ahead + _rank AS rank", "try_divide(_total_through - _total_behind, _total) AS cumulative_share"
+        *rows.columns,
+        "_rows_ahead + _rank AS rank",
+        "try_divide(_total_through - _total_behind, _total) AS cumulative_share",
     )
 
 

@@ -1,8 +1,9 @@
 """Joins and partitions that hold up when one key has a large share of all rows.
 
-A key is *heavy* if it has more rows than one task should get, which is the session setting
-``spark.fleetledger.rowsPerTask``. Heavy keys and the limits of ranges are found in a small random probe of the rows.
-The probe only decides which task gets a row: every row is processed, and no result depends on it.
+A key is *heavy* if it has more than half the rows of an average shuffle partition, and more than the session setting
+``spark.fleetledger.rowsPerTask``, below which splitting is not worth it. Heavy keys and the limits of ranges are found
+in a small random probe. The probe only decides which task gets a row: every row is processed, and no result depends
+on it.
 """
 
 import math
@@ -15,20 +16,17 @@ from pyspark.sql import functions as F
 from fleetledger.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.fleetledger.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_ROWS_PER_TASK = 50_000
 
-# A task's worth of rows leaves this many in the probe, which measures it to about 10%.
+# The smallest heavy key leaves this many rows in the probe, which measures it to about 10%.
 _PROBED_ROWS_PER_TASK = 100
 
-# Bounds the list of heavy keys, which is broadcast. A key beyond it has under 0.01% of the rows and stays unsplit.
-_MAX_HEAVY_KEYS = 10_000
-
 # Bounds the list of range limits, which travels with the tasks.
 _MAX_RANGES = 8_192
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows above which a group is split over several tasks."""
+    """The number of rows that may always be left to one task."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
@@ -53,25 +51,23 @@ def lookup(
 
 
 def heavy_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
-    """The heavy keys, ready to be broadcast, each with the number of ``_shares`` that it needs; none if there are none."""
-    limit = min(rows_per_task(rows.sparkSession), _PROBED_ROWS_PER_TASK)
-    heaviest = (
-        _probe(rows.select(*keys))
-        .groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {limit}) AS _shares"))
-        .where("_shares > 1")
-        .orderBy("_shares", ascending=False)
-        .limit(_MAX_HEAVY_KEYS)
-    )
+    """The heavy keys, if there are any, each with the number of ``_shares`` into which its rows should be split.
+
+    By their definition there are fewer than two per shuffle partition, so the list is safe to fetch and broadcast.
+    """
+    spark = rows.sparkSession
+    counts = _probe(rows.select(*keys)).groupBy(*keys).count()
+    smallest_share = min(rows_per_task(spark), _PROBED_ROWS_PER_TASK)
+    share = counts.selectExpr(f"greatest(sum(count) / {2 * _shuffle_partitions(spark)}, {smallest_share})").scalar()
+    heavy = counts.select(*keys, F.ceil(F.col("count") / share).alias("_shares")).where("_shares > 1")
     # Fetched once, so that both sides of a join are certain to see the same list.
-    found = heaviest.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, heaviest.schema)) if len(found) else None
+    found = heavy.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heavy.schema)) if len(found) else None
 
 
 def range_limits(rows: DataFrame, value: Column) -> list[float]:
     """Values that cut the rows into ranges of about equal size, two per shuffle partition."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows.sparkSession)
     ranges = min(2 * partitions, _MAX_RANGES)
     shares = ", ".join(str(step / ranges) for step in range(1, ranges))
     values = _probe(rows.select(value.cast("double").alias("value"))).coalesce(partitions)
@@ -95,6 +91,10 @@ def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float
     )
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _probe(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, _PROBED_ROWS_PER_TASK / rows_per_task(rows.sparkSession)), seed=0)
 

@@ -84,7 +84,9 @@ def _cheapest_path(origin: int, wanting: np.ndarray, cost: np.ndarray, flow: np.
     return sources, targets
 
 
-def _relax(tails: np.ndarray, to_tail: np.ndarray, cost: np.ndarray, to_head: np.ndarray, via: np.ndarray) -> np.ndarray:
+def _relax(
+    tails: np.ndarray, to_tail: np.ndarray, cost: np.ndarray, to_head: np.ndarray, via: np.ndarray
+) -> np.ndarray:
     """Lower ``to_head`` and set ``via`` wherever a step from ``tails`` is cheaper; returns the heads that changed."""
     if not len(tails):
         return tails

@@ -48,7 +48,7 @@ def _reporting(job: str) -> Iterator[JobReport]:
     log.info("%s started", job)
     yield report
     report.seconds = time.monotonic() - started
-    log.info("%s took %.1f s; rows read: %s; rows written: %s", job, report.seconds, report.rows_read, report.rows_written)
+    log.info("%s took %.1f s; rows read: %s; written: %s", job, report.seconds, report.rows_read, report.rows_written)
 
 
 def _load(spark: SparkSession, delivery: Delivery, table: str) -> DataFrame:

@@ -28,9 +28,9 @@ def _is_record() -> Column:
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every record with its header's columns, and either its ``fields`` or a ``reject_reason``."""
     layouts = headers.withColumn("width", F.size(F.split("header", ",")))
-    split = lookup(lines, layouts, "file_name").where(_is_record()).withColumn("split", split_fields(F.col("line_text")))
+    records = lookup(lines, layouts, "file_name").where(_is_record())
     fits = F.size("split") == F.col("width")
-    return split.withColumns(
+    return records.withColumn("split", split_fields(F.col("line_text"))).withColumns(
         {
             "fields": F.when(fits, F.col("split")),
             "reject_reason": F.when(F.col("split").isNull(), "broken_quoting").when(~fits, "wrong_field_count"),

@@ -10,16 +10,16 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.session import sql_settings
 from fleetledger.sources.formats import publish
 from fleetledger.sources.storage import locate
 
-# Held in the session, so that worker threads and the sessions of streaming batches see it too.
-_ENCLOSING_FOLDER = "spark.fleetledger.internal.scratchFolder"
+# The folders that have been handed out inside the innermost temporary_scratch block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -37,9 +37,9 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder."""
-    parent = spark.conf.get(_ENCLOSING_FOLDER, None)
-    parent = parent or f"{_checkpoint_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid4().hex}"
+    folder = f"{_checkpoint_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    _temporary_folders.get([]).append(folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -49,15 +49,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Put the scratch tables of a ``with`` block into a new folder, and remove that folder when the block ends.
-
-    Write or fetch results inside the block. Nothing else should run in the session meanwhile.
-    """
-    own_folder = scratch_dir(spark, "run")
-    file_system, location = locate(spark, own_folder)
-    file_system.mkdirs(location)
+    """Remove the scratch folders that a ``with`` block has made when it ends. Write or fetch results inside it."""
+    own_folders: list[str] = []
+    token = _temporary_folders.set(own_folders)
     try:
-        with sql_settings(spark, {_ENCLOSING_FOLDER: own_folder}):
-            yield
+        yield
     finally:
-        file_system.delete(location, True)
+        _temporary_folders.reset(token)
+        for folder in own_folders:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)

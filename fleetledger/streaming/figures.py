@@ -131,7 +131,9 @@ class ReturnWindowStream(StreamJob):
         self._regions = desks.select(F.col("location_id").alias("dropoff_location"), "region_name")
         self._late_after_hours = late_after_hours
         self._late_path = f"{output_dir}/late_returns"
-        self._windows = BatchTable(spark, f"{output_dir}/windows", self._SCHEMA, newest_per_key("region_name", "window_start"))
+        self._windows = BatchTable(
+            spark, f"{output_dir}/windows", self._SCHEMA, newest_per_key("region_name", "window_start")
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rentals, is_late = self.arrivals(), arrival_delay_hours() > self._late_after_hours

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetledger.session import sql_settings
 from fleetledger.sources.formats import drain
 from fleetledger.sources.schemas import SCHEMAS
+from fleetledger.sources.scratch import temporary_scratch
 from fleetledger.sources.storage import qualified
 
 # Used where the session does not say otherwise. State grows with users, vehicles and records, so it is kept off
@@ -84,9 +85,10 @@ def batch_writer(stream: DataFrame, output_mode: str, commit: Callable[[DataFram
     """A writer that hands each batch and its id to ``commit``, which returns false if it has seen the batch before."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not commit(batch, batch_id):
-            # A replayed batch still has to be computed, because that is what advances the stream's own state.
-            drain(batch)
+        with temporary_scratch(batch.sparkSession):
+            if not commit(batch, batch_id):
+                # A replayed batch still has to be computed, because that is what advances the stream's own state.
+                drain(batch)
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(write)
 

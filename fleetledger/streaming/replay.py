@@ -32,7 +32,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
 
 
 def _cut_times(tables: dict[str, DataFrame], batches: int) -> list[str]:
-    arrivals = (rows.select(F.col(_ARRIVAL_COLUMNS[name]).cast("timestamp_ntz").alias("at")) for name, rows in tables.items())
+    arrivals = (tables[name].selectExpr(f"CAST({_ARRIVAL_COLUMNS[name]} AS TIMESTAMP_NTZ) AS at") for name in tables)
     cuts = F.percentile_approx("at", [step / batches for step in range(batches)], 100).cast("array<string>")
     return (reduce(DataFrame.unionByName, arrivals).select(cuts).first()[0] or [])[1:]
 

@@ -43,12 +43,14 @@ class SessionStream(StreamJob):
         # Starts within one gap-long period always share a session. Combining them first leaves even the busiest
         # account with no more rows than the calendar has such periods.
         pieces = _combine(singles, period_number(epoch_micros("first_start"), self._gap).alias("piece"))
-        pieces = pieces.unionByName(self._sessions.read().join(singles.select("user_id").distinct(), "user_id", "left_semi"))
+        earlier = self._sessions.read().join(singles.select("user_id").distinct(), "user_id", "left_semi")
 
         in_order = Window.partitionBy("user_id").orderBy("first_start")
         reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = pieces.withColumn("opens", epoch_micros("first_start") - epoch_micros(reached) > self._gap).withColumn(
-            "piece", F.count_if("opens").over(in_order)
+        numbered = (
+            pieces.unionByName(earlier)
+            .withColumn("opens", epoch_micros("first_start") - epoch_micros(reached) > self._gap)
+            .withColumn("piece", F.count_if("opens").over(in_order))
         )
         return self._sessions.append(_combine(numbered, "piece"), batch_id)
 

@@ -1,5 +1,7 @@
 """Column expressions on hand-picked values. The corrupted texts are made up for the tests."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
@@ -35,11 +37,11 @@ def test_durations_cut_each_time_to_whole_seconds_in_any_zone(spark, zone):
 
 
 def test_microseconds_are_exact_over_the_whole_calendar(spark):
-    instants = [at(text) for text in ("0001-01-02 00:00:00.000001", "1969-12-31 23:59:59.5", "9999-12-30 23:59:59.999999")]
+    instants = list(map(at, ["0001-01-02 00:00:00.000001", "1969-12-31 23:59:59.5", "9999-12-30 23:59:59.999999"]))
     rentals = frame(spark, [rental(received_at=instant) for instant in instants])
     micros = times.epoch_micros("received_at")
-    found = rentals.select(times.from_epoch_micros(micros), times.period_number(micros, times.MICROS_PER_DAY)).toArrow()
-    assert found[0].to_pylist() == instants
+    found = rentals.select(micros, times.period_number(micros, times.MICROS_PER_DAY)).toArrow()
+    assert found[0].to_pylist() == [(instant - at("1970-01-01")) // timedelta(microseconds=1) for instant in instants]
     assert found[1].to_pylist() == [(instant - at("1970-01-01")).days for instant in instants]
 
 
@@ -90,5 +92,5 @@ def test_sums_that_differ_in_their_last_bits_are_equal_in_cents(spark):
 def test_distances_from_zero_to_half_the_globe(spark):
     origin = F.struct(F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude"))
     expected = {(0.0, 0.0): 0.0, (90.0, 5.0): 10007.543398, (0.0, 180.0): 20015.086796, (None, 1.0): None}
-    found = evaluate(spark, great_circle_km(origin, F.col("x")), expected, "struct<latitude: double, longitude: double>")
+    found = evaluate(spark, great_circle_km(origin, F.col("x")), expected, "struct<latitude:double,longitude:double>")
     assert found == pytest.approx(expected)

@@ -133,7 +133,8 @@ class TestChecks:
         screened, counts = ingest("Total_Amount,rental_id", '"5.5",1', '"5.5,2', "5.5,3,x")
         assert counts == {"accepted": 1, "quarantined": 2}
         assert_rows(screened.accepted().select("line_no", "rental_id", "total_amount"), [(2, 1, 5.5)])
-        assert_rows(screened.quarantined(), [("f", 3, '"5.5,2', "broken_quoting"), ("f", 4, "5.5,3,x", "wrong_field_count")])
+        set_aside = [("f", 3, '"5.5,2', "broken_quoting"), ("f", 4, "5.5,3,x", "wrong_field_count")]
+        assert_rows(screened.quarantined(), set_aside)
         assert ingest("rental_id", "1")[0].quarantined().isEmpty()
 
     def test_reconciliation_exposes_a_damaged_table(self, spark):
@@ -161,7 +162,8 @@ class TestCorrections:
         assert_rows(self.amounts(table), expected)
 
     def test_a_resumed_merge_ends_like_an_unbroken_one(self, spark, folders, tmp_path):
-        rentals, log = read_rentals(spark, folders["awkward"]), read_table(spark, folders["awkward"], "rental_corrections")
+        rentals = read_rentals(spark, folders["awkward"])
+        log = read_table(spark, folders["awkward"], "rental_corrections")
 
         def merge(name, corrections, batches):
             table = CorrectedRentals(spark, str(tmp_path / name), max_deltas=2)

@@ -45,7 +45,8 @@ class TestAmountModel:
         earlier = load_rentals(data_root / scale).query("total_amount > 0 and hours > 0 and day < '2025-07-01'")
         priced = queries.rental_amount_model(spark, str(data_root / scale)).toPandas()
         flat = priced["duration_hours"] * (earlier["total_amount"] / earlier["hours"]).median()
-        error, flat_error = ((x / priced["total_amount"] - 1).abs().median() for x in (priced["predicted_amount"], flat))
+        charged = priced["total_amount"]
+        error, flat_error = ((estimate / charged - 1).abs().median() for estimate in (priced["predicted_amount"], flat))
         assert error <= 0.4 * flat_error
 
     def test_later_amounts_do_not_change_predictions(self, spark, folders):
@@ -74,13 +75,15 @@ class TestForecast:
 
         counts = rentals.groupby(["pickup_location", rentals["day"].astype(str)]).size()
         days = pd.date_range("2025-07-07", periods=14).astype(str)
-        wanted = [(int(desk), day, counts.get((desk, day), 0)) for desk in set(history["pickup_location"]) for day in days]
+        desks = set(history["pickup_location"])
+        wanted = [(int(desk), day, counts.get((desk, day), 0)) for desk in desks for day in days]
         assert_rows(result.iloc[:, :3].itertuples(index=False), wanted)
         assert (result["forecast_pickups"] >= 0).all()
 
         recent = history.query("day >= '2025-06-09'").groupby("pickup_location").size() / 28
         baseline = result["pickup_location"].map(recent).fillna(0)
-        error, base_error = (((x - result["actual_pickups"]) ** 2).sum() for x in (result["forecast_pickups"], baseline))
+        actual = result["actual_pickups"]
+        error, base_error = (((estimate - actual) ** 2).sum() for estimate in (result["forecast_pickups"], baseline))
         assert error <= allowed * base_error
 
     def test_later_rentals_do_not_change_forecasts(self, spark, folders):
@@ -197,7 +200,8 @@ class TestRebalancing:
         assert (plan["vehicles_moved"] > 0).all()
 
         for month, trips in rentals.groupby(rentals["day"].dt.strftime("%Y-%m")):
-            surplus = trips["dropoff_location"].value_counts().sub(trips["pickup_location"].value_counts(), fill_value=0)
+            returned, taken = (trips[end].value_counts() for end in ("dropoff_location", "pickup_location"))
+            surplus = returned.sub(taken, fill_value=0)
             moves = plan[plan["rental_month"] == month]
             sent, received = (moves.groupby(end)["vehicles_moved"].sum() for end in ("from_location", "to_location"))
             assert sent.to_dict() == surplus[surplus > 0].to_dict()

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import from_epoch_micros
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.cooccurrence import cooccurrence
 from fleetledger.operators.propagation import propagate
@@ -68,7 +67,7 @@ class TestTimelines:
         hour = 3_600_000_000
         busy = [("busy", n * 7 * hour) for n in range(-650, 650)] + [("busy", n) for n in range(1, 1300)]
         rows = [*busy, ("busy", 2**57), *(("quiet", n * 300 * hour) for n in range(20))]
-        timed = spark.createDataFrame(rows, "key string, at long").withColumn("at", from_epoch_micros("at"))
+        timed = spark.createDataFrame(rows, "key string, at long").withColumn("at", F.timestamp_micros("at"))
         with sql_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
             sliced = rows_of(Timelines.of(timed, "key", ["at"]).rows)
         sizes = Counter((key, time_slice) for key, _, time_slice in sliced)
@@ -81,7 +80,7 @@ class TestTimelines:
     def test_running_figures_equal_a_plain_window(self, spark, values, rows_per_task):
         rows = values.select(
             F.coalesce("group", F.lit("none")).alias("key"),
-            from_epoch_micros(F.floor(F.col("number") / 3)).alias("at"),
+            F.timestamp_micros(F.floor(F.col("number") / 3)).alias("at"),
             "number",
             F.nullif(F.col("number") * 37 % 11 - 5, F.lit(2)).alias("x"),
         )
@@ -178,10 +177,11 @@ def test_transfers_are_as_short_as_the_best_of_all_assignments(spark):
         longitudes = [float(random.randrange(-80, 80, 10)) for _ in range(7)]
         senders, receivers = random.choices(range(3), k=6), random.choices(range(3, 7), k=6)
         surplus = {place: senders.count(place) - receivers.count(place) for place in range(7)}
-        places += [(problem, place, 0.0, longitudes[place], units * 10**12) for place, units in surplus.items() if units]
-        degrees = min(sum(abs(longitudes[a] - longitudes[b]) for a, b in zip(senders, p)) for p in permutations(receivers))
+        places += [(problem, place, 0.0, longitudes[place], n * 10**12) for place, n in surplus.items() if n]
+        assignments = (zip(senders, order) for order in permutations(receivers))
+        degrees = min(sum(abs(longitudes[a] - longitudes[b]) for a, b in pairs) for pairs in assignments)
         best[problem] = 6371 * np.radians(degrees)
 
     schema = "problem string, place long, latitude double, longitude double, surplus long"
     transfers = shortest_transfers(spark.createDataFrame(places, schema))
-    assert_rows(transfers.groupBy("problem").agg(F.sum(F.col("quantity") / 10**12 * F.col("distance_km"))), best.items())
+    assert_rows(transfers.groupBy("problem").agg(F.expr("sum(quantity / 1e12 * distance_km)")), best.items())

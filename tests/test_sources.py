@@ -1,4 +1,7 @@
-"""Reading deliveries, writing tables, the catalog, scratch space and tables that grow in batches."""
+"""Reading deliveries, writing tables, the catalog, scratch space and tables that grow in batches.
+
+The faulty CSV lines here are made up for the tests.
+"""
 
 from pathlib import Path
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.kpis.locations import location_kpis
 from fleetledger.plans.exchange import export
-from fleetledger.session import sql_settings
+from fleetledger.session import side_by_side, sql_settings
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.sources.catalog import IncompleteTableError, register_folder
 from fleetledger.sources.formats import write_table
@@ -45,7 +48,10 @@ class TestDelivery:
             delivery.load(spark, "rental_transactions").collect()
 
     def test_inference_admits_text_ids_and_unreadable_times(self, spark, tmp_path):
-        lines = ["30,R1,U1,V1,north,2024-03-10 00:00:00,2024-03-10 04:00:00", "10,R2,U1,V2,north,2024-03-10 02:30:00,soon"]
+        lines = [
+            "30,R1,U1,V1,north,2024-03-10 00:00:00,2024-03-10 04:00:00",
+            "10,R2,U1,V2,north,2024-03-10 02:30:00,soon",
+        ]
         with sql_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
             rentals = deliver(tmp_path, HEADER, *lines, infer_schema=True).load(spark, "rental_transactions")
             assert_rows(location_kpis(rentals), [("north", 40.0, 2, 20.0, 30.0, 10.0, 2, 40.0, 4.0)])
@@ -95,7 +101,7 @@ def test_a_folder_registered_in_a_database_is_seen_by_other_sessions(spark, tmp_
 def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
     kept = materialize(spark.range(3))
     with pytest.raises(Stop), temporary_scratch(spark):
-        files = materialize(spark.range(3)).inputFiles()
+        files = side_by_side(spark, lambda rows: materialize(spark.range(rows)).inputFiles(), [3])[3]
         assert files and all(exists(spark, file) for file in files)
         stop()
     assert not any(exists(spark, file) for file in files)
