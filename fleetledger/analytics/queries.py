@@ -18,6 +18,11 @@ def location_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_growth(read_rentals(spark, data_dir))
 
 
+def location_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly change in each location's revenue, split into more rentals, longer rentals and higher prices."""
+    return revenue.revenue_bridge(read_rentals(spark, data_dir))
+
+
 def location_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per location without gaps, with moving averages and a year-to-date total."""
     return revenue.revenue_trend(read_rentals(spark, data_dir))

@@ -16,6 +16,7 @@ from fleetledger.functions.times import (
     month_number,
     period_number,
 )
+from fleetledger.kpis.facts import priced_rentals
 from fleetledger.kpis.locations import desk_days
 from fleetledger.operators.quantiles import percentiles
 from fleetledger.operators.skew import lookup
@@ -80,6 +81,33 @@ def monthly_growth(rentals: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(rentals: DataFrame) -> DataFrame:
+    """Why each location's revenue from priced rentals changed against the year before.
+
+    Revenue is rentals times hours per rental times price per hour. Changing these one after the other gives the
+    ``volume_effect``, ``length_effect`` and ``rate_effect``, which add up to the whole change.
+    """
+    years = (
+        priced_rentals(desk_days(rentals))
+        .groupBy("pickup_location", F.year("day").alias("rental_year"))
+        .agg(F.count("*").alias("n"), F.sum("duration_hours").alias("hours"), F.sum("total_amount").alias("revenue"))
+    )
+    before = F.lag(F.struct(*years.columns)).over(Window.partitionBy("pickup_location").orderBy("rental_year"))
+    return (
+        years.withColumn("was", before)
+        .where("was.rental_year = rental_year - 1")
+        .selectExpr(
+            "pickup_location",
+            "rental_year",
+            "was.revenue AS previous_revenue",
+            "revenue",
+            "(n - was.n) * was.revenue / was.n AS volume_effect",
+            "(hours - n * was.hours / was.n) * was.revenue / was.hours AS length_effect",
+            "revenue - hours * was.revenue / was.hours AS rate_effect",
+        )
+    )
+
+
 def revenue_trend(rentals: DataFrame) -> DataFrame:
     """A daily revenue series per location without gaps, with 7- and 28-day means and a year-to-date total."""
     days = desk_days(rentals).groupBy("pickup_location", "day").agg(sum_or_zero("total_amount").alias("earned"))

@@ -1,4 +1,8 @@
-"""Column expressions shared by all jobs. They are built from Spark's own functions and stay in the JVM."""
+"""Column expressions shared by all jobs. They are built from Spark's own functions and stay in the JVM.
+
+Expressions that are repeated for many columns are written as SQL text, which reaches the JVM in one call where the
+Column API makes a dozen for every operator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +15,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed down to the scan."""
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))

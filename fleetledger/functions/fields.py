@@ -20,15 +20,15 @@ _FORMS = {
 }
 
 
-def is_missing(text: ColumnOrName) -> Column:
+def is_missing(column: str) -> Column:
     """Whether a text field is null, empty or only spaces."""
-    return F.coalesce(F.trim(text) == "", F.lit(True))
+    return F.expr(f"coalesce(trim({column}) = '', true)")
 
 
-def parse_field(text: ColumnOrName, data_type: DataType) -> Column:
+def parse_field(column: str, data_type: DataType) -> Column:
     """The typed value of a text field, or null if it is missing or unreadable. No input makes it fail."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_FORMS[data_type]), trimmed.try_cast(data_type))
+    text = f"trim({column})"
+    return F.expr(f"IF({text} RLIKE r'{_FORMS[data_type]}', try_cast({text} AS {data_type.simpleString()}), NULL)")
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

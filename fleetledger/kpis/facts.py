@@ -19,6 +19,11 @@ def with_date_and_duration(rentals: DataFrame) -> DataFrame:
     )
 
 
+def priced_rentals(rentals: DataFrame) -> DataFrame:
+    """The rentals with a positive amount and a positive length, which is added as ``duration_hours``."""
+    return rentals.withColumn("duration_hours", duration_hours()).where("total_amount > 0 AND duration_hours > 0")
+
+
 def rental_facts(rentals: DataFrame, users: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
     """Every rental record with its date, duration and vehicle, location and user attributes.
 

@@ -66,15 +66,15 @@ def location_kpis(rentals: DataFrame) -> DataFrame:
 
 def rental_totals(rentals: DataFrame) -> DataFrame:
     """What each rental adds to the running totals of its location, its vehicle aside."""
-    amount = F.col("total_amount")
-    return rentals.where(F.col("pickup_location").isNotNull()).select(
+    located = rentals.where("pickup_location IS NOT NULL").withColumn("seconds", duration_seconds())
+    return located.selectExpr(
         "pickup_location",
-        amount.alias("total_revenue"),
-        F.col("rental_id").isNotNull().cast("long").alias("total_transactions"),
-        amount.isNotNull().cast("long").alias("priced_rows"),
-        amount.alias("max_transaction"),
-        amount.alias("min_transaction"),
-        duration_seconds().cast("double").alias("total_seconds"),
+        "total_amount AS total_revenue",
+        "bigint(rental_id IS NOT NULL) AS total_transactions",
+        "bigint(total_amount IS NOT NULL) AS priced_rows",
+        "total_amount AS max_transaction",
+        "total_amount AS min_transaction",
+        "double(seconds) AS total_seconds",
     )
 
 

@@ -132,6 +132,11 @@ def vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.vehicle_performance(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
 
 
+def fleet_yield_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each vehicle type earned per listed vehicle and day in each month."""
+    return vehicles.fleet_yield(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+
+
 def rental_dates_and_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start date and the length in seconds and hours of every rental record."""
     dated = facts.with_date_and_duration(read_rentals(spark, data_dir))

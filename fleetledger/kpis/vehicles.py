@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.fields import null_if_empty
-from fleetledger.functions.money import cents
-from fleetledger.functions.times import duration_seconds, total_hours
+from fleetledger.functions.money import cents, sum_or_zero
+from fleetledger.functions.times import duration_seconds, month_label, rental_day, total_hours
 from fleetledger.operators.ranking import with_descending_rank
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.scratch import materialize
@@ -58,3 +58,25 @@ def vehicle_performance(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
         .fillna(0, ["total_transactions", "total_revenue", "total_hours"])
     )
     return with_descending_rank(figures, "revenue_rank", cents("total_revenue"), ["vehicle_type"])
+
+
+def fleet_yield(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per vehicle type and start month, the revenue per listed vehicle and day, which idle vehicles pull down."""
+    fleet = listed_fleet(vehicles)
+    months = (
+        rentals.where("rental_start_time IS NOT NULL")
+        .groupBy("vehicle_id", F.trunc(rental_day(), "month").alias("month"))
+        .agg(F.sum("total_amount").alias("revenue"))
+        .join(fleet, "vehicle_id")
+        .groupBy("vehicle_type", "month")
+        .agg(F.count("*").alias("rented_vehicles"), sum_or_zero("revenue").alias("revenue"))
+    )
+    sizes = fleet.groupBy(F.col("vehicle_type").alias("listed_type")).agg(F.count("*").alias("listed_vehicles"))
+    return months.join(sizes, F.expr("vehicle_type <=> listed_type")).select(
+        "vehicle_type",
+        month_label("month").alias("rental_month"),
+        "listed_vehicles",
+        "rented_vehicles",
+        "revenue",
+        F.expr("revenue / listed_vehicles / day(last_day(month)) AS revenue_per_vehicle_day"),
+    )

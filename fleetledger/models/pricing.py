@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import all_present
-from fleetledger.functions.times import duration_hours, time_literal
+from fleetledger.functions.times import time_literal
+from fleetledger.kpis.facts import priced_rentals
 from fleetledger.kpis.vehicles import with_vehicle_type
 from fleetledger.operators.cooccurrence import cooccurrence
 from fleetledger.operators.propagation import propagate
@@ -28,12 +29,6 @@ _LENGTH_BANDS = 1
 _PRIOR_RENTALS = 2.0
 
 
-def priced_rentals(rentals: DataFrame) -> DataFrame:
-    """The rentals with a positive amount and a positive length, which is added as ``duration_hours``."""
-    timed = rentals.withColumn("duration_hours", duration_hours())
-    return timed.where((F.col("total_amount") > 0) & (F.col("duration_hours") > 0))
-
-
 def price_features(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The priced rentals with the inputs of the price model, none of which is ever null, and their ``log_amount``."""
     return with_vehicle_type(priced_rentals(rentals), vehicles).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.models.pricing import priced_rentals
+from fleetledger.kpis.facts import priced_rentals
 from fleetledger.sources.scratch import materialize
 
 _HABITS = ("rentals", "avg_amount", "avg_hours")

@@ -23,6 +23,7 @@ class Timelines:
     rows: DataFrame
     key: str
     order: Sequence[str]
+    has_slices: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], key_source: DataFrame | None = None) -> Self:
@@ -33,20 +34,22 @@ class Timelines:
         source = rows if key_source is None else key_source
         heavy = heavy_keys(source, key)
         if heavy is None:
-            return cls(rows.withColumn("time_slice", F.lit(None).cast("int")), key, order)
+            return cls(rows.withColumn("time_slice", F.lit(None).cast("int")), key, order, has_slices=False)
         time = epoch_micros(order[0])
         limits = range_limits(source.join(heavy, key), time)
         sliced = with_range(rows.join(heavy, key, "left"), "time_slice", F.when(F.isnotnull("_shares"), time), limits)
-        return cls(sliced.drop("_shares"), key, order)
+        return cls(sliced.drop("_shares"), key, order, has_slices=True)
 
     def without_heavy_copies(self) -> Self:
         """Reduce the identical rows of heavy keys to one, since no slice can separate them. Other keys keep theirs."""
+        if not self.has_slices:
+            return self
         whole, sliced = self.rows.where("time_slice IS NULL"), self.rows.where("time_slice IS NOT NULL")
         return replace(self, rows=whole.unionByName(sliced.distinct()))
 
     def slice_window(self) -> WindowSpec:
         """The window over the rows of one slice, in order."""
-        return Window.partitionBy(self.key, "time_slice").orderBy(*self.order)
+        return Window.partitionBy([self.key, "time_slice"] if self.has_slices else [self.key]).orderBy(*self.order)
 
     def running_sums(self, column: str) -> DataFrame:
         """The rows with ``<column>_before``, the column's sum over the key's earlier rows."""
@@ -67,6 +70,9 @@ class Timelines:
         self, name: str, within: Column, aggregate: Callable[..., Column], value: Column, combine: Callable[..., Column]
     ) -> DataFrame:
         """Combine a figure from ``within`` each row's slice with the aggregate of ``value`` over earlier slices."""
+        windowed = self.rows.withColumn(name, within)
+        if not self.has_slices:
+            return windowed
         earlier_slices = _earlier(Window.partitionBy(self.key).orderBy("time_slice"))
         carried = (
             self.rows.where("time_slice IS NOT NULL")
@@ -74,7 +80,7 @@ class Timelines:
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate("_carried").over(earlier_slices))
         )
-        joined = self.rows.withColumn(name, within).join(carried, [self.key, "time_slice"], "left")
+        joined = windowed.join(carried, [self.key, "time_slice"], "left")
         return joined.select(*self.rows.columns, combine(name, "_carried").alias(name))
 
 

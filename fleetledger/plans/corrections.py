@@ -12,7 +12,7 @@ from fleetledger.functions.money import HALF_A_CENT, sum_or_zero
 from fleetledger.functions.times import day_label, rental_day
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.batch_table import BatchTable
-from fleetledger.sources.schemas import RENTAL_FIELDS, SCHEMAS
+from fleetledger.sources.schemas import RENTAL_FIELDS, SCHEMAS, VERSION_FIELDS
 
 # The log position of a table that has been loaded but not yet corrected: below every possible correction id.
 _BEFORE_THE_LOG = -(2**63)
@@ -105,3 +105,31 @@ def restated_days(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
     recounted = F.col("transactions_before") != F.col("transactions_after")
     repriced = F.abs(F.col("revenue_before") - F.col("revenue_after")) > HALF_A_CENT
     return days.where(recounted | repriced).withColumn("rental_date", day_label("rental_date"))
+
+
+def settled_rentals(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The one record that stands for each rental: its deciding correction, or else the last record received.
+
+    Records without an id cannot be told apart and all stand. Records and corrections meet in a single aggregate, so
+    there is no join, and a rental's copies are reduced where they are read.
+    """
+    records = rentals.where("rental_id IS NOT NULL").selectExpr("*", "false AS corrects", "received_at AS changed_at")
+    candidates = records.unionByName(corrections.selectExpr("*", "true AS corrects"), allowMissingColumns=True)
+    standing = F.max(F.struct("corrects", "changed_at", "correction_id", "change_type", *VERSION_FIELDS))
+    decided = candidates.groupBy("rental_id").agg(standing.alias("standing")).select("rental_id", "standing.*")
+    unidentified = rentals.where("rental_id IS NULL")
+    return decided.where(~_is_delete()).select(*RENTAL_FIELDS).unionByName(unidentified.select(*RENTAL_FIELDS))
+
+
+def settled_location_revenue(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per pickup location, transactions and revenue of all records received beside those of :func:`settled_rentals`.
+
+    The published tables count every record, so the difference is what repeats and corrections distort there.
+    """
+    sides = {"received": rentals.select(*RENTAL_FIELDS), "settled": settled_rentals(rentals, corrections)}
+    received, settled = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    figures = (
+        *(f"count(rental_id) FILTER (WHERE side = '{side}') AS {side}_transactions" for side in sides),
+        *(f"coalesce(sum(total_amount) FILTER (WHERE side = '{side}'), 0) AS {side}_revenue" for side in sides),
+    )
+    return received.unionByName(settled).groupBy("pickup_location").agg(*map(F.expr, figures))

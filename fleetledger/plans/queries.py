@@ -163,6 +163,12 @@ def restated_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restated_days(read_rentals(spark, data_dir), read_table(spark, data_dir, "rental_corrections"))
 
 
+def settled_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's transactions and revenue as received, and once repeats are dropped and corrections applied."""
+    log = read_table(spark, data_dir, "rental_corrections")
+    return corrections.settled_location_revenue(read_rentals(spark, data_dir), log)
+
+
 def late_rows_partition_overwrite(spark: SparkSession, data_dir: str, cutoff: str = "2025-12-01") -> DataFrame:
     """The month-partitioned table, loaded with the records received before the cutoff and refreshed with the rest."""
     rentals = read_rentals(spark, data_dir)

@@ -1,13 +1,11 @@
 """Rental records that arrive more than once, or late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.money import sum_or_zero
-from fleetledger.functions.times import arrival_delay_hours, rental_day
-from fleetledger.sources.schemas import RENTAL_FIELDS
-
-_VERSION_FIELDS = tuple(name for name in RENTAL_FIELDS if name != "rental_id")
+from fleetledger.functions.money import HALF_A_CENT, sum_or_zero
+from fleetledger.functions.times import arrival_delay_hours, month_label, rental_day
+from fleetledger.sources.schemas import RENTAL_FIELDS, VERSION_FIELDS
 
 
 def latest_versions(rentals: DataFrame) -> DataFrame:
@@ -16,12 +14,12 @@ def latest_versions(rentals: DataFrame) -> DataFrame:
     Records that arrived at the same instant are decided by their fields, so the input order does not matter. This
     is an aggregate and not a window: copies are reduced where they are read, however many one rental has.
     """
-    newest = F.max(F.struct("received_at", *_VERSION_FIELDS))
+    newest = F.max(F.struct("received_at", *VERSION_FIELDS))
     return (
         rentals.where(F.col("rental_id").isNotNull())
         .groupBy("rental_id")
         .agg(newest.alias("newest"), F.count("*").alias("copies"))
-        .select("rental_id", *(f"newest.{name}" for name in _VERSION_FIELDS), "newest.received_at", "copies")
+        .select("rental_id", *(f"newest.{name}" for name in VERSION_FIELDS), "newest.received_at", "copies")
     )
 
 
@@ -60,3 +58,28 @@ def late_arrival_report(rentals: DataFrame, late_after_hours: float = 24) -> Dat
             F.count_distinct(F.when(late, rental_day())).alias("reopened_days"),
         )
     )
+
+
+def completeness_by_lag(rentals: DataFrame) -> DataFrame:
+    """Per start month, the records and revenue that had been received so many days after their rentals started.
+
+    This shows how long a published day keeps growing and when it can be taken as final. There is a row for every
+    number of days after which something arrived; an arrival stamped before the start counts as day 0.
+    """
+    lag = F.greatest(F.datediff("received_at", rental_day()), F.lit(0))
+    steps = (
+        rentals.where("rental_start_time IS NOT NULL")
+        .groupBy(F.trunc(rental_day(), "month").alias("month"), lag.alias("days_after_start"))
+        .agg(F.count("*").alias("rows"), sum_or_zero("total_amount").alias("revenue"))
+    )
+    whole_month = Window.partitionBy("month")
+    rows, revenue = (F.sum(name).over(whole_month.orderBy("days_after_start")) for name in ("rows", "revenue"))
+    all_rows, all_revenue = (F.sum(name).over(whole_month) for name in ("rows", "revenue"))
+    return steps.select(
+        month_label("month").alias("rental_month"),
+        "days_after_start",
+        rows.alias("rows_received"),
+        revenue.alias("revenue_received"),
+        (rows / all_rows).alias("row_share"),
+        F.when(all_revenue > HALF_A_CENT, revenue / all_revenue).alias("revenue_share"),
+    )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions import quoted
+
 
 def null_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null and blank values in every column of the named tables, from one scan of each."""
@@ -14,19 +16,17 @@ def null_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _missing_counts(table: str, frame: DataFrame) -> DataFrame:
-    rows = F.count("*")
-
-    def summary(name: str, kind: str) -> Column:
-        blanks = F.count_if(F.trim(name) == "") if kind == "string" else F.lit(0).cast("long")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            rows.alias("row_count"),
-            (rows - F.count(name)).alias("null_count"),
-            blanks.alias("blank_count"),
-        )
+    def counts(name: str, kind: str) -> Column:
+        nulls = f"count(*) - count({quoted(name)})"
+        blanks = f"count_if(trim({quoted(name)}) = '')" if kind == "string" else "0L"
+        return F.expr(f"struct(count(*) AS row_count, {nulls} AS null_count, {blanks} AS blank_count)")
 
-    summaries = frame.agg(F.array(*(summary(name, kind) for name, kind in frame.dtypes)).alias("columns"))
-    return summaries.select(F.lit(table).alias("table_name"), F.inline("columns"))
+    by_column = F.create_map(*(part for name, kind in frame.dtypes for part in (F.lit(name), counts(name, kind))))
+    return (
+        frame.agg(by_column.alias("columns"))
+        .select(F.lit(table).alias("table_name"), F.explode("columns"))
+        .selectExpr("table_name", "key AS column_name", "value.*")
+    )
 
 
 def orphan_report(rentals: DataFrame, users: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from fleetledger.sources.schemas import RENTAL_FIELDS
 
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 
+# One bit per type, so that the types seen in a column can be gathered in one number.
+_BIGINT, _DOUBLE, _TIMESTAMP, _STRING = 1, 2, 4, 8
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
@@ -82,14 +85,22 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = _headers(lines)
     values = (
         _records(lines, headers)
-        .select("file_name", F.posexplode("fields").alias("index", "field"))
+        # For a plain posexplode Spark adds a filter of its own, in which it would split every line again.
+        .select("file_name", F.posexplode_outer("fields").alias("index", "field"))
         .withColumn("value", F.trim(unquote(F.col("field"))))
         .where(F.col("value") != "")
     )
+    narrowest_type = (
+        F.when(F.col("value").rlike(_WHOLE_NUMBER), _BIGINT)
+        .when(parse_field("value", DoubleType()).isNotNull(), _DOUBLE)
+        .when(parse_field("value", TimestampNTZType()).isNotNull(), _TIMESTAMP)
+        .otherwise(_STRING)
+    )
+    seen = F.bit_or(narrowest_type)
     inferred_type = (
-        F.when(F.every(F.col("value").rlike(_WHOLE_NUMBER)), "bigint")
-        .when(F.every(parse_field("value", DoubleType()).isNotNull()), "double")
-        .when(F.every(parse_field("value", TimestampNTZType()).isNotNull()), "timestamp")
+        F.when(seen == _BIGINT, "bigint")
+        .when(seen.isin(_DOUBLE, _BIGINT | _DOUBLE), "double")
+        .when(seen == _TIMESTAMP, "timestamp")
     )
     found = values.groupBy("file_name", "index").agg(inferred_type.alias("type"), F.count("*").alias("values"))
     columns = headers.select("file_name", F.posexplode(header_names(F.col("header"))).alias("index", "column_name"))

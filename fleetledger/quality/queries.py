@@ -47,6 +47,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.late_arrival_report(read_rentals(spark, data_dir))
 
 
+def revenue_completeness_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's records and revenue that had arrived so many days after the rentals started."""
+    return arrivals.completeness_by_lag(read_rentals(spark, data_dir))
+
+
 def daily_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals whose price per day is far outside what is usual for their vehicle type."""
     return outliers.daily_rate_outliers(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))

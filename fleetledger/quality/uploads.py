@@ -42,25 +42,23 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 def _field_fault(name: str) -> Column:
     fault = F.when(is_missing(f"raw.{name}"), f"missing_{name}").otherwise(f"unreadable_{name}")
-    return F.when(F.col(name).isNull(), fault)
+    return F.when(F.isnull(name), fault)
 
 
 def schema_report(uploads: DataFrame) -> DataFrame:
     """Per rental field, how many values are missing, fit the declared type, and do not."""
-
-    def summary(name: str) -> Column:
-        missing = F.count_if(is_missing(name))
-        readable = F.count(parse_field(name, RENTAL_FIELDS[name]))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(RENTAL_FIELDS[name].simpleString().removesuffix("_ntz")).alias("expected_type"),
-            missing.alias("missing_values"),
-            readable.alias("readable_values"),
-            (F.count("*") - missing - readable).alias("unreadable_values"),
-        )
-
-    summaries = _with_all_fields(uploads).agg(F.array(*map(summary, RENTAL_FIELDS)).alias("fields"))
-    return summaries.select(F.inline("fields"))
+    counts = _with_all_fields(uploads).agg(
+        F.count("*").alias("rows"),
+        F.array(*(F.count_if(is_missing(name)) for name in RENTAL_FIELDS)).alias("missing"),
+        F.array(*(F.count(parse_field(name, kind)) for name, kind in RENTAL_FIELDS.items())).alias("readable"),
+    )
+    types = [kind.simpleString().removesuffix("_ntz") for kind in RENTAL_FIELDS.values()]
+    fields = F.inline(F.arrays_zip(F.lit(list(RENTAL_FIELDS)), F.lit(types), "missing", "readable"))
+    return (
+        counts.select(fields.alias("column_name", "expected_type", "missing_values", "readable_values"), "rows")
+        .withColumn("unreadable_values", F.expr("rows - missing_values - readable_values"))
+        .drop("rows")
+    )
 
 
 def timestamp_report(uploads: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.functions import quoted
 from fleetledger.sources.storage import is_complete, qualified
 
 
@@ -25,27 +26,21 @@ def register_folder(spark: SparkSession, name: str, folder: str, database: str |
         spark.read.parquet(folder).createOrReplaceTempView(name)
         return spark.table(name)
     # A view and not a table: replacing or dropping it can never touch the files.
-    view = f"{_quoted(database)}.{_quoted(name)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(qualified(spark, folder))}")
+    view = f"{quoted(database)}.{quoted(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(qualified(spark, folder))}")
     return spark.table(view)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, with the column's position and type and the table's row count."""
     return reduce(DataFrame.unionByName, (_describe(name, frame) for name, frame in tables.items()))
 
 
 def _describe(table: str, frame: DataFrame) -> DataFrame:
-    columns = (
-        F.struct(
-            F.lit(position).alias("column_position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type")
-        )
-        for position, (name, kind) in enumerate(frame.dtypes, start=1)
+    types = F.create_map(*(F.lit(text) for name_and_type in frame.dtypes for text in name_and_type))
+    return (
+        frame.agg(F.count("*").alias("row_count"))
+        .select(F.lit(table).alias("table_name"), F.posexplode(types), "row_count")
+        .selectExpr("table_name", "pos + 1 AS column_position", "key AS column_name", "value AS data_type", "row_count")
     )
-    size = frame.agg(F.count("*").alias("row_count"))
-    return size.select(F.lit(table).alias("table_name"), F.inline(F.array(*columns)), "row_count")

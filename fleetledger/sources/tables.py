@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampNTZType
 
-from fleetledger.functions.fields import is_missing
 from fleetledger.session import side_by_side, sql_settings
 from fleetledger.sources.formats import check_format, overwrite, read_csv
 from fleetledger.sources.schemas import REQUIRED_FIELDS, SCHEMAS
@@ -80,9 +79,9 @@ class Delivery:
 
 
 def _cast_or_fail(field: StructField, table: str) -> Column:
-    text = F.col(field.name).cast("string")
-    complaint = F.concat(F.lit(f"{table}.{field.name} is not a {field.dataType.simpleString()}: "), text)
-    return F.coalesce(F.col(field.name).try_cast(field.dataType), F.when(~is_missing(text), F.raise_error(complaint)))
+    name, kind = field.name, field.dataType.simpleString()
+    complaint = f"raise_error('{table}.{name} is not a {kind}: ' || string({name}))"
+    return F.expr(f"coalesce(try_cast({name} AS {kind}), IF(trim(string({name})) != '', {complaint}, NULL))")
 
 
 def land_as_csv(spark: SparkSession, data_dir: str, landing_dir: str, tables: Iterable[str]) -> Delivery:
