@@ -27,8 +27,7 @@ def monthly_utilization(rentals: DataFrame) -> DataFrame:
     """The hours and the share of each month that each vehicle was out. Time in several records counts once."""
     # Each period keeps the part that no earlier one has covered, which leaves pieces that do not overlap.
     pieces = (
-        Timelines.of(_periods(rentals), "vehicle_id", ["start"])
-        .without_heavy_copies()
+        Timelines(_periods(rentals), "vehicle_id", ["start"], copies_are_redundant=True)
         .running_maxima("end")
         .withColumn("start", F.greatest("start", "end_before"))
         .where("start < end")
@@ -56,9 +55,9 @@ def monthly_utilization(rentals: DataFrame) -> DataFrame:
 def turnaround(rentals: DataFrame) -> DataFrame:
     """Per return location, how long vehicles stood until their next trip and how often that began elsewhere."""
     order = ["start", "end", "pickup_location", "dropoff_location"]
-    trips = Timelines.of(_periods(rentals, "pickup_location", "dropoff_location"), "vehicle_id", order)
+    trips = _periods(rentals, "pickup_location", "dropoff_location")
     return (
-        trips.without_heavy_copies()
+        Timelines(trips, "vehicle_id", order, copies_are_redundant=True)
         .with_previous()
         # This leaves out a vehicle's first trip and every repeat of a trip.
         .where(F.col("previous") != F.struct(*order))
@@ -104,7 +103,7 @@ def _conflicting_bookings(rentals: DataFrame) -> DataFrame:
     """The bookings that may overlap another: all that do, and the last of each slice, which cannot see the next."""
     records = _periods(rentals, "rental_id")
     bookings = records.groupBy("vehicle_id", "rental_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    timelines = Timelines.of(bookings, "vehicle_id", ["start", "rental_id"], key_source=records)
+    timelines = Timelines(bookings, "vehicle_id", ["start", "rental_id"], key_source=records)
     return (
         timelines.running_maxima("end")
         .withColumn("next_start", F.lead("start").over(timelines.slice_window()))
@@ -118,7 +117,7 @@ def _numbered(bookings: DataFrame) -> DataFrame:
     # An end sorts before a start at the same instant, so back-to-back bookings do not overlap.
     events = bookings.selectExpr("vehicle_id", "rental_id", "posexplode(array(end, start)) AS (starts, at)")
     return (
-        Timelines.of(events, "vehicle_id", ["at", "starts", "rental_id"])
+        Timelines(events, "vehicle_id", ["at", "starts", "rental_id"])
         .running_sums("starts")
         .groupBy("vehicle_id", "rental_id")
         .agg(

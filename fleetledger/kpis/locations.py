@@ -79,9 +79,9 @@ def rental_totals(rentals: DataFrame) -> DataFrame:
 
 
 def vehicle_sightings(rentals: DataFrame) -> DataFrame:
-    """The distinct pairs of pickup location and vehicle; on a stream, each pair when it is first seen."""
+    """The pickup location and vehicle of every rental that has both."""
     pair = ("pickup_location", "vehicle_id")
-    return rentals.where(all_present(*pair)).select(*pair).dropDuplicates()
+    return rentals.where(all_present(*pair)).select(*pair)
 
 
 def sighting_totals(first_sightings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running sums and maxima along the timeline of each key, however many rows a key has.
+"""Running figures along the timeline of each key, however many rows a key has.
 
 A plain window sorts a whole timeline in one task. Here the timelines of heavy keys are cut into slices. Rows are
 windowed within their slice, and a second window over one summary row per slice supplies what the earlier slices
@@ -6,8 +6,6 @@ contribute. Ordinary keys stay in one piece, and without heavy keys the plan is
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,44 +14,50 @@ from fleetledger.functions.times import epoch_micros
 from fleetledger.operators.skew import heavy_keys, range_limits, with_range
 
 
-@dataclass(frozen=True)
 class Timelines:
-    """Rows with a non-null ``key`` and a ``time_slice``, which is null where the key's timeline is in one piece."""
+    """The rows of each non-null ``key``, in an ``order`` whose first column is a time.
+
+    :attr:`rows` has the added column ``time_slice``, which is null where a key's timeline is in one piece. Heavy keys
+    are looked for in ``key_source`` if given, a cheaper frame with about the same keys and times. No slice can
+    separate identical rows, so say if ``copies_are_redundant``: masses of them are then reduced to one beforehand.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        *,
+        key_source: DataFrame | None = None,
+        copies_are_redundant: bool = False,
+    ) -> None:
+        self._key, self._order = key, order
+        self.rows = rows.withColumn("time_slice", F.lit(None).cast("int"))
+        self._heavy_rows: DataFrame | None = None
 
-    rows: DataFrame
-    key: str
-    order: Sequence[str]
-    has_slices: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], key_source: DataFrame | None = None) -> Self:
-        """Slice the rows by the time that comes first in ``order``.
-
-        Heavy keys are looked for in ``key_source`` if given, a cheaper frame with about the same keys and times.
-        """
         source = rows if key_source is None else key_source
         heavy = heavy_keys(source, key)
         if heavy is None:
-            return cls(rows.withColumn("time_slice", F.lit(None).cast("int")), key, order, has_slices=False)
+            return
         time = epoch_micros(order[0])
-        limits = range_limits(source.join(heavy, key), time)
-        sliced = with_range(rows.join(heavy, key, "left"), "time_slice", F.when(F.isnotnull("_shares"), time), limits)
-        return cls(sliced.drop("_shares"), key, order, has_slices=True)
-
-    def without_heavy_copies(self) -> Self:
-        """Reduce the identical rows of heavy keys to one, since no slice can separate them. Other keys keep theirs."""
-        if not self.has_slices:
-            return self
-        whole, sliced = self.rows.where("time_slice IS NULL"), self.rows.where("time_slice IS NOT NULL")
-        return replace(self, rows=whole.unionByName(sliced.distinct()))
+        limits = range_limits(source.join(heavy, key, "left_semi"), time)
+        self._heavy_rows = with_range(rows.join(heavy, key, "left_semi"), "time_slice", time, limits)
+        # A time that is the limit of several ranges has more rows than a range should hold.
+        if copies_are_redundant and len(set(limits)) < len(limits):
+            self._heavy_rows = self._heavy_rows.distinct()
+            self.rows = self.rows.join(heavy, key, "left_anti").unionByName(self._heavy_rows)
+        else:
+            heavy_time = F.when(F.isnotnull("_shares"), time)
+            self.rows = with_range(rows.join(heavy, key, "left"), "time_slice", heavy_time, limits).drop("_shares")
 
     def slice_window(self) -> WindowSpec:
         """The window over the rows of one slice, in order."""
-        return Window.partitionBy([self.key, "time_slice"] if self.has_slices else [self.key]).orderBy(*self.order)
+        partition = [self._key] if self._heavy_rows is None else [self._key, "time_slice"]
+        return Window.partitionBy(*partition).orderBy(*self._order)
 
     def running_sums(self, column: str) -> DataFrame:
         """The rows with ``<column>_before``, the column's sum over the key's earlier rows."""
-        within = F.sum(column).over(_earlier(self.slice_window()))
+        within = F.zeroifnull(F.sum(column).over(_earlier(self.slice_window())))
         return self._across_slices(f"{column}_before", within, F.sum, F.col(column), _add)
 
     def running_maxima(self, column: str) -> DataFrame:
@@ -63,7 +67,7 @@ class Timelines:
 
     def with_previous(self) -> DataFrame:
         """The rows with the struct ``previous``: the ``order`` columns of the key's row just before, or null."""
-        row = F.struct(*self.order)
+        row = F.struct(*self._order)
         return self._across_slices("previous", F.lag(row).over(self.slice_window()), F.max, row, F.coalesce)
 
     def _across_slices(
@@ -71,16 +75,15 @@ class Timelines:
     ) -> DataFrame:
         """Combine a figure from ``within`` each row's slice with the aggregate of ``value`` over earlier slices."""
         windowed = self.rows.withColumn(name, within)
-        if not self.has_slices:
+        if self._heavy_rows is None:
             return windowed
-        earlier_slices = _earlier(Window.partitionBy(self.key).orderBy("time_slice"))
+        earlier_slices = _earlier(Window.partitionBy(self._key).orderBy("time_slice"))
         carried = (
-            self.rows.where("time_slice IS NOT NULL")
-            .groupBy(self.key, "time_slice")
+            self._heavy_rows.groupBy(self._key, "time_slice")
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate("_carried").over(earlier_slices))
         )
-        joined = windowed.join(carried, [self.key, "time_slice"], "left")
+        joined = windowed.join(carried, [self._key, "time_slice"], "left")
         return joined.select(*self.rows.columns, combine(name, "_carried").alias(name))
 
 
@@ -88,5 +91,5 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _add(left: str, right: str) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+def _add(within: str, carried: str) -> Column:
+    return F.col(within) + F.zeroifnull(carried)

@@ -78,7 +78,7 @@ class IncrementalLocationKpis:
         if batch_id in self._totals.batch_ids():
             return False
         # The totals are written last. After a stop in between, the pairs are found stored and are not added again.
-        sightings = locations.vehicle_sightings(batch)
+        sightings = locations.vehicle_sightings(batch).distinct()
         self._seen.append(sightings.join(self._seen.read(), sightings.columns, "left_anti"), batch_id)
         new_vehicles = locations.sighting_totals(self._seen.delta(batch_id))
         added = locations.merge_totals(locations.rental_totals(batch)).withColumn("batches_seen", F.lit(1))

@@ -18,25 +18,30 @@ from fleetledger.kpis.users import user_measures
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.sources.schemas import SCHEMAS
 from fleetledger.sources.tables import read_table
+from fleetledger.streaming.first_seen import first_seen
 from fleetledger.streaming.job import StreamJob, batch_writer, file_writer
 
 
 class LocationKpiStream(StreamJob):
     """The figures of each pickup location, with an exact count of its vehicles.
 
-    The vehicles seen are state of their own, keyed by location and vehicle, and not one ever-growing set per location.
+    The stream's state is keyed by location and vehicle, and is not one ever-growing set per location. Each batch adds
+    its rentals and its newly seen vehicles to the stored totals, which have one row per location.
     """
 
     @cached_property
     def _totals(self) -> BatchTable:
-        path = f"{self.output_dir}/location_totals"
-        return BatchTable(self.spark, path, locations.TOTALS_SCHEMA, newest_per_key("pickup_location"))
+        return BatchTable(self.spark, f"{self.output_dir}/location_totals", locations.TOTALS_SCHEMA)
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        def add(additions: DataFrame, batch_id: int) -> bool:
+            return self._totals.replace(locations.merge_totals(additions, self._totals.read()), batch_id)
+
         rentals = self.arrivals()
-        new_vehicles = locations.sighting_totals(locations.vehicle_sightings(rentals))
-        totals = locations.merge_totals(locations.rental_totals(rentals), new_vehicles)
-        return {"location_totals": batch_writer(totals, "update", self._totals.append)}
+        sightings = locations.vehicle_sightings(rentals)
+        new_vehicles = locations.sighting_totals(first_seen(sightings, sightings.columns))
+        additions = locations.rental_totals(rentals).unionByName(new_vehicles, allowMissingColumns=True)
+        return {"location_totals": batch_writer(additions, "update", add)}
 
     def result(self) -> DataFrame:
         return locations.figures_from_totals(self._totals.read())

@@ -11,6 +11,7 @@ from fleetledger.quality.uploads import acceptance_report, check_uploads
 from fleetledger.sources.batch_table import BatchTable
 from fleetledger.sources.quarantine import OUTCOME_COLUMN, ScreenedTable, with_outcome
 from fleetledger.sources.schemas import RENTAL_FIELDS, struct_of
+from fleetledger.streaming.first_seen import first_seen
 from fleetledger.streaming.job import StreamJob, batch_writer, file_writer
 
 
@@ -49,16 +50,8 @@ class DeduplicationStream(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         rentals = self.arrivals().withColumnRenamed("received_at", "first_received")
         identified = F.col("rental_id").isNotNull()
-        # dropDuplicates would keep any one of a batch's copies and shuffle them all. An aggregate finds the earliest
-        # and combines them first, but it emits a version in every batch that holds it. In a stream,
-        # current_timestamp is the batch's own checkpointed time, so a version is new if it has seen only one such time.
-        versions = (
-            rentals.where(identified)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*RENTAL_FIELDS)
-            .agg(F.min("first_received").alias("first_received"), F.expr("min(batch_time) = max(batch_time) AS new"))
-        )
-        passed_on = versions.where("new").drop("new").unionByName(rentals.where(~identified))
+        versions = first_seen(rentals.where(identified), RENTAL_FIELDS, F.min("first_received").alias("first_received"))
+        passed_on = versions.unionByName(rentals.where(~identified))
         return {"versions": batch_writer(passed_on, "update", self._versions.append)}
 
     def result(self) -> DataFrame:

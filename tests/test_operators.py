@@ -69,13 +69,18 @@ class TestTimelines:
         rows = [*busy, ("busy", 2**57), *(("quiet", n * 300 * hour) for n in range(20))]
         timed = spark.createDataFrame(rows, "key string, at long").withColumn("at", F.timestamp_micros("at"))
         with sql_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
-            sliced = rows_of(Timelines.of(timed, "key", ["at"]).rows)
+            sliced = rows_of(Timelines(timed, "key", ["at"]).rows)
         sizes = Counter((key, time_slice) for key, _, time_slice in sliced)
 
         assert all(a[2] <= b[2] for a, b in pairwise(sliced) if a[0] == b[0] == "busy")
         assert max(sizes.values()) <= 30
         assert [size for (key, _), size in sizes.items() if key == "quiet"] == [20]
 
+    @pytest.mark.parametrize(("redundant", "rows_left"), [(True, 401), (False, 600)])
+    def test_masses_of_copies_are_reduced_only_if_they_are_redundant(self, spark, at_large_scale, redundant, rows_left):
+        rows = spark.range(600).selectExpr("0 AS key", "timestamp_seconds(IF(id % 3 = 0, 0, id)) AS at")
+        assert Timelines(rows, "key", ["at"], copies_are_redundant=redundant).rows.count() == rows_left
+
     @pytest.mark.parametrize("rows_per_task", ["25", "200", "1000000"])
     def test_running_figures_equal_a_plain_window(self, spark, values, rows_per_task):
         rows = values.select(
@@ -85,7 +90,7 @@ class TestTimelines:
             F.nullif(F.col("number") * 37 % 11 - 5, F.lit(2)).alias("x"),
         )
         with sql_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
-            timelines = Timelines.of(rows, "key", ["at", "number"])
+            timelines = Timelines(rows, "key", ["at", "number"])
         in_order = Window.partitionBy("key").orderBy("at", "number")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         for found, plain in [
