@@ -1,10 +1,9 @@
 """Finding the accounts that belong to the same customer."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.fields import lower_ascii
 from fleetledger.functions.money import sum_or_zero
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.skew import lookup
@@ -17,14 +16,10 @@ def account_links(users: DataFrame) -> DataFrame:
     Each account is linked to the smallest account with the same value, so an office phone that n accounts share
     gives n links and not n squared.
     """
-
-    def ignoring_case(name: str) -> Column:
-        return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
-
     normalised = {
-        "email": ignoring_case("email"),
+        "email": lower_ascii(F.trim("email")),
         "phone": F.regexp_replace("phone", "[^0-9]+", ""),
-        "licence_number": ignoring_case("licence_number"),
+        "licence_number": lower_ascii(F.trim("licence_number")),
     }
     contacts = users.withColumns(normalised).unpivot("user_id", list(normalised), "kind", "value").where("value != ''")
     shared = (

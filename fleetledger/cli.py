@@ -141,6 +141,7 @@ def _query_list() -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetledger", description=__doc__)
     parser.add_argument("--log-file", help="write the log to this file as well as to the console")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     delivery, output, optional_output, output_format = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -188,7 +189,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
     log.setLevel(logging.INFO)
     try:
-        spark = session_builder(f"fleetledger {args.command}").getOrCreate()
+        spark = session_builder(f"fleetledger {args.command}", web_ui=args.spark_ui).getOrCreate()
         log.info("Spark %s, application %s", spark.version, spark.sparkContext.applicationId)
         with temporary_scratch(spark):
             args.run(spark, args)

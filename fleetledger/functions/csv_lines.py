@@ -7,6 +7,8 @@ quarantine. The patterns are possessive: they run in linear time and constant st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetledger.functions.fields import normalised_name
+
 # An RFC 4180 field: wholly in double quotes with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -14,7 +16,7 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 def header_names(header: Column) -> Column:
     """The column names of a header line, trimmed and lower-cased."""
-    return F.transform(F.split(header, ","), lambda name: F.lower(F.trim(name)))
+    return F.transform(F.split(header, ","), normalised_name)
 
 
 def split_fields(line: Column) -> Column:

@@ -4,6 +4,8 @@ A field is trimmed of spaces. It is then *missing* if null or empty, *readable*
 *unreadable* otherwise. The forms are stricter than Spark's casts, which would accept ``1e3``, ``NaN`` or a bare year.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
@@ -34,3 +36,15 @@ def parse_field(column: str, data_type: DataType) -> Column:
 def null_if_empty(text: ColumnOrName) -> Column:
     """The text, or null in place of empty text."""
     return F.nullif(as_column(text), F.lit(""))
+
+
+def lower_ascii(text: ColumnOrName) -> Column:
+    """The text with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def normalised_name(text: ColumnOrName) -> Column:
+    """A name trimmed of spaces and in lower case."""
+    # The first call of lower costs every JVM seconds for building Unicode tables, which ASCII text can do without.
+    name = F.trim(text)
+    return F.when(F.octet_length(name) == F.length(name), lower_ascii(name)).otherwise(F.lower(name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.fields import null_if_empty
+from fleetledger.functions.fields import normalised_name, null_if_empty
 from fleetledger.functions.money import cents, sum_or_zero
 from fleetledger.functions.times import duration_seconds, month_label, rental_day, total_hours
 from fleetledger.operators.ranking import with_descending_rank
@@ -16,7 +16,7 @@ def listed_fleet(vehicles: DataFrame, *attributes: str) -> DataFrame:
 
     A vehicle may be listed more than once, but always with identical rows.
     """
-    vehicle_type = null_if_empty(F.lower(F.trim("vehicle_type")))
+    vehicle_type = null_if_empty(normalised_name("vehicle_type"))
     return vehicles.select("vehicle_id", vehicle_type.alias("vehicle_type"), *attributes).distinct()
 
 

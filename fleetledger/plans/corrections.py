@@ -36,12 +36,11 @@ def _mark_untouched(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
     return lookup(rentals, corrected, "rental_id").fillna(True, ["untouched"])
 
 
-def _merged(stored: DataFrame) -> DataFrame:
-    """Of stored records and corrections, those that stand. Deletes are kept, so that no older change undoes them."""
-    is_correction = F.col("correction_id").isNotNull()
-    corrections = stored.where(is_correction)
-    records = _mark_untouched(stored.where(~is_correction), corrections).where("untouched").drop("untouched")
-    return records.unionByName(deciding_corrections(corrections))
+def _merged(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The records and corrections that stand. Deletes are kept, so that no older change undoes them."""
+    records, corrections = snapshot.where("correction_id IS NULL"), snapshot.where("correction_id IS NOT NULL")
+    untouched = _mark_untouched(records, changes).where("untouched").drop("untouched")
+    return untouched.unionByName(deciding_corrections(corrections.unionByName(changes)))
 
 
 class CorrectedRentals:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.kpis.daily import daily_kpis
 from fleetledger.kpis.locations import location_kpis
 from fleetledger.kpis.users import daily_and_user_tables, user_metrics
 from fleetledger.quality.uploads import check_uploads
@@ -65,9 +66,8 @@ def write_kpi_tables(
 
 
 def kpi_tables(rentals: DataFrame) -> dict[str, DataFrame]:
-    """The three KPI tables of the rentals, by name."""
-    daily, users = daily_and_user_tables(rentals)
-    return {LOCATION_TABLE: location_kpis(rentals), DAILY_TABLE: daily, USER_TABLE: users}
+    """The three KPI tables by name. Each scans its own few columns, which suits rentals that are stored as Parquet."""
+    return {LOCATION_TABLE: location_kpis(rentals), DAILY_TABLE: daily_kpis(rentals), USER_TABLE: user_metrics(rentals)}
 
 
 def _run_on_rentals(

@@ -13,10 +13,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def session_builder(app_name: str) -> SparkSession.Builder:
+def session_builder(app_name: str, *, web_ui: bool = False) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; master, memory and parallelism are the cluster's."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fleetledger.sources.formats import overwrite
 from fleetledger.sources.storage import complete_subfolders
 
-Resolve = Callable[[DataFrame], DataFrame]
+# Takes a snapshot and the rows that have been added since, and gives the rows that stand.
+Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 _BATCH_COLUMN = "_batch_id"
 
@@ -31,8 +32,8 @@ class BatchTable:
     skipped. A folder is a *snapshot* of the whole table or a *delta* of added rows, so a batch costs what it changes
     and not what the table holds. Folders older than the newest snapshot are no longer read.
 
-    ``resolve`` reduces stored rows to the current ones, for tables in which later rows supersede earlier ones. Such
-    a table is folded into a new snapshot whenever it has ``max_deltas`` deltas. There must be only one writer.
+    ``resolve`` is for tables in which later rows supersede earlier ones. It is applied on reading, and such a table
+    is folded into a new snapshot whenever it has ``max_deltas`` deltas. There must be only one writer.
     """
 
     def __init__(
@@ -59,8 +60,11 @@ class BatchTable:
 
         Later batches do not change a frame that has been returned.
         """
-        stored = self._stored(self._live_commits())
-        current = self._resolve(stored) if self._resolve else stored
+        snapshot, deltas = self._live_commits()
+        if self._resolve and deltas:
+            current = self._resolve(self._stored(snapshot), self._stored(deltas))
+        else:
+            current = self._stored(snapshot + deltas)
         return current.withColumnRenamed(_BATCH_COLUMN, batch_column) if batch_column else current.drop(_BATCH_COLUMN)
 
     def delta(self, batch_id: int) -> DataFrame:
@@ -72,9 +76,10 @@ class BatchTable:
         if not self._is_new(batch_id):
             return False
         rows = self._stamped(rows, batch_id)
-        if self._resolve and sum(commit.kind == "delta" for commit in self._live_commits()) >= self._max_deltas:
-            whole = self._stored(self._live_commits()).unionByName(rows)
-            self._write(self._resolve(whole), _Commit(batch_id, "snapshot"))
+        snapshot, deltas = self._live_commits()
+        if self._resolve and len(deltas) >= self._max_deltas:
+            changes = self._stored(deltas).unionByName(rows)
+            self._write(self._resolve(self._stored(snapshot), changes), _Commit(batch_id, "snapshot"))
         else:
             self._write(rows, _Commit(batch_id, "delta"))
         return True
@@ -98,10 +103,11 @@ class BatchTable:
         names = (name.split("_") for name in complete_subfolders(self._spark, self._path))
         return sorted(_Commit(int(number), kind) for kind, number in names)
 
-    def _live_commits(self) -> list[_Commit]:
+    def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
+        """The newest snapshot, if there is one, and the deltas since."""
         commits = self._commits()
-        newest_snapshot = max((i for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        return commits[newest_snapshot:]
+        snapshot = [commit for commit in commits if commit.kind == "snapshot"][-1:]
+        return snapshot, [commit for commit in commits if not snapshot or commit > snapshot[0]]
 
     def _stored(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
@@ -118,8 +124,10 @@ class BatchTable:
 def newest_per_key(*keys: str) -> Resolve:
     """Upserts: a batch's rows for a key replace all earlier rows for that key. Null is a key like any other."""
 
-    def resolve(stored: DataFrame) -> DataFrame:
-        newest = F.max(_BATCH_COLUMN).over(Window.partitionBy(*keys))
-        return stored.withColumn("_newest", newest).where(F.col(_BATCH_COLUMN) == F.col("_newest")).drop("_newest")
+    def resolve(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        is_newest = F.col(_BATCH_COLUMN) == F.max(_BATCH_COLUMN).over(Window.partitionBy(*keys))
+        newest = changes.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+        return snapshot.alias("old").join(changes.alias("new"), same_key, "left_anti").unionByName(newest)
 
     return resolve
