@@ -81,7 +81,7 @@ def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float
     copies is bound to be a limit, so a range is either small or holds nothing but ties.
     """
     # Adding zero turns -0.0, which the binary search would place below 0.0, into 0.0.
-    edges = sorted({limit + 0.0 for limit in limits or [0.0]})
+    edges = sorted({limit + 0.0 for limit in limits if math.isfinite(limit)}) or [0.0]
     search = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_value", outputCol="_reached")
     last_reached = f"get(array({', '.join(f'{edge}D' for edge in edges)}), int(_reached) - 1)"
     return (
