@@ -83,15 +83,23 @@ def peak_concurrent_rentals(rentals: DataFrame) -> DataFrame:
         rentals.where(all_present("pickup_location") & ends_after_start())
         .selectExpr("pickup_location", "posexplode(array(rental_end_time, rental_start_time)) AS (is_pickup, at)")
         .withColumn("change", F.expr("2 * is_pickup - 1"))
-        .withColumn("hour", period_number(epoch_seconds("at"), SECONDS_PER_HOUR))
+        .withColumn("second", epoch_seconds("at"))
+        .withColumn("hour", period_number("second", SECONDS_PER_HOUR))
     )
-    in_hour = Window.partitionBy("pickup_location", "hour").orderBy("at")
+    # Instants are ordered within their second and seconds within their hour, which bounds both windows in any burst.
+    second = ("pickup_location", "hour", "out_before", "second")
+    in_second = Window.partitionBy(*second).orderBy("at")
+    in_hour = Window.partitionBy("pickup_location", "hour").orderBy("second")
     levels = (
         lookup(events, _possible_peak_hours(events), "pickup_location", "hour")
         .where("out_before IS NOT NULL")
-        .groupBy("pickup_location", "hour", "out_before", "at")
+        .groupBy(*second, "at")
         .agg(F.sum("change").alias("change"))
-        .withColumn("out", F.col("out_before") + F.sum("change").over(in_hour))
+        .withColumn("rise", F.sum("change").over(in_second))
+        .groupBy(*second)
+        .agg(F.sum("change").alias("change"), F.expr("min(struct(-rise, at, rise)) AS highest"))
+        .withColumn("gained", F.sum("change").over(in_hour) - F.col("change"))
+        .selectExpr("pickup_location", "out_before + gained + highest.rise AS out", "highest.at")
     )
     peaks = top_per_group(levels, 1, ["pickup_location"], [F.desc("out"), "at"])
     return peaks.selectExpr("pickup_location", "out AS peak_rentals", "at AS first_peak_at")

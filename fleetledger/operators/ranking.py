@@ -16,7 +16,7 @@ def with_standing(rows: DataFrame, value: Column, groups: Sequence[str] = ()) ->
     that comes from rows with at least this value.
 
     This is a sample sort. Rows are shuffled once, into ranges of values, and a count per range tells how many lie
-    ahead. The rows are read three times, so store them first if they are dear to compute.
+    ahead. The rows are read several times, so store them first if they are dear to compute.
     """
     ranged = with_range(rows, "_range", value, range_limits(rows, value))
     highest_range_first = Window.partitionBy(*groups).orderBy(F.desc("_range"))

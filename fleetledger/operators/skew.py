@@ -18,8 +18,8 @@ from fleetledger.sources.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.fleetledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000
 
-# The smallest heavy key leaves this many rows in the probe, which measures it to about 10%.
-_PROBED_ROWS_PER_TASK = 100
+# A range or the smallest heavy key leaves this many rows in the probe, which measures it to about 10%.
+_PROBED_ROWS_PER_PART = 100
 
 # Bounds the list of range limits, which travels with the tasks.
 _MAX_RANGES = 8_192
@@ -56,9 +56,9 @@ def heavy_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
     By their definition there are fewer than two per shuffle partition, so the list is safe to fetch and broadcast.
     """
     spark = rows.sparkSession
-    counts = _probe(rows.select(*keys)).groupBy(*keys).count()
-    smallest_share = min(rows_per_task(spark), _PROBED_ROWS_PER_TASK)
-    share = counts.selectExpr(f"greatest(sum(count) / {2 * _shuffle_partitions(spark)}, {smallest_share})").scalar()
+    counts = _probe(rows.select(*keys), part_size=rows_per_task(spark)).groupBy(*keys).count()
+    smallest_share = min(rows_per_task(spark), _PROBED_ROWS_PER_PART)
+    share = counts.selectExpr(f"greatest(sum(count) / {_even_parts(spark)}, {smallest_share})").scalar()
     heavy = counts.select(*keys, F.ceil(F.col("count") / share).alias("_shares")).where("_shares > 1")
     # Fetched once, so that both sides of a join are certain to see the same list.
     found = heavy.toArrow()
@@ -67,11 +67,10 @@ def heavy_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
 
 def range_limits(rows: DataFrame, value: Column) -> list[float]:
     """Values that cut the rows into ranges of about equal size, two per shuffle partition."""
-    partitions = _shuffle_partitions(rows.sparkSession)
-    ranges = min(2 * partitions, _MAX_RANGES)
+    ranges = min(_even_parts(rows.sparkSession), _MAX_RANGES)
     shares = ", ".join(str(step / ranges) for step in range(1, ranges))
-    values = _probe(rows.select(value.cast("double").alias("value"))).coalesce(partitions)
-    return values.selectExpr(f"percentile_approx(value, array({shares}), {4 * ranges})").first()[0] or []
+    values = _probe(rows.select(value.cast("double").alias("value")), part_size=rows.count() / ranges)
+    return values.selectExpr(f"percentile_approx(value, array({shares}), {10 * ranges})").first()[0] or []
 
 
 def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float]) -> DataFrame:
@@ -91,12 +90,14 @@ def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float
     )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _even_parts(spark: SparkSession) -> int:
+    """Into how many equal parts rows are cut. Two per shuffle partition leave room for parts that hash alike."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _probe(rows: DataFrame) -> DataFrame:
-    return rows.sample(min(1.0, _PROBED_ROWS_PER_TASK / rows_per_task(rows.sparkSession)), seed=0)
+def _probe(rows: DataFrame, part_size: float) -> DataFrame:
+    """Just enough of the rows to notice any part of them that has ``part_size`` rows."""
+    return rows.sample(_PROBED_ROWS_PER_PART / max(part_size, _PROBED_ROWS_PER_PART), seed=0)
 
 
 def _within_broadcast_threshold(table: DataFrame) -> bool:

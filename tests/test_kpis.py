@@ -1,10 +1,12 @@
 """The rules of the published tables, on examples small enough to check by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetledger.kpis.daily import daily_kpis
-from fleetledger.kpis.locations import location_kpis
-from fleetledger.kpis.users import daily_and_user_tables, user_day_coverage, user_day_kpis, user_metrics
+from fleetledger.kpis.daily import daily_kpis, day_figures
+from fleetledger.kpis.locations import location_figures, location_kpis
+from fleetledger.kpis.users import daily_and_user_tables, user_day_coverage, user_day_kpis, user_figures, user_metrics
+from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_rows, frame, rental
 
 
@@ -56,3 +58,10 @@ def test_the_user_day_table_drops_null_keys_but_counts_their_rentals(rentals):
         ],
     )
     assert_rows(user_day_coverage(rentals), [(1, 2)])
+
+
+@pytest.mark.parametrize("figures", [location_figures, day_figures, user_figures])
+def test_every_breakdown_adds_up_to_the_whole(spark, figures):
+    rows = awkward_tables(seed=1)["rental_transactions"]
+    whole = (sum(row["rental_id"] is not None for row in rows), sum(row["total_amount"] or 0.0 for row in rows))
+    assert_rows(figures(frame(spark, rows)).agg(F.sum("total_transactions"), F.sum("total_revenue")), [whole])
