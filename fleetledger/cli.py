@@ -15,6 +15,7 @@ from fleetledger.sources.formats import FILE_FORMATS, write_table
 from fleetledger.sources.quarantine import write_screened
 from fleetledger.sources.schemas import CORE_TABLES, SCHEMAS
 from fleetledger.sources.scratch import temporary_scratch
+from fleetledger.sources.storage import check_replaceable
 from fleetledger.sources.tables import Delivery, land_as_csv, read_rentals, read_table
 from fleetledger.streaming import figures, matching, records, sessions
 
@@ -54,6 +55,7 @@ def _show(frame: DataFrame) -> None:
 
 def _show_or_write(frame: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
+        check_replaceable(frame.sparkSession, args.output)
         log.info("%d rows written to %s", write_table(frame, args.output, args.output_format), args.output)
     else:
         _show(frame)
@@ -97,6 +99,7 @@ def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the lines of landed CSV files into a typed table and a quarantine."""
+    check_replaceable(spark, args.output)
     _, outcomes = write_screened(check_lines(read_table(spark, args.input, "rental_file_lines")), args.output)
     log.info("lines written: %s", outcomes)
 

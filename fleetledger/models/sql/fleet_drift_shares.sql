@@ -28,4 +28,5 @@ walk AS (
 )
 SELECT origin.vehicle_type, origin.location_id, origin.share AS start_share, coalesce(walk.share, 0) AS projected_share
 FROM origin LEFT JOIN walk
-    ON step = 20 AND walk.vehicle_type IS NOT DISTINCT FROM origin.vehicle_type AND walk.location_id = origin.location_id
+    ON step = 20 AND walk.vehicle_type IS NOT DISTINCT FROM origin.vehicle_type
+        AND walk.location_id = origin.location_id

@@ -7,9 +7,9 @@ WITH texts AS (
 ),
 times AS (
     SELECT *,
-        try_cast(CASE WHEN regexp_full_match(start_text, form) AND start_text >= '0001' THEN start_text END AS TIMESTAMP)
+        try_cast(if(regexp_full_match(start_text, form) AND start_text >= '0001', start_text, NULL) AS TIMESTAMP)
             AS started,
-        try_cast(CASE WHEN regexp_full_match(end_text, form) AND end_text >= '0001' THEN end_text END AS TIMESTAMP)
+        try_cast(if(regexp_full_match(end_text, form) AND end_text >= '0001', end_text, NULL) AS TIMESTAMP)
             AS ended
     FROM texts
 )

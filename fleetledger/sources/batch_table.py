@@ -1,5 +1,6 @@
 """A Parquet table that is maintained in numbered batches, each of which takes effect exactly once."""
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from fleetledger.sources.storage import complete_subfolders
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 _BATCH_COLUMN = "_batch_id"
+_FOLDER_NAME = re.compile(r"(?P<kind>snapshot|delta)_(?P<batch_id>-?[0-9]+)")
 
 
 class _Commit(NamedTuple):
@@ -100,8 +102,8 @@ class BatchTable:
         return True
 
     def _commits(self) -> list[_Commit]:
-        names = (name.split("_") for name in complete_subfolders(self._spark, self._path))
-        return sorted(_Commit(int(number), kind) for kind, number in names)
+        names = map(_FOLDER_NAME.fullmatch, complete_subfolders(self._spark, self._path))
+        return sorted(_Commit(int(name["batch_id"]), name["kind"]) for name in names if name)
 
     def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
         """The newest snapshot, if there is one, and the deltas since."""

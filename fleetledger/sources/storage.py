@@ -29,6 +29,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a path whose contents do not stem from a finished or stopped Spark write, as overwriting wipes them."""
+    file_system, location = locate(spark, folder)
+    in_use = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+    if in_use and not is_complete(spark, folder) and not exists(spark, f"{folder}/_temporary"):
+        raise FileExistsError(f"{folder} holds other files than an earlier result; choose a new folder")
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in ``folder`` whose write ran to its end."""
     file_system, pattern = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")

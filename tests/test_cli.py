@@ -56,10 +56,19 @@ def test_a_job_reads_and_writes_either_format(spark, stored, tmp_path):
 
 
 def test_a_query_is_written_to_a_folder(spark, stored, tmp_path):
-    assert run("query revenue_per_location", stored, tmp_path / "out") == 0
+    for _ in range(2):
+        assert run("query revenue_per_location", stored, tmp_path / "out") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 12.5)])
 
 
+@pytest.mark.parametrize("command", ["query revenue_per_location", "ingest"])
+def test_a_folder_of_other_files_is_not_overwritten(stored, caplog, command):
+    before = sorted(Path(stored).iterdir())
+    assert run(command, stored, Path(stored)) == 1
+    assert "choose a new folder" in caplog.text
+    assert sorted(Path(stored).iterdir()) == before
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [

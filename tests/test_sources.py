@@ -114,6 +114,20 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(f"{folder.removeprefix('file:')}/fleetledger/" in file for file in files)
 
 
+def test_a_cluster_must_name_its_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset("spark.checkpoint.dir")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize(session.range(3))
+
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(session.range(3)).count() == 3
+    assert data_files(tmp_path)
+
+
 class TestBatchTable:
     SCHEMA = "key long, value string"
 
