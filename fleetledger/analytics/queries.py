@@ -5,140 +5,140 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.analytics import accounts, approximate, customers, demand, fleet, revenue, routes
 from fleetledger.sources.formats import publish
 from fleetledger.sources.scratch import scratch_dir
-from fleetledger.sources.tables import read_rentals, read_table
+from fleetledger.sources.tables import Source, read_rentals, read_table
 
 
-def regional_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, transactions and users per location, with subtotals by city and region and a grand total."""
-    return revenue.regional_rollup(read_rentals(spark, data_dir), read_table(spark, data_dir, "locations"))
+    return revenue.regional_rollup(read_rentals(spark, source), read_table(spark, source, "locations"))
 
 
-def location_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's monthly revenue against the month before and the same month a year earlier."""
-    return revenue.monthly_growth(read_rentals(spark, data_dir))
+    return revenue.monthly_growth(read_rentals(spark, source))
 
 
-def location_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """The yearly change in each location's revenue, split into more rentals, longer rentals and higher prices."""
-    return revenue.revenue_bridge(read_rentals(spark, data_dir))
+    return revenue.revenue_bridge(read_rentals(spark, source))
 
 
-def location_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily revenue per location without gaps, with moving averages and a year-to-date total."""
-    return revenue.revenue_trend(read_rentals(spark, data_dir))
+    return revenue.revenue_trend(read_rentals(spark, source))
 
 
-def amount_percentiles_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_percentiles_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """The exact median and percentiles of the amount per location."""
-    return revenue.amount_percentiles(read_rentals(spark, data_dir))
+    return revenue.amount_percentiles(read_rentals(spark, source))
 
 
-def revenue_accrual_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_accrual_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """Earned revenue and rented hours per location and day, with rentals spread over the days they ran."""
-    return revenue.accrual_by_day(read_rentals(spark, data_dir))
+    return revenue.accrual_by_day(read_rentals(spark, source))
 
 
-def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_demand(spark: SparkSession, source: Source) -> DataFrame:
     """On which weekdays and at which hours each location is busy."""
-    return demand.weekday_hour_demand(read_rentals(spark, data_dir))
+    return demand.weekday_hour_demand(read_rentals(spark, source))
 
 
-def demand_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_spike_days(spark: SparkSession, source: Source) -> DataFrame:
     """Days on which a location had far more pickups than is usual for that weekday."""
-    return demand.spike_days(read_rentals(spark, data_dir))
+    return demand.spike_days(read_rentals(spark, source))
 
 
-def vehicle_type_mix_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_type_mix_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Which vehicle types each location rents more than the network does."""
-    return demand.vehicle_type_mix(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return demand.vehicle_type_mix(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
-def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """The most rentals that were out at once from each location."""
-    return demand.peak_concurrent_rentals(read_rentals(spark, data_dir))
+    return demand.peak_concurrent_rentals(read_rentals(spark, source))
 
 
-def vehicle_monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_monthly_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month that each vehicle was out on rent."""
-    return fleet.monthly_utilization(read_rentals(spark, data_dir))
+    return fleet.monthly_utilization(read_rentals(spark, source))
 
 
-def vehicle_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_turnaround(spark: SparkSession, source: Source) -> DataFrame:
     """How long vehicles returned at each location stand idle, and how often they are moved."""
-    return fleet.turnaround(read_rentals(spark, data_dir))
+    return fleet.turnaround(read_rentals(spark, source))
 
 
-def vehicle_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of different rentals that had the same vehicle at the same time."""
-    return fleet.double_bookings(read_rentals(spark, data_dir))
+    return fleet.double_bookings(read_rentals(spark, source))
 
 
-def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals, revenue, distance and opposite traffic for each pair of pickup and return location."""
-    return routes.route_flows(read_rentals(spark, data_dir), read_table(spark, data_dir, "locations"))
+    return routes.route_flows(read_rentals(spark, source), read_table(spark, source, "locations"))
 
 
-def location_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_vehicle_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Day by day, which locations gain or lose vehicles."""
-    return routes.vehicle_balance(read_rentals(spark, data_dir))
+    return routes.vehicle_balance(read_rentals(spark, source))
 
 
-def top_users_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """The five highest-spending users of every pickup location."""
-    return customers.top_users_per_location(read_rentals(spark, data_dir), read_table(spark, data_dir, "users"))
+    return customers.top_users_per_location(read_rentals(spark, source), read_table(spark, source, "users"))
 
 
-def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every user scored from 1 to 5 on recency, frequency and spending."""
-    return customers.rfm_scores(read_rentals(spark, data_dir))
+    return customers.rfm_scores(read_rentals(spark, source))
 
 
-def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Users ranked by spending, with their cumulative share of revenue."""
-    return customers.spend_concentration(read_rentals(spark, data_dir))
+    return customers.spend_concentration(read_rentals(spark, source))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many users of each first month rent again later, and what they spend."""
-    return customers.cohort_retention(read_rentals(spark, data_dir))
+    return customers.cohort_retention(read_rentals(spark, source))
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Exact daily, weekly and monthly active users and first-time users for every day."""
-    return customers.rolling_active_users(read_rentals(spark, data_dir))
+    return customers.rolling_active_users(read_rentals(spark, source))
 
 
-def location_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_customer_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers each pair of locations shares."""
-    return customers.customer_overlap(read_rentals(spark, data_dir))
+    return customers.customer_overlap(read_rentals(spark, source))
 
 
-def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts grouped by shared emails, phones and licences, with each group's spending."""
-    return accounts.linked_account_groups(read_table(spark, data_dir, "users"), read_rentals(spark, data_dir))
+    return accounts.linked_account_groups(read_table(spark, source, "users"), read_rentals(spark, source))
 
 
-def approx_unique_vehicles_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_vehicles_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """An estimate of the different vehicles of each pickup location."""
-    return approximate.approx_unique_vehicles(read_rentals(spark, data_dir))
+    return approximate.approx_unique_vehicles(read_rentals(spark, source))
 
 
-def approx_active_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated users per day, month and year and overall, answered from one stored sketch per day."""
-    sketches = approximate.daily_user_sketches(read_rentals(spark, data_dir))
+    sketches = approximate.daily_user_sketches(read_rentals(spark, source))
     return approximate.active_users_rollup(publish(sketches, scratch_dir(spark, "daily-user-sketches")))
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of the typical and the long rental durations of each vehicle type."""
-    return approximate.approx_duration_quantiles(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return approximate.approx_duration_quantiles(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
-def approx_frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_users(spark: SparkSession, source: Source) -> DataFrame:
     """The few accounts behind a noticeable share of all rentals, with estimated counts."""
-    return approximate.approx_frequent_users(read_rentals(spark, data_dir))
+    return approximate.approx_frequent_users(read_rentals(spark, source))
 
 
-def location_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_audit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable random sample of twenty rentals from every location, with weights."""
-    return approximate.audit_sample(read_rentals(spark, data_dir))
+    return approximate.audit_sample(read_rentals(spark, source))

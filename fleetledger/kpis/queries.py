@@ -3,141 +3,141 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.kpis import daily, facts, locations, users, vehicles
-from fleetledger.sources.tables import read_rentals, read_table
+from fleetledger.sources.tables import Source, read_rentals, read_table
 
 
-def _per_location(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    return locations.location_figures(read_rentals(spark, data_dir)).select("pickup_location", *figures)
+def _per_location(spark: SparkSession, source: Source, *figures: str) -> DataFrame:
+    return locations.location_figures(read_rentals(spark, source)).select("pickup_location", *figures)
 
 
-def _per_day(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    return daily.day_figures(read_rentals(spark, data_dir)).select("rental_date", *figures)
+def _per_day(spark: SparkSession, source: Source, *figures: str) -> DataFrame:
+    return daily.day_figures(read_rentals(spark, source)).select("rental_date", *figures)
 
 
-def _per_user(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    return users.user_figures(read_rentals(spark, data_dir)).select("user_id", *figures)
+def _per_user(spark: SparkSession, source: Source, *figures: str) -> DataFrame:
+    return users.user_figures(read_rentals(spark, source)).select("user_id", *figures)
 
 
-def location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, count, amount, vehicle and duration figures per pickup location."""
-    return locations.location_kpis(read_rentals(spark, data_dir))
+    return locations.location_kpis(read_rentals(spark, source))
 
 
-def revenue_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue of each pickup location."""
-    return _per_location(spark, data_dir, "total_revenue")
+    return _per_location(spark, source, "total_revenue")
 
 
-def transactions_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions of each pickup location."""
-    return _per_location(spark, data_dir, "total_transactions")
+    return _per_location(spark, source, "total_transactions")
 
 
-def amount_stats_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_stats_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Mean, largest and smallest amount of each pickup location."""
-    return _per_location(spark, data_dir, "avg_transaction", "max_transaction", "min_transaction")
+    return _per_location(spark, source, "avg_transaction", "max_transaction", "min_transaction")
 
 
-def unique_vehicles_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_vehicles_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of different vehicles picked up at each location."""
-    return _per_location(spark, data_dir, "unique_vehicles")
+    return _per_location(spark, source, "unique_vehicles")
 
 
-def duration_revenue_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_revenue_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue beside rented hours for each pickup location."""
-    return _per_location(spark, data_dir, "total_revenue", "total_hours").withColumnsRenamed(
+    return _per_location(spark, source, "total_revenue", "total_hours").withColumnsRenamed(
         {"total_revenue": "total_revenue_by_location", "total_hours": "total_rental_duration_by_location"}
     )
 
 
-def avg_duration_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_duration_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Total and mean rental hours of each pickup location."""
-    return _per_location(spark, data_dir, "timed_rentals", "total_hours", "avg_hours")
+    return _per_location(spark, source, "timed_rentals", "total_hours", "avg_hours")
 
 
-def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions and revenue per day, beside the extreme amounts of all rentals."""
-    return daily.daily_kpis(read_rentals(spark, data_dir))
+    return daily.daily_kpis(read_rentals(spark, source))
 
 
-def transactions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions of each start date."""
-    return _per_day(spark, data_dir, "total_transactions")
+    return _per_day(spark, source, "total_transactions")
 
 
-def revenue_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue of each start date."""
-    return _per_day(spark, data_dir, "total_revenue")
+    return _per_day(spark, source, "total_revenue")
 
 
-def daily_location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_location_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions, revenue and users by date and location, with each location's days ranked by revenue."""
-    return daily.daily_location_kpis(read_rentals(spark, data_dir))
+    return daily.daily_location_kpis(read_rentals(spark, source))
 
 
-def avg_transaction_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_transaction_value(spark: SparkSession, source: Source) -> DataFrame:
     """The mean amount over all rentals, with count, revenue and extremes."""
-    return daily.overall_figures(read_rentals(spark, data_dir))
+    return daily.overall_figures(read_rentals(spark, source))
 
 
-def global_amount_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_amount_extremes(spark: SparkSession, source: Source) -> DataFrame:
     """The largest and the smallest amount ever charged."""
-    return avg_transaction_value(spark, data_dir).select("max_transaction_amount", "min_transaction_amount")
+    return avg_transaction_value(spark, source).select("max_transaction_amount", "min_transaction_amount")
 
 
-def user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Spending and mean rental duration in seconds of each user."""
-    return users.user_metrics(read_rentals(spark, data_dir))
+    return users.user_metrics(read_rentals(spark, source))
 
 
-def user_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_engagement_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions, revenue and the largest and smallest amount of each user."""
-    return _per_user(spark, data_dir, "total_transactions", "total_revenue", "max_spend", "min_spend")
+    return _per_user(spark, source, "total_transactions", "total_revenue", "max_spend", "min_spend")
 
 
-def amount_stats_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_stats_per_user(spark: SparkSession, source: Source) -> DataFrame:
     """Largest, smallest and mean amount of each user."""
-    return _per_user(spark, data_dir, "max_spend", "min_spend", "avg_spend").toDF(
+    return _per_user(spark, source, "max_spend", "min_spend", "avg_spend").toDF(
         "user_id", "max_transaction_amount", "min_transaction_amount", "avg_transactions_amount"
     )
 
 
-def rental_hours_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_hours_per_user(spark: SparkSession, source: Source) -> DataFrame:
     """Total rental hours of each user."""
-    return _per_user(spark, data_dir, "timed_rentals", "total_rental_hours")
+    return _per_user(spark, source, "timed_rentals", "total_rental_hours")
 
 
-def transactions_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_per_user_day(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions of each user on each start date."""
-    return users.transactions_per_user_day(read_rentals(spark, data_dir))
+    return users.transactions_per_user_day(read_rentals(spark, source))
 
 
-def user_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's transactions per day, beside the day's revenue and the user's lifetime figures."""
-    return users.user_day_kpis(read_rentals(spark, data_dir))
+    return users.user_day_kpis(read_rentals(spark, source))
 
 
-def kpi_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many different dates and users the user-by-day table covers."""
-    return users.user_day_coverage(read_rentals(spark, data_dir))
+    return users.user_day_coverage(read_rentals(spark, source))
 
 
-def duration_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_by_vehicle_type(spark: SparkSession, source: Source) -> DataFrame:
     """Total and mean rental hours per vehicle type."""
-    return vehicles.duration_by_vehicle_type(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return vehicles.duration_by_vehicle_type(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
-def vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Every listed vehicle, ranked by revenue within its type."""
-    return vehicles.vehicle_performance(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return vehicles.vehicle_performance(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
-def fleet_yield_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_yield_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """What each vehicle type earned per listed vehicle and day in each month."""
-    return vehicles.fleet_yield(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return vehicles.fleet_yield(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
-def rental_dates_and_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_dates_and_durations(spark: SparkSession, source: Source) -> DataFrame:
     """The start date and the length in seconds and hours of every rental record."""
-    dated = facts.with_date_and_duration(read_rentals(spark, data_dir))
+    dated = facts.with_date_and_duration(read_rentals(spark, source))
     return dated.select("rental_id", "rental_date", "duration_seconds", "duration_hours")

@@ -6,50 +6,50 @@ The default cutoffs hold back the last months of 2025, so that predictions can b
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.models import churn, forecast, fraud, placement, pricing, recommendations, segments
-from fleetledger.sources.tables import read_rentals, read_table
+from fleetledger.sources.tables import Source, read_rentals, read_table
 
 
-def fleet_drift_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_drift_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Where each vehicle type ends up after twenty more rentals if nobody moves vehicles back."""
-    return placement.drift_shares(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return placement.drift_shares(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
-def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's vehicle transfers that undo one-way rentals with the least driving."""
-    return placement.rebalancing_plan(read_rentals(spark, data_dir), read_table(spark, data_dir, "locations"))
+    return placement.rebalancing_plan(read_rentals(spark, source), read_table(spark, source, "locations"))
 
 
-def location_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's price level, with and without the effect of the vehicles that it rents."""
-    return pricing.location_price_index(read_rentals(spark, data_dir))
+    return pricing.location_price_index(read_rentals(spark, source))
 
 
-def rental_amount_model(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01") -> DataFrame:
+def rental_amount_model(spark: SparkSession, source: Source, cutoff: str = "2025-07-01") -> DataFrame:
     """What the rentals from the cutoff on should have cost, going by earlier ones."""
-    return pricing.predict_amounts(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"), cutoff)
+    return pricing.predict_amounts(read_rentals(spark, source), read_table(spark, source, "vehicles"), cutoff)
 
 
-def location_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-07") -> DataFrame:
+def location_demand_forecast(spark: SparkSession, source: Source, cutoff: str = "2025-07-07") -> DataFrame:
     """Each location's expected and real daily pickups in the two weeks from the cutoff."""
-    return forecast.forecast_pickups(read_rentals(spark, data_dir), cutoff)
+    return forecast.forecast_pickups(read_rentals(spark, source), cutoff)
 
 
-def user_churn_model(spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01") -> DataFrame:
+def user_churn_model(spark: SparkSession, source: Source, cutoff: str = "2025-10-01") -> DataFrame:
     """Each user's probability of not renting in the 90 days from the cutoff."""
-    return churn.predict_churn(read_rentals(spark, data_dir), cutoff)
+    return churn.predict_churn(read_rentals(spark, source), cutoff)
 
 
-def user_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_spend_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Users clustered into five segments by how often, how dearly and how long they rent."""
-    return segments.spend_segments(read_rentals(spark, data_dir))
+    return segments.spend_segments(read_rentals(spark, source))
 
 
-def location_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01") -> DataFrame:
+def location_recommendations(spark: SparkSession, source: Source, cutoff: str = "2025-07-01") -> DataFrame:
     """Three pickup locations for each user that they had not used before the cutoff."""
-    return recommendations.recommend_locations(read_rentals(spark, data_dir), cutoff)
+    return recommendations.recommend_locations(read_rentals(spark, source), cutoff)
 
 
-def suspicious_rental_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_rental_scores(spark: SparkSession, source: Source) -> DataFrame:
     """All rental records, ranked by how unusual their price, length, route and account are together."""
-    users, vehicles = read_table(spark, data_dir, "users"), read_table(spark, data_dir, "vehicles")
-    return fraud.suspicious_rentals(read_rentals(spark, data_dir), users, vehicles)
+    users, vehicles = read_table(spark, source, "users"), read_table(spark, source, "vehicles")
+    return fraud.suspicious_rentals(read_rentals(spark, source), users, vehicles)

@@ -59,10 +59,17 @@ def _load(spark: SparkSession, delivery: Delivery, table: str) -> DataFrame:
 
 
 def write_kpi_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str, output_format: str = "parquet"
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    output_format: str = "parquet",
+    *,
+    header: bool = True,
 ) -> dict[str, int]:
-    """Overwrite a folder per named table and return the rows written to each."""
-    return side_by_side(spark, lambda name: write_table(tables[name], f"{output_dir}/{name}", output_format), tables)
+    """Overwrite a folder per named table and return the rows written to each. ``header`` applies to CSV."""
+    return side_by_side(
+        spark, lambda name: write_table(tables[name], f"{output_dir}/{name}", output_format, header=header), tables
+    )
 
 
 def kpi_tables(rentals: DataFrame) -> dict[str, DataFrame]:
@@ -71,31 +78,31 @@ def kpi_tables(rentals: DataFrame) -> dict[str, DataFrame]:
 
 
 def _run_on_rentals(
-    spark: SparkSession, delivery: Delivery, table: str, figures: Figures, output_dir: str, output_format: str
+    spark: SparkSession, delivery: Delivery, table: str, figures: Figures, folder: str, file_format: str, header: bool
 ) -> JobReport:
     with _reporting(f"{table} job") as report:
         rentals, read = counted(_load(spark, delivery, "rental_transactions"))
-        report.rows_written = write_kpi_tables(spark, {table: figures(rentals)}, output_dir, output_format)
+        report.rows_written = write_kpi_tables(spark, {table: figures(rentals)}, folder, file_format, header=header)
         report.rows_read = {"rental_transactions": read()}
     return report
 
 
 def run_location_job(
-    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet", *, header: bool = True
 ) -> JobReport:
     """Write ``location_kpis`` from the delivered rentals."""
-    return _run_on_rentals(spark, delivery, LOCATION_TABLE, location_kpis, output_dir, output_format)
+    return _run_on_rentals(spark, delivery, LOCATION_TABLE, location_kpis, output_dir, output_format, header)
 
 
 def run_user_metrics_job(
-    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet", *, header: bool = True
 ) -> JobReport:
     """Write ``user_metrics`` alone, which needs nothing but the delivered rentals."""
-    return _run_on_rentals(spark, delivery, USER_TABLE, user_metrics, output_dir, output_format)
+    return _run_on_rentals(spark, delivery, USER_TABLE, user_metrics, output_dir, output_format, header)
 
 
 def run_user_transaction_job(
-    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet", *, header: bool = True
 ) -> JobReport:
     """Write ``user_transaction_kpis`` and ``user_metrics`` from one scan of the delivered rentals.
 
@@ -107,13 +114,13 @@ def run_user_transaction_job(
         side_by_side(spark, lambda table: drain(inputs[table].frame), MASTER_TABLES)
         daily, users = daily_and_user_tables(inputs["rental_transactions"].frame)
         figures = {DAILY_TABLE: daily, USER_TABLE: users}
-        report.rows_written = write_kpi_tables(spark, figures, output_dir, output_format)
+        report.rows_written = write_kpi_tables(spark, figures, output_dir, output_format, header=header)
         report.rows_read = {table: loaded.rows() for table, loaded in inputs.items()}
     return report
 
 
 def run_validated_location_job(
-    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet"
+    spark: SparkSession, delivery: Delivery, output_dir: str, output_format: str = "parquet", *, header: bool = True
 ) -> JobReport:
     """Check the delivered uploads, quarantine the rows that fail, and write ``location_kpis`` from those that pass.
 
@@ -123,6 +130,6 @@ def run_validated_location_job(
         checked = check_uploads(_load(spark, delivery, "rental_uploads"))
         screened, outcomes = write_screened(checked, f"{output_dir}/{SCREENED_UPLOADS}")
         figures = {LOCATION_TABLE: location_kpis(screened.accepted())}
-        report.rows_written = outcomes | write_kpi_tables(spark, figures, output_dir, output_format)
+        report.rows_written = outcomes | write_kpi_tables(spark, figures, output_dir, output_format, header=header)
         report.rows_read = {"rental_uploads": sum(outcomes.values())}
     return report

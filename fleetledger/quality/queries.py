@@ -4,54 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.quality import arrivals, completeness, landed_files, outliers, uploads
 from fleetledger.sources.schemas import CORE_TABLES
-from fleetledger.sources.tables import Delivery, read_rentals, read_table
+from fleetledger.sources.tables import Delivery, Source, read_rentals, read_table
 
 
-def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Per rental field, the uploaded values that are missing, fit the declared type, and do not."""
-    return uploads.schema_report(Delivery(data_dir, "parquet").load(spark, "rental_uploads"))
+    return uploads.schema_report(Delivery(source, "parquet").load(spark, "rental_uploads"))
 
 
-def timestamp_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_check(spark: SparkSession, source: Source) -> DataFrame:
     """Missing, unreadable and reversed rental times in each upload."""
-    return uploads.timestamp_report(read_table(spark, data_dir, "rental_uploads"))
+    return uploads.timestamp_report(read_table(spark, source, "rental_uploads"))
 
 
-def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_check(spark: SparkSession, source: Source) -> DataFrame:
     """How each landed file's header differs from the expected rental columns."""
-    return landed_files.header_report(read_table(spark, data_dir, "rental_file_lines"))
+    return landed_files.header_report(read_table(spark, source, "rental_file_lines"))
 
 
-def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_type_inference(spark: SparkSession, source: Source) -> DataFrame:
     """The type with which each column of each landed file would load."""
-    return landed_files.infer_column_types(read_table(spark, data_dir, "rental_file_lines"))
+    return landed_files.infer_column_types(read_table(spark, source, "rental_file_lines"))
 
 
-def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_report(spark: SparkSession, source: Source) -> DataFrame:
     """Null and blank values in every column of the rentals and the master tables."""
-    return completeness.null_report({table: read_table(spark, data_dir, table) for table in CORE_TABLES})
+    return completeness.null_report({table: read_table(spark, source, table) for table in CORE_TABLES})
 
 
-def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reference_report(spark: SparkSession, source: Source) -> DataFrame:
     """Users, vehicles and locations that rentals point to but the master tables lack."""
-    return completeness.orphan_report(*(read_table(spark, data_dir, table) for table in CORE_TABLES))
+    return completeness.orphan_report(*(read_table(spark, source, table) for table in CORE_TABLES))
 
 
-def duplicate_rental_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_rental_report(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals received more than once, whether their copies conflict, and the revenue counted twice."""
-    return arrivals.duplicate_report(read_rentals(spark, data_dir))
+    return arrivals.duplicate_report(read_rentals(spark, source))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per arrival day, how late records came in and how many past days they reopen."""
-    return arrivals.late_arrival_report(read_rentals(spark, data_dir))
+    return arrivals.late_arrival_report(read_rentals(spark, source))
 
 
-def revenue_completeness_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_completeness_by_lag(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's records and revenue that had arrived so many days after the rentals started."""
-    return arrivals.completeness_by_lag(read_rentals(spark, data_dir))
+    return arrivals.completeness_by_lag(read_rentals(spark, source))
 
 
-def daily_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rate_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals whose price per day is far outside what is usual for their vehicle type."""
-    return outliers.daily_rate_outliers(read_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return outliers.daily_rate_outliers(read_rentals(spark, source), read_table(spark, source, "vehicles"))

@@ -1,6 +1,6 @@
 """Finding queries by name.
 
-A query is a public function of ``(spark, data_dir)`` in a package's ``queries`` module. Where plain SQL can state its
+A query is a public function of ``(spark, source)`` in a package's ``queries`` module. Where plain SQL can state its
 result, a DuckDB statement of the same name lies in the package's ``sql`` folder, and the tests hold the two together.
 """
 
@@ -10,7 +10,9 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from fleetledger.sources.tables import Source
+
+Query = Callable[[SparkSession, Source], DataFrame]
 
 PACKAGES = ("kpis", "plans", "quality", "analytics", "models", "streaming")
 

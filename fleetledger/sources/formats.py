@@ -71,8 +71,10 @@ def counted(frame: DataFrame) -> Counted:
     def rows() -> int:
         try:
             return observation.get["rows"]
-        except Py4JJavaError:
-            # Adaptive execution drops a stage that turns out empty, and the observation goes with it.
+        except Py4JJavaError as error:
+            # Adaptive execution drops a stage that turns out empty. Its observation is then a row without a schema.
+            if "PythonSQLUtils$.toPyRow" not in str(error):
+                raise
             return 0
 
     return Counted(frame.observe(observation, F.count(F.lit(1)).alias("rows")), rows)
@@ -87,10 +89,10 @@ def overwrite(frame: DataFrame, path: str, file_format: str = "parquet", *, head
     writer.save(path, format=file_format)
 
 
-def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> int:
+def write_table(frame: DataFrame, path: str, file_format: str = "parquet", *, header: bool = True) -> int:
     """Overwrite a folder with the frame and return the number of rows written."""
     frame, rows_written = counted(frame)
-    overwrite(frame, path, file_format)
+    overwrite(frame, path, file_format, header=header)
     return rows_written()
 
 

@@ -27,6 +27,9 @@ RENTAL_FIELDS: dict[str, DataType] = {
 # The fields without which the key figures cannot be computed.
 REQUIRED_FIELDS = tuple(name for name in RENTAL_FIELDS if name != "dropoff_location")
 
+# The fields that name something. Deliveries may have any text in them.
+ID_FIELDS = ("rental_id", "user_id", "vehicle_id", "pickup_location", "dropoff_location", "location_id")
+
 # The fields in which two records of the same rental can differ.
 VERSION_FIELDS = tuple(name for name in RENTAL_FIELDS if name != "rental_id")
 

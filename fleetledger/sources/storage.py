@@ -24,6 +24,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since 1970."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def describe_files(spark: SparkSession, path: str) -> str:
+    """A path in full with the number, size and age of its files, by which a replaced input is told from the old one."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return f"{qualified(spark, path)}: absent"
+    summary = file_system.getContentSummary(location)
+    size = f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+    return f"{qualified(spark, path)}: {size}, modified at {modified_at(spark, path)}"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last write to a table folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -43,6 +59,18 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small text file, if there is one."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = locate(spark, path)

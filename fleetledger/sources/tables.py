@@ -2,18 +2,30 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, TimestampNTZType
 
+from fleetledger.functions import quoted
+from fleetledger.functions.fields import null_if_empty
 from fleetledger.session import side_by_side, sql_settings
 from fleetledger.sources.formats import check_format, overwrite, read_csv
-from fleetledger.sources.schemas import REQUIRED_FIELDS, SCHEMAS
+from fleetledger.sources.schemas import ID_FIELDS, REQUIRED_FIELDS, SCHEMAS
+from fleetledger.sources.storage import modified_at
 
 # Tables with free text, whose CSV records may span several lines.
 _FREE_TEXT_TABLES = ("users", "vehicles", "locations", "rental_uploads", "rental_file_lines")
 
+# The text that delivered values must have. Spark's casts alone would take NaN, a bare year or a foreign time zone.
+_FORMS = {
+    DoubleType(): r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    DateType(): r"\d{4}-\d\d-\d\d",
+    TimestampNTZType(): r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?Z?",
+}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
@@ -26,31 +38,28 @@ def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> No
         raise MissingColumnsError(f"{table} lacks the columns {', '.join(absent)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stored Parquet table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
-
-
-def read_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rental records."""
-    return read_table(spark, data_dir, "rental_transactions")
-
-
 @dataclass(frozen=True)
 class Delivery:
     """A folder of input files from outside, whose columns and types have yet to be checked.
 
-    Columns are matched by name and given their declared types; a value that does not fit fails the job. With
-    ``infer_schema`` Spark guesses the types in an extra scan instead, which admits ids that are not numbers, and
-    times and amounts that cannot be read become null.
+    Columns are matched by name and given their declared types. A broken line or a value that does not fit fails
+    whatever reads the table, even if that has no use for the row or the column.
+
+    With ``text_ids``, ids and locations are any text, trimmed of spaces. With ``infer_schema`` Spark guesses the types
+    in an extra scan instead, and times and amounts that cannot be read become null. ``single_line`` promises that no
+    value holds a line break, which lets a large file of users or vehicles be split between tasks.
     """
 
     folder: str
     file_format: str = "csv"
     infer_schema: bool = False
+    text_ids: bool = False
+    single_line: bool = False
 
     def __post_init__(self) -> None:
         check_format(self.file_format)
+        if self.infer_schema and self.text_ids:
+            raise ValueError("inference would read the id 007 as 7; choose it or text ids, not both")
 
     def path(self, table: str) -> str:
         """Where the table's files lie."""
@@ -62,34 +71,67 @@ class Delivery:
         if table == "rental_transactions":
             require_columns(frame, REQUIRED_FIELDS, table)
         found = {field.name: field.dataType for field in frame.schema}
-        mistyped = [field for field in SCHEMAS[table] if found.get(field.name, field.dataType) != field.dataType]
-        if not self.infer_schema:
-            return frame.withColumns({field.name: _cast_or_fail(field, table) for field in mistyped})
-        measured = [field for field in mistyped if isinstance(field.dataType, TimestampNTZType | DoubleType)]
-        return frame.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in measured})
+        declared = {field.name: field.dataType for field in SCHEMAS[table] if field.name in found}
+        typed = frame.withColumns({name: self._typed(table, name, found[name], declared[name]) for name in declared})
+        # Spark checks only what it reads. Counting every column keeps it from pruning any or filtering rows first.
+        counts = (F.count(quoted(name)).alias(name) for name in typed.columns)
+        return typed.observe(f"{table} values {uuid4().hex}", *counts)
 
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
         if self.file_format == "parquet":
             return spark.read.parquet(self.path(table))
-        multiline = table in _FREE_TEXT_TABLES
+        multiline = table in _FREE_TEXT_TABLES and not self.single_line
         if not self.infer_schema:
             return read_csv(spark, self.path(table), multiline=multiline)
         with sql_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
             return read_csv(spark, self.path(table), multiline=multiline, infer_schema=True)
 
+    def _typed(self, table: str, name: str, found: DataType, declared: DataType) -> Column:
+        if self.text_ids and name in ID_FIELDS:
+            return null_if_empty(F.trim(F.col(name).cast("string")))
+        kind, text = declared.simpleString(), f"trim(string({name}))"
+        value = name if found == declared else f"try_cast({name} AS {kind})"
+        if found == StringType() and declared in _FORMS:
+            value = rf"IF({text} RLIKE r'\A{_FORMS[declared]}\z', {value}, NULL)"
+        if declared == DoubleType():
+            value = f"IF(abs({value}) < double('Infinity'), {value}, NULL)"
+        if self.infer_schema or value == name:
+            return F.expr(value if isinstance(declared, TimestampNTZType | DoubleType) else name)
+        complaint = f"raise_error('{table}.{name} is not a {kind}: ' || {text})"
+        return F.expr(f"coalesce({value}, IF({text} != '', {complaint}, NULL))")
+
+
+# Where queries find their tables: a folder of stored Parquet tables, or a delivery.
+Source = str | Delivery
+
+
+def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table with its declared types. A stored one that lacks a declared column is refused."""
+    if isinstance(source, Delivery):
+        return source.load(spark, table)
+    path = f"{source}/{table}.parquet"
+    frame = spark.read.schema(SCHEMAS[table]).parquet(path)
+    _check_stored_columns(spark, table, path, modified_at(spark, path))
+    return frame
+
+
+def read_rentals(spark: SparkSession, source: Source) -> DataFrame:
+    """The rental records."""
+    return read_table(spark, source, "rental_transactions")
+
 
-def _cast_or_fail(field: StructField, table: str) -> Column:
-    name, kind = field.name, field.dataType.simpleString()
-    complaint = f"raise_error('{table}.{name} is not a {kind}: ' || string({name}))"
-    return F.expr(f"coalesce(try_cast({name} AS {kind}), IF(trim(string({name})) != '', {complaint}, NULL))")
+@lru_cache(maxsize=64)
+def _check_stored_columns(spark: SparkSession, table: str, path: str, version: int) -> None:
+    """Reading the files' schema takes a Spark job, so a version of a table that has passed is not checked again."""
+    require_columns(spark.read.parquet(path), SCHEMAS[table].names, table)
 
 
-def land_as_csv(spark: SparkSession, data_dir: str, landing_dir: str, tables: Iterable[str]) -> Delivery:
-    """Write stored tables to a landing folder as CSV files with headers, the form in which the jobs expect them."""
+def land_as_csv(spark: SparkSession, source: Source, landing_dir: str, tables: Iterable[str]) -> Delivery:
+    """Write tables to a landing folder as CSV files with headers, the form in which the jobs expect them."""
     delivery = Delivery(landing_dir, "csv")
 
     def land(table: str) -> None:
-        overwrite(read_table(spark, data_dir, table), delivery.path(table), "csv")
+        overwrite(read_table(spark, source, table), delivery.path(table), "csv")
 
     side_by_side(spark, land, tables)
     return delivery

@@ -17,7 +17,7 @@ from fleetledger.kpis.daily import daily_table, day_figures
 from fleetledger.kpis.users import user_measures
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.sources.schemas import SCHEMAS
-from fleetledger.sources.tables import read_table
+from fleetledger.sources.tables import Source, read_table
 from fleetledger.streaming.first_seen import first_seen
 from fleetledger.streaming.job import StreamJob, batch_writer, file_writer
 
@@ -127,7 +127,7 @@ class ReturnWindowStream(StreamJob):
         spark: SparkSession,
         inbox_dir: str,
         output_dir: str,
-        master_dir: str | None = None,
+        master_dir: Source | None = None,
         late_after_hours: float = 48,
     ) -> None:
         """``master_dir`` is the folder with the locations table, if that does not lie in the inbox."""

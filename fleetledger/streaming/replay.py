@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import time_literal
 from fleetledger.session import side_by_side
-from fleetledger.sources.tables import read_table
+from fleetledger.sources.tables import Source, read_table
 from fleetledger.streaming.job import StreamJob
 
 # The column that tells when a row of each table arrived.
@@ -19,12 +19,12 @@ _ARRIVAL_COLUMNS = {
 }
 
 
-def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+def replay(job: StreamJob, source: Source, batches: int = 3) -> DataFrame:
     """Deliver the job's input tables to its empty inbox in batches of about equal size, and return its result.
 
     The job is started for each batch and stops after it, so every batch but the first is a restart from checkpoints.
     """
-    tables = {name: read_table(job.spark, data_dir, name) for name in job.inputs}
+    tables = {name: read_table(job.spark, source, name) for name in job.inputs}
     for period in pairwise([None, *_cut_times(tables, batches), None]):
         _deliver(job, tables, *period)
         job.run()
