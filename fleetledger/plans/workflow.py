@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.plans import kpi_jobs
 from fleetledger.plans.reports import run_reports
-from fleetledger.sources.storage import exists, is_complete, write_text
+from fleetledger.sources.schemas import CORE_TABLES
+from fleetledger.sources.storage import describe_files, is_complete, read_text, write_text
 from fleetledger.sources.tables import Delivery
 
 log = logging.getLogger(__name__)
 
+# Lies inside a table's folder, where readers ignore it and whoever overwrites the table removes it.
+_ORIGIN_FILE = "_ORIGIN.json"
+
 
 def run_workflow(spark: SparkSession, delivery: Delivery, output_dir: str, run_id: str | None = None) -> DataFrame:
     """Publish the three KPI tables of a delivery, register them, and store and return the top-five reports.
 
     The run keeps its record in ``<output_dir>/runs/<run_id>``: its outcome in ``status.json`` and a file per finished
-    job. Called again with the same ``run_id`` after a stop, it skips the jobs that finished and whose tables are
-    still whole. Reports are only ever made from completely written tables.
+    job. Called again with the same ``run_id`` after a stop, it skips a job only if its tables are whole and were
+    written by this very run from the same input files. Reports are only ever made from completely written tables.
     """
     run_id = run_id or uuid4().hex
     run_dir = f"{output_dir}/runs/{run_id}"
@@ -35,14 +39,21 @@ def run_workflow(spark: SparkSession, delivery: Delivery, output_dir: str, run_i
         entry = {"run_id": run_id, "status": status, "at": datetime.now(UTC).isoformat(), **details}
         write_text(spark, f"{run_dir}/status.json", json.dumps(entry))
 
+    def is_ours(folder: str, origin: str) -> bool:
+        return is_complete(spark, folder) and read_text(spark, f"{folder}/{_ORIGIN_FILE}") == origin
+
     record("running")
     try:
+        inputs = [describe_files(spark, delivery.path(table)) for table in CORE_TABLES]
+        origin = json.dumps({"run_id": run_id, "delivery": asdict(delivery), "inputs": inputs})
         for name, (job, tables) in jobs.items():
-            receipt = f"{run_dir}/{name}.json"
-            if exists(spark, receipt) and all(is_complete(spark, f"{output_dir}/{table}") for table in tables):
+            folders = [f"{output_dir}/{table}" for table in tables]
+            if all(is_ours(folder, origin) for folder in folders):
                 log.info("run %s: %s has finished before and is skipped", run_id, name)
-            else:
-                write_text(spark, receipt, json.dumps(asdict(job(spark, delivery, output_dir))))
+                continue
+            write_text(spark, f"{run_dir}/{name}.json", json.dumps(asdict(job(spark, delivery, output_dir))))
+            for folder in folders:
+                write_text(spark, f"{folder}/{_ORIGIN_FILE}", origin)
         reports = run_reports(spark, output_dir)
     except Exception as error:
         record("failed", error=str(error))
