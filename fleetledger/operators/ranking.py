@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import ColumnOrName
-from fleetledger.operators.skew import lookup, range_limits, with_range
+from fleetledger.operators.skew import Probe, lookup, with_range
 
 
 def with_standing(rows: DataFrame, value: Column, groups: Sequence[str] = ()) -> DataFrame:
@@ -18,7 +18,7 @@ def with_standing(rows: DataFrame, value: Column, groups: Sequence[str] = ()) ->
     This is a sample sort. Rows are shuffled once, into ranges of values, and a count per range tells how many lie
     ahead. The rows are read several times, so store them first if they are dear to compute.
     """
-    ranged = with_range(rows, "_range", value, range_limits(rows, value))
+    ranged = with_range(rows, "_range", value, Probe.of(rows).range_limits(value))
     highest_range_first = Window.partitionBy(*groups).orderBy(F.desc("_range"))
     ranges = (
         ranged.groupBy(*groups, "_range")

@@ -7,7 +7,7 @@ on it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +24,23 @@ _PROBED_ROWS_PER_PART = 100
 # Bounds the list of range limits, which travels with the tasks.
 _MAX_RANGES = 8_192
 
+# Where the probe has fewer rows than this for each range, there are fewer ranges.
+_LEAST_PROBED_ROWS = 4
+
+# Up to this many keys are written into a filter; more are joined.
+_MAX_LISTED_KEYS = 1_000
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows that may always be left to one task."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, *keys: str, key_source: DataFrame | None = None, reused: bool = False
 ) -> DataFrame:
@@ -45,32 +56,61 @@ def lookup(
         table = materialize(table)
     if _within_broadcast_threshold(table):
         return _left_join(facts, F.broadcast(table), keys)
-    heavy = heavy_keys(facts if key_source is None else key_source, *keys)
+    heavy = Probe.of((facts if key_source is None else key_source).select(*keys)).heavy_keys(*keys)
     joined = _left_join(facts, table, keys) if heavy is None else _salted_join(facts, table, keys, heavy)
     return materialize(joined) if reused else joined
 
 
-def heavy_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
-    """The heavy keys, if there are any, each with the number of ``_shares`` into which its rows should be split.
+def only_keys_of(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large table to the non-null, whole-numbered keys that occur in ``rows``.
 
-    By their definition there are fewer than two per shuffle partition, so the list is safe to fetch and broadcast.
+    A few keys become a filter, which reaches the scan and skips files. Any more are joined.
     """
-    spark = rows.sparkSession
-    counts = _probe(rows.select(*keys), part_size=rows_per_task(spark)).groupBy(*keys).count()
-    smallest_share = min(rows_per_task(spark), _PROBED_ROWS_PER_PART)
-    share = counts.selectExpr(f"greatest(sum(count) / {_even_parts(spark)}, {smallest_share})").scalar()
-    heavy = counts.select(*keys, F.ceil(F.col("count") / share).alias("_shares")).where("_shares > 1")
-    # Fetched once, so that both sides of a join are certain to see the same list.
-    found = heavy.toArrow()
-    return F.broadcast(spark.createDataFrame(found, heavy.schema)) if len(found) else None
-
-
-def range_limits(rows: DataFrame, value: Column) -> list[float]:
-    """Values that cut the rows into ranges of about equal size, two per shuffle partition."""
-    ranges = min(_even_parts(rows.sparkSession), _MAX_RANGES)
-    shares = ", ".join(str(step / ranges) for step in range(1, ranges))
-    values = _probe(rows.select(value.cast("double").alias("value")), part_size=rows.count() / ranges)
-    return values.selectExpr(f"percentile_approx(value, array({shares}), {10 * ranges})").first()[0] or []
+    keys = rows.select(key).where(F.isnotnull(key)).distinct()
+    listed = [str(row[0]) for row in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return lambda table: table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
+    stored = materialize(keys)
+    return lambda table: table.join(stored, key, "left_semi")
+
+
+class Probe:
+    """Just enough of some rows to notice any part of them that is too large for a task."""
+
+    def __init__(self, sampled: DataFrame) -> None:
+        self.sampled = sampled
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Probe":
+        """Each question to this probe scans the rows, unless it is :meth:`stored` first."""
+        share = _PROBED_ROWS_PER_PART / max(rows_per_task(rows.sparkSession), _PROBED_ROWS_PER_PART)
+        return cls(rows.sample(share, seed=0))
+
+    def stored(self) -> "Probe":
+        """The same probe, taken once."""
+        return Probe(materialize(self.sampled))
+
+    def heavy_keys(self, *keys: str) -> DataFrame | None:
+        """The heavy keys, if there are any, each with the number of ``_shares`` into which to split its rows.
+
+        By their definition there are fewer than two per shuffle partition, so the list is safe to broadcast.
+        """
+        spark = self.sampled.sparkSession
+        counts = self.sampled.groupBy(*keys).count()
+        smallest_share = min(rows_per_task(spark), _PROBED_ROWS_PER_PART)
+        share = counts.selectExpr(f"greatest(sum(count) / {_even_parts(spark)}, {smallest_share})").scalar()
+        # Stored, so that both sides of a join are certain to see the same list.
+        heavy = materialize(counts.select(*keys, F.ceil(F.col("count") / share).alias("_shares")).where("_shares > 1"))
+        return None if heavy.isEmpty() else F.broadcast(heavy)
+
+    def range_limits(self, value: Column) -> list[float]:
+        """Values that cut the rows into ranges of about equal size, two per shuffle partition unless rows are few."""
+        ranges = min(_even_parts(self.sampled.sparkSession), _MAX_RANGES)
+        shares = F.expr(f"array({', '.join(str(step / ranges) for step in range(1, ranges))})")
+        cuts = F.percentile_approx(value.cast("double"), shares, 10 * ranges)
+        limits, probed = self.sampled.agg(cuts, F.count("*")).first()
+        step = math.ceil(ranges * _LEAST_PROBED_ROWS / max(probed, 1))
+        return (limits or [])[step - 1 :: step]
 
 
 def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float]) -> DataFrame:
@@ -92,12 +132,7 @@ def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float
 
 def _even_parts(spark: SparkSession) -> int:
     """Into how many equal parts rows are cut. Two per shuffle partition leave room for parts that hash alike."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _probe(rows: DataFrame, part_size: float) -> DataFrame:
-    """Just enough of the rows to notice any part of them that has ``part_size`` rows."""
-    return rows.sample(_PROBED_ROWS_PER_PART / max(part_size, _PROBED_ROWS_PER_PART), seed=0)
+    return 2 * shuffle_partitions(spark)
 
 
 def _within_broadcast_threshold(table: DataFrame) -> bool:

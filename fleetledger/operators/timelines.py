@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import epoch_micros
-from fleetledger.operators.skew import heavy_keys, range_limits, with_range
+from fleetledger.operators.skew import Probe, with_range
 
 
 class Timelines:
@@ -35,12 +35,12 @@ class Timelines:
         self.rows = rows.withColumn("time_slice", F.lit(None).cast("int"))
         self._heavy_rows: DataFrame | None = None
 
-        source = rows if key_source is None else key_source
-        heavy = heavy_keys(source, key)
+        probe = Probe.of((rows if key_source is None else key_source).select(key, order[0])).stored()
+        heavy = probe.heavy_keys(key)
         if heavy is None:
             return
         time = epoch_micros(order[0])
-        limits = range_limits(source.join(heavy, key, "left_semi"), time)
+        limits = Probe(probe.sampled.join(heavy, key, "left_semi")).range_limits(time)
         self._heavy_rows = with_range(rows.join(heavy, key, "left_semi"), "time_slice", time, limits)
         # A time that is the limit of several ranges has more rows than a range should hold.
         if copies_are_redundant and len(set(limits)) < len(limits):
