@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import all_present
 from fleetledger.functions.times import ends_after_start, hours_between, month_label, month_number, month_start
+from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.operators.timelines import Timelines
 from fleetledger.sources.scratch import materialize
 
-# Ranges of booking numbers are expanded in chunks of this length, which bounds the size of the arrays.
-_CHUNK = 65_536
+# Ranges of booking numbers are expanded in chunks of this length, which are dealt out over all tasks.
+_CHUNK = 1_024
 
 
 def _periods(rentals: DataFrame, *columns: str) -> DataFrame:
@@ -83,6 +84,7 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
     earlier = (
         bookings.where("number < last_partner")
         .selectExpr("*", f"explode(sequence(number + 1, last_partner, {_CHUNK})) AS chunk")
+        .repartition(shuffle_partitions(rentals.sparkSession), "vehicle_id", "number", "chunk")
         .selectExpr(
             "vehicle_id",
             f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, last_partner))) AS number",

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetledger.analytics import fleet
 from fleetledger.registry import all_queries
 from fleetledger.session import sql_settings
 
@@ -53,3 +55,32 @@ def test_a_table_is_broadcast_only_if_it_is_small(spark, plan_of, threshold, bro
 
 def test_type_inference_splits_each_line_once(plan_of):
     assert plan_of("csv_type_inference").count("regexp_extract_all") == 1
+
+
+def one_vehicle(spark, rentals: int):
+    """Rentals of a single vehicle, every two of which overlap."""
+    return spark.range(rentals).selectExpr(
+        "id AS rental_id",
+        *(f"1L AS {name}" for name in ("vehicle_id", "pickup_location", "dropoff_location")),
+        "CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS rental_start_time",
+        "TIMESTAMP_NTZ '2024-01-01' AS rental_end_time",
+    )
+
+
+def test_the_pairs_of_one_vehicle_are_made_by_all_tasks(spark):
+    tasks = fleet.double_bookings(one_vehicle(spark, 2_000)).groupBy(F.spark_partition_id()).count().collect()
+    pairs = [task["count"] for task in tasks]
+    assert sum(pairs) == 2_000 * 1_999 // 2
+    assert max(pairs) <= 2 * sum(pairs) / 8
+
+
+def test_the_timeline_of_a_heavy_vehicle_takes_three_scans(spark, at_large_scale):
+    rows_read, rentals = spark.sparkContext.accumulator(0), one_vehicle(spark, 2_000)
+
+    def scan(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert fleet.turnaround(rentals.mapInArrow(scan, rentals.schema)).collect() == [(1, 1_999, 0.0, 0.0, 0)]
+    assert rows_read.value <= 3 * 2_000
