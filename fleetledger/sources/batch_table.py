@@ -1,7 +1,7 @@
 """A Parquet table that is maintained in numbered batches, each of which takes effect exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,33 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetledger.sources.formats import overwrite
-from fleetledger.sources.storage import complete_subfolders
+from fleetledger.sources.storage import complete_subfolders, exists
 
 # Takes a snapshot and the rows that have been added since, and gives the rows that stand.
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 _BATCH_COLUMN = "_batch_id"
-_FOLDER_NAME = re.compile(r"(?P<kind>snapshot|delta)_(?P<batch_id>-?[0-9]+)")
+_FOLDER_NAME = re.compile(r"(?P<kind>snapshot|folded|delta)_(?P<batch_id>-?[0-9]+)")
 
 
 class _Commit(NamedTuple):
+    generation: int
     batch_id: int
     kind: str
 
     @property
     def folder(self) -> str:
-        return f"{self.kind}_{self.batch_id}"
+        return f"generation_{self.generation}/{self.kind}_{self.batch_id}"
 
 
 class BatchTable:
     """Every batch writes a folder of its own and counts from the moment Spark marks that folder as complete.
 
     A stop in mid-write therefore leaves the table as it was, and a batch that is offered again is recognised and
-    skipped. A folder is a *snapshot* of the whole table or a *delta* of added rows, so a batch costs what it changes
-    and not what the table holds. Folders older than the newest snapshot are no longer read.
+    skipped. Most batches write a *delta* of their own rows. After ``max_deltas`` of them a new generation begins, whose
+    first folder takes in those deltas and, as in counting in binary, earlier generations of the same size. A row is
+    thus rewritten, and a reader lists folders, only a logarithmic number of times.
 
-    ``resolve`` is for tables in which later rows supersede earlier ones. It is applied on reading, and such a table
-    is folded into a new snapshot whenever it has ``max_deltas`` deltas. There must be only one writer.
+    ``resolve`` is for tables in which later rows supersede earlier ones, and is applied on reading and folding.
+    Folded rows are sorted by the columns in ``order``, so that filters on them skip files. There must be one writer.
     """
 
     def __init__(
@@ -45,6 +47,7 @@ class BatchTable:
         schema: StructType | str,
         resolve: Resolve | None = None,
         max_deltas: int = 16,
+        order: Sequence[str] = (),
     ) -> None:
         fields = StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
         self._spark = spark
@@ -52,64 +55,91 @@ class BatchTable:
         self._schema = StructType([*fields, StructField(_BATCH_COLUMN, LongType())])
         self._resolve = resolve
         self._max_deltas = max_deltas
+        self._order = order
 
-    def batch_ids(self) -> list[int]:
-        """The batches that have taken effect, oldest first."""
-        return [commit.batch_id for commit in self._commits()]
+    def next_batch_id(self) -> int:
+        """The id after that of the last batch, or 0."""
+        return max((commit.batch_id + 1 for commit in self._live_commits()), default=0)
 
-    def read(self, batch_column: str | None = None) -> DataFrame:
+    def read(
+        self, batch_column: str | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The current rows, with the id of the batch that brought each if a ``batch_column`` is named.
 
-        Later batches do not change a frame that has been returned.
+        ``narrow`` chooses among the stored rows before they are resolved, so it must keep or drop whole keys. Later
+        batches do not change a frame that has been returned.
         """
-        snapshot, deltas = self._live_commits()
-        if self._resolve and deltas:
-            current = self._resolve(self._stored(snapshot), self._stored(deltas))
-        else:
-            current = self._stored(snapshot + deltas)
+        current = self._combined(self._live_commits(), narrow=narrow)
         return current.withColumnRenamed(_BATCH_COLUMN, batch_column) if batch_column else current.drop(_BATCH_COLUMN)
 
-    def delta(self, batch_id: int) -> DataFrame:
+    def added_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch added to a table without ``resolve``."""
-        return self._stored([_Commit(batch_id, "delta")]).drop(_BATCH_COLUMN)
+        holder = [commit for commit in self._live_commits() if commit.batch_id >= batch_id][:1]
+        return self._stored(holder).where(F.col(_BATCH_COLUMN) == batch_id).drop(_BATCH_COLUMN)
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch of rows. Returns false, and changes nothing, if the batch has taken effect before."""
-        if not self._is_new(batch_id):
+        live = self._live_commits()
+        if not self._is_new(batch_id, live):
             return False
-        rows = self._stamped(rows, batch_id)
-        snapshot, deltas = self._live_commits()
-        if self._resolve and len(deltas) >= self._max_deltas:
-            changes = self._stored(deltas).unionByName(rows)
-            self._write(self._resolve(self._stored(snapshot), changes), _Commit(batch_id, "snapshot"))
-        else:
-            self._write(rows, _Commit(batch_id, "delta"))
+        rows, generation = self._stamped(rows, batch_id), live[-1].generation if live else 0
+        if sum(commit.kind == "delta" for commit in live) < self._max_deltas:
+            self._write(rows, _Commit(generation, batch_id, "delta"))
+            return True
+        left_alone = _generation_below(generation + 1)
+        taken_in = [commit for commit in live if commit.kind == "delta" or commit.generation > left_alone]
+        rows = self._combined(taken_in, rows)
+        if self._order:
+            rows = rows.orderBy(*self._order)
+        self._write(rows, _Commit(generation + 1, batch_id, "snapshot" if taken_in == live else "folded"))
         return True
 
     def replace(self, rows: DataFrame, batch_id: int) -> bool:
         """Make ``rows`` the whole table. Returns false, and changes nothing, if the batch has taken effect before."""
-        if not self._is_new(batch_id):
+        live = self._live_commits()
+        if not self._is_new(batch_id, live):
             return False
-        self._write(self._stamped(rows, batch_id), _Commit(batch_id, "snapshot"))
+        generation = live[-1].generation if live else 0
+        self._write(self._stamped(rows, batch_id), _Commit(generation + 1, batch_id, "snapshot"))
         return True
 
-    def _is_new(self, batch_id: int) -> bool:
-        known = self.batch_ids()
-        if batch_id in known:
+    def _is_new(self, batch_id: int, live: list[_Commit]) -> bool:
+        if not live or batch_id > live[-1].batch_id:
+            return True
+        newest_first = range(live[-1].generation, -1, -1)
+        if any(commit.batch_id == batch_id for generation in newest_first for commit in self._commits(generation)):
             return False
-        if known and batch_id < known[-1]:
-            raise ValueError(f"batch {batch_id} comes too late: {self._path} has reached batch {known[-1]}")
-        return True
-
-    def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, complete_subfolders(self._spark, self._path))
-        return sorted(_Commit(int(name["batch_id"]), name["kind"]) for name in names if name)
-
-    def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
-        """The newest snapshot, if there is one, and the deltas since."""
-        commits = self._commits()
-        snapshot = [commit for commit in commits if commit.kind == "snapshot"][-1:]
-        return snapshot, [commit for commit in commits if not snapshot or commit > snapshot[0]]
+        raise ValueError(f"batch {batch_id} comes too late: {self._path} has reached batch {live[-1].batch_id}")
+
+    def _commits(self, generation: int) -> list[_Commit]:
+        names = map(_FOLDER_NAME.fullmatch, complete_subfolders(self._spark, f"{self._path}/generation_{generation}"))
+        return sorted(_Commit(generation, int(name["batch_id"]), name["kind"]) for name in names if name)
+
+    def _live_commits(self) -> list[_Commit]:
+        """The folders that make up the table, oldest first. The newest generation is found by galloping search."""
+        newest, step = 0, 1
+        while step:
+            found = exists(self._spark, f"{self._path}/generation_{newest + step}")
+            newest, step = (newest + step, 2 * step) if found else (newest, step // 2)
+        # A generation without a complete folder was begun by a batch that has been stopped.
+        live = self._commits(newest) or self._commits(newest - 1)
+        while live and live[0].kind == "folded":
+            below = self._commits(_generation_below(live[0].generation))
+            live.insert(0, below[0])
+        return live
+
+    def _combined(
+        self,
+        commits: list[_Commit],
+        added: DataFrame | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        later = [commit for commit in commits if commit.kind != "snapshot"]
+        if added is None and not (self._resolve and later):
+            return narrow(self._stored(commits))
+        snapshot, changes = (narrow(self._stored(part)) for part in (commits[: len(commits) - len(later)], later))
+        resolve = self._resolve or DataFrame.unionByName
+        return resolve(snapshot, changes if added is None else changes.unionByName(added))
 
     def _stored(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
@@ -123,6 +153,11 @@ class BatchTable:
         overwrite(rows, f"{self._path}/{commit.folder}")
 
 
+def _generation_below(generation: int) -> int:
+    """The newest generation that a new one does not take in: its own number without the lowest set bit."""
+    return generation & (generation - 1)
+
+
 def newest_per_key(*keys: str) -> Resolve:
     """Upserts: a batch's rows for a key replace all earlier rows for that key. Null is a key like any other."""
 

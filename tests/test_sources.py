@@ -4,22 +4,26 @@ The faulty CSV lines here are made up for the tests.
 """
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fleetledger.kpis.locations import location_kpis
 from fleetledger.plans.exchange import export
 from fleetledger.session import side_by_side, sql_settings
+from fleetledger.sources import batch_table
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.sources.catalog import IncompleteTableError, register_folder
-from fleetledger.sources.formats import write_table
+from fleetledger.sources.formats import counted, drain, write_table
 from fleetledger.sources.schemas import SCHEMAS
 from fleetledger.sources.scratch import materialize, temporary_scratch
 from fleetledger.sources.storage import exists
 from fleetledger.sources.tables import Delivery, MissingColumnsError, land_as_csv, read_table
-from tests.helpers import Stop, assert_rows, data_files, stop
+from tests.helpers import Stop, assert_rows, data_files, frame, rental, stop
 
 HEADER = "total_amount,rental_id,user_id,vehicle_id,pickup_location,rental_start_time,rental_end_time"
 
@@ -60,6 +64,20 @@ class TestDelivery:
         with pytest.raises(MissingColumnsError, match="rental_id, total_amount"):
             deliver(tmp_path, HEADER.removeprefix("total_amount,rental_id,")).load(spark, "rental_transactions")
 
+    def test_a_stored_table_that_lacks_a_column_is_refused(self, spark, tmp_path):
+        renamed = frame(spark, [rental()]).withColumnRenamed("total_amount", "amount")
+        renamed.write.parquet(str(tmp_path / "rental_transactions.parquet"))
+        with pytest.raises(MissingColumnsError, match="columns total_amount$"):
+            read_table(spark, str(tmp_path), "rental_transactions")
+
+    @pytest.mark.parametrize(("single_line", "split"), [(False, False), (True, True)])
+    def test_a_file_without_line_breaks_in_values_is_split_between_tasks(self, spark, tmp_path, single_line, split):
+        (tmp_path / "users.csv").write_text("\n".join(["user_id", *map(str, range(1_000))]))
+        with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            users = Delivery(str(tmp_path), single_line=single_line).load(spark, "users")
+            tasks = users.groupBy(F.spark_partition_id()).count().collect()
+        assert (sum(task["count"] for task in tasks), len(tasks) > 1) == (1_000, split)
+
     def test_unknown_formats_are_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="unknown file format 'json'"):
             Delivery(str(tmp_path), "json")
@@ -76,6 +94,16 @@ def test_exports_overwrite_and_keep_text_exactly(spark, tmp_path, file_format, h
     assert_rows(export(rows, str(tmp_path), file_format, header=header), rows)
 
 
+def test_only_a_dropped_empty_stage_counts_as_no_rows(spark, monkeypatch):
+    nothing, rows = counted(spark.range(9).where("id > 9"))
+    drain(nothing.groupBy(F.col("id") % 2).count())
+    assert rows() == 0
+
+    monkeypatch.setattr(Observation, "get", property(lambda _: spark._jvm.java.io.FileReader("/no/such/file")))
+    with pytest.raises(Py4JJavaError):
+        rows()
+
+
 def test_registering_again_shows_a_rewritten_folder_but_never_a_half_written_one(spark, tmp_path):
     assert write_table(spark.range(2), str(tmp_path)) == 2
     register_folder(spark, "rewritten", str(tmp_path))
@@ -142,6 +170,20 @@ class TestBatchTable:
             assert_rows(table.read(), expected.items())
         assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot_12", "delta_13"}
 
+    def test_few_folders_are_listed_read_and_rewritten_however_many_batches_come(self, spark, tmp_path, monkeypatch):
+        table = BatchTable(spark, str(tmp_path), "id long", max_deltas=1, order=["id"])
+        for batch_id in range(31):
+            table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        listing = Mock(wraps=batch_table.complete_subfolders)
+        monkeypatch.setattr(batch_table, "complete_subfolders", listing)
+        stored = table.read()
+
+        assert_rows(stored, spark.range(31))
+        assert listing.call_count == 4
+        assert len({Path(file).parent for file in stored.inputFiles()}) == 5
+        assert spark.read.parquet(str(tmp_path / "*" / "*")).count() < 3 * 31
+        assert_rows(table.added_by(17), [(17,)])
+
     def test_a_replayed_batch_changes_nothing_and_an_overtaken_one_is_refused(self, spark, tmp_path):
         table = BatchTable(spark, str(tmp_path), self.SCHEMA)
         table.append(self.rows(spark, (1, "first")), 5)
@@ -156,7 +198,7 @@ class TestBatchTable:
         table = BatchTable(spark, str(tmp_path), self.SCHEMA)
         table.append(self.rows(spark, (1, "kept")), 0)
         table.replace(self.rows(spark, (2, "lost")), 1)
-        (tmp_path / "snapshot_1" / "_SUCCESS").unlink()
+        (tmp_path / "generation_1" / "snapshot_1" / "_SUCCESS").unlink()
         assert_rows(table.read(), [(1, "kept")])
         assert table.replace(self.rows(spark, (2, "redone")), 1)
         assert_rows(table.read(), [(2, "redone")])
