@@ -1,13 +1,14 @@
 """Pairing corrections with the rental records that they amend, as both stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetledger.functions.times import time_literal
-from fleetledger.operators.skew import lookup
+from fleetledger.operators.skew import lookup, only_keys_of
 from fleetledger.session import side_by_side
 from fleetledger.sources.batch_table import BatchTable
+from fleetledger.sources.scratch import materialize
 from fleetledger.streaming.job import StreamJob, batch_writer
 
 _CORRECTION_COLUMNS = "correction_id bigint, rental_id bigint, change_type string, new_amount double"
@@ -19,7 +20,7 @@ class CorrectionMatchStream(StreamJob):
 
     Either side may come first, and changes are logged months late. A stream-to-stream join would have to hold those
     months of records in its state, and would drop whatever came later still. Here both sides are kept as narrow
-    tables. A batch reads only the stretch of time that its own rows can reach, and no row is ever too late.
+    tables. A batch takes from them only the rentals and times that its own rows can reach, and no row is too late.
     """
 
     inputs = ("rental_transactions", "rental_corrections")
@@ -29,9 +30,14 @@ class CorrectionMatchStream(StreamJob):
     ) -> None:
         super().__init__(spark, inbox_dir, output_dir)
         self._before, self._after = (F.expr(f"INTERVAL {days} DAYS") for days in (days_before, days_after))
-        self._records = BatchTable(spark, f"{output_dir}/records", f"rental_id bigint, {_RECORD_COLUMNS}")
+        self._records = BatchTable(
+            spark, f"{output_dir}/records", f"rental_id bigint, {_RECORD_COLUMNS}", order=["rental_id", "received_at"]
+        )
         self._corrections = BatchTable(
-            spark, f"{output_dir}/corrections", f"{_CORRECTION_COLUMNS}, changed_at timestamp_ntz"
+            spark,
+            f"{output_dir}/corrections",
+            f"{_CORRECTION_COLUMNS}, changed_at timestamp_ntz",
+            order=["correction_id"],
         )
         self._matches = BatchTable(spark, f"{output_dir}/matches", f"{_CORRECTION_COLUMNS}, {_RECORD_COLUMNS}")
 
@@ -53,21 +59,36 @@ class CorrectionMatchStream(StreamJob):
     def _match(self, batch: DataFrame, batch_id: int) -> bool:
         """Store the batch, then the pairs that it completes. Each of the three writes takes effect only once."""
         logged = batch.where("correction_id IS NOT NULL").distinct()
+        repeats = self._corrections.read(narrow=only_keys_of(logged, "correction_id"))
         new_rows = {
             self._records: batch.where("correction_id IS NULL"),
-            self._corrections: logged.join(self._corrections.read(), "correction_id", "left_anti"),
+            self._corrections: logged.join(repeats, "correction_id", "left_anti"),
         }
         side_by_side(self.spark, lambda table: table.append(new_rows[table], batch_id), new_rows)
 
-        time = "coalesce(received_at, changed_at)"
-        first, last = map(time_literal, batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first())
-        reach = F.greatest(self._before, self._after)
-        received_at, changed_at = F.col("received_at"), F.col("changed_at")
-        records = self._records.read("record_batch").where(received_at.between(first - reach, last + reach))
-        corrections = self._corrections.read("change_batch").where(changed_at.between(first - reach, last + reach))
-        pairs = (
-            lookup(records, corrections, "rental_id")
-            .where(received_at.between(changed_at - self._before, changed_at + self._after))
-            .where(F.greatest("record_batch", "change_batch") == batch_id)
-        )
+        # New records meet all corrections and old records the new ones, so old rows never meet again.
+        records, corrections = self._records.added_by(batch_id), self._corrections.added_by(batch_id)
+        old_records = self._records.read("batch").where(F.col("batch") < batch_id).drop("batch")
+        all_corrections = self._corrections.read()
+        reaching = _within_reach(all_corrections, "changed_at", records, "received_at", self._after, self._before)
+        reached = _within_reach(old_records, "received_at", corrections, "changed_at", self._before, self._after)
+        pairs = self._pairs(records, reaching).unionByName(self._pairs(reached, corrections))
         return self._matches.append(pairs, batch_id)
+
+    def _pairs(self, records: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Join on rental and day, with each correction entered on every day that it reaches.
+
+        Only on the first and last of those days can a pair be formed that is no match, however busy a rental id is.
+        """
+        earliest, latest = F.col("changed_at") - self._before, F.col("changed_at") + self._after
+        days = F.explode(F.sequence(earliest.cast("date"), latest.cast("date")))
+        # Stored first, because the planner's estimate of its size would overlook the expansion.
+        reach = materialize(corrections.withColumn("day", days))
+        dated = records.withColumn("day", F.col("received_at").cast("date"))
+        return lookup(dated, reach, "rental_id", "day").where(F.col("received_at").between(earliest, latest))
+
+
+def _within_reach(stored: DataFrame, time: str, new: DataFrame, new_time: str, back: Column, on: Column) -> DataFrame:
+    """The stored rows of the new rows' rentals, from ``back`` before the first of those to ``on`` after the last."""
+    first, last = map(time_literal, new.selectExpr(f"string(min({new_time}))", f"string(max({new_time}))").first())
+    return stored.where(F.col(time).between(first - back, last + on)).transform(only_keys_of(new, "rental_id"))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetledger.functions import ColumnOrName, all_present
 from fleetledger.functions.times import MICROS_PER_HOUR, epoch_micros, period_number
+from fleetledger.operators.skew import only_keys_of
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.streaming.job import StreamJob, batch_writer
 
@@ -23,7 +24,9 @@ class SessionStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, gap_hours: int = 72) -> None:
         super().__init__(spark, inbox_dir, output_dir)
         self._gap = gap_hours * MICROS_PER_HOUR
-        self._sessions = BatchTable(spark, f"{output_dir}/sessions", self._SCHEMA, newest_per_key("user_id"))
+        self._sessions = BatchTable(
+            spark, f"{output_dir}/sessions", self._SCHEMA, newest_per_key("user_id"), order=["user_id"]
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rentals = self.arrivals().where(all_present("user_id", "rental_start_time"))
@@ -43,7 +46,7 @@ class SessionStream(StreamJob):
         # Starts within one gap-long period always share a session. Combining them first leaves even the busiest
         # account with no more rows than the calendar has such periods.
         pieces = _combine(singles, period_number(epoch_micros("first_start"), self._gap).alias("piece"))
-        earlier = self._sessions.read().join(singles.select("user_id").distinct(), "user_id", "left_semi")
+        earlier = self._sessions.read(narrow=only_keys_of(singles, "user_id"))
 
         in_order = Window.partitionBy("user_id").orderBy("first_start")
         reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetledger.sources.batch_table import BatchTable
+from fleetledger.operators.skew import lookup
+from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.streaming import figures, matching, records, sessions
 from tests.helpers import arrow_table, assert_rows, at, correction, data_files, rental, stop, upload, write_tables
 
@@ -148,6 +149,31 @@ def test_matching_survives_a_stop_after_the_batch_was_stored(spark, tmp_path, mo
     assert_rows(job.result().select("correction_id", "old_amount"), [(1, 10.0), (1, 20.0)])
 
 
+def test_a_batch_joins_only_its_own_rows_and_only_on_days_within_reach(spark, tmp_path, monkeypatch):
+    def counting_lookup(records, corrections, *keys):
+        formed.append(records.join(corrections, list(keys)).count())
+        return lookup(records, corrections, *keys)
+
+    rig, formed = Rig(spark, tmp_path, matching.CorrectionMatchStream), []
+    monkeypatch.setattr(matching, "lookup", counting_lookup)
+    far_off = [correction(number, day) for number, day in enumerate(["2024-01-01", "2024-12-01"] * 50)]
+    rig.feed([rental(), *[rental(received_at="2024-08-01")] * 100], [*far_off, correction(100, "2024-05-02")])
+    job = rig.feed([rental(received_at="2023-01-01"), rental(received_at="2025-06-01")], [])
+    assert sum(formed) == job.result().where("received_at IS NOT NULL").count() == 1
+
+
+def test_a_batch_resolves_only_the_sessions_of_its_own_users(spark, tmp_path, monkeypatch):
+    def watched_resolve(snapshot, changes):
+        resolved.update(row.user_id for row in snapshot.union(changes).collect())
+        return newest_per_key("user_id")(snapshot, changes)
+
+    rig, resolved = Rig(spark, tmp_path, sessions.SessionStream), set()
+    rig.feed([rental(user_id=user) for user in range(2_000)])
+    monkeypatch.setattr(sessions, "newest_per_key", lambda key: watched_resolve)
+    rig.feed([rental(user_id=7)])
+    assert resolved == {7}
+
+
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     def starts(*days):
         return [rental(rental_start_time=f"2024-05-{day:02}") for day in days]
