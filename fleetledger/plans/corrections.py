@@ -13,9 +13,7 @@ from fleetledger.functions.times import day_label, rental_day
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.batch_table import BatchTable
 from fleetledger.sources.schemas import RENTAL_FIELDS, SCHEMAS, VERSION_FIELDS
-
-# The log position of a table that has been loaded but not yet corrected: below every possible correction id.
-_BEFORE_THE_LOG = -(2**63)
+from fleetledger.sources.scratch import materialize
 
 
 def deciding_corrections(corrections: DataFrame) -> DataFrame:
@@ -38,47 +36,68 @@ def _mark_untouched(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def _merged(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The records and corrections that stand. Deletes are kept, so that no older change undoes them."""
-    records, corrections = snapshot.where("correction_id IS NULL"), snapshot.where("correction_id IS NOT NULL")
-    untouched = _mark_untouched(records, changes).where("untouched").drop("untouched")
-    return untouched.unionByName(deciding_corrections(corrections.unionByName(changes)))
+    rows, is_correction = snapshot.unionByName(changes), F.col("correction_id").isNotNull()
+    untouched = _untouched(rows.where(~is_correction), changes.where(is_correction))
+    return untouched.unionByName(deciding_corrections(rows.where(is_correction)))
+
+
+def _untouched(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    return _mark_untouched(records, corrections).where("untouched").drop("untouched")
 
 
 class CorrectedRentals:
-    """A stored rental table into which the change log is merged batch by batch.
+    """A stored rental table into which new records and the change log are merged batch by batch.
 
-    A batch writes only its own deciding corrections; readers merge them with the records, and every few batches they
-    are folded into the records for good. A day's corrections thus do not cost a rewrite of all rentals. Batches are
-    numbered by the log position that they reach, so the table itself knows where to resume.
+    A batch writes only what it changes; readers merge that with the records, and every few batches it is folded in for
+    good. What is new is decided by comparing with the table and not by a position in the log, so anything may be
+    offered again or out of order, and a stopped merge is simply run once more.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_deltas: int = 16) -> None:
         self._table = BatchTable(spark, path, SCHEMAS["rental_corrections"], _merged, max_deltas)
+        self._unresolved = BatchTable(spark, path, SCHEMAS["rental_corrections"])
 
     def load(self, rentals: DataFrame) -> bool:
-        """Store the records that the table starts from. Returns false if it has been loaded before."""
-        log_fields = (field for field in SCHEMAS["rental_corrections"] if field.name not in RENTAL_FIELDS)
-        records = rentals.withColumns({field.name: F.lit(None).cast(field.dataType) for field in log_fields})
-        return self._table.replace(records, _BEFORE_THE_LOG)
+        """Store the records that the table lacks, and return whether there were any.
 
-    def apply(self, corrections: DataFrame, position: int) -> bool:
-        """Merge the batch of the log that ends at the correction id ``position``. Returns false on a replay."""
-        return self._table.append(deciding_corrections(corrections), position)
+        Records are the same if all their fields and ``received_at`` are, and are kept as often as ``rentals`` has
+        them. Those of a rental that has been corrected already are superseded on arrival.
+        """
+        records = rentals.selectExpr(
+            "bigint(NULL) AS correction_id", "string(NULL) AS change_type", "received_at AS changed_at", *RENTAL_FIELDS
+        )
+        if not self._table.next_batch_id():
+            return self._table.replace(records, 0)
+        stored = self._table.read().where("correction_id IS NULL").select(*records.columns)
+        return self._append_any(_untouched(records, self._corrections()).exceptAll(stored))
+
+    def apply(self, corrections: DataFrame) -> bool:
+        """Merge the corrections that are newer than what stands, and return whether there were any."""
+        precedence = F.struct("changed_at", "correction_id")
+        standing = self._corrections().select("rental_id", precedence.alias("standing"))
+        offered = deciding_corrections(corrections).join(standing, "rental_id", "left")
+        return self._append_any(offered.where(F.isnull("standing") | (precedence > F.col("standing"))).drop("standing"))
 
     def catch_up(self, log: DataFrame, batches: int = 3) -> None:
-        """Merge the part of the log beyond the position reached so far, in up to ``batches`` steps."""
+        """Merge a log, or any part of it, in up to ``batches`` steps in the order of its ids."""
         position = F.col("correction_id")
-        reached = max(self._table.batch_ids(), default=_BEFORE_THE_LOG)
-        first, last = log.where(position > reached).agg(F.min(position), F.max(position)).first()
-        if first is None:
-            return
-        for end in sorted({first + (last - first) * step // batches for step in range(1, batches + 1)}):
-            self.apply(log.where(position.between(reached + 1, end)), end)
-            reached = end
+        first, last = log.agg(F.min(position), F.max(position)).first()
+        if first is not None:
+            ends = sorted({first + (last - first) * step // batches for step in range(1, batches + 1)})
+            for start, end in zip([first, *(end + 1 for end in ends)], ends):
+                self.apply(log.where(position.between(start, end)))
 
     def read(self) -> DataFrame:
         """The current rentals; ``correction_id`` is the deciding correction, or null on an original record."""
         return self._table.read().where(~_is_delete()).select(*RENTAL_FIELDS, "correction_id")
 
+    def _corrections(self) -> DataFrame:
+        return deciding_corrections(self._unresolved.read().where("correction_id IS NOT NULL"))
+
+    def _append_any(self, rows: DataFrame) -> bool:
+        rows = materialize(rows)
+        return not rows.isEmpty() and self._table.append(rows, self._table.next_batch_id())
+
 
 def restated_days(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
     """The days whose transactions or revenue the corrections change, with the figures before and after."""

@@ -9,6 +9,7 @@ from fleetledger.quality.arrivals import latest_versions
 from fleetledger.session import side_by_side
 from fleetledger.sources.batch_table import BatchTable
 from fleetledger.sources.formats import overwrite_partitions, publish
+from fleetledger.sources.schemas import REQUIRED_FIELDS
 
 
 def write_latest_versions(rentals: DataFrame, output_dir: str) -> DataFrame:
@@ -72,22 +73,29 @@ class IncrementalLocationKpis:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._totals = BatchTable(spark, f"{path}/totals", f"{locations.TOTALS_SCHEMA}, batches_seen bigint")
         self._seen = BatchTable(spark, f"{path}/vehicles", "pickup_location bigint, vehicle_id bigint")
+        self._batches = BatchTable(spark, f"{path}/batches", "row_count bigint, checksum decimal(38, 0)")
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge a batch; ids must rise. Returns false, and changes nothing, if the batch has been merged before."""
-        if batch_id in self._totals.batch_ids():
-            return False
+        """Merge a batch; ids must rise. Returns false, and changes nothing, if the batch has been merged before.
+
+        Other rows under the id of an earlier batch are refused, since skipping them would lose them.
+        """
+        checksum = F.sum(F.xxhash64(*REQUIRED_FIELDS).cast("decimal(28, 0)"))
+        contents = batch.agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
+        is_new = self._batches.append(contents, batch_id)
+        if not is_new and contents.first() != self._batches.added_by(batch_id).first():
+            raise ValueError(f"batch {batch_id} had other rows when it was merged; give further rows a new batch id")
         # The totals are written last. After a stop in between, the pairs are found stored and are not added again.
         sightings = locations.vehicle_sightings(batch).distinct()
         self._seen.append(sightings.join(self._seen.read(), sightings.columns, "left_anti"), batch_id)
-        new_vehicles = locations.sighting_totals(self._seen.delta(batch_id))
+        new_vehicles = locations.sighting_totals(self._seen.added_by(batch_id))
         added = locations.merge_totals(locations.rental_totals(batch)).withColumn("batches_seen", F.lit(1))
         return self._totals.replace(locations.merge_totals(self._totals.read(), added, new_vehicles), batch_id)
 
     def merge_by_arrival(self, rentals: DataFrame, months_per_batch: int = 6) -> None:
         """Merge the rentals as one batch per calendar period of ``received_at``, oldest first.
 
-        Periods that have been merged before are skipped, so pass only rentals of periods that have ended.
+        A period that has been merged before is skipped if its rows are the same, and refused if it has gained any.
         """
         month = month_number("received_at")
         periods = rentals.select(month - month % months_per_batch).distinct()

@@ -102,6 +102,16 @@ class TestWorkflow:
         assert data_files(tmp_path / "location_kpis") == finished
         assert {path.name for path in (tmp_path / "results").iterdir()} == {"top_days", "top_users", "top_locations"}
 
+    def test_a_run_never_reports_from_the_tables_of_another_run_or_input(self, spark, delivery, tmp_path, monkeypatch):
+        other = Delivery(write_tables(tmp_path / "other", rental_transactions=[rental(pickup_location=8)]), "parquet")
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(kpi_jobs, "run_user_transaction_job", stop)
+            workflow.run_workflow(spark, delivery, str(tmp_path), "may")
+        from_other = workflow.run_workflow(spark, other, str(tmp_path), "june").collect()
+
+        assert_rows(workflow.run_workflow(spark, delivery, str(tmp_path), "may"), REPORTED)
+        assert_rows(workflow.run_workflow(spark, other, str(tmp_path), "may"), from_other)
+
     def test_a_half_written_table_is_rebuilt_and_never_reported(self, spark, delivery, tmp_path):
         workflow.run_workflow(spark, delivery, str(tmp_path), "may")
         for path in (tmp_path / "user_metrics").iterdir():
@@ -155,12 +165,24 @@ class TestCorrections:
         table.load(frame(spark, [rental(rental_id=number) for number in (1, 1, 2, 3, 3, None)]))
         newer = [correction(1, "2024-06-02", "delete"), correction(2, "2024-06-02", rental_id=2, total_amount=None)]
         older = [correction(3, "2024-06-01"), correction(4, "2024-06-01", "delete", rental_id=2)]
-        assert table.apply(frame(spark, newer, "rental_corrections"), 2)
-        assert table.apply(frame(spark, [*older, correction(5, "2024-06-01", rental_id=9)], "rental_corrections"), 5)
-        assert not table.apply(frame(spark, newer, "rental_corrections"), 2)
+        assert table.apply(frame(spark, newer, "rental_corrections"))
+        assert table.apply(frame(spark, [*older, correction(5, "2024-06-01", rental_id=9)], "rental_corrections"))
+        assert not table.apply(frame(spark, newer, "rental_corrections"))
         expected = [(2, None, 2), (3, 10.0, None), (3, 10.0, None), (None, 10.0, None), (9, 10.0, 5)]
         assert_rows(self.amounts(table), expected)
 
+    def test_later_records_and_a_late_correction_with_a_low_id_count(self, spark, tmp_path):
+        table = CorrectedRentals(spark, str(tmp_path))
+        rentals, log = [rental(rental_id=number) for number in (1, 2, 3)], [correction(9, "2024-06-01")]
+        later = [rental(rental_id=3), rental(rental_id=4, received_at="2020-01-01"), rental(total_amount=99.0)]
+        late = correction(5, "2024-06-01", "delete", rental_id=2)
+        for records, changes in [(rentals, log), (rentals + later, [late, *log])]:
+            assert table.load(frame(spark, records))
+            table.catch_up(frame(spark, changes, "rental_corrections"))
+        expected = [(1, 10.0, 9), (3, 10.0, None), (3, 10.0, None), (4, 10.0, None)]
+        assert_rows(self.amounts(table), expected)
+        assert not table.load(frame(spark, rentals + later))
+
     def test_a_resumed_merge_ends_like_an_unbroken_one(self, spark, folders, tmp_path):
         rentals = read_rentals(spark, folders["awkward"])
         log = read_table(spark, folders["awkward"], "rental_corrections")
@@ -212,3 +234,12 @@ class TestRefresh:
         assert restarted().merge(second, 2)
         assert not restarted().merge(second, 2)
         assert_rows(restarted().read(), [(1, 50.0, 3, 25.0, 40.0, 10.0, 2, 6.0, 2)])
+
+    def test_further_rows_of_a_merged_period_are_refused_and_not_skipped(self, spark, tmp_path):
+        figures, rentals = refresh.IncrementalLocationKpis(spark, str(tmp_path)), [rental()]
+        figures.merge_by_arrival(frame(spark, rentals))
+        before = data_files(tmp_path)
+        figures.merge_by_arrival(frame(spark, rentals))
+        with pytest.raises(ValueError, match="had other rows"):
+            figures.merge_by_arrival(frame(spark, [*rentals, rental(total_amount=99.0, received_at="2024-06-30")]))
+        assert data_files(tmp_path) == before
