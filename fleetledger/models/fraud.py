@@ -8,7 +8,7 @@ least as odd in that way, which puts all signals on one scale. The score is the
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.analytics.routes import ROUTE
@@ -38,7 +38,8 @@ def suspicious_rentals(rentals: DataFrame, users: DataFrame, vehicles: DataFrame
     - ``price``: the amount against the usual one for that vehicle type and length, in either direction.
     - ``duration``: the length against the usual one for that vehicle type; reversed times are far out.
     - ``route``: how rarely rentals from that desk are returned at that other one.
-    - ``spend_jump``: the amount above what the account usually pays.
+    - ``spend_jump``: the amount above ``usual_spend``, what the account paid on earlier days. An account without
+      such a history is held against what all accounts had paid by that day.
     - ``account_age``: how new the account was; one that is unlisted or did not exist yet is newest.
 
     A signal that cannot be measured for lack of data adds nothing.
@@ -47,9 +48,9 @@ def suspicious_rentals(rentals: DataFrame, users: DataFrame, vehicles: DataFrame
     surprises = _surprises(signals)
     columns = [f"{name}_surprise" for name in SIGNALS]
     named = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in SIGNALS)
-    scored = signals.select(*_CARRIED, *(surprises[name].alias(f"{name}_surprise") for name in SIGNALS)).selectExpr(
-        "*", f"{' + '.join(columns)} AS suspicion_score"
-    )
+    scored = signals.select(
+        *_CARRIED, "usual_spend", *(surprises[name].alias(f"{name}_surprise") for name in SIGNALS)
+    ).selectExpr("*", f"{' + '.join(columns)} AS suspicion_score")
     ranked = with_descending_rank(scored, "suspicion_rank", F.col("suspicion_score"))
     return ranked.withColumn("main_signal", F.expr(f"greatest({named}).name"))
 
@@ -79,12 +80,12 @@ def _binned_signals(rentals: DataFrame, users: DataFrame, vehicles: DataFrame) -
     """Per rental record, the bin of each signal; a higher bin is odder."""
     logged = rentals.select(
         *_CARRIED, *ROUTE, signed_log("total_amount").alias("amount"), signed_log(duration_hours()).alias("length")
-    ).withColumn("length_band", F.floor(F.col("length") * _LENGTH_BANDS))
+    ).withColumns({"length_band": F.floor(F.col("length") * _LENGTH_BANDS), "day": rental_day()})
     typed = with_vehicle_type(logged, vehicles, reused=True)
     norms = {
         ("vehicle_type", "length_band"): _vehicle_norms(typed),
         ROUTE: _route_norms(rentals),
-        ("user_id",): _account_norms(logged, users),
+        ("user_id", "day"): _account_norms(logged, users),
     }
     compared = typed
     for keys, table in side_by_side(rentals.sparkSession, lambda keys: materialize(norms[keys]), norms).items():
@@ -95,11 +96,11 @@ def _binned_signals(rentals: DataFrame, users: DataFrame, vehicles: DataFrame) -
         "price": "abs(amount - usual_price)",
         "duration": "abs(length - usual_length)",
         "route": "route_rarity",
-        "spend_jump": "amount - usual_spend",
+        "spend_jump": "amount - usual_amount",
         "account_age": f"IF({no_account}, 1, -ln(1 + account_days))",
     }
     bins = (f"bigint(rint(({oddness[name]}) / {_BIN_WIDTH})) AS {name}" for name in SIGNALS)
-    return compared.withColumn("account_days", F.datediff(rental_day(), "signup_date")).selectExpr(*_CARRIED, *bins)
+    return compared.selectExpr(*_CARRIED, "expm1(usual_amount) AS usual_spend", *bins)
 
 
 def _vehicle_norms(typed: DataFrame) -> DataFrame:
@@ -124,6 +125,30 @@ def _route_norms(rentals: DataFrame) -> DataFrame:
 
 
 def _account_norms(logged: DataFrame, users: DataFrame) -> DataFrame:
-    charged = logged.where("amount > 0 AND user_id IS NOT NULL")
-    habits = charged.groupBy("user_id").agg(F.avg("amount").alias("usual_spend"))
-    return users.selectExpr("user_id", "signup_date", "true AS listed").join(habits, "user_id", "full")
+    """What was known of each account on each of its days. The windows see one row per day."""
+    days = materialize(
+        logged.groupBy("user_id", "day").agg(
+            F.expr("sum(amount) FILTER (WHERE amount > 0 AND day IS NOT NULL) AS amounts"),
+            F.expr("count_if(amount > 0 AND day IS NOT NULL) AS charged"),
+        )
+    )
+
+    def mean_over(window: WindowSpec) -> Column:
+        return F.try_divide(F.sum("amounts").over(window), F.sum("charged").over(window))
+
+    network = (
+        days.groupBy("day")
+        .agg(F.sum("amounts").alias("amounts"), F.sum("charged").alias("charged"))
+        .select("day", mean_over(Window.orderBy("day")).alias("network_amount"))
+    )
+    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    accounts = days.withColumn("own_amount", F.when(F.isnotnull("user_id"), mean_over(earlier_days))).join(
+        users.selectExpr("user_id", "signup_date", "true AS listed"), "user_id", "left"
+    )
+    return lookup(accounts, network, "day", key_source=days).selectExpr(
+        "user_id",
+        "day",
+        "listed",
+        "datediff(day, signup_date) AS account_days",
+        "coalesce(own_amount, network_amount) AS usual_amount",
+    )

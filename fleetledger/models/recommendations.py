@@ -5,8 +5,10 @@ scored for every user; equal scores go to the desk with more users, then to the
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,26 +19,33 @@ from fleetledger.operators.cooccurrence import cooccurrence
 from fleetledger.operators.ranking import top_per_group
 from fleetledger.sources.scratch import materialize
 
-# Up to this many desks the affinity matrix (8 MB at most) is broadcast; beyond that it is joined.
-MAX_BROADCAST_DESKS = 1024
+# The most numbers in a broadcast block of the affinity matrix (8 MB), and in a task's matrix of users by desks.
+BLOCK_CELLS = 1 << 20
 
 # Scores are compared to this many decimals, so that the order of addition cannot break a tie.
 _SCORE_DECIMALS = 9
 
 
-def recommend_locations(
-    rentals: DataFrame, cutoff: str, k: int = 3, max_broadcast_desks: int = MAX_BROADCAST_DESKS
-) -> DataFrame:
-    """For every user with rentals before ``cutoff``, the ``k`` best desks at which they have none, by ``place``."""
+def recommend_locations(rentals: DataFrame, cutoff: str, k: int = 3, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """For every user with rentals before ``cutoff``, the ``k`` best desks at which they have none, by ``place``.
+
+    Candidates are scored in blocks, one for up to a thousand desks, and the best of the blocks are merged.
+    """
     visits = materialize(
         rentals.where(all_present("user_id", "pickup_location") & (F.col("rental_start_time") < time_literal(cutoff)))
         .groupBy("user_id", F.col("pickup_location").alias("location_id"))
         .agg(F.count("*").alias("rentals"))
     )
-    by_popularity = Window.orderBy(F.desc("count"), "location_id")
-    desks = materialize(visits.groupBy("location_id").count().withColumn("rank", F.row_number().over(by_popularity)))
-    suggest = _suggest_by_matrix if desks.count() <= max_broadcast_desks else _suggest_by_join
-    return suggest(visits, _affinities(visits), desks.drop("count"), k)
+    by_popularity = visits.groupBy("location_id").count().orderBy(F.desc("count"), "location_id")
+    desks = pd.Index(by_popularity.toArrow()["location_id"].to_numpy())
+    affinities = materialize(_affinities(visits))
+    histories = visits.groupBy("user_id").agg(F.collect_list(F.struct("location_id", "rentals")).alias("history"))
+
+    width = max(block_cells // max(len(desks), 1), 1)
+    firsts = range(0, max(len(desks), 1), width)
+    blocks = (_best_of_block(histories, affinities, desks, first, width, k) for first in firsts)
+    best = top_per_group(reduce(DataFrame.union, blocks), k, ["user_id"], [F.desc("score"), "rank"])
+    return best.select("user_id", "place", "location_id")
 
 
 def _affinities(visits: DataFrame) -> DataFrame:
@@ -50,53 +59,28 @@ def _affinities(visits: DataFrame) -> DataFrame:
     return pairs.select("item_a", "item_b", affinity.alias("affinity"))
 
 
-def _suggest_by_matrix(visits: DataFrame, affinities: DataFrame, desks: DataFrame, k: int) -> DataFrame:
-    ids = desks.orderBy("rank").toArrow()["location_id"].to_numpy()
-    by_id = ids.argsort()
-
-    def index_of(locations: pa.Array) -> np.ndarray:
-        return by_id[ids.searchsorted(locations.to_numpy(), sorter=by_id)]
-
-    cells = affinities.toArrow()
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[index_of(cells["item_a"]), index_of(cells["item_b"])] = cells["affinity"].to_numpy()
-    shared = visits.sparkSession.sparkContext.broadcast(matrix)
+def _best_of_block(
+    histories: DataFrame, affinities: DataFrame, desks: pd.Index, first: int, width: int, k: int
+) -> DataFrame:
+    """Each user's ``k`` best of ``width`` desks from the ``first`` on, with their score and ``rank`` in popularity."""
+    candidates = desks[first : first + width]
+    cells = affinities.where(F.col("item_b").isin(candidates.tolist())).toArrow()
+    block = np.zeros((len(desks), len(candidates)))
+    sources, targets = desks.get_indexer(cells["item_a"].to_numpy()), candidates.get_indexer(cells["item_b"].to_numpy())
+    block[sources, targets] = cells["affinity"].to_numpy()
+    shared = histories.sparkSession.sparkContext.broadcast(block)
 
     def suggest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            users, histories = batch.column("user_id").to_numpy(), batch.column("history")
-            rows, entries = np.arange(len(users)), histories.flatten()
-            counts = np.zeros((len(users), len(ids)))
-            counts[rows.repeat(histories.value_lengths()), index_of(entries.field(0))] = entries.field(1).to_numpy()
-            scores = np.where(counts > 0, -np.inf, (counts @ shared.value).round(_SCORE_DECIMALS))
-            for place in range(1, k + 1):
+        for users in (batch.slice(start, width) for batch in batches for start in range(0, len(batch), width)):
+            rows, (visited, rentals) = np.arange(len(users)), users["history"].flatten().flatten()
+            counts = np.zeros((len(users), len(desks)))
+            counts[rows.repeat(users["history"].value_lengths()), desks.get_indexer(visited.to_numpy())] = rentals
+            scores = (counts @ shared.value).round(_SCORE_DECIMALS)
+            scores[counts[:, first : first + width] > 0] = -np.inf
+            for _ in range(k):
                 best = scores.argmax(axis=1)
-                found = np.isfinite(scores[rows, best])
+                found = {"location_id": candidates.to_numpy()[best], "rank": first + best, "score": scores[rows, best]}
+                yield pa.record_batch({"user_id": users["user_id"], **found}).filter(np.isfinite(found["score"]))
                 scores[rows, best] = -np.inf
-                places = np.full(found.sum(), place, dtype=np.int32)
-                yield pa.record_batch({"user_id": users[found], "place": places, "location_id": ids[best[found]]})
-
-    histories = visits.groupBy("user_id").agg(F.collect_list(F.struct("location_id", "rentals")).alias("history"))
-    return histories.mapInArrow(suggest, "user_id bigint, place int, location_id bigint")
-
 
-def _suggest_by_join(visits: DataFrame, affinities: DataFrame, desks: DataFrame, k: int) -> DataFrame:
-    votes = visits.join(affinities, F.col("location_id") == F.col("item_a")).select(
-        "user_id", F.col("item_b").alias("location_id"), (F.col("rentals") * F.col("affinity")).alias("score")
-    )
-    # Desks without a vote go by popularity, and a user with n desks finds k new ones among the n + k most popular.
-    fillers = (
-        visits.groupBy("user_id")
-        .agg(F.explode(F.sequence(F.lit(1), F.count("*") + k)).alias("rank"))
-        .join(desks, "rank")
-        .select("user_id", "location_id", F.lit(0.0).alias("score"))
-    )
-    candidates = (
-        votes.unionByName(fillers)
-        .groupBy("user_id", "location_id")
-        .agg(F.round(F.sum("score"), _SCORE_DECIMALS).alias("score"))
-        .join(visits, ["user_id", "location_id"], "left_anti")
-        .join(desks, "location_id")
-    )
-    best = top_per_group(candidates, k, ["user_id"], [F.desc("score"), "rank"])
-    return best.select("user_id", "place", "location_id")
+    return histories.mapInArrow(suggest, "user_id bigint, location_id bigint, rank bigint, score double")

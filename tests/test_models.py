@@ -176,11 +176,11 @@ class TestRecommendations:
         assert set(desks.index) <= set(used.index)
         assert tables == "awkward" or hits >= 1.5 * popular_hits
 
-    @pytest.mark.parametrize("tables", ["sample", "awkward"])
-    def test_joining_gives_the_same_suggestions_as_broadcasting(self, spark, folders, tables):
+    @pytest.mark.parametrize(("tables", "block_cells"), [("sample", 20_000), ("awkward", 30)])
+    def test_suggestions_do_not_depend_on_the_blocks(self, spark, folders, tables, block_cells):
         rentals = read_rentals(spark, folders[tables])
         assert_rows(
-            recommendations.recommend_locations(rentals, "2024-03-01", max_broadcast_desks=0),
+            recommendations.recommend_locations(rentals, "2024-03-01", block_cells=block_cells),
             recommendations.recommend_locations(rentals.where("rental_start_time < '2024-03-01'"), "2024-03-01"),
         )
 
@@ -236,6 +236,21 @@ class TestSuspiciousRentals:
         assert found.loc[-2, "main_signal"] == "duration"
         assert found.loc[[template["rental_id"]], "suspicion_rank"].min() > len(scores) / 100
 
+    def test_the_usual_spend_comes_from_earlier_days_alone(self, spark):
+        def paid(number, day, amount, user=1):
+            return rental(rental_id=number, user_id=user, rental_start_time=f"2024-04-{day}", total_amount=amount)
+
+        def scored(rentals):
+            masters = frame(spark, [], "users"), frame(spark, [], "vehicles")
+            return fraud.suspicious_rentals(frame(spark, rentals), *masters).toPandas().set_index("rental_id")
+
+        earlier = [*(paid(number, 10 + number % 5, 12.0) for number in range(50)), paid(50, 15, 9_000.0, user=2)]
+        before, after = scored(earlier), scored([*earlier, paid(51, 20, 5_000.0), paid(52, 20, 1.0, user=2)])
+        assert np.allclose(after.loc[before.index, "usual_spend"], before["usual_spend"])
+        assert np.allclose(after.loc[[51, 52], "usual_spend"], [12.0, 9_000.0])
+        assert before.loc[50, "usual_spend"] < 15
+        assert before.loc[50, "spend_jump_surprise"] == pytest.approx(np.log(51))
+
     def test_every_record_gets_a_finite_score_and_its_rank(self, spark, folders, at_large_scale):
         scores = queries.suspicious_rental_scores(spark, folders["awkward"]).toPandas()
         assert len(scores) == len(load_rentals(folders["awkward"]))
