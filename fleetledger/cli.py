@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.plans import corrections, exchange, kpi_jobs, refresh, reports, workflow
+from fleetledger.plans import analyst, consolidation, corrections, exchange, kpi_jobs, refresh, reports, workflow
 from fleetledger.quality.landed_files import check_lines
 from fleetledger.registry import all_queries
 from fleetledger.session import session_builder
@@ -46,7 +46,7 @@ _ROWS_SHOWN = 50
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
-    return Delivery(args.input, args.input_format, args.infer_schema)
+    return Delivery(args.input, args.input_format, args.infer_schema, args.text_ids, args.single_line)
 
 
 def _show(frame: DataFrame) -> None:
@@ -56,7 +56,8 @@ def _show(frame: DataFrame) -> None:
 def _show_or_write(frame: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         check_replaceable(frame.sparkSession, args.output)
-        log.info("%d rows written to %s", write_table(frame, args.output, args.output_format), args.output)
+        rows = write_table(frame, args.output, args.output_format, header=args.header)
+        log.info("%d rows written to %s", rows, args.output)
     else:
         _show(frame)
 
@@ -73,7 +74,18 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one KPI job on a delivery."""
-    KPI_JOBS[args.name](spark, _delivery(args), args.output, args.output_format)
+    KPI_JOBS[args.name](spark, _delivery(args), args.output, args.output_format, header=args.header)
+
+
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the analyst's tables from a delivery of uploads whose ids may be any text."""
+    analyst.run_analyst_job(spark, _delivery(args), args.output, args.output_format, header=args.header)
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the three feeds of rentals into one validated table, and publish the KPI tables from it."""
+    tables = ("rental_transactions", "rental_uploads", "rental_file_lines")
+    consolidation.run_consolidation(*(read_table(spark, args.input, table) for table in tables), args.output)
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,7 +117,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_corrections(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the corrected rental table up to the end of the change log, creating it if need be."""
+    """Bring the corrected rental table up to date with all records and corrections, creating it if need be."""
     table = corrections.CorrectedRentals(spark, args.output)
     table.load(read_rentals(spark, args.input))
     table.catch_up(read_table(spark, args.input, "rental_corrections"))
@@ -133,26 +145,41 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query over a folder of stored tables, and show or write its result."""
-    _show_or_write(all_queries()[args.name](spark, args.input), args)
+    """Run a query over a folder of stored tables or a delivery, and show or write its result."""
+    is_stored = _delivery(args) == Delivery(args.input, "parquet")
+    _show_or_write(all_queries()[args.name](spark, args.input if is_stored else _delivery(args)), args)
 
 
 def _query_list() -> str:
     return "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
 
 
+def _delivery_options(file_format: str) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--input-format", choices=FILE_FORMATS, default=file_format)
+    options.add_argument("--infer-schema", action="store_true", help="guess the column types instead of checking them")
+    options.add_argument("--text-ids", action="store_true", help="take ids and locations as text, not as numbers")
+    options.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
+    return options
+
+
+def _format_options(file_format: str, *, header: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output-format", choices=FILE_FORMATS, default=file_format)
+    options.add_argument("--header", action=argparse.BooleanOptionalAction, default=header, help="in CSV output")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetledger", description=__doc__)
     parser.add_argument("--log-file", help="write the log to this file as well as to the console")
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    delivery, output, optional_output, output_format = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    delivery.add_argument("--input-format", choices=FILE_FORMATS, default="csv")
-    delivery.add_argument("--infer-schema", action="store_true", help="guess the column types instead of checking them")
+    delivery, output_format = _delivery_options("csv"), _format_options("parquet", header=True)
+    output, optional_output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     output.add_argument("--output", required=True, help="the folder to write to")
     optional_output.add_argument("--output", help="the folder to write to; without it the first rows are shown")
-    output_format.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
 
     def add(name: str, run: Command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
@@ -163,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     add("land", _land, output).add_argument("--tables", nargs="+", choices=SCHEMAS, default=CORE_TABLES)
     add("profile", _profile, delivery)
     add("job", _job, delivery, output, output_format).add_argument("name", choices=KPI_JOBS)
+    add("analyse", _analyse, delivery, output, _format_options("csv", header=False))
+    add("consolidate", _consolidate, output)
     add("reports", _reports).add_argument("--top", type=int, default=5, help="the number of rows per report")
     add("register", _register).add_argument("--database", required=True)
     add("sql", _sql, optional_output, output_format).add_argument("statement")
@@ -179,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--interval", help='for example "5 minutes"')
 
-    command = add("query", _query, optional_output, output_format)
+    command = add("query", _query, _delivery_options("parquet"), optional_output, output_format)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     command.formatter_class, command.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
     return parser

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import time_literal
 from fleetledger.kpis import daily, facts, locations, users
-from fleetledger.plans import corrections, exchange, kpi_jobs, refresh, reports, workflow
+from fleetledger.plans import analyst, corrections, exchange, history, kpi_jobs, refresh, reports, workflow
+from fleetledger.plans.consolidation import run_consolidation
 from fleetledger.quality import landed_files, reconciliation, uploads
 from fleetledger.session import side_by_side
 from fleetledger.sources.catalog import describe_tables
@@ -13,11 +14,15 @@ from fleetledger.sources.formats import publish
 from fleetledger.sources.quarantine import write_screened
 from fleetledger.sources.schemas import CORE_TABLES, RENTAL_FIELDS
 from fleetledger.sources.scratch import materialize, scratch_dir
-from fleetledger.sources.tables import Delivery, land_as_csv, read_rentals, read_table
+from fleetledger.sources.tables import Delivery, Source, land_as_csv, read_rentals, read_table
 
 
-def _landed(spark: SparkSession, data_dir: str, *tables: str) -> Delivery:
-    return land_as_csv(spark, data_dir, scratch_dir(spark, "landing"), tables)
+def _landed(spark: SparkSession, source: Source, *tables: str) -> Delivery:
+    return source if isinstance(source, Delivery) else land_as_csv(spark, source, scratch_dir(spark, "landing"), tables)
+
+
+def _delivered(source: Source) -> Delivery:
+    return source if isinstance(source, Delivery) else Delivery(source, "parquet")
 
 
 def _registered(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
@@ -28,92 +33,110 @@ def _registered(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     return output_dir
 
 
-def location_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_kpi_job(spark: SparkSession, source: Source) -> DataFrame:
     """The location job from end to end: rental CSV files in, the Parquet table ``location_kpis`` out."""
     output_dir = scratch_dir(spark, "kpis")
-    kpi_jobs.run_location_job(spark, _landed(spark, data_dir, "rental_transactions"), output_dir)
+    kpi_jobs.run_location_job(spark, _landed(spark, source, "rental_transactions"), output_dir)
     return spark.read.parquet(f"{output_dir}/{kpi_jobs.LOCATION_TABLE}")
 
 
-def user_transaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_transaction_job(spark: SparkSession, source: Source) -> DataFrame:
     """The user and transaction job from end to end: four CSV inputs in, two tables out; returns the daily one."""
     output_dir = scratch_dir(spark, "kpis")
-    kpi_jobs.run_user_transaction_job(spark, _landed(spark, data_dir, *CORE_TABLES), output_dir)
+    kpi_jobs.run_user_transaction_job(spark, _landed(spark, source, *CORE_TABLES), output_dir)
     return spark.read.parquet(f"{output_dir}/{kpi_jobs.DAILY_TABLE}")
 
 
-def user_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_metrics_job(spark: SparkSession, source: Source) -> DataFrame:
     """Rental CSV files in, the Parquet table ``user_metrics`` out."""
     output_dir = scratch_dir(spark, "kpis")
-    kpi_jobs.run_user_metrics_job(spark, _landed(spark, data_dir, "rental_transactions"), output_dir)
+    kpi_jobs.run_user_metrics_job(spark, _landed(spark, source, "rental_transactions"), output_dir)
     return spark.read.parquet(f"{output_dir}/{kpi_jobs.USER_TABLE}")
 
 
-def validated_location_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_location_kpi_job(spark: SparkSession, source: Source) -> DataFrame:
     """Location figures from the uploaded rows that pass all checks; the others are quarantined."""
     output_dir = scratch_dir(spark, "kpis")
-    kpi_jobs.run_validated_location_job(spark, Delivery(data_dir, "parquet"), output_dir)
+    kpi_jobs.run_validated_location_job(spark, _delivered(source), output_dir)
     return spark.read.parquet(f"{output_dir}/{kpi_jobs.LOCATION_TABLE}")
 
 
-def kpi_workflow_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_kpi_job(spark: SparkSession, source: Source) -> DataFrame:
+    """The analyst's run on CSV files with text ids, written as CSV without headers; returns the user-by-day table."""
+    delivery = _landed(spark, source, *analyst.INPUT_TABLES)
+    return analyst.run_analyst_job(spark, delivery, scratch_dir(spark, "analyst"))[analyst.USER_DAY_TABLE]
+
+
+def consolidated_rentals_job(spark: SparkSession, source: Source) -> DataFrame:
+    """One valid record per rental from all three feeds, written along with a quarantine and the KPI tables."""
+    feeds = (read_table(spark, source, name) for name in ("rental_transactions", "rental_uploads", "rental_file_lines"))
+    return run_consolidation(*feeds, scratch_dir(spark, "consolidated"))
+
+
+def rental_history_job(spark: SparkSession, source: Source) -> DataFrame:
+    """The written history of every rental: each version with the period in which it held."""
+    versions = history.rental_history(read_rentals(spark, source), read_table(spark, source, "rental_corrections"))
+    return publish(versions, scratch_dir(spark, "rental-history"))
+
+
+def kpi_workflow_run(spark: SparkSession, source: Source) -> DataFrame:
     """The whole run from CSV files: both KPI jobs, table registration and the three top-five reports."""
-    return workflow.run_workflow(spark, _landed(spark, data_dir, *CORE_TABLES), scratch_dir(spark, "kpis"))
+    return workflow.run_workflow(spark, _landed(spark, source, *CORE_TABLES), scratch_dir(spark, "kpis"))
 
 
-def kpi_catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_catalog_registration(spark: SparkSession, source: Source) -> DataFrame:
     """Write and register the three KPI tables, and list the columns and size of each."""
     output_dir = scratch_dir(spark, "kpis")
-    kpi_jobs.write_kpi_tables(spark, kpi_jobs.kpi_tables(read_rentals(spark, data_dir)), output_dir)
+    kpi_jobs.write_kpi_tables(spark, kpi_jobs.kpi_tables(read_rentals(spark, source)), output_dir)
     return describe_tables(reports.register_kpi_tables(spark, output_dir))
 
 
-def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The written KPI tables against their source: the revenue and transactions that each leaves out."""
-    rentals, output_dir = read_rentals(spark, data_dir), scratch_dir(spark, "kpis")
+    rentals, output_dir = read_rentals(spark, source), scratch_dir(spark, "kpis")
     tables = kpi_jobs.kpi_tables(rentals)
     published = side_by_side(spark, lambda name: publish(tables[name], f"{output_dir}/{name}"), tables)
     return reconciliation.reconcile(rentals, published)
 
 
-def peak_revenue_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_revenue_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each date's revenue as SQL over the registered daily table gives it."""
-    _registered(spark, {kpi_jobs.DAILY_TABLE: daily.daily_kpis(read_rentals(spark, data_dir))})
+    _registered(spark, {kpi_jobs.DAILY_TABLE: daily.daily_kpis(read_rentals(spark, source))})
     return spark.sql(reports.PEAK_REVENUE_PER_DAY_SQL)
 
 
-def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_revenue_days(spark: SparkSession, source: Source) -> DataFrame:
     """The five days with the highest revenue, from the published daily table."""
-    output_dir = _registered(spark, {kpi_jobs.DAILY_TABLE: daily.daily_kpis(read_rentals(spark, data_dir))})
+    output_dir = _registered(spark, {kpi_jobs.DAILY_TABLE: daily.daily_kpis(read_rentals(spark, source))})
     return reports.run_report(spark, reports.TOP_DAYS, output_dir)
 
 
-def top_users_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_by_spend(spark: SparkSession, source: Source) -> DataFrame:
     """The five users who spent most, from the published user table."""
-    output_dir = _registered(spark, {kpi_jobs.USER_TABLE: users.user_metrics(read_rentals(spark, data_dir))})
+    output_dir = _registered(spark, {kpi_jobs.USER_TABLE: users.user_metrics(read_rentals(spark, source))})
     return reports.run_report(spark, reports.TOP_USERS, output_dir)
 
 
-def top_locations_by_max_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_locations_by_max_transaction(spark: SparkSession, source: Source) -> DataFrame:
     """The five pickup locations with the highest single amount, from the published location table."""
-    output_dir = _registered(spark, {kpi_jobs.LOCATION_TABLE: locations.location_kpis(read_rentals(spark, data_dir))})
+    output_dir = _registered(spark, {kpi_jobs.LOCATION_TABLE: locations.location_kpis(read_rentals(spark, source))})
     return reports.run_report(spark, reports.TOP_LOCATIONS, output_dir)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The rental records after landing them as CSV files and loading those into typed columns."""
-    return _landed(spark, data_dir, "rental_transactions").load(spark, "rental_transactions")
+    return _landed(spark, source, "rental_transactions").load(spark, "rental_transactions")
 
 
-def input_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_load_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The columns, types and record counts of the four inputs as loaded from CSV files."""
-    return exchange.profile_delivery(spark, _landed(spark, data_dir, *CORE_TABLES))
+    return exchange.profile_delivery(spark, _landed(spark, source, *CORE_TABLES))
 
 
-def kpi_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_csv_export(spark: SparkSession, source: Source) -> DataFrame:
     """Named location figures, exported as CSV with and without a header and read back."""
-    desks, output_dir = read_table(spark, data_dir, "locations"), scratch_dir(spark, "export")
-    figures = materialize(exchange.named_location_figures(read_rentals(spark, data_dir), desks))
+    desks, output_dir = read_table(spark, source, "locations"), scratch_dir(spark, "export")
+    figures = materialize(exchange.named_location_figures(read_rentals(spark, source), desks))
 
     def exported(header: bool) -> DataFrame:
         path = f"{output_dir}/{'with_header' if header else 'without_header'}"
@@ -123,63 +146,63 @@ def kpi_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies[True].unionByName(copies[False])
 
 
-def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_landing_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The records of landed CSV files as one typed table, with the malformed lines that went into quarantine."""
-    checked = landed_files.check_lines(read_table(spark, data_dir, "rental_file_lines"))
+    checked = landed_files.check_lines(read_table(spark, source, "rental_file_lines"))
     screened, _ = write_screened(checked, scratch_dir(spark, "screened-lines"))
     malformed = F.col("reject_reason").isNotNull().alias("malformed")
     return screened.all_rows().select("file_name", "line_no", malformed, *RENTAL_FIELDS)
 
 
-def split_valid_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_valid_rejected(spark: SparkSession, source: Source) -> DataFrame:
     """The uploads split into a typed table and a quarantine, with the reason for each rejection."""
-    checked = uploads.check_uploads(Delivery(data_dir, "parquet").load(spark, "rental_uploads"))
+    checked = uploads.check_uploads(_delivered(source).load(spark, "rental_uploads"))
     screened, _ = write_screened(checked, scratch_dir(spark, "screened-uploads"))
     is_valid = F.col("reject_reason").isNull().alias("is_valid")
     return screened.all_rows().select("row_id", is_valid, "reject_reason", *RENTAL_FIELDS)
 
 
-def enriched_rental_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_rental_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The fact table: every rental record with its date, duration and vehicle, location and user attributes."""
-    enriched = facts.rental_facts(*(read_table(spark, data_dir, table) for table in CORE_TABLES))
+    enriched = facts.rental_facts(*(read_table(spark, source, table) for table in CORE_TABLES))
     return publish(enriched, scratch_dir(spark, "rental-facts"))
 
 
-def latest_rental_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_rental_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The latest record of each rental, with the number of copies received."""
-    return refresh.write_latest_versions(read_rentals(spark, data_dir), scratch_dir(spark, "deduplicated"))
+    return refresh.write_latest_versions(read_rentals(spark, source), scratch_dir(spark, "deduplicated"))
 
 
-def merge_rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rental_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """The stored rental table after the change log has been merged into it in batches."""
     table = corrections.CorrectedRentals(spark, scratch_dir(spark, "corrected-rentals"))
-    table.load(read_rentals(spark, data_dir))
-    table.catch_up(read_table(spark, data_dir, "rental_corrections"))
+    table.load(read_rentals(spark, source))
+    table.catch_up(read_table(spark, source, "rental_corrections"))
     return table.read()
 
 
-def restated_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The days that change once the corrections are applied, and by how much."""
-    return corrections.restated_days(read_rentals(spark, data_dir), read_table(spark, data_dir, "rental_corrections"))
+    return corrections.restated_days(read_rentals(spark, source), read_table(spark, source, "rental_corrections"))
 
 
-def settled_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_location_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's transactions and revenue as received, and once repeats are dropped and corrections applied."""
-    log = read_table(spark, data_dir, "rental_corrections")
-    return corrections.settled_location_revenue(read_rentals(spark, data_dir), log)
+    log = read_table(spark, source, "rental_corrections")
+    return corrections.settled_location_revenue(read_rentals(spark, source), log)
 
 
-def late_rows_partition_overwrite(spark: SparkSession, data_dir: str, cutoff: str = "2025-12-01") -> DataFrame:
+def late_rows_partition_overwrite(spark: SparkSession, source: Source, cutoff: str = "2025-12-01") -> DataFrame:
     """The month-partitioned table, loaded with the records received before the cutoff and refreshed with the rest."""
-    rentals = read_rentals(spark, data_dir)
+    rentals = read_rentals(spark, source)
     table = refresh.MonthPartitionedKpis(spark, scratch_dir(spark, "monthly-kpis"))
     table.refresh(rentals.where(F.col("received_at") < time_literal(cutoff)), load_no=1)
     table.refresh(rentals, load_no=2, received_since=cutoff)
     return table.read()
 
 
-def incremental_location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_location_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The location figures after merging the rentals half-year by half-year."""
     figures = refresh.IncrementalLocationKpis(spark, scratch_dir(spark, "incremental-kpis"))
-    figures.merge_by_arrival(read_rentals(spark, data_dir))
+    figures.merge_by_arrival(read_rentals(spark, source))
     return figures.read()

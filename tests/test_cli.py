@@ -7,7 +7,8 @@ import pytest
 
 from fleetledger.cli import main
 from fleetledger.registry import all_queries
-from tests.helpers import arrow_table, assert_rows, correction, rental, write_tables
+from fleetledger.sources.schemas import SCHEMAS
+from tests.helpers import arrow_table, assert_rows, correction, data_files, rental, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -73,8 +74,8 @@ def test_a_folder_of_other_files_is_not_overwritten(stored, caplog, command):
     ("command", "written"),
     [
         ("ingest", "outcome=accepted"),
-        ("merge-corrections", "delta_4"),
-        ("merge-batch --batch-id 3 --input-format parquet", "totals/snapshot_3"),
+        ("merge-corrections", "*/delta_*"),
+        ("merge-batch --batch-id 3 --input-format parquet", "totals/*/snapshot_*"),
         ("refresh-months --load-no 2 --received-since 2024-05-01", "rental_month=2024-05"),
     ],
 )
@@ -95,3 +96,60 @@ def test_a_stream_works_off_its_inbox(tmp_path, capsys):
 def test_a_failure_is_logged_and_gives_a_non_zero_status(tmp_path, caplog, command):
     assert run(command, tmp_path / "nowhere", tmp_path / "out") == 1
     assert "failed" in caplog.text and "PATH_NOT_FOUND" in caplog.text
+
+
+GOOD_LINE = "1,1,1,1,1,2024-05-01 08:00:00,2024-05-01 10:00:00,1.0E2,2024-05-01 11:00:00"
+
+# The broken lines are made up for the test.
+BROKEN_LINES = {
+    "a field too many": GOOD_LINE.replace("1.0E2", "1,250.00"),
+    "cut off": GOOD_LINE.partition("0E2")[0],
+    "a text for an id": GOOD_LINE.replace("1,1,1,1,1", "1,1,XX,1,1"),
+    "not a number": GOOD_LINE.replace("1.0E2", "NaN"),
+    "a bare year": GOOD_LINE.replace("2024-05-01 08:00:00", "2024"),
+}
+
+
+def deliver(folder: Path, *rental_lines: str) -> Path:
+    folder.mkdir()
+    for table, schema in SCHEMAS.items():
+        lines = rental_lines if table == "rental_transactions" else ()
+        (folder / f"{table}.csv").write_text("\n".join([",".join(schema.names), *lines]))
+    return folder
+
+
+@pytest.mark.parametrize("fault", BROKEN_LINES)
+@pytest.mark.parametrize("command", ["job locations", "job users", "job users-and-days", "workflow", "profile"])
+def test_a_broken_line_fails_the_command_before_it_publishes(tmp_path, command, fault):
+    landing = deliver(tmp_path / "landing", *[GOOD_LINE] * 20, BROKEN_LINES[fault], GOOD_LINE)
+    assert run(command, landing, None if command == "profile" else tmp_path / "out") == 1
+    assert not data_files(tmp_path / "out")
+
+
+def test_a_failed_job_leaves_the_published_table_as_it_was(tmp_path):
+    assert run("job locations", deliver(tmp_path / "good", GOOD_LINE), tmp_path / "out") == 0
+    published = data_files(tmp_path / "out")
+    assert run("job locations", deliver(tmp_path / "bad", BROKEN_LINES["cut off"]), tmp_path / "out") == 1
+    assert published and data_files(tmp_path / "out") == published
+
+
+def test_a_query_fails_on_a_broken_line_that_its_filter_would_drop(tmp_path):
+    assert run("query kpi_distinct_counts --input-format csv", deliver(tmp_path / "landing", GOOD_LINE, "1,,1")) == 1
+
+
+def test_a_query_gives_the_same_from_csv_as_from_parquet(spark, folders, tmp_path):
+    assert run("land", folders["awkward"], tmp_path / "landing") == 0
+    assert run("query user_day_kpis", folders["awkward"], tmp_path / "a") == 0
+    assert run("query user_day_kpis --input-format csv", tmp_path / "landing", tmp_path / "b") == 0
+    assert_rows(*(spark.read.parquet(str(tmp_path / name)) for name in "ab"))
+
+
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [("job users", "007,100.0,7200.0"), ("query user_day_kpis", "007,2024-05-01,1," + "100.0," * 5 + "7200.0")],
+)
+def test_text_ids_in_and_csv_without_a_header_out(tmp_path, command, expected):
+    landing = deliver(tmp_path / "landing", GOOD_LINE.replace("1,1,1,1,1", "R-1, 007 ,V1,north,"))
+    options = "--input-format csv --text-ids --output-format csv --no-header"
+    assert run(f"{command} {options}", landing, tmp_path / "out") == 0
+    assert "".join(path.read_text() for path in data_files(tmp_path / "out")) == f"{expected}\n"
