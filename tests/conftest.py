@@ -29,10 +29,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at three scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _data_root()
 
 
 @pytest.fixture
@@ -42,12 +48,17 @@ def at_large_scale(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+class _Folders(dict):
+    """Looks for a sample only when a test asks for it, so that tests on generated tables need none."""
+
+    def __missing__(self, name: str) -> str:
+        return str(_data_root() / {"sample": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
-def folders(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of input tables by name: two samples, the awkward tables, and tables without rows."""
-    return {
-        "sample": str(data_root / "sf0.01"),
-        "large": str(data_root / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
