@@ -15,6 +15,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.fields import lower_ascii
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.scratch import materialize
 
@@ -24,10 +25,10 @@ LONG_SUFFIXES = tuple(
 )
 
 _LEVELS = ("crawl", "suffix", "domain", "host")
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# A prior's strength in pages: its limits, and its value at a level whose members cannot be compared.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 1.0, 200.0, 10.0
+# A prior's strength in pages before its level has been looked at, and the weight of that guess: a handful of members.
+_DEFAULT_PRIOR = 10.0
+_DEFAULT_WEIGHT = 10.0
 
 
 class Rule(NamedTuple):
@@ -40,7 +41,7 @@ class Rule(NamedTuple):
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
-    return F.translate(_url_part(url, 1), _UPPER_CASE, _UPPER_CASE.lower())
+    return lower_ascii(_url_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -143,7 +144,7 @@ def _prior_strength(members: DataFrame, parent: str) -> float:
     """Alpha plus beta of the beta-binomial law of siblings, by weighted moments (Kleinman, 1973).
 
     The spread of siblings' rates is split into what chance explains and an excess. Weights level off with the number
-    of pages, so that no single large member decides.
+    of pages, so that no single large member decides, and a level with few members stays near the default.
     """
     families = (
         members.where("pages > 0")
@@ -159,9 +160,8 @@ def _prior_strength(members: DataFrame, parent: str) -> float:
     excess, most = families.selectExpr(
         "sum(spread - freedom * rate * (1 - rate))", "sum((room - freedom) * rate * (1 - rate))"
     ).first()
-    if most is None or most < 1e-9:
-        return _DEFAULT_PRIOR
-    return min(max(most / max(excess, 1e-12) - 1, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
+    correlation = (max(excess or 0, 0) + _DEFAULT_WEIGHT / (1 + _DEFAULT_PRIOR)) / ((most or 0) + _DEFAULT_WEIGHT)
+    return max(1 / correlation - 1, 1.0)
 
 
 def _passed_up(count: str, strength: float) -> Column:

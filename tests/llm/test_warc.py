@@ -10,7 +10,7 @@ from fleetledger.llm.warc import derive_records, read_warc, write_warc
 from fleetledger.llm.warc_format import Page, digest, format_record, parse_record
 from tests.llm.corpora import with_clashes
 
-PAGE = b"<title>A &amp; B</title><script>x='</p>'</script><!-- no --><p>One <b>two</b>\nthree<br><a HREF='/x?a&amp;b'>go"
+PAGE = b"<title>A &amp; B</title><script>x='</p>'</script><!--x--><p>One <b>two</b>\nthree<br><a HREF='/x?a&amp;b'>go"
 
 
 def response(number: int, body: bytes, *headers: str, **fields: str | None) -> bytes:
