@@ -14,17 +14,13 @@ from fleetledger.sources.formats import publish
 from fleetledger.sources.quarantine import write_screened
 from fleetledger.sources.schemas import CORE_TABLES, RENTAL_FIELDS
 from fleetledger.sources.scratch import materialize, scratch_dir
-from fleetledger.sources.tables import Delivery, Source, land_as_csv, read_rentals, read_table
+from fleetledger.sources.tables import Delivery, Source, as_delivery, land_as_csv, read_rentals, read_table
 
 
 def _landed(spark: SparkSession, source: Source, *tables: str) -> Delivery:
     return source if isinstance(source, Delivery) else land_as_csv(spark, source, scratch_dir(spark, "landing"), tables)
 
 
-def _delivered(source: Source) -> Delivery:
-    return source if isinstance(source, Delivery) else Delivery(source, "parquet")
-
-
 def _registered(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     """Write and register KPI tables in a new output folder, and return that folder."""
     output_dir = scratch_dir(spark, "kpis")
@@ -57,7 +53,7 @@ def user_metrics_job(spark: SparkSession, source: Source) -> DataFrame:
 def validated_location_kpi_job(spark: SparkSession, source: Source) -> DataFrame:
     """Location figures from the uploaded rows that pass all checks; the others are quarantined."""
     output_dir = scratch_dir(spark, "kpis")
-    kpi_jobs.run_validated_location_job(spark, _delivered(source), output_dir)
+    kpi_jobs.run_validated_location_job(spark, as_delivery(source), output_dir)
     return spark.read.parquet(f"{output_dir}/{kpi_jobs.LOCATION_TABLE}")
 
 
@@ -156,7 +152,7 @@ def csv_landing_ingest(spark: SparkSession, source: Source) -> DataFrame:
 
 def split_valid_rejected(spark: SparkSession, source: Source) -> DataFrame:
     """The uploads split into a typed table and a quarantine, with the reason for each rejection."""
-    checked = uploads.check_uploads(_delivered(source).load(spark, "rental_uploads"))
+    checked = uploads.check_uploads(as_delivery(source).load(spark, "rental_uploads"))
     screened, _ = write_screened(checked, scratch_dir(spark, "screened-uploads"))
     is_valid = F.col("reject_reason").isNull().alias("is_valid")
     return screened.all_rows().select("row_id", is_valid, "reject_reason", *RENTAL_FIELDS)

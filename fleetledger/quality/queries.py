@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.quality import arrivals, completeness, landed_files, outliers, uploads
 from fleetledger.sources.schemas import CORE_TABLES
-from fleetledger.sources.tables import Delivery, Source, read_rentals, read_table
+from fleetledger.sources.tables import Source, as_delivery, read_rentals, read_table
 
 
 def validate_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Per rental field, the uploaded values that are missing, fit the declared type, and do not."""
-    return uploads.schema_report(Delivery(source, "parquet").load(spark, "rental_uploads"))
+    return uploads.schema_report(as_delivery(source).load(spark, "rental_uploads"))
 
 
 def timestamp_check(spark: SparkSession, source: Source) -> DataFrame:

@@ -105,6 +105,11 @@ class Delivery:
 Source = str | Delivery
 
 
+def as_delivery(source: Source) -> Delivery:
+    """The source as files from outside, for jobs that deal with absent columns themselves."""
+    return source if isinstance(source, Delivery) else Delivery(source, "parquet")
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table with its declared types. A stored one that lacks a declared column is refused."""
     if isinstance(source, Delivery):
