@@ -137,6 +137,12 @@ def fleet_yield_by_month(spark: SparkSession, source: Source) -> DataFrame:
     return vehicles.fleet_yield(read_rentals(spark, source), read_table(spark, source, "vehicles"))
 
 
+def service_yield_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """What each vehicle type earned in each month per day on which one of its vehicles was in service."""
+    tables = ("rental_transactions", "vehicles", "vehicle_service_periods")
+    return vehicles.service_yield(*(read_table(spark, source, table) for table in tables))
+
+
 def rental_dates_and_durations(spark: SparkSession, source: Source) -> DataFrame:
     """The start date and the length in seconds and hours of every rental record."""
     dated = facts.with_date_and_duration(read_rentals(spark, source))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions import all_present
 from fleetledger.functions.fields import normalised_name, null_if_empty
 from fleetledger.functions.money import cents, sum_or_zero
 from fleetledger.functions.times import duration_seconds, month_label, rental_day, total_hours
@@ -80,3 +81,48 @@ def fleet_yield(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
         "revenue",
         F.expr("revenue / listed_vehicles / day(last_day(month)) AS revenue_per_vehicle_day"),
     )
+
+
+def service_yield(rentals: DataFrame, vehicles: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per vehicle type and month with rentals, the revenue per day on which a vehicle could be rented.
+
+    Unlike :func:`fleet_yield` this does not charge a type for vehicles that were in the workshop, sold or not yet
+    bought. A day in several ``periods`` counts once, a period without a start not at all, and one without an end
+    lasts. Rentals that start outside all periods of their vehicle are shown as ``unaccounted_revenue``.
+
+    A vehicle's days in a month are the bits of one number, so periods are merged by an aggregate and need no order.
+    """
+    earned = materialize(
+        rentals.where(all_present("vehicle_id", "rental_start_time"))
+        .groupBy("vehicle_id", F.trunc(rental_day(), "month").alias("month"), F.day(rental_day()).alias("day"))
+        .agg(F.sum("total_amount").alias("revenue"))
+    )
+    first_bit, end_bit = (
+        f"least(greatest(coalesce(datediff({edge}, month), 31), 0), day(last_day(month)))"
+        for edge in ("in_service_date", "out_of_service_date")
+    )
+    available = (
+        periods.where("in_service_date IS NOT NULL")
+        .withColumn("months", earned.agg(F.collect_set("month")).scalar())
+        .withColumn("month", F.explode("months"))
+        .withColumn("days", F.expr(f"shiftleft(1L, {end_bit}) - shiftleft(1L, {first_bit})"))
+        .where("days > 0")
+        .groupBy("vehicle_id", "month")
+        .agg(F.bit_or("days").alias("days"))
+    )
+    in_service = F.expr("getbit(days, day - 1) <=> 1")
+    per_vehicle = (
+        earned.join(available, ["vehicle_id", "month"], "full")
+        .groupBy("vehicle_id", "month")
+        .agg(
+            F.max(F.bit_count("days")).alias("service_days"),
+            F.sum(F.when(in_service, F.col("revenue"))).alias("revenue"),
+            F.sum(F.when(~in_service, F.col("revenue"))).alias("unaccounted_revenue"),
+        )
+    )
+    return (
+        per_vehicle.join(listed_fleet(vehicles), "vehicle_id", "left")
+        .groupBy("vehicle_type", month_label("month").alias("rental_month"))
+        .agg(*(sum_or_zero(name).alias(name) for name in ("service_days", "revenue", "unaccounted_revenue")))
+        .withColumn("revenue_per_service_day", F.try_divide("revenue", "service_days"))
+    )

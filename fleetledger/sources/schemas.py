@@ -74,4 +74,7 @@ SCHEMAS: dict[str, StructType] = {
         row_id=LongType(), upload_date=DateType(), **dict.fromkeys(RENTAL_FIELDS, StringType())
     ),
     "rental_file_lines": struct_of(file_name=StringType(), line_no=LongType(), line_text=StringType()),
+    "vehicle_service_periods": struct_of(
+        vehicle_id=LongType(), in_service_date=DateType(), out_of_service_date=DateType()
+    ),
 }

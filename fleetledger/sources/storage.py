@@ -25,9 +25,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since 1970."""
+    """When a file or folder, or the newest that fits a pattern, last changed, in milliseconds since 1970."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    return max((status.getModificationTime() for status in file_system.globStatus(location) or ()), default=0)
 
 
 def describe_files(spark: SparkSession, path: str) -> str:

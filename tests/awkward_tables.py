@@ -71,6 +71,7 @@ def awkward_tables(seed: int = 0, size: int = 900) -> dict[str, list[dict]]:
         "rental_corrections": _corrections(random, rentals),
         "rental_uploads": _uploads(random, size),
         "rental_file_lines": _file_lines(random, size),
+        "vehicle_service_periods": _service_periods(random, 90),
     }
 
 
@@ -192,3 +193,12 @@ def _file_lines(random: Random, size: int) -> list[dict]:
         for header in [HEADERS[number % len(HEADERS)]]
         for position, text in enumerate([header, *(line(header) for _ in range(length))])
     ][::-1]
+
+
+def _service_periods(random: Random, size: int) -> list[dict]:
+    def period() -> dict:
+        start = random.choice(LANDMARKS).date() + timedelta(random.choice([-400, -1, 0, 1]))
+        end = start + timedelta(random.choice([-5, 0, 1, 30, 31, 200, 30_000]))
+        return _with_gaps(random, {"in_service_date": start, "out_of_service_date": end})
+
+    return [{"vehicle_id": _skewed(random, 60)} | period() for _ in range(size)]

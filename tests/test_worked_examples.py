@@ -165,3 +165,14 @@ def test_location_price_index(run):
     rentals = [rental(vehicle_id=vehicle, pickup_location=desk, total_amount=price) for vehicle, desk, price in prices]
     found = run("location_price_index", [*rentals, trip("01 08:00:00.1", "01 08:00:00.9")])
     assert_rows(found, [(1, 1, 0.125, 0.5), (2, 1, 0.5, 2.0), (3, 1, 16.0, 1.0)])
+
+
+def test_service_yield_by_month(run):
+    days = [(1, 1, 11), (1, 5, 8), (1, 20, 20), (1, None, 25), (2, 30, None)]
+    periods = [
+        {"vehicle_id": v, "in_service_date": a and date(2024, 5, a), "out_of_service_date": b and date(2024, 5, b)}
+        for v, a, b in days
+    ]
+    rentals = [trip("10 23:59", "12", total_amount=60.0), trip("11", "12"), rental(vehicle_id=None)]
+    found = run("service_yield_by_month", rentals, vehicle_service_periods=periods)
+    assert_rows(found, [(None, "2024-05", 12, 60.0, 10.0, 5.0)])
