@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ import pytest
 import corpus_pipeline
 from fleetledger.llm import queries
 from fleetledger.llm.tokens import read_tokenizer
+from fleetledger.registry import equivalent_sql
+from tests.helpers import assert_rows
 from tests.llm.corpora import by_id, prose
 from tests.llm.test_classifiers import comment
 
@@ -30,6 +33,18 @@ def held_out(rows: dict, fold: int, folds: int) -> list:
     return [row for row in rows.values() if row.held_out]
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.near_duplicate_documents])
+def test_query_matches_sql(spark, sample, query):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
+        expected = pa.table(connection.sql(equivalent_sql(query)))
+    actual = query(spark, sample).toArrow()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_rows(actual, expected)
+    assert set(expected.columns[-1].to_pylist()) == {False, True}
+
+
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample):
     rows = held_out(by_id(queries.language_model_scores(spark, sample)), 2, 7)
     assert np.mean([row.score > row.base_score for row in rows]) > 0.9
