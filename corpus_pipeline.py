@@ -2,18 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last return
 the documents that they keep, with the columns that they were given.
+
+    spark-submit corpus_pipeline.py --input TABLES --output NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.decontamination import drop_contaminated
 from fleetledger.llm.near_duplicates import drop_near_duplicates
-from fleetledger.llm.packing import pack_documents
+from fleetledger.llm.packing import assemble_sequences, pack_documents
 from fleetledger.llm.personal_data import redact_personal_data
 from fleetledger.llm.tables import read_corpus_table
 from fleetledger.llm.toxicity import drop_toxic, fit_toxicity_to_reviews
-from fleetledger.sources.scratch import materialize
+from fleetledger.session import session_builder
+from fleetledger.sources.scratch import materialize, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the finished sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    with temporary_scratch(spark):
+        assemble_sequences(run(spark, args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
