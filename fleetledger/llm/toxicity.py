@@ -5,6 +5,7 @@ with the class prior the risk on harmless text is the risk on unlabelled text le
 model drives that difference below zero; the non-negative estimator steps back whenever it does.
 
 The model is linear in how densely a text holds certain terms: words, and word beginnings, which cover inflections.
+No weight is negative, so no word can excuse another.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,14 +21,12 @@ from fleetledger.llm.arrays import Adam, distinct, sigmoid
 from fleetledger.llm.frames import broadcast, fetch_sample, row_sample, texts_of
 from fleetledger.llm.text import ALPHANUMERIC, Words, gram_hashes, span_hashes, text_slices
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (5, 6, 7)
 _MAX_TERMS = 50_000
 
 # Densities are taken as if a text had this many more words, so that one word does not decide a short one.
 _SMOOTHING_WORDS = 100
 
-# The log-likelihood ratio by which a term must stand out among the confirmed examples.
-_MIN_EVIDENCE = 5.0
 _STEPS = 400
 _PENALTY = 0.02
 
@@ -167,7 +166,10 @@ def _text_counts(texts: pa.Table) -> Iterator[pd.Series]:
 
 
 def _telling_terms(positive: pa.Table, unlabelled: pa.Table) -> tuple[pd.Index, np.ndarray]:
-    """The terms that far more confirmed texts hold than chance explains, and for each a scale that grows with that."""
+    """The terms that far more confirmed texts hold than chance explains, and for each a scale that grows with that.
+
+    A term's log-likelihood ratio has to pay for one more parameter, as in the Bayesian information criterion.
+    """
     counts = pd.concat(_text_counts(positive)).groupby(level=0).sum()
     elsewhere = np.ones(len(counts))
     for part in _text_counts(unlabelled):
@@ -176,8 +178,9 @@ def _telling_terms(positive: pa.Table, unlabelled: pa.Table) -> tuple[pd.Index,
     seen, expected = counts.to_numpy(), elsewhere * len(positive) / len(unlabelled)
     evidence = np.where(seen > expected, seen * np.log(seen / expected) - (seen - expected), 0)
     best = np.argsort(-evidence, kind="stable")[:_MAX_TERMS]
-    best = best[evidence[best] >= _MIN_EVIDENCE]
-    return counts.index[best], np.log(seen / expected)[best] * (1 - _MIN_EVIDENCE / evidence[best])
+    price = 1 + np.log(len(positive)) / 2
+    best = best[evidence[best] > price]
+    return counts.index[best], np.log(seen / expected)[best] * (1 - price / evidence[best])
 
 
 def _without_copies(texts: pa.Table) -> pa.Table:
