@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.arrays import flat_lists
 from fleetledger.llm.frames import stores_result
 from fleetledger.llm.graph import smallest_reachable, unite
+from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.sources.scratch import materialize
 
 _CELL = ("width", "low", "high")
@@ -89,9 +90,8 @@ def _suspects(originals: DataFrame, tile_count: int, threshold: float) -> DataFr
         {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     )
     # A stated number of partitions: a cell is few bytes and much work, so they must not be merged by size.
-    partitions = int(originals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        cells.repartition(partitions, *_CELL)
+        cells.repartition(shuffle_partitions(originals.sparkSession), *_CELL)
         .groupBy(*_CELL)
         .applyInArrow(
             lambda cell: _screen_cell(cell, threshold), "width int, low bigint, high bigint, tile bigint, node bigint"

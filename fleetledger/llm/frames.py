@@ -18,8 +18,9 @@ _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
-    """The ``doc_id`` and ``text`` of documents in the types that tasks expect, and any further columns."""
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
+    """The ``doc_id`` and ``text`` of documents as tasks expect them, in valid UTF-8, and any further columns."""
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
 
 
 def hash_sample(documents: DataFrame, share: float) -> DataFrame:

@@ -29,8 +29,6 @@ _END = np.uint64(0)
 _MIN_COUNT = 5
 _ENDING_BYTES = 3
 _TOKENS_PER_COUNT = 4_000_000
-_WARM_UP_DOCUMENTS = 10_000
-_WARM_UP_BYTES = 6 << 20
 _WARM_UP_RATES = (0.02, 0.02, 0.01, 0.003)
 _WARM_UP_STEPS_PER_RATE = 100
 
@@ -100,12 +98,15 @@ def fit_language_model(
     contexts: int = 2_048,
     dimensions: int = 16,
     head_size: int = 1 << 18,
+    warm_up_documents: int = 10_000,
+    warm_up_bytes: int = 6 << 20,
     seed: int = 0,
 ) -> CorpusModel:
     """Count and learn from every row's whole text. A null text is empty, and a repeated row counts again.
 
     ``outputs`` and ``contexts`` bound the network's two vocabularies. ``head_size`` bounds the counts that are
-    broadcast and changes no result. A model of no rows knows no token and gives every text the probability 1.
+    broadcast and changes no result. The warm-up sample, of at most so many documents and bytes, only provides the
+    starting point. A model of no rows knows no token and gives every text the probability 1.
     """
     texts = texts_of(training)
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token bigint, count bigint")
@@ -124,7 +125,8 @@ def fit_language_model(
     )
     network = LogBilinear.untrained(vocabulary.unigram(), vocabulary.context_count, dimensions, seed)
     if tokens:
-        network = _train_everywhere(texts, vocabulary, _warm_up(texts, vocabulary, network, seed), seed)
+        sample = fetch_sample(row_sample(texts, warm_up_documents), warm_up_documents, warm_up_bytes)
+        network = _train_everywhere(texts, vocabulary, _warm_up(sample, vocabulary, network, seed), seed)
     return CorpusModel(counts, vocabulary, network)
 
 
@@ -178,9 +180,8 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield counted(pending)
 
 
-def _warm_up(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, seed: int) -> LogBilinear:
+def _warm_up(sample: pa.Table, vocabulary: Vocabulary, network: LogBilinear, seed: int) -> LogBilinear:
     """Give the vectors a common meaning. Models that set out from random ones could not be averaged."""
-    sample = fetch_sample(row_sample(texts, _WARM_UP_DOCUMENTS), _WARM_UP_DOCUMENTS, _WARM_UP_BYTES)
     if not len(sample):
         return network
     examples = np.hstack([vocabulary.encode(batch["text"])[-1] for batch in text_slices(sample.to_batches())])

@@ -103,17 +103,26 @@ def bootstrap(
     return known
 
 
-def redact_personal_data(documents: DataFrame, seeds: DataFrame | None = None, **options) -> DataFrame:
+def redact_personal_data(
+    documents: DataFrame, seeds: DataFrame | None = None, *, length_column: str = "n_chars", **options
+) -> DataFrame:
     """Every row with all its columns, and in its text ``<KIND>`` for each span of :func:`find_personal_data`.
 
-    Spans that overlap are replaced together, under the kind of the first. A text without spans stays as it is.
+    Spans that overlap are replaced together, under the kind of the first. If there is a ``length_column``, it gets the
+    new length. A row without spans stays as it is.
     """
     found = find_personal_data(documents, seeds, **options).where("size(spans) > 0").distinct()
     keyed = texts_of(documents, F.struct("*").alias("row")).withColumn("text_hash", F.xxhash64("text")).drop("text")
-    affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    text = F.coalesce(F.arrow_udf(_redacted, "string")(affected, "spans"), "row.text")
-    joined = lookup(keyed, found, "doc_id", "text_hash")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    affected = F.when(F.isnotnull("spans"), F.make_valid_utf8("row.text"))
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if length_column in documents.columns:
+        changed = changed.withField(length_column, F.length("redacted").cast(documents.schema[length_column].dataType))
+    return (
+        lookup(keyed, found, "doc_id", "text_hash")
+        .withColumn("redacted", F.arrow_udf(_redacted, "string")(affected, "spans"))
+        .select(F.when(F.isnull("redacted"), F.col("row")).otherwise(changed).alias("row"))
+        .select("row.*")
+    )
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

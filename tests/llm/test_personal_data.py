@@ -87,5 +87,10 @@ def test_redaction_covers_overlaps_and_every_row(spark):
     assert sorted((row.text for row in redacted.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_lengths_follow_redacted_texts_even_if_these_are_not_valid_utf8(spark):
+    rows = spark.sql("VALUES (1, string(X'FF') || ' 10.0.0.1', 10), (2, 'clean', NULL) AS rows(doc_id, text, n_chars)")
+    assert sorted(redact_personal_data(rows).collect()) == [(1, "\ufffd <IP>", 6), (2, "clean", None)]
+
+
 def test_no_documents(spark):
     assert redact_personal_data(documents(spark, [])).collect() == []
