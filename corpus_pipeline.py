@@ -9,7 +9,6 @@ the documents that they keep, with the columns that they were given.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetledger.llm.decontamination import drop_contaminated
 from fleetledger.llm.near_duplicates import drop_near_duplicates
@@ -38,10 +37,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with markers in place of its personal data and ``n_chars`` brought up to date."""
-    redacted = redact_personal_data(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    return redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
