@@ -4,10 +4,11 @@
 2. Each is entered in the inverted lists of its rarest retained values. Similar sketches agree in so many values that
    they meet in one of these, while boilerplate, which is common, hardly ever makes a list.
 3. Every member of a list is compared with the list's hub. That connects a group of near copies in linear time.
-4. Lists that still hold several components are cut into tiles, and all that is unconnected in them is compared.
+4. Long lists lose the members that have too much text of their own to match any other, such as pages of one template.
+5. Lists that still hold several components are cut into tiles, and all that is unconnected in them is compared.
 
-No list is capped, pairs never leave the task that finds them, and full sets travel only for likely pairs. Only step 4
-can be quadratic, in the number of texts that are mostly the same passage and yet not near duplicates.
+No list is capped, and pairs never leave the task that finds them. Only step 5 can be quadratic, in the number of texts
+that are put together from the same passages and yet are not near duplicates.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.frames import stores_result, texts_of
 from fleetledger.llm.graph import smallest_reachable
-from fleetledger.llm.sketches import Similarity, link_cell, screen_cell, shingle_texts, sketch_texts
+from fleetledger.llm.sketches import Similarity, link_cell, screen_cell, shingle_owners, shingle_texts, sketch_texts
 from fleetledger.sources.scratch import materialize
 
 _SKETCH_COLUMNS = "n_shingles bigint, sketch array<bigint>"
@@ -25,6 +26,7 @@ _CELL = ("value", "low", "high")
 
 # A document takes one more place in a tile for every so many shingles, which bounds the bytes of a tile.
 _SHINGLES_PER_PLACE = 2_000
+_ROUNDING_MARGIN = 1e-9
 
 
 @stores_result
@@ -54,8 +56,10 @@ def near_duplicate_groups(
         )
     )
 
-    around_hubs = smallest_reachable(_confirmed_links(_hub_cells(candidates, tile_size), similarity))
-    open_cells = _unsettled_cells(_labelled(candidates.drop("shingles"), around_hubs), tile_size)
+    lists = materialize(_inverted_lists(candidates, tile_size))
+    around_hubs = smallest_reachable(_confirmed_links(_hub_cells(candidates, lists), similarity))
+    remaining = _labelled(_without_hopeless(candidates, lists, similarity).drop("shingles"), around_hubs)
+    open_cells = _unsettled_cells(materialize(remaining), lists, tile_size)
     suspects = open_cells.groupBy(*_CELL).applyInArrow(lambda cell: screen_cell(similarity, cell), open_cells.schema)
     further = _confirmed_links(suspects.join(candidates.select("doc_id", "shingles"), "doc_id"), similarity)
     components = smallest_reachable(around_hubs.toDF("a", "b").where("a != b").union(further))
@@ -86,7 +90,8 @@ def _list_keys(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """
     retained = originals.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = materialize(retained.groupBy("value").count().where("count > 1"))
-    agreement = F.least(F.lit(similarity.least_agreement()), F.ceil(F.col("size") * similarity.threshold - 1e-9))
+    of_small_set = F.ceil(F.col("size") * similarity.threshold - _ROUNDING_MARGIN)
+    agreement = F.least(F.lit(similarity.least_agreement()), of_small_set)
     return materialize(
         retained.join(shared, "value")
         .groupBy("doc_id", "size")
@@ -104,19 +109,29 @@ def _tile_among(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), tiles)
 
 
-def _hub_cells(candidates: DataFrame, tile_size: int) -> DataFrame:
-    """Cells of a hub, as tile -1, and a tile of those who share a list with it.
+def _entries(candidates: DataFrame) -> DataFrame:
+    return candidates.select("*", F.posexplode("keys").alias("position", "value"))
 
-    The hub is the member with the most keys: it has the least text of its own and so lies closest to the others.
+
+def _inverted_lists(candidates: DataFrame, tile_size: int) -> DataFrame:
+    """Per ``value``: the number of its ``members``, the ``tiles`` that they fill, and its ``hub``.
+
+    The hub is the member with the most keys, and then the smallest set: it has the least text of its own and so lies
+    closest to the others.
     """
-    entries = candidates.select("doc_id", "n_shingles", F.size("keys").alias("rank"), F.explode("keys").alias("value"))
-    hubs = materialize(
-        entries.groupBy("value").agg(
-            F.max(F.struct("rank", "doc_id"))["doc_id"].alias("hub"), F.ceil(_places() / tile_size).alias("tiles")
-        )
+    hub = F.max(F.struct(F.size("keys"), -F.col("n_shingles"), "doc_id"))["doc_id"]
+    return (
+        _entries(candidates)
+        .groupBy("value")
+        .agg(F.count("*").alias("members"), F.ceil(_places() / tile_size).alias("tiles"), hub.alias("hub"))
     )
+
+
+def _hub_cells(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """Cells of a hub, as tile -1, and a tile of those who share a list with it."""
     spokes = (
-        entries.join(hubs, "value")
+        _entries(candidates)
+        .join(lists, "value")
         .where("doc_id != hub")
         .groupBy("doc_id", "hub")
         .agg(_tile_among(F.max("tiles")).alias("high"))
@@ -128,30 +143,62 @@ def _hub_cells(candidates: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _unsettled_cells(candidates: DataFrame, tile_size: int) -> DataFrame:
+def _without_hopeless(candidates: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take documents out of the lists of several tiles in which they cannot have a partner.
+
+    A shingle that no other member of such a list has lies in every union and in no intersection. So does each that
+    the partner has to itself, and those are at least as many as the fewest in the list.
+    """
+    long_lists = lists.where("tiles > 1")
+    if long_lists.isEmpty():
+        return candidates
+    entries = _entries(candidates).join(long_lists, "value", "left_semi").select("doc_id", "n_shingles", "value")
+    own = (
+        candidates.join(entries, "doc_id", "left_semi")
+        .select("doc_id", "shingles")
+        .mapInArrow(shingle_owners, "shingle bigint, holders bigint, doc_id bigint")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    members = materialize(entries.join(own, "doc_id", "left").fillna(0, ["own"]))
+    hopeless = (
+        members.join(materialize(members.groupBy("value").agg(F.min("own").alias("fewest"))), "value")
+        .where(F.expr("(n_shingles - own) / (n_shingles + fewest)") < similarity.threshold - _ROUNDING_MARGIN)
+        .groupBy("doc_id")
+        .agg(F.collect_list("value").alias("left"))
+    )
+    keys = F.coalesce(F.array_except("keys", "left"), "keys")
+    return candidates.join(hopeless, "doc_id", "left").withColumn("keys", keys).drop("left")
+
+
+def _unsettled_cells(candidates: DataFrame, lists: DataFrame, tile_size: int) -> DataFrame:
     """Cells that between them hold every unconnected pair of every list. A list of two was settled by its hub.
 
     The largest component of a long list gets tiles of its own, which are never compared with one another.
     """
-    entries = materialize(candidates).select("*", F.posexplode("keys").alias("position", "value"))
-    parts = entries.groupBy("value", "component_id").agg(F.count("*").alias("members"), _places().alias("places"))
+    entries = _entries(candidates)
+    parts = entries.groupBy("value", "component_id").agg(_places().alias("places"))
     long = F.sum("places") > tile_size
     set_apart = F.when(long, F.max("places")).otherwise(0)
-    lists = materialize(
+    unsettled = materialize(
         parts.groupBy("value")
         .agg(
-            ((F.count("*") > 1) & (F.sum("members") > 2)).alias("unsettled"),
+            F.count("*").alias("components"),
             F.when(long, F.max_by("component_id", "places")).alias("main"),
             F.ceil(set_apart / tile_size).alias("main_tiles"),
             F.ceil((F.sum("places") - set_apart) / tile_size).alias("mixed_tiles"),
         )
-        .where("unsettled")
+        .where("components > 1")
+        .join(lists.where("members > 2").select("value"), "value")
     )
     in_main, main_tiles, mixed_tiles = F.col("component_id") == F.col("main"), F.col("main_tiles"), F.col("mixed_tiles")
     tile = F.when(in_main, mixed_tiles + _tile_among(main_tiles)).otherwise(_tile_among(mixed_tiles))
     partners = F.when(in_main, mixed_tiles).otherwise(mixed_tiles + main_tiles)
     return (
-        entries.join(lists, "value")
+        entries.join(unsettled, "value")
         .select("*", tile.alias("tile"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .select(
             "value",
@@ -160,6 +207,8 @@ def _unsettled_cells(candidates: DataFrame, tile_size: int) -> DataFrame:
             *("tile", "doc_id", "component_id", "n_shingles", "sketch"),
             F.slice("keys", 1, F.col("position")).alias("earlier"),
         )
+        # Spark would otherwise make do with the join's partitions, and leave all cells of a list to one task.
+        .repartition(*_CELL)
     )
 
 

@@ -21,6 +21,7 @@ from fleetledger.llm.text import NON_SPACE, Words, gram_hashes, text_slices
 _NO_VALUE = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 8_192
 _VALUES_AT_ONCE = 4_096
+_OWNER_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,15 @@ def shingle_texts(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
         yield _with_sketches(similarity, batch, sets).append_column("shingles", packed)
 
 
+def shingle_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a slice of sets at a time, each ``shingle`` with the number of its ``holders`` and the id of one of them."""
+    for batch in text_slices(batches, _OWNER_SLICE_BYTES, column="shingles"):
+        sets = [np.frombuffer(packed, np.int64) for packed in batch["shingles"].to_pylist()]
+        shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        owners = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in sets])[firsts]
+        yield pa.record_batch({"shingle": shingles, "holders": holders, "doc_id": owners})
+
+
 def _with_sketches(similarity: Similarity, batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
     sizes = np.array([len(shingles) for shingles in sets])
     offsets = offsets_of(np.minimum(sizes, similarity.sketch_size)).astype(np.int32)

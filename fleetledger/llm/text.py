@@ -27,10 +27,12 @@ _SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD_BYTES = 64
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices of about so much ``text``, which bounds a task's working memory."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices with about so many bytes in a column, which bounds a task's memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from fleetledger.llm import near_duplicates
 from fleetledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fleetledger.llm.sketches import Similarity, union_sketch_counts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, smallest_linked, with_clashes, words_of
@@ -53,6 +54,19 @@ def test_groups_do_not_change_when_nothing_fits_one_task(spark, at_large_scale):
     assert by_id(near_duplicate_groups(documents(spark, texts), Similarity(4), tile_size=8)) == brute_force(texts, 4)
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def watched(*arguments):
+        cells = unsettled_cells(*arguments)
+        rows.append(cells.count())
+        return cells
+
+    rows, unsettled_cells = [], near_duplicates._unsettled_cells
+    monkeypatch.setattr(near_duplicates, "_unsettled_cells", watched)
+    texts = [" ".join([prose(1, 104), *(f"w{page}-{i}" for i in range(5 + page % 60))]) for page in range(600)]
+    assert by_id(near_duplicate_groups(documents(spark, texts), tile_size=32)) == brute_force(texts, 5)
+    assert sum(rows) < len(texts)
+
+
 def test_the_threshold_itself_links_and_anything_less_does_not(spark):
     def numbered(tag: str, shingles: int) -> str:
         return " ".join(f"{tag}{i}" for i in range(shingles + 4))
