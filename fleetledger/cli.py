@@ -131,7 +131,7 @@ def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one delivery of rentals into the stored location figures and show them."""
-    stored = refresh.IncrementalLocationKpis(spark, args.output)
+    stored = refresh.IncrementalLocationKpis(spark, args.output, "string" if args.text_ids else "bigint")
     if not stored.merge(_delivery(args).load(spark, "rental_transactions"), args.batch_id):
         log.info("batch %d has been merged before and is skipped", args.batch_id)
     _show(stored.read())

@@ -9,12 +9,6 @@ from fleetledger.functions import all_present
 from fleetledger.functions.money import sum_or_zero
 from fleetledger.functions.times import SECONDS_PER_HOUR, duration_seconds, rental_day, total_hours
 
-# Running totals from which the figures follow, and into which further rentals can be merged.
-TOTALS_SCHEMA = (
-    "pickup_location bigint, total_revenue double, total_transactions bigint, priced_rows bigint, "
-    "max_transaction double, min_transaction double, unique_vehicles bigint, total_seconds double"
-)
-
 
 def desk_days(rentals: DataFrame) -> DataFrame:
     """The rentals that have both a pickup location and a start, with the start's date in ``day``."""
@@ -64,6 +58,14 @@ def location_kpis(rentals: DataFrame) -> DataFrame:
     )
 
 
+def totals_schema(id_type: str = "bigint") -> str:
+    """The columns of the running totals from which the figures follow, and into which further rentals can be merged."""
+    return (
+        f"pickup_location {id_type}, total_revenue double, total_transactions bigint, priced_rows bigint, "
+        "max_transaction double, min_transaction double, unique_vehicles bigint, total_seconds double"
+    )
+
+
 def rental_totals(rentals: DataFrame) -> DataFrame:
     """What each rental adds to the running totals of its location, its vehicle aside."""
     located = rentals.where("pickup_location IS NOT NULL").withColumn("seconds", duration_seconds())

@@ -67,12 +67,12 @@ class IncrementalLocationKpis:
     """Location figures into which each batch of rentals is merged, so that earlier rentals are never read again.
 
     The state is a row of running totals per location and the pairs of location and vehicle seen so far, which keep
-    the vehicle count exact. A batch adds only its new pairs.
+    the vehicle count exact. A batch adds only its new pairs. ``id_type`` is the SQL type of locations and vehicles.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._totals = BatchTable(spark, f"{path}/totals", f"{locations.TOTALS_SCHEMA}, batches_seen bigint")
-        self._seen = BatchTable(spark, f"{path}/vehicles", "pickup_location bigint, vehicle_id bigint")
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint") -> None:
+        self._totals = BatchTable(spark, f"{path}/totals", f"{locations.totals_schema(id_type)}, batches_seen bigint")
+        self._seen = BatchTable(spark, f"{path}/vehicles", f"pickup_location {id_type}, vehicle_id {id_type}")
         self._batches = BatchTable(spark, f"{path}/batches", "row_count bigint, checksum decimal(38, 0)")
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:

@@ -31,7 +31,7 @@ class LocationKpiStream(StreamJob):
 
     @cached_property
     def _totals(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/location_totals", locations.TOTALS_SCHEMA)
+        return BatchTable(self.spark, f"{self.output_dir}/location_totals", locations.totals_schema())
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def add(additions: DataFrame, batch_id: int) -> bool:

@@ -153,3 +153,10 @@ def test_text_ids_in_and_csv_without_a_header_out(tmp_path, command, expected):
     options = "--input-format csv --text-ids --output-format csv --no-header"
     assert run(f"{command} {options}", landing, tmp_path / "out") == 0
     assert "".join(path.read_text() for path in data_files(tmp_path / "out")) == f"{expected}\n"
+
+
+def test_batches_with_text_ids_are_merged(tmp_path, capsys):
+    landing = deliver(tmp_path / "landing", GOOD_LINE.replace("1,1,1,1,1", "R-1,U1,V1,north,"))
+    for batch_id in (1, 2):
+        assert run(f"merge-batch --text-ids --batch-id {batch_id}", landing, tmp_path / "out") == 0
+    assert "|north|200.0|2|100.0|100.0|100.0|1|" in capsys.readouterr().out.replace(" ", "")
