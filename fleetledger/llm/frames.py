@@ -4,14 +4,13 @@ import pickle
 from collections.abc import Callable
 from functools import wraps
 
-import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.session import sql_settings
 from fleetledger.sources.formats import publish
-from fleetledger.sources.scratch import scratch_dir, temporary_scratch
+from fleetledger.sources.scratch import materialize, scratch_dir, temporary_scratch
 
 # Every step ends in a stored table, so nothing can ask for its shuffle files again.
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -23,7 +22,13 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
 
 
-def hash_sample(documents: DataFrame, share: float) -> DataFrame:
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents, as they are, whose ``doc_id`` is not listed. If the list is short, they are not shuffled."""
+    listed = materialize(ids.select("doc_id"))
+    return documents.join(listed, documents["doc_id"] == listed["doc_id"], "left_anti")
+
+
+def hash_sample(documents: DataFrame, share: float | Column) -> DataFrame:
     """About the given share of the documents. The choice depends on their ids alone, so retried tasks repeat it."""
     return documents.where(_lot() < share)
 
@@ -33,12 +38,12 @@ def row_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return _first_drawn(hash_sample(rows, 1.1 * max_rows / max(rows.count(), 1)), max_rows)
 
 
-def fetch_sample(sample: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Fetch a sample of documents to fit a model on, in a repeatable order and up to so many rows and bytes of text."""
+def text_sample(documents: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Of documents that have been thinned out already, the first drawn, up to so many rows and bytes of text."""
     drawn = Window.orderBy(_lot(), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fitting = _first_drawn(sample.where(F.octet_length("text") <= max_bytes), max_rows)
+    fitting = _first_drawn(documents.where(F.octet_length("text") <= max_bytes), max_rows)
     running = fitting.withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(drawn))
-    return running.where(F.col("bytes_so_far") <= max_bytes).drop("bytes_so_far").toArrow()
+    return running.where(F.col("bytes_so_far") <= max_bytes).drop("bytes_so_far")
 
 
 def _first_drawn(rows: DataFrame, count: int) -> DataFrame:

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import Adam, ranges, sum_rows
-from fleetledger.llm.frames import broadcast, fetch_sample, row_sample, texts_of
+from fleetledger.llm.frames import broadcast, hash_sample, texts_of
 from fleetledger.llm.text import text_slices, utf8
+from fleetledger.operators.ranking import top_per_group
+from fleetledger.operators.skew import lookup
+from fleetledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 WINDOW_BYTES = 96
+_EXCERPT_CHARACTERS = 4 * WINDOW_BYTES
 _WIDTHS = np.repeat([2, 3, 5], 16)
 _SPAN = int(_WIDTHS.max())
 _DIMENSIONS = 8
@@ -106,15 +110,15 @@ class ByteNetwork:
 
 
 def fit_language_id(
-    labelled: DataFrame, *, max_examples: int = 20_000, max_bytes: int = 48 << 20, steps: int = 1_000, seed: int = 0
+    labelled: DataFrame, *, max_examples: int = 20_000, steps: int = 1_000, seed: int = 0
 ) -> ByteNetwork:
     """Train on the rows (``doc_id``, ``text``, ``lang``) that have a language and a text.
 
-    A sample of at most ``max_examples`` documents and ``max_bytes`` of text is used. Each step draws languages evenly,
-    then documents, then windows from anywhere in them, of which some are cut short to stand for short texts.
+    A sample of at most ``max_examples`` documents is used, which is shared evenly between the languages so that rare
+    ones are learnt too. Each gives an excerpt from anywhere in its text. A step draws languages, then excerpts, then
+    windows, of which some are cut short to stand for short texts.
     """
-    known = texts_of(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL")
-    sample = fetch_sample(row_sample(known, max_examples).where("text != ''"), max_examples, max_bytes).sort_by("lang")
+    sample = _excerpts(labelled, max_examples).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     languages, firsts, counts = np.unique(sample["lang"].to_pylist(), return_index=True, return_counts=True)
     data, offsets = utf8(sample["text"].combine_chunks())
     every_window = _every_window(data)
@@ -147,6 +151,16 @@ def identify_language(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     return texts_of(documents).mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
 
+def _excerpts(labelled: DataFrame, max_examples: int) -> DataFrame:
+    known = texts_of(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL")
+    sizes = materialize(known.groupBy("lang").count())
+    quota = max(max_examples // max(sizes.count(), 1), 1)
+    drawn = hash_sample(lookup(known, sizes, "lang"), 2 * quota / F.col("count"))
+    start = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
+    excerpts = drawn.select("doc_id", "lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
+    return top_per_group(excerpts.where("text != ''"), quota, ["lang"], [F.xxhash64("doc_id"), "text"])
+
+
 def _every_window(data: bytes) -> np.ndarray:
     """A view of the window at each byte, lower-cased and with the bytes that its last filters reach."""
     size = WINDOW_BYTES + _SPAN - 1

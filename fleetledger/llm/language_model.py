@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import list_column
-from fleetledger.llm.frames import broadcast, fetch_sample, row_sample, texts_of
+from fleetledger.llm.frames import broadcast, row_sample, text_sample, texts_of
 from fleetledger.llm.log_bilinear import LogBilinear, Trainer
 from fleetledger.llm.text import NON_SPACE, Words, span_hashes, text_slices
 from fleetledger.sources.scratch import materialize
@@ -125,7 +125,7 @@ def fit_language_model(
     )
     network = LogBilinear.untrained(vocabulary.unigram(), vocabulary.context_count, dimensions, seed)
     if tokens:
-        sample = fetch_sample(row_sample(texts, warm_up_documents), warm_up_documents, warm_up_bytes)
+        sample = text_sample(row_sample(texts, warm_up_documents), warm_up_documents, warm_up_bytes).toArrow()
         network = _train_everywhere(texts, vocabulary, _warm_up(sample, vocabulary, network, seed), seed)
     return CorpusModel(counts, vocabulary, network)
 

@@ -5,9 +5,11 @@ with the class prior the risk on harmless text is the risk on unlabelled text le
 model drives that difference below zero; the non-negative estimator steps back whenever it does.
 
 The model is linear in how densely a text holds certain terms: words, and word beginnings, which cover inflections.
-No weight is negative, so no word can excuse another.
+No weight is negative, so no word can excuse another. Spark chooses the terms and turns the examples into a small
+sparse matrix, on which numpy minimises the risk.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,10 +18,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.arrays import Adam, distinct, sigmoid
-from fleetledger.llm.frames import broadcast, fetch_sample, row_sample, texts_of
+from fleetledger.llm.arrays import Adam, distinct, flat_lists, list_column, sigmoid
+from fleetledger.llm.frames import broadcast, row_sample, text_sample, texts_of
 from fleetledger.llm.text import ALPHANUMERIC, Words, gram_hashes, span_hashes, text_slices
+from fleetledger.sources.scratch import materialize, temporary_scratch
 
 _STEM_BYTES = (5, 6, 7)
 _MAX_TERMS = 50_000
@@ -27,9 +31,21 @@ _MAX_TERMS = 50_000
 # Densities are taken as if a text had this many more words, so that one word does not decide a short one.
 _SMOOTHING_WORDS = 100
 
+# In a large sample even common words differ measurably. A term must also be this much more frequent in toxic text.
+_LEAST_LIFT = 1.25
+
 _STEPS = 400
 _PENALTY = 0.02
 
+_FEATURES = pa.schema(
+    {
+        "confirmed": pa.bool_(),
+        "family": pa.int64(),
+        "columns": pa.list_(pa.int64()),
+        "densities": pa.list_(pa.float64()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -41,7 +57,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each whole text a number from 0 to 1 that is higher the likelier it is toxic."""
-        rows, columns, densities = _densities(pa.table({"text": texts}), self.terms)
+        rows, columns, densities = _densities(texts, self.terms)
         return sigmoid(np.bincount(rows, densities * self.weights[columns], len(texts)) + self.bias)
 
 
@@ -56,13 +72,16 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the class prior is a share from 0 to 1")
-    texts = texts_of(documents)
-    chosen = row_sample(confirmed.select("doc_id"), max_examples)
-    positive, unlabelled = (
-        _without_copies(fetch_sample(sample, max_examples, max_bytes))
-        for sample in (texts.join(F.broadcast(chosen), "doc_id", "left_semi"), row_sample(texts, max_examples))
-    )
-    return train(positive, unlabelled, prior)
+    prior = min(max(prior, 1e-6), 1 - 1e-6)
+    with temporary_scratch(documents.sparkSession):
+        examples = materialize(_examples(documents, confirmed, max_examples, max_bytes))
+        positives, unlabelled = examples.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
+        if not positives or not unlabelled:
+            return ToxicityModel(pd.Index([], dtype=np.int64), np.zeros(0), math.log(prior / (1 - prior)))
+        telling = _telling_terms(examples, positives, unlabelled).toArrow()
+        terms = pd.Index(telling["term"].to_numpy())
+        features = _features(examples, terms).toArrow().sort_by([("confirmed", "descending"), ("family", "ascending")])
+    return ToxicityModel(terms, *_minimise_risk(features, positives, telling["scale"].to_numpy(), prior))
 
 
 def fit_toxicity_to_reviews(documents: DataFrame, reviews: DataFrame, **options) -> ToxicityModel:
@@ -95,23 +114,19 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return toxicity(F.col("text").cast("string"))
 
 
-def train(positive: pa.Table, unlabelled: pa.Table, prior: float) -> ToxicityModel:
-    """Minimise the non-negative risk on two tables of ``text``."""
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    bias = np.array([np.log(prior / (1 - prior))])
-    if not len(positive) or not len(unlabelled):
-        return ToxicityModel(pd.Index([], dtype=np.uint64), np.zeros(0), bias.item())
-    terms, scales = _telling_terms(positive, unlabelled)
-    rows, columns, densities = _densities(pa.concat_tables([positive, unlabelled]), terms)
-    values, weights = densities * scales[columns], np.zeros(len(terms))
+def _minimise_risk(features: pa.Table, positives: int, scales: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias for examples of which the first so many are confirmed."""
+    (columns, offsets), (densities, _) = flat_lists(features["columns"]), flat_lists(features["densities"])
+    rows, values = np.repeat(np.arange(len(features)), np.diff(offsets)), densities * scales[columns]
+    weights, bias = np.zeros(len(scales)), np.log([prior / (1 - prior)])
     optimiser = Adam([weights, bias])
     for step in range(_STEPS):
-        margins = np.bincount(rows, values * weights[columns], len(positive) + len(unlabelled)) + bias
-        slopes = np.concatenate(risk_slopes(margins[: len(positive)], margins[len(positive) :], prior))
-        gradient = np.bincount(columns, values * slopes[rows], len(terms)) + _PENALTY * prior / len(positive) * weights
+        margins = np.bincount(rows, values * weights[columns], len(features)) + bias
+        slopes = np.concatenate(risk_slopes(margins[:positives], margins[positives:], prior))
+        gradient = np.bincount(columns, values * slopes[rows], len(scales)) + _PENALTY * prior / positives * weights
         optimiser.step([gradient, slopes.sum(keepdims=True)], rate=0.1 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(terms, weights * scales, bias.item())
+    return weights * scales, bias.item()
 
 
 def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +140,71 @@ def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> t
     return np.full(len(positive), -prior / len(positive)), as_harmless
 
 
+def _examples(documents: DataFrame, confirmed: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """The two samples, told apart by ``confirmed``, each with one ``text`` of every ``family`` of copies."""
+    texts, chosen = texts_of(documents), row_sample(confirmed.select("doc_id"), max_examples)
+    thinned = {True: texts.join(F.broadcast(chosen), "doc_id", "left_semi"), False: row_sample(texts, max_examples)}
+    positive, unlabelled = (
+        text_sample(rows, max_examples, max_bytes).withColumn("confirmed", F.lit(kind))
+        for kind, rows in thinned.items()
+    )
+    return (
+        positive.union(unlabelled)
+        .repartition("doc_id")
+        .mapInArrow(_with_families, "doc_id bigint, text string, confirmed boolean, family bigint")
+        .groupBy("confirmed", "family")
+        .agg(F.min_by("text", F.struct("doc_id")).alias("text"))
+    )
+
+
+def _with_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are of one family if their three smallest hashes of word pairs agree. Wordless ones are left out."""
+    for batch in text_slices(batches):
+        words = Words.of(batch["text"], ALPHANUMERIC)
+        texts = np.split(words.hashes(), words.bounds[1:-1])
+        families = np.array([distinct(gram_hashes(hashes, 1 + (len(hashes) > 1)))[:3].sum() for hashes in texts])
+        yield batch.append_column("family", pa.array(families.view(np.int64))).filter(words.counts() > 0)
+
+
+def _telling_terms(examples: DataFrame, positives: int, unlabelled: int) -> DataFrame:
+    """Each ``term`` that far more confirmed texts hold than chance explains, with a ``scale`` that grows with that.
+
+    A term's log-likelihood ratio has to pay for one more parameter, as in the Bayesian information criterion.
+    """
+    seen, expected = F.sum("confirmed"), (F.sum("unlabelled") + 1) * positives / unlabelled
+    evidence, price = seen * F.log(seen / expected) - (seen - expected), 1 + math.log(positives) / 2
+    return (
+        examples.mapInArrow(_count_texts, "term bigint, confirmed bigint, unlabelled bigint")
+        .groupBy("term")
+        .agg((seen / expected).alias("lift"), evidence.alias("evidence"))
+        .where((F.col("lift") > _LEAST_LIFT) & (F.col("evidence") > price))
+        .orderBy(F.desc("evidence"), "term")
+        .limit(_MAX_TERMS)
+        .select("term", (F.log("lift") * (1 - price / F.col("evidence"))).alias("scale"))
+    )
+
+
+def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slice by slice, in how many examples of either kind each term occurs."""
+    for batch in text_slices(batches):
+        rows, hashes = _terms(Words.of(batch["text"], ALPHANUMERIC))
+        codes, terms = pd.factorize(hashes)
+        cells = distinct(rows << 32 | codes)
+        is_confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[cells >> 32]
+        counts = np.bincount(2 * (cells & 0xFFFFFFFF) + is_confirmed, minlength=2 * len(terms))
+        yield pa.record_batch({"term": terms, "confirmed": counts[1::2], "unlabelled": counts[::2]})
+
+
+def _features(examples: DataFrame, terms: pd.Index) -> DataFrame:
+    def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, *entries = _densities(batch["text"], terms)
+            lists = (list_column(rows, pa.array(values), len(batch)) for values in entries)
+            yield pa.record_batch([batch["confirmed"], batch["family"], *lists], schema=_FEATURES)
+
+    return examples.mapInArrow(featurise, from_arrow_schema(_FEATURES))
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each word, and of each beginning of a word that goes on after it."""
     word_rows = words.rows()
@@ -133,61 +213,18 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(words.ends - words.starts > size)
         rows.append(word_rows[longer])
         hashes.append(~span_hashes(words.data, words.starts[longer], words.starts[longer] + size))
-    return np.concatenate(rows), np.concatenate(hashes)
-
-
-def _word_slices(texts: pa.Table) -> Iterator[Words]:
-    return (Words.of(batch["text"], ALPHANUMERIC) for batch in text_slices(texts.to_batches()))
-
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
-def _joined(parts: Iterable[np.ndarray], dtype: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype), *parts])
 
-
-def _densities(texts: pa.Table, terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix of texts by terms, with one entry for each occurrence."""
-    rows, columns, counts = [], [], []
-    for words in _word_slices(texts):
+def _densities(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of a sparse matrix of texts by terms."""
+    parts, first_row = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
+    for batch in text_slices([pa.record_batch({"text": texts})]):
+        words = Words.of(batch["text"], ALPHANUMERIC)
         term_rows, hashes = _terms(words)
         found = terms.get_indexer(hashes)
-        rows.append(term_rows[found >= 0] + sum(map(len, counts)))
-        columns.append(found[found >= 0])
-        counts.append(words.counts())
-    rows, columns, counts = (_joined(parts, np.int64) for parts in (rows, columns, counts))
-    return rows, columns, _SMOOTHING_WORDS / (counts[rows] + _SMOOTHING_WORDS)
-
-
-def _text_counts(texts: pa.Table) -> Iterator[pd.Series]:
-    """Slice by slice, in how many texts each term occurs."""
-    for words in _word_slices(texts):
-        rows, hashes = _terms(words)
-        codes, different = pd.factorize(hashes)
-        yield pd.Series(np.bincount(distinct(rows << 32 | codes) & 0xFFFFFFFF), different)
-
-
-def _telling_terms(positive: pa.Table, unlabelled: pa.Table) -> tuple[pd.Index, np.ndarray]:
-    """The terms that far more confirmed texts hold than chance explains, and for each a scale that grows with that.
-
-    A term's log-likelihood ratio has to pay for one more parameter, as in the Bayesian information criterion.
-    """
-    counts = pd.concat(_text_counts(positive)).groupby(level=0).sum()
-    elsewhere = np.ones(len(counts))
-    for part in _text_counts(unlabelled):
-        found = counts.index.get_indexer(part.index)
-        elsewhere[found[found >= 0]] += part.to_numpy()[found >= 0]
-    seen, expected = counts.to_numpy(), elsewhere * len(positive) / len(unlabelled)
-    evidence = np.where(seen > expected, seen * np.log(seen / expected) - (seen - expected), 0)
-    best = np.argsort(-evidence, kind="stable")[:_MAX_TERMS]
-    price = 1 + np.log(len(positive)) / 2
-    best = best[evidence[best] > price]
-    return counts.index[best], np.log(seen / expected)[best] * (1 - price / evidence[best])
-
-
-def _without_copies(texts: pa.Table) -> pa.Table:
-    """The first of the texts that agree in their three smallest hashes of word pairs, leaving out wordless ones."""
-    firsts: dict[bytes, int] = {}
-    every_text = (text for words in _word_slices(texts) for text in np.split(words.hashes(), words.bounds[1:-1]))
-    for row, hashes in enumerate(every_text):
-        if len(hashes):
-            firsts.setdefault(distinct(gram_hashes(hashes, min(len(hashes), 2)))[:3].tobytes(), row)
-    return texts.take(np.fromiter(firsts.values(), np.int64))
+        cells, occurrences = np.unique(term_rows[found >= 0] << 32 | found[found >= 0], return_counts=True)
+        rows, lengths = cells >> 32, words.counts() / _SMOOTHING_WORDS + 1
+        parts.append((first_row + rows, cells & 0xFFFFFFFF, occurrences / lengths[rows]))
+        first_row += len(batch)
+    return tuple(map(np.concatenate, zip(*parts)))

@@ -73,6 +73,11 @@ def test_languages_with_the_same_letters_are_told_apart(spark, network):
     assert [found[i].lang_pred for i in range(len(texts))] == languages
 
 
+def test_a_rare_language_is_not_lost_to_sampling(spark):
+    rows = documents(spark, ["text"] * 2_001, lang=["aa"] * 2_000 + ["bb"])
+    assert fit_language_id(rows, max_examples=20, steps=1).languages == ["aa", "bb"]
+
+
 def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, network):
     mostly_second = f"{prose(1, 3_000, SYLLABLES['aa'])} {prose(2, 9_000, SYLLABLES['bb'])}"
     found = by_id(identify_language(with_clashes(documents(spark, [mostly_second, "12 + 3 😀", *ODD_TEXTS])), network))

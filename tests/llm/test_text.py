@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetledger.llm.frames import fetch_sample, row_sample
+from fleetledger.llm.frames import row_sample, text_sample
 from fleetledger.llm.graph import smallest_reachable
 from fleetledger.llm.text import ALPHANUMERIC, NON_SPACE, Words, gram_hashes, text_slices
 from tests.llm.corpora import documents, words_of
@@ -43,7 +43,7 @@ def test_slices_keep_every_row_and_stay_small():
 
 def test_samples_are_bounded_and_do_not_depend_on_partitions(spark):
     rows = documents(spark, ["ten bytes."] * 500 + ["x" * 2_000, None])
-    samples = [fetch_sample(row_sample(rows.repartition(count), 80), 80, 500) for count in (1, 7)]
+    samples = [text_sample(row_sample(rows.repartition(count), 80), 80, 500).toArrow() for count in (1, 7)]
     assert samples[0] == samples[1]
     assert len(samples[0]) == 50
 
