@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import distinct, list_column, offsets_of, ranges
-from fleetledger.llm.frames import broadcast, texts_of
+from fleetledger.llm.frames import broadcast, texts_of, without_ids
 from fleetledger.llm.text import ALPHANUMERIC, Words, gram_hashes, text_slices
 from fleetledger.sources.scratch import materialize
 
@@ -69,8 +69,7 @@ def benchmark_overlap(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that :func:`benchmark_overlap` does not find contaminated, with all their columns."""
-    contaminated = benchmark_overlap(documents, benchmark, **options).where("contaminated").select("doc_id")
-    return documents.join(materialize(contaminated), "doc_id", "left_anti")
+    return without_ids(documents, benchmark_overlap(documents, benchmark, **options).where("contaminated"))
 
 
 def _merged(sorted_spans: Column) -> Column:

@@ -16,22 +16,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.llm.frames import stores_result, texts_of
+from fleetledger.llm.frames import stores_result, texts_of, without_ids
 from fleetledger.llm.graph import smallest_reachable
 from fleetledger.llm.sketches import Similarity, link_cell, screen_cell, shingle_owners, shingle_texts, sketch_texts
 from fleetledger.sources.scratch import materialize
 
 _SKETCH_COLUMNS = "n_shingles bigint, sketch array<bigint>"
+_MEMBER_COLUMNS = ("tile", "doc_id", "component_id", "n_shingles", "sketch")
 _CELL = ("value", "low", "high")
 
 # A document takes one more place in a tile for every so many shingles, which bounds the bytes of a tile.
-_SHINGLES_PER_PLACE = 2_000
+_SHINGLES_PER_PLACE = 1_000
+
+# A hub is one document, so it costs little to copy it into many small cells.
+_PLACES_PER_HUB = 64
+
 _ROUNDING_MARGIN = 1e-9
 
 
 @stores_result
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), *, tile_size: int = 512
+    documents: DataFrame, similarity: Similarity = Similarity(), *, tile_size: int = 1_024
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
@@ -48,19 +53,12 @@ def near_duplicate_groups(
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     )
-    candidates = materialize(
-        texts.join(_list_keys(originals, similarity), "doc_id")
-        .transform(_one_row_per_id)
-        .mapInArrow(
-            partial(shingle_texts, similarity), f"doc_id bigint, keys array<bigint>, {_SKETCH_COLUMNS}, shingles binary"
-        )
-    )
+    candidates = materialize(_candidates(texts, _list_keys(originals, similarity), similarity))
 
-    lists = materialize(_inverted_lists(candidates, tile_size))
+    lists = materialize(_inverted_lists(candidates))
     around_hubs = smallest_reachable(_confirmed_links(_hub_cells(candidates, lists), similarity))
-    remaining = _labelled(_without_hopeless(candidates, lists, similarity).drop("shingles"), around_hubs)
-    open_cells = _unsettled_cells(materialize(remaining), lists, tile_size)
-    suspects = open_cells.groupBy(*_CELL).applyInArrow(lambda cell: screen_cell(similarity, cell), open_cells.schema)
+    remaining = _without_hopeless(candidates, lists.where(F.col("places") > tile_size), similarity).drop("shingles")
+    suspects = _screened(_unsettled_tiles(materialize(_labelled(remaining, around_hubs)), lists, tile_size), similarity)
     further = _confirmed_links(suspects.join(candidates.select("doc_id", "shingles"), "doc_id"), similarity)
     components = smallest_reachable(around_hubs.toDF("a", "b").where("a != b").union(further))
 
@@ -73,9 +71,18 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, once and with all its columns. Rows without an id stay."""
-    surplus = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
-    kept = _one_row_per_id(documents.where("doc_id IS NOT NULL").join(surplus, "doc_id", "left_anti"))
-    return documents.where("doc_id IS NULL").unionByName(kept)
+    groups = near_duplicate_groups(documents, similarity)
+    kept = without_ids(documents, groups.where("NOT kept"))
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return _one_row_per_id(kept.where("doc_id IS NOT NULL")).union(documents.where("doc_id IS NULL"))
+
+
+def _candidates(texts: DataFrame, keys: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that have ``keys``, with their full sets. If their ids are few, no other text is shuffled."""
+    columns = f"doc_id bigint, keys array<bigint>, {_SKETCH_COLUMNS}, shingles binary"
+    keyed = texts.join(materialize(keys.select("doc_id")), "doc_id", "left_semi").join(keys, "doc_id")
+    return _one_row_per_id(keyed).mapInArrow(partial(shingle_texts, similarity), columns)
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -113,8 +120,8 @@ def _entries(candidates: DataFrame) -> DataFrame:
     return candidates.select("*", F.posexplode("keys").alias("position", "value"))
 
 
-def _inverted_lists(candidates: DataFrame, tile_size: int) -> DataFrame:
-    """Per ``value``: the number of its ``members``, the ``tiles`` that they fill, and its ``hub``.
+def _inverted_lists(candidates: DataFrame) -> DataFrame:
+    """Per ``value``: the number of its ``members``, the ``places`` that they take, and its ``hub``.
 
     The hub is the member with the most keys, and then the smallest set: it has the least text of its own and so lies
     closest to the others.
@@ -123,7 +130,7 @@ def _inverted_lists(candidates: DataFrame, tile_size: int) -> DataFrame:
     return (
         _entries(candidates)
         .groupBy("value")
-        .agg(F.count("*").alias("members"), F.ceil(_places() / tile_size).alias("tiles"), hub.alias("hub"))
+        .agg(F.count("*").alias("members"), _places().alias("places"), hub.alias("hub"))
     )
 
 
@@ -134,7 +141,7 @@ def _hub_cells(candidates: DataFrame, lists: DataFrame) -> DataFrame:
         .join(lists, "value")
         .where("doc_id != hub")
         .groupBy("doc_id", "hub")
-        .agg(_tile_among(F.max("tiles")).alias("high"))
+        .agg(_tile_among(F.ceil(F.max("places") / _PLACES_PER_HUB)).alias("high"))
     )
     both_ends = "inline(array(struct(doc_id, high AS tile), struct(hub AS doc_id, -1L AS tile)))"
     members = spokes.selectExpr("hub AS value", "-1L AS low", "high", both_ends).distinct()
@@ -143,16 +150,16 @@ def _hub_cells(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def _without_hopeless(candidates: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take documents out of the lists of several tiles in which they cannot have a partner.
+def _without_hopeless(candidates: DataFrame, long_lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take documents out of those of the long lists in which they cannot have a partner.
 
     A shingle that no other member of such a list has lies in every union and in no intersection. So does each that
     the partner has to itself, and those are at least as many as the fewest in the list.
     """
-    long_lists = lists.where("tiles > 1")
     if long_lists.isEmpty():
         return candidates
-    entries = _entries(candidates).join(long_lists, "value", "left_semi").select("doc_id", "n_shingles", "value")
+    entries = _entries(candidates).select("doc_id", "n_shingles", "value")
+    entries = materialize(entries.join(long_lists, "value", "left_semi"))
     own = (
         candidates.join(entries, "doc_id", "left_semi")
         .select("doc_id", "shingles")
@@ -174,10 +181,11 @@ def _without_hopeless(candidates: DataFrame, lists: DataFrame, similarity: Simil
     return candidates.join(hopeless, "doc_id", "left").withColumn("keys", keys).drop("left")
 
 
-def _unsettled_cells(candidates: DataFrame, lists: DataFrame, tile_size: int) -> DataFrame:
-    """Cells that between them hold every unconnected pair of every list. A list of two was settled by its hub.
+def _unsettled_tiles(candidates: DataFrame, lists: DataFrame, tile_size: int) -> DataFrame:
+    """The ``members`` of each ``tile`` of the lists with unconnected pairs. A list of two was settled by its hub.
 
-    The largest component of a long list gets tiles of its own, which are never compared with one another.
+    A tile is to meet the tiles numbered below ``partners``. The largest component of a long list gets the last tiles
+    to itself, and those never meet one another.
     """
     entries = _entries(candidates)
     parts = entries.groupBy("value", "component_id").agg(_places().alias("places"))
@@ -197,19 +205,25 @@ def _unsettled_cells(candidates: DataFrame, lists: DataFrame, tile_size: int) ->
     in_main, main_tiles, mixed_tiles = F.col("component_id") == F.col("main"), F.col("main_tiles"), F.col("mixed_tiles")
     tile = F.when(in_main, mixed_tiles + _tile_among(main_tiles)).otherwise(_tile_among(mixed_tiles))
     partners = F.when(in_main, mixed_tiles).otherwise(mixed_tiles + main_tiles)
+    earlier = F.slice("keys", 1, F.col("position")).alias("earlier")
     return (
         entries.join(unsettled, "value")
-        .select("*", tile.alias("tile"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-        .select(
-            "value",
-            F.least("tile", "partner").alias("low"),
-            F.greatest("tile", "partner").alias("high"),
-            *("tile", "doc_id", "component_id", "n_shingles", "sketch"),
-            F.slice("keys", 1, F.col("position")).alias("earlier"),
-        )
-        # Spark would otherwise make do with the join's partitions, and leave all cells of a list to one task.
-        .repartition(*_CELL)
+        .withColumns({"tile": tile, "partners": partners})
+        .select("value", "tile", "partners", F.struct(*_MEMBER_COLUMNS, earlier).alias("member"))
+        # Spark would otherwise make do with the join's partitions, and leave all tiles of a list to one task.
+        .repartition("value", "tile")
+        .groupBy("value", "tile", "partners")
+        .agg(F.collect_list("member").alias("members"))
+    )
+
+
+def _screened(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair up tiles into cells, and keep the members whose sketches leave them a possible partner there."""
+    cells = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1))).select(
+        "value", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), "members"
     )
+    unpacked = cells.select(*_CELL, F.inline("members")).schema.toNullable()
+    return cells.groupBy(*_CELL).applyInArrow(lambda cell: screen_cell(similarity, cell), unpacked)
 
 
 def _confirmed_links(cells: DataFrame, similarity: Similarity) -> DataFrame:

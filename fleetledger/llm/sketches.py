@@ -102,8 +102,11 @@ def _with_sketches(similarity: Similarity, batch: pa.RecordBatch, sets: list[np.
     return sized.append_column("sketch", pa.ListArray.from_arrays(offsets, retained))
 
 
-def screen_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
-    """The rows of a cell whose sketches leave them a possible partner in it."""
+def screen_cell(similarity: Similarity, tiles: pa.Table) -> pa.Table:
+    """A row for each of the ``members`` of a cell's tiles whose sketch leaves it a possible partner there."""
+    members = tiles["members"].combine_chunks()
+    named, unpacked = tiles.drop_columns("members").take(members.value_parent_indices()), members.flatten()
+    cell = pa.table([*named.columns, *unpacked.flatten()], [*named.column_names, *unpacked.type.names])
     return cell.take(distinct(np.concatenate(_likely_pairs(similarity, cell))))
 
 

@@ -56,12 +56,12 @@ def test_groups_do_not_change_when_nothing_fits_one_task(spark, at_large_scale):
 
 def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
     def watched(*arguments):
-        cells = unsettled_cells(*arguments)
-        rows.append(cells.count())
-        return cells
+        tiles = unsettled_tiles(*arguments)
+        rows.extend(len(tile.members) for tile in tiles.collect())
+        return tiles
 
-    rows, unsettled_cells = [], near_duplicates._unsettled_cells
-    monkeypatch.setattr(near_duplicates, "_unsettled_cells", watched)
+    rows, unsettled_tiles = [], near_duplicates._unsettled_tiles
+    monkeypatch.setattr(near_duplicates, "_unsettled_tiles", watched)
     texts = [" ".join([prose(1, 104), *(f"w{page}-{i}" for i in range(5 + page % 60))]) for page in range(600)]
     assert by_id(near_duplicate_groups(documents(spark, texts), tile_size=32)) == brute_force(texts, 5)
     assert sum(rows) < len(texts)
