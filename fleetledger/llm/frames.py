@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import wraps
 
 from pyspark import Broadcast, cloudpickle
@@ -12,8 +13,12 @@ from fleetledger.session import sql_settings
 from fleetledger.sources.formats import publish
 from fleetledger.sources.scratch import materialize, scratch_dir, temporary_scratch
 
-# Every step ends in a stored table, so nothing can ask for its shuffle files again.
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Every step ends in a stored table or a fetched result, so nothing can ask for its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, and tasks work on far smaller slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -28,30 +33,31 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.join(listed, documents["doc_id"] == listed["doc_id"], "left_anti")
 
 
-def hash_sample(documents: DataFrame, share: float | Column) -> DataFrame:
-    """About the given share of the documents. The choice depends on their ids alone, so retried tasks repeat it."""
-    return documents.where(_lot() < share)
+def lot() -> Column:
+    """A number from 0 up to 1 that is drawn from the ``doc_id`` alone, so that retried tasks draw it again."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
 
 
 def row_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most so many rows, chosen by the hash of their ``doc_id``. Few more than that ever leave their partitions."""
-    return _first_drawn(hash_sample(rows, 1.1 * max_rows / max(rows.count(), 1)), max_rows)
+    return _first_drawn(rows.where(lot() < 1.1 * max_rows / max(rows.count(), 1)), max_rows)
 
 
 def text_sample(documents: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Of documents that have been thinned out already, the first drawn, up to so many rows and bytes of text."""
-    drawn = Window.orderBy(_lot(), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = Window.orderBy(lot(), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fitting = _first_drawn(documents.where(F.octet_length("text") <= max_bytes), max_rows)
     running = fitting.withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(drawn))
     return running.where(F.col("bytes_so_far") <= max_bytes).drop("bytes_so_far")
 
 
 def _first_drawn(rows: DataFrame, count: int) -> DataFrame:
-    return rows.orderBy(_lot(), "doc_id").limit(count)
+    return rows.orderBy(lot(), "doc_id").limit(count)
 
 
-def _lot() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+def frugal_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which the steps that an operator runs itself take little disk and memory."""
+    return sql_settings(spark, _STEP_SETTINGS)
 
 
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -61,7 +67,7 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_dir(spark, operator.__name__)
-        with temporary_scratch(spark), sql_settings(spark, _DROP_FINISHED_SHUFFLES):
+        with temporary_scratch(spark), frugal_steps(spark):
             return publish(operator(rows, *arguments, **options), folder)
 
     return run

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import list_column
-from fleetledger.llm.frames import broadcast, row_sample, text_sample, texts_of
+from fleetledger.llm.frames import broadcast, frugal_steps, row_sample, text_sample, texts_of
 from fleetledger.llm.log_bilinear import LogBilinear, Trainer
 from fleetledger.llm.text import NON_SPACE, Words, span_hashes, text_slices
 from fleetledger.sources.scratch import materialize
@@ -50,6 +50,15 @@ class Vocabulary:
     predicted: int
     named_contexts: int
 
+    @classmethod
+    def of(cls, counts: DataFrame, outputs: int, contexts: int, head_size: int) -> "Vocabulary":
+        """Fetch the head and the totals of a table of counts."""
+        tokens, types = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        head = counts.orderBy(F.desc("count"), "token").limit(max(head_size, outputs, contexts)).toArrow()
+        hashes, head_counts = pd.Index(head["token"].to_numpy()), head["count"].to_numpy()
+        frequent = int((head_counts >= _MIN_COUNT).sum())
+        return cls(hashes, head_counts, tokens, types, min(outputs, frequent), max(min(contexts // 2, frequent), 1))
+
     @property
     def context_count(self) -> int:
         """The number of contexts, the last of which is the start of a text."""
@@ -110,23 +119,13 @@ def fit_language_model(
     """
     texts = texts_of(training)
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token bigint, count bigint")
-    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    tokens, types = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    head = counts.orderBy(F.desc("count"), "token").limit(max(head_size, outputs, contexts)).toArrow()
-    head_counts = head["count"].to_numpy()
-    frequent = int((head_counts >= _MIN_COUNT).sum())
-    vocabulary = Vocabulary(
-        pd.Index(head["token"].to_numpy()),
-        head_counts,
-        tokens,
-        types,
-        predicted=min(outputs, frequent),
-        named_contexts=max(min(contexts // 2, frequent), 1),
-    )
-    network = LogBilinear.untrained(vocabulary.unigram(), vocabulary.context_count, dimensions, seed)
-    if tokens:
-        sample = text_sample(row_sample(texts, warm_up_documents), warm_up_documents, warm_up_bytes).toArrow()
-        network = _train_everywhere(texts, vocabulary, _warm_up(sample, vocabulary, network, seed), seed)
+    with frugal_steps(training.sparkSession):
+        counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
+        vocabulary = Vocabulary.of(counts, outputs, contexts, head_size)
+        network = LogBilinear.untrained(vocabulary.unigram(), vocabulary.context_count, dimensions, seed)
+        if vocabulary.tokens:
+            sample = text_sample(row_sample(texts, warm_up_documents), warm_up_documents, warm_up_bytes).toArrow()
+            network = _train_everywhere(texts, vocabulary, _warm_up(sample, vocabulary, network, seed), seed)
     return CorpusModel(counts, vocabulary, network)
 
 
@@ -144,7 +143,8 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
         return (_score_with_head(batch, *shared.value) for batch in text_slices(batches))
 
     scored = texts_of(documents).mapInArrow(score, _PARTIAL_SCORES)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    with frugal_steps(documents.sparkSession):
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     tails = (
         scored.select("row", F.explode("tail").alias("token"))
         .join(model.counts, "token")

@@ -21,7 +21,7 @@ from fleetledger.llm.text import text_slices
 from fleetledger.llm.tokens import BatchEncoder, read_tokenizer
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _ID_BYTES = 4
 
 
@@ -53,7 +53,7 @@ def pack_documents(
         packer = SumOfSquaresPacker(capacity, max_padding)
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, offsets = encoder.value.encode(batch["text"])
-            yield _pieces(batch, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, packer)
+            yield _pieces(batch, np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1, packer)
 
     return texts_of(documents, F.spark_partition_id().alias("partition")).mapInArrow(pack, _PIECES)
 
@@ -135,7 +135,7 @@ class SumOfSquaresPacker:
 def _pieces(batch: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, packer: SumOfSquaresPacker) -> pa.RecordBatch:
     placed = [(row, *piece) for row, size in enumerate(sizes.tolist()) for piece in packer.add(size)]
     rows, starts, lengths, sequences, offsets = np.array(placed).T
-    buffers = [None, pa.py_buffer(_ID_BYTES * offsets_of(lengths)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    buffers = [None, pa.py_buffer(_ID_BYTES * offsets_of(lengths)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(rows),

@@ -19,8 +19,8 @@ from fleetledger.llm.graph import unite
 from fleetledger.llm.text import NON_SPACE, Words, gram_hashes, text_slices
 
 _NO_VALUE = np.iinfo(np.int64).max
-_PAIRS_AT_ONCE = 8_192
-_VALUES_AT_ONCE = 4_096
+_PAIRS_AT_ONCE = 2_048
+_VALUES_AT_ONCE = 1_024
 _OWNER_SLICE_BYTES = 8 << 20
 
 
@@ -149,26 +149,24 @@ def _likely_pairs(similarity: Similarity, cell: pa.Table) -> tuple[np.ndarray, n
     if low == high:
         possible &= left[:, None] < right
     possible &= _overlaps(*flat_lists(cell["earlier"]), left, right) == 0
-    rows, columns = np.nonzero(possible)
-    a, b = left[rows], right[columns]
-    if not len(a):
-        return a, b
+    if not possible.any():
+        return left[:0], right[:0]
 
     values, offsets = flat_lists(cell["sketch"])
-    smaller, larger = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
-    overlap = _overlaps(values, offsets, left, right)[rows, columns]
-    enough = similarity.least_agreement()
-    plausible = similarity.reached(smaller, larger) & ((overlap >= enough) | similarity.reached(overlap, larger))
-    a, b = a[plausible], b[plausible]
-
+    overlaps, enough = _overlaps(values, offsets, left, right), similarity.least_agreement()
     sketches = np.full((len(cell), similarity.sketch_size), _NO_VALUE)
     sketches[np.arange(similarity.sketch_size) < np.diff(offsets)[:, None]] = values
-    likely = np.zeros(len(a), bool)
-    for first in range(0, len(a), _PAIRS_AT_ONCE):
-        part = slice(first, first + _PAIRS_AT_ONCE)
-        agreeing, retained = union_sketch_counts(sketches[a[part]], sketches[b[part]])
-        likely[part] = (agreeing >= enough) | similarity.reached(agreeing, retained)
-    return a[likely], b[likely]
+
+    def likely_among(pairs: np.ndarray) -> np.ndarray:
+        a, b, overlap = left[pairs // len(right)], right[pairs % len(right)], overlaps.ravel()[pairs].astype(np.int64)
+        smaller, larger = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        plausible = similarity.reached(smaller, larger) & ((overlap >= enough) | similarity.reached(overlap, larger))
+        a, b = a[plausible], b[plausible]
+        agreeing, retained = union_sketch_counts(sketches[a], sketches[b])
+        return np.array([a, b], np.int32)[:, (agreeing >= enough) | similarity.reached(agreeing, retained)]
+
+    pairs = np.flatnonzero(possible)
+    return tuple(np.hstack([likely_among(part) for part in np.array_split(pairs, len(pairs) // _PAIRS_AT_ONCE + 1)]))
 
 
 def union_sketch_counts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,4 +193,4 @@ def _overlaps(values: np.ndarray, offsets: np.ndarray, left: np.ndarray, right:
         holds = np.zeros((row_count, len(part)), np.float32)
         holds[rows[ranges(starts, lengths)], np.repeat(np.arange(len(part)), lengths)] = 1
         overlaps += holds[left] @ holds[right].T
-    return overlaps.astype(np.int64)
+    return overlaps

@@ -93,14 +93,14 @@ class BatchEncoder:
         self.chunks = np.zeros(0, np.uint64)
         self.starts = np.zeros(0, np.int32)
         self.sizes = np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
 
     def _learn(self, places: np.ndarray, hashes: np.ndarray, chunks: list[str]) -> None:
         ids, sizes = [self.ids], np.zeros(len(chunks), np.int32)
         for first in range(0, len(chunks), _CHUNKS_PER_CALL):
             part = chunks[first : first + _CHUNKS_PER_CALL]
             encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, self.ids.dtype))
             sizes[first : first + len(part)] = np.bincount(encoding.word_ids, minlength=len(part))
         self.chunks, self.starts, self.sizes, self.ids = (
             np.insert(self.chunks, places, hashes),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetledger.llm.arrays import Adam, distinct, flat_lists, list_column, sigmoid
-from fleetledger.llm.frames import broadcast, row_sample, text_sample, texts_of
+from fleetledger.llm.frames import broadcast, frugal_steps, row_sample, text_sample, texts_of
 from fleetledger.llm.text import ALPHANUMERIC, Words, gram_hashes, span_hashes, text_slices
 from fleetledger.sources.scratch import materialize, temporary_scratch
 
@@ -73,7 +73,7 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("the class prior is a share from 0 to 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    with temporary_scratch(documents.sparkSession):
+    with temporary_scratch(documents.sparkSession), frugal_steps(documents.sparkSession):
         examples = materialize(_examples(documents, confirmed, max_examples, max_bytes))
         positives, unlabelled = examples.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
         if not positives or not unlabelled:
