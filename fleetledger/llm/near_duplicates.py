@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.frames import stores_result, texts_of, without_ids
 from fleetledger.llm.graph import smallest_reachable
 from fleetledger.llm.sketches import Similarity, link_cell, screen_cell, shingle_owners, shingle_texts, sketch_texts
+from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.sources.scratch import materialize
 
 _SKETCH_COLUMNS = "n_shingles bigint, sketch array<bigint>"
@@ -223,6 +224,8 @@ def _screened(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         "value", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), "members"
     )
     unpacked = cells.select(*_CELL, F.inline("members")).schema.toNullable()
+    # A stated number of partitions: a cell is few bytes and much work, so they must not be merged by size.
+    cells = cells.repartition(shuffle_partitions(tiles.sparkSession), *_CELL)
     return cells.groupBy(*_CELL).applyInArrow(lambda cell: screen_cell(similarity, cell), unpacked)
 
 
