@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import Adam, ranges, sum_rows
-from fleetledger.llm.frames import broadcast, hash_sample, texts_of
+from fleetledger.llm.frames import broadcast, lot, texts_of
 from fleetledger.llm.text import text_slices, utf8
-from fleetledger.operators.ranking import top_per_group
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.scratch import materialize
 
@@ -118,7 +117,7 @@ def fit_language_id(
     ones are learnt too. Each gives an excerpt from anywhere in its text. A step draws languages, then excerpts, then
     windows, of which some are cut short to stand for short texts.
     """
-    sample = _excerpts(labelled, max_examples).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    sample = _excerpts(labelled, max_examples).toArrow().sort_by("lang")
     languages, firsts, counts = np.unique(sample["lang"].to_pylist(), return_index=True, return_counts=True)
     data, offsets = utf8(sample["text"].combine_chunks())
     every_window = _every_window(data)
@@ -154,11 +153,15 @@ def identify_language(documents: DataFrame, network: ByteNetwork) -> DataFrame:
 def _excerpts(labelled: DataFrame, max_examples: int) -> DataFrame:
     known = texts_of(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = materialize(known.groupBy("lang").count())
-    quota = max(max_examples // max(sizes.count(), 1), 1)
-    drawn = hash_sample(lookup(known, sizes, "lang"), 2 * quota / F.col("count"))
+    # A document's lot times the size of its language is about its rank there.
+    ranked = lookup(known, sizes, "lang").withColumn("rank", lot() * F.col("count"))
     start = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    excerpts = drawn.select("doc_id", "lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
-    return top_per_group(excerpts.where("text != ''"), quota, ["lang"], [F.xxhash64("doc_id"), "text"])
+    return (
+        ranked.where((F.col("rank") * sizes.count() < max_examples) & (F.col("text") != ""))
+        .select("rank", "lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
+        .orderBy("rank", "lang", "text")
+        .limit(max_examples)
+    )
 
 
 def _every_window(data: bytes) -> np.ndarray:
