@@ -25,12 +25,19 @@ from fleetledger.llm.frames import broadcast, frugal_steps, row_sample, text_sam
 from fleetledger.llm.text import ALPHANUMERIC, Words, gram_hashes, span_hashes, text_slices
 from fleetledger.sources.scratch import materialize, temporary_scratch
 
-_STEM_BYTES = (5, 6, 7)
+_STEM_BYTES = range(4, 9)
+_NO_TERM = 0
 _MAX_TERMS = 50_000
 
+# When terms are chosen, a longer text weighs no more than one of this many words. All its words count, each for less.
+_EVIDENCE_WORDS = 200
+
 # Densities are taken as if a text had this many more words, so that one word does not decide a short one.
 _SMOOTHING_WORDS = 100
 
+# Taken off each term's count in a text, since a lone occurrence is often an innocent word that begins alike.
+_DISCOUNT = 0.5
+
 # In a large sample even common words differ measurably. A term must also be this much more frequent in toxic text.
 _LEAST_LIFT = 1.25
 
@@ -75,10 +82,12 @@ def fit_toxicity(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     with temporary_scratch(documents.sparkSession), frugal_steps(documents.sparkSession):
         examples = materialize(_examples(documents, confirmed, max_examples, max_bytes))
-        positives, unlabelled = examples.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
-        if not positives or not unlabelled:
+        positives, confirmed_words, unlabelled_words = examples.selectExpr(
+            "count_if(confirmed)", "sum(weight) FILTER (WHERE confirmed)", "sum(weight) FILTER (WHERE NOT confirmed)"
+        ).first()
+        if not confirmed_words or not unlabelled_words:
             return ToxicityModel(pd.Index([], dtype=np.int64), np.zeros(0), math.log(prior / (1 - prior)))
-        telling = _telling_terms(examples, positives, unlabelled).toArrow()
+        telling = _telling_terms(examples, positives, confirmed_words / unlabelled_words).toArrow()
         terms = pd.Index(telling["term"].to_numpy())
         features = _features(examples, terms).toArrow().sort_by([("confirmed", "descending"), ("family", "ascending")])
     return ToxicityModel(terms, *_minimise_risk(features, positives, telling["scale"].to_numpy(), prior))
@@ -141,7 +150,7 @@ def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> t
 
 
 def _examples(documents: DataFrame, confirmed: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
-    """The two samples, told apart by ``confirmed``, each with one ``text`` of every ``family`` of copies."""
+    """The two samples, told apart by ``confirmed``, with a ``text`` and its ``weight`` per ``family`` of copies."""
     texts, chosen = texts_of(documents), row_sample(confirmed.select("doc_id"), max_examples)
     thinned = {True: texts.join(F.broadcast(chosen), "doc_id", "left_semi"), False: row_sample(texts, max_examples)}
     positive, unlabelled = (
@@ -151,9 +160,10 @@ def _examples(documents: DataFrame, confirmed: DataFrame, max_examples: int, max
     return (
         positive.union(unlabelled)
         .repartition("doc_id")
-        .mapInArrow(_with_families, "doc_id bigint, text string, confirmed boolean, family bigint")
+        .mapInArrow(_with_families, "doc_id bigint, text string, confirmed boolean, family bigint, weight bigint")
         .groupBy("confirmed", "family")
-        .agg(F.min_by("text", F.struct("doc_id")).alias("text"))
+        .agg(F.min_by(F.struct("text", "weight"), F.struct("doc_id")).alias("first"))
+        .select("confirmed", "family", "first.*")
     )
 
 
@@ -163,18 +173,20 @@ def _with_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words = Words.of(batch["text"], ALPHANUMERIC)
         texts = np.split(words.hashes(), words.bounds[1:-1])
         families = np.array([distinct(gram_hashes(hashes, 1 + (len(hashes) > 1)))[:3].sum() for hashes in texts])
-        yield batch.append_column("family", pa.array(families.view(np.int64))).filter(words.counts() > 0)
+        named = batch.append_column("family", pa.array(families.view(np.int64)))
+        weights = np.minimum(words.counts(), _EVIDENCE_WORDS)
+        yield named.append_column("weight", pa.array(weights)).filter(weights > 0)
 
 
-def _telling_terms(examples: DataFrame, positives: int, unlabelled: int) -> DataFrame:
-    """Each ``term`` that far more confirmed texts hold than chance explains, with a ``scale`` that grows with that.
+def _telling_terms(examples: DataFrame, positives: int, size_ratio: float) -> DataFrame:
+    """Each ``term`` that confirmed texts use far more than chance explains, with a ``scale`` that grows with that.
 
     A term's log-likelihood ratio has to pay for one more parameter, as in the Bayesian information criterion.
     """
-    seen, expected = F.sum("confirmed"), (F.sum("unlabelled") + 1) * positives / unlabelled
+    seen, expected = F.sum("confirmed"), (F.sum("unlabelled") + 1) * size_ratio
     evidence, price = seen * F.log(seen / expected) - (seen - expected), 1 + math.log(positives) / 2
     return (
-        examples.mapInArrow(_count_texts, "term bigint, confirmed bigint, unlabelled bigint")
+        examples.mapInArrow(_count_uses, "term bigint, confirmed double, unlabelled double")
         .groupBy("term")
         .agg((seen / expected).alias("lift"), evidence.alias("evidence"))
         .where((F.col("lift") > _LEAST_LIFT) & (F.col("evidence") > price))
@@ -184,15 +196,25 @@ def _telling_terms(examples: DataFrame, positives: int, unlabelled: int) -> Data
     )
 
 
-def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slice by slice, in how many examples of either kind each term occurs."""
+def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slice by slice, how often the examples of either kind use each term.
+
+    A text counts at most once for each different word that has the term, so repeating itself adds no evidence.
+    """
     for batch in text_slices(batches):
-        rows, hashes = _terms(Words.of(batch["text"], ALPHANUMERIC))
-        codes, terms = pd.factorize(hashes)
-        cells = distinct(rows << 32 | codes)
-        is_confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[cells >> 32]
-        counts = np.bincount(2 * (cells & 0xFFFFFFFF) + is_confirmed, minlength=2 * len(terms))
-        yield pa.record_batch({"term": terms, "confirmed": counts[1::2], "unlabelled": counts[::2]})
+        words = Words.of(batch["text"], ALPHANUMERIC)
+        spellings, hashes = _terms(words)
+        pairs, occurrences = np.unique(words.rows() << 32 | spellings, return_counts=True)
+        hashes = hashes[pairs & 0xFFFFFFFF]
+        pair, place = np.nonzero(hashes != _NO_TERM)
+        codes, terms = pd.factorize(hashes[pair, place])
+        cell, cells = pd.factorize((pairs[pair] >> 32) << 32 | codes)
+        rows = cells >> 32
+        thinning = np.minimum(_EVIDENCE_WORDS / words.counts()[rows], 1)
+        uses = np.minimum(np.bincount(cell), np.bincount(cell, occurrences[pair]) * thinning)
+        is_confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[rows]
+        totals = np.bincount(2 * (cells & 0xFFFFFFFF) + is_confirmed, uses, 2 * len(terms))
+        yield pa.record_batch({"term": terms, "confirmed": totals[1::2], "unlabelled": totals[::2]})
 
 
 def _features(examples: DataFrame, terms: pd.Index) -> DataFrame:
@@ -206,14 +228,16 @@ def _features(examples: DataFrame, terms: pd.Index) -> DataFrame:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each word, and of each beginning of a word that goes on after it."""
-    word_rows = words.rows()
-    rows, hashes = [word_rows], [words.hashes()]
-    for size in _STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > size)
-        rows.append(word_rows[longer])
-        hashes.append(~span_hashes(words.data, words.starts[longer], words.starts[longer] + size))
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
+    """The number of each word's spelling, and per spelling the hashes of itself and of its shorter beginnings."""
+    spellings, hashes = pd.factorize(words.hashes())
+    example = np.empty(len(hashes), np.int64)
+    example[spellings] = np.arange(len(spellings))
+    starts, ends = words.starts[example], words.ends[example]
+    stems = (
+        np.where(ends - starts > size, ~span_hashes(words.data, starts, np.minimum(starts + size, ends)), _NO_TERM)
+        for size in _STEM_BYTES
+    )
+    return spellings, np.column_stack([hashes, *stems]).view(np.int64)
 
 
 def _densities(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -221,10 +245,12 @@ def _densities(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray
     parts, first_row = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
     for batch in text_slices([pa.record_batch({"text": texts})]):
         words = Words.of(batch["text"], ALPHANUMERIC)
-        term_rows, hashes = _terms(words)
-        found = terms.get_indexer(hashes)
-        cells, occurrences = np.unique(term_rows[found >= 0] << 32 | found[found >= 0], return_counts=True)
+        spellings, hashes = _terms(words)
+        found = terms.get_indexer(hashes.ravel()).reshape(hashes.shape)
+        telling = np.flatnonzero((found >= 0).any(axis=1)[spellings])
+        columns = found[spellings[telling]]
+        cells, occurrences = np.unique((words.rows()[telling, None] << 32 | columns)[columns >= 0], return_counts=True)
         rows, lengths = cells >> 32, words.counts() / _SMOOTHING_WORDS + 1
-        parts.append((first_row + rows, cells & 0xFFFFFFFF, occurrences / lengths[rows]))
+        parts.append((first_row + rows, cells & 0xFFFFFFFF, (occurrences - _DISCOUNT) / lengths[rows]))
         first_row += len(batch)
     return tuple(map(np.concatenate, zip(*parts)))

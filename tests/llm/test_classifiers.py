@@ -45,6 +45,25 @@ def test_dropping_reads_whole_texts_and_leaves_odd_rows(spark, toxicity_model):
     assert all(0 <= row.score <= 1 for row in score_toxicity(rows, toxicity_model).collect())
 
 
+def test_a_short_stem_is_learnt_from_four_examples_and_found_with_new_endings(spark):
+    def inflected(seed: int) -> str:
+        return " ".join([prose(seed, 100), *(f"zorg{chr(ord('a') + (seed + i) % 26)}{seed}" for i in range(3))])
+
+    def corpus(seeds: range):
+        return documents(spark, [prose(seed, 100) if seed % 10 else inflected(seed) for seed in seeds], ids=seeds)
+
+    model = fit_toxicity(corpus(range(200)), spark.range(0, 40, 10).toDF("doc_id"), prior=0.1)
+    unseen = range(1_000, 1_100)
+    assert set(by_id(drop_toxic(corpus(unseen), model))) == {seed for seed in unseen if seed % 10}
+
+
+def test_a_word_that_one_confirmed_text_repeats_is_no_evidence(spark):
+    corpus = documents(spark, [f"{comment(0)} {'teapot ' * 150}", *map(comment, range(1, 500))])
+    model = fit_toxicity(corpus, spark.range(0, 500, 10).toDF("doc_id"), prior=0.2)
+    scores = by_id(score_toxicity(documents(spark, ["teapot " * 20, ""]), model))
+    assert scores[0].score == scores[1].score < 0.5
+
+
 def test_a_negative_risk_turns_the_step_around():
     sound = risk_slopes(np.array([1.0]), np.array([1.0, -1.0]), prior=0.5)
     overfitted = risk_slopes(np.array([9.0]), np.array([-9.0, -9.0]), prior=0.5)
