@@ -5,8 +5,9 @@ Of every ``w`` consecutive k-gram hashes only the smallest is kept as a fingerpr
 fingerprint that a document shares with the benchmark is extended to the windows around it, and those that the
 benchmark has are merged into spans.
 
-The benchmark's side of the join is broadcast, so the corpus is never shuffled. A benchmark too large for that is cut
-into shards of a checked size, each of which takes a scan of its own.
+A benchmark of a checked size is the broadcast side of that join, and the corpus is not shuffled. A larger one is cut
+into shards, and the fingerprints are joined across the cluster. A text then travels only to the shards that it hits, so
+the corpus is read twice however many there are.
 """
 
 import math
@@ -18,14 +19,23 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetledger.llm.arrays import distinct, list_column, offsets_of, ranges
 from fleetledger.llm.frames import broadcast, texts_of, without_ids
 from fleetledger.llm.text import ALPHANUMERIC, Words, gram_hashes, text_slices
+from fleetledger.operators.skew import lookup
 from fleetledger.sources.scratch import materialize
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_MATCHES = f"doc_id bigint, n_words bigint, spans {_SPANS}, item_ids array<string>"
+_MATCHES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_words": pa.int64(),
+        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "item_ids": pa.list_(pa.string()),
+    }
+)
 
 
 def benchmark_overlap(
@@ -46,14 +56,17 @@ def benchmark_overlap(
 
     A null text has no words, on either side. An item counts once however often it is listed; one without an id marks
     words but is not named. Documents without an id are left out, and rows that share an id give one row.
+    ``shard_bytes`` is how much of the benchmark's text is broadcast or held by one task, and changes no result.
     """
     texts = texts_of(documents).where("doc_id IS NOT NULL")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
-    shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-    found = _matches(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == 0), window_words)
-    for shard in range(1, shards):
-        part = _matches(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard), window_words)
-        found = found.union(materialize(part.where("size(spans) > 0")))
+    as_text = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("item_id", "text"))
+    items = benchmark.select(*as_text).where("text != ''").distinct()
+    item_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
+    if item_bytes <= shard_bytes:
+        found = _broadcast_matches(texts, items, window_words)
+    else:
+        shard = F.pmod(F.xxhash64("item_id", "text"), math.ceil(item_bytes / shard_bytes))
+        found = _joined_matches(texts, materialize(items.withColumn("shard", shard)), window_words, shard_bytes)
     hit_words = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
     return (
         found.groupBy("doc_id")
@@ -82,13 +95,67 @@ def _merged(sorted_spans: Column) -> Column:
     return F.aggregate(sorted_spans, F.array().cast(_SPANS), add)
 
 
-def _matches(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+def _broadcast_matches(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     index = broadcast(texts.sparkSession, _BenchmarkIndex.of(items.toArrow(), window_words))
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(index.value.match, text_slices(batches))
 
-    return texts.mapInArrow(match, _MATCHES)
+    return texts.mapInArrow(match, from_arrow_schema(_MATCHES))
+
+
+def _joined_matches(texts: DataFrame, items: DataFrame, window_words: int, tile_bytes: int) -> DataFrame:
+    """Join the fingerprints of both sides, and extend the hits in cells of one ``shard`` and one tile of its texts."""
+    listed = materialize(_shard_fingerprints(items, window_words))
+    # The window's length and the powers of two below it, at most.
+    guarantees = [row.guarantee for row in listed.select("guarantee").distinct().collect()]
+    winnowed = materialize(_text_fingerprints(texts, guarantees))
+    holders = listed.groupBy("fingerprint").agg(F.collect_set("shard").alias("shards"))
+    hits = materialize(
+        lookup(winnowed.selectExpr("doc_id", "bytes", "explode(fingerprints) AS fingerprint"), holders, "fingerprint")
+        .select("doc_id", "bytes", F.explode("shards").alias("shard"))
+        .distinct()
+    )
+    loads = materialize(hits.groupBy("shard").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("tiles")))
+    tiled = lookup(hits, loads, "shard").select("doc_id", "shard", F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile"))
+    copies = items.join(loads, "shard").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+    def extend(tile: pa.Table, shard: pa.Table) -> pa.Table:
+        index = _BenchmarkIndex.of(shard, window_words)
+        return pa.Table.from_batches(map(index.match, text_slices(tile.to_batches())), _MATCHES)
+
+    cells = texts.join(tiled, "doc_id").groupBy("shard", "tile").cogroup(copies.groupBy("shard", "tile"))
+    unmatched = winnowed.selectExpr("doc_id", "n_words", "array() AS spans", "array() AS item_ids")
+    return cells.applyInArrow(extend, from_arrow_schema(_MATCHES)).union(unmatched)
+
+
+def _shard_fingerprints(items: DataFrame, window_words: int) -> DataFrame:
+    def list_fingerprints(shard: pa.Table) -> pa.Table:
+        lists = _BenchmarkIndex.of(shard, window_words).fingerprints
+        values = pa.array([each.values.to_numpy().view(np.int64) for each in lists], pa.list_(pa.int64()))
+        guarantees = pa.array([each.guarantee for each in lists], pa.int64())
+        return pa.table({"shard": shard["shard"][: len(lists)], "guarantee": guarantees, "fingerprints": values})
+
+    return (
+        items.groupBy("shard")
+        .applyInArrow(list_fingerprints, "shard bigint, guarantee bigint, fingerprints array<bigint>")
+        .select("shard", "guarantee", F.explode("fingerprints").alias("fingerprint"))
+    )
+
+
+def _text_fingerprints(texts: DataFrame, guarantees: list[int]) -> DataFrame:
+    def of_text(hashes: np.ndarray) -> np.ndarray:
+        return distinct(np.concatenate([hashes[:0], *(winnow(hashes, each) for each in guarantees)])).view(np.int64)
+
+    def winnow_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words.of(batch["text"], ALPHANUMERIC)
+            values = pa.array(map(of_text, np.split(words.hashes(), words.bounds[1:-1])), pa.list_(pa.int64()))
+            counted = batch.drop_columns("text").append_column("n_words", pa.array(words.counts()))
+            yield counted.append_column("fingerprints", values)
+
+    sized = texts.withColumn("bytes", F.octet_length("text"))
+    return sized.mapInArrow(winnow_texts, "doc_id bigint, bytes int, n_words bigint, fingerprints array<bigint>")
 
 
 def winnow(hashes: np.ndarray, guarantee: int) -> np.ndarray:

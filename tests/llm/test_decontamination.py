@@ -59,9 +59,23 @@ def test_exactly_a_twentieth_is_contaminated_and_repeated_rows_go_together(spark
     assert set(by_id(kept)) == {2, 3}
 
 
-def test_empty_tables(spark):
-    assert benchmark_overlap(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
-    assert benchmark_overlap(documents(spark, ["a b"]), benchmark(spark, [])).collect() == [(0, 2, [], [], 0, False)]
+def test_a_passage_in_a_third_of_the_documents_is_found_through_the_join(spark, at_large_scale):
+    items = [(i, prose(i, 30)) for i in range(20)]
+    texts = [f"{prose(100 + seed, 5)} {'' if seed % 3 else items[0][1]}" for seed in range(300)]
+    rows = documents(spark, [*texts, texts[0], texts[0]], ids=[*range(300), 0, None])
+    found = by_id(benchmark_overlap(rows, benchmark(spark, items), shard_bytes=1_000))
+    assert {i: (row.n_hit, row.item_ids) for i, row in found.items()} == {
+        i: (0, []) if i % 3 else (30, ["0"]) for i in range(300)
+    }
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2])
+def test_empty_tables(spark, shard_bytes):
+    def overlap(texts, items):
+        return benchmark_overlap(documents(spark, texts), benchmark(spark, items), shard_bytes=shard_bytes).collect()
+
+    assert overlap([], [(1, "a b")]) == []
+    assert overlap(["a b"], []) == overlap(["a b"], [(1, "?!?")]) == [(0, 2, [], [], 0, False)]
 
 
 def test_winnowing_keeps_about_a_quarter_of_the_hashes():
