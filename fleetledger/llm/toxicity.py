@@ -35,8 +35,8 @@ _EVIDENCE_WORDS = 200
 # Densities are taken as if a text had this many more words, so that one word does not decide a short one.
 _SMOOTHING_WORDS = 100
 
-# Taken off each term's count in a text, since a lone occurrence is often an innocent word that begins alike.
-_DISCOUNT = 0.5
+# Taken off a beginning's count in a text, since a lone occurrence is often an innocent word that starts alike.
+_STEM_DISCOUNT = 0.5
 
 # In a large sample even common words differ measurably. A term must also be this much more frequent in toxic text.
 _LEAST_LIFT = 1.25
@@ -251,6 +251,7 @@ def _densities(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray
         columns = found[spellings[telling]]
         cells, occurrences = np.unique((words.rows()[telling, None] << 32 | columns)[columns >= 0], return_counts=True)
         rows, lengths = cells >> 32, words.counts() / _SMOOTHING_WORDS + 1
-        parts.append((first_row + rows, cells & 0xFFFFFFFF, (occurrences - _DISCOUNT) / lengths[rows]))
+        discounts = np.where(np.isin(cells & 0xFFFFFFFF, columns[:, 0]), 0, _STEM_DISCOUNT)
+        parts.append((first_row + rows, cells & 0xFFFFFFFF, (occurrences - discounts) / lengths[rows]))
         first_row += len(batch)
     return tuple(map(np.concatenate, zip(*parts)))
