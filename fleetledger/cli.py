@@ -16,7 +16,7 @@ from fleetledger.sources.quarantine import write_screened
 from fleetledger.sources.schemas import CORE_TABLES, SCHEMAS
 from fleetledger.sources.scratch import temporary_scratch
 from fleetledger.sources.storage import check_replaceable
-from fleetledger.sources.tables import Delivery, land_as_csv, read_rentals, read_table
+from fleetledger.sources.tables import Delivery, Source, land_as_csv, read_rentals, read_table
 from fleetledger.streaming import figures, matching, records, sessions
 
 log = logging.getLogger("fleetledger")
@@ -49,6 +49,11 @@ def _delivery(args: argparse.Namespace) -> Delivery:
     return Delivery(args.input, args.input_format, args.infer_schema, args.text_ids, args.single_line)
 
 
+def _source(args: argparse.Namespace) -> Source:
+    """Parquet files are taken as stored tables unless an option says how to read them."""
+    return args.input if _delivery(args) == Delivery(args.input, "parquet") else _delivery(args)
+
+
 def _show(frame: DataFrame) -> None:
     frame.show(_ROWS_SHOWN, truncate=False)
 
@@ -118,20 +123,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_corrections(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the corrected rental table up to date with all records and corrections, creating it if need be."""
-    table = corrections.CorrectedRentals(spark, args.output)
-    table.load(read_rentals(spark, args.input))
-    table.catch_up(read_table(spark, args.input, "rental_corrections"))
+    table = corrections.CorrectedRentals(spark, args.output, id_type=_delivery(args).id_type)
+    table.load(read_rentals(spark, _source(args)))
+    table.catch_up(read_table(spark, _source(args), "rental_corrections"))
 
 
 def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite those months of the day-and-location table that newly received records touch."""
-    table = refresh.MonthPartitionedKpis(spark, args.output)
-    table.refresh(read_rentals(spark, args.input), args.load_no, args.received_since)
+    table = refresh.MonthPartitionedKpis(spark, args.output, _delivery(args).id_type)
+    table.refresh(read_rentals(spark, _source(args)), args.load_no, args.received_since)
 
 
 def _merge_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one delivery of rentals into the stored location figures and show them."""
-    stored = refresh.IncrementalLocationKpis(spark, args.output, "string" if args.text_ids else "bigint")
+    stored = refresh.IncrementalLocationKpis(spark, args.output, _delivery(args).id_type)
     if not stored.merge(_delivery(args).load(spark, "rental_transactions"), args.batch_id):
         log.info("batch %d has been merged before and is skipped", args.batch_id)
     _show(stored.read())
@@ -139,25 +144,26 @@ def _merge_batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files in an inbox and show the result, or keep watching it at an interval."""
-    job = STREAMS[args.name](spark, args.input, args.output)
+    job = STREAMS[args.name](spark, _source(args), args.output)
     job.run(args.interval)
     _show(job.result())
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a folder of stored tables or a delivery, and show or write its result."""
-    is_stored = _delivery(args) == Delivery(args.input, "parquet")
-    _show_or_write(all_queries()[args.name](spark, args.input if is_stored else _delivery(args)), args)
+    _show_or_write(all_queries()[args.name](spark, _source(args)), args)
 
 
 def _query_list() -> str:
     return "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
 
 
-def _delivery_options(file_format: str) -> argparse.ArgumentParser:
+def _delivery_options(file_format: str, *, inference: bool = True) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--input-format", choices=FILE_FORMATS, default=file_format)
-    options.add_argument("--infer-schema", action="store_true", help="guess the column types instead of checking them")
+    options.set_defaults(infer_schema=False)
+    if inference:
+        options.add_argument("--infer-schema", action="store_true", help="guess column types instead of checking them")
     options.add_argument("--text-ids", action="store_true", help="take ids and locations as text, not as numbers")
     options.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
     return options
@@ -177,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     delivery, output_format = _delivery_options("csv"), _format_options("parquet", header=True)
+    # Tables that are kept up to date need the same types from every delivery, which inference cannot promise.
+    upkeep = _delivery_options("parquet", inference=False)
     output, optional_output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     output.add_argument("--output", required=True, help="the folder to write to")
     optional_output.add_argument("--output", help="the folder to write to; without it the first rows are shown")
@@ -197,14 +205,14 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, optional_output, output_format).add_argument("statement")
     add("workflow", _workflow, delivery, output).add_argument("--run-id")
     add("ingest", _ingest, output)
-    add("merge-corrections", _merge_corrections, output)
+    add("merge-corrections", _merge_corrections, upkeep, output)
     add("merge-batch", _merge_batch, delivery, output).add_argument("--batch-id", type=int, required=True)
 
-    command = add("refresh-months", _refresh_months, output)
+    command = add("refresh-months", _refresh_months, upkeep, output)
     command.add_argument("--load-no", type=int, required=True)
     command.add_argument("--received-since", help="a date or time; without it all months are written")
 
-    command = add("stream", _stream, output)
+    command = add("stream", _stream, upkeep, output)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--interval", help='for example "5 minutes"')
 

@@ -62,12 +62,12 @@ def lookup(
 
 
 def only_keys_of(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a large table to the non-null, whole-numbered keys that occur in ``rows``.
+    """A function that narrows a large table to the non-null keys, whole numbers or text, that occur in ``rows``.
 
     A few keys become a filter, which reaches the scan and skips files. Any more are joined.
     """
     keys = rows.select(key).where(F.isnotnull(key)).distinct()
-    listed = [str(row[0]) for row in keys.take(_MAX_LISTED_KEYS + 1)]
+    listed = [_sql_literal(row[0]) for row in keys.take(_MAX_LISTED_KEYS + 1)]
     if len(listed) <= _MAX_LISTED_KEYS:
         return lambda table: table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
     stored = materialize(keys)
@@ -130,6 +130,11 @@ def with_range(rows: DataFrame, name: str, value: Column, limits: Sequence[float
     )
 
 
+def _sql_literal(key: int | str) -> str:
+    """Text is given by its bytes, so that nothing in it needs escaping."""
+    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else str(key)
+
+
 def _even_parts(spark: SparkSession) -> int:
     """Into how many equal parts rows are cut. Two per shuffle partition leave room for parts that hash alike."""
     return 2 * shuffle_partitions(spark)

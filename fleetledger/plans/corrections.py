@@ -12,7 +12,7 @@ from fleetledger.functions.money import HALF_A_CENT, sum_or_zero
 from fleetledger.functions.times import day_label, rental_day
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.batch_table import BatchTable
-from fleetledger.sources.schemas import RENTAL_FIELDS, SCHEMAS, VERSION_FIELDS
+from fleetledger.sources.schemas import RENTAL_FIELDS, SCHEMAS, VERSION_FIELDS, with_id_type
 from fleetledger.sources.scratch import materialize
 
 
@@ -50,12 +50,13 @@ class CorrectedRentals:
 
     A batch writes only what it changes; readers merge that with the records, and every few batches it is folded in for
     good. What is new is decided by comparing with the table and not by a position in the log, so anything may be
-    offered again or out of order, and a stopped merge is simply run once more.
+    offered again or out of order, and a stopped merge is simply run once more. ``id_type`` is the SQL type of ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_deltas: int = 16) -> None:
-        self._table = BatchTable(spark, path, SCHEMAS["rental_corrections"], _merged, max_deltas)
-        self._unresolved = BatchTable(spark, path, SCHEMAS["rental_corrections"])
+    def __init__(self, spark: SparkSession, path: str, max_deltas: int = 16, id_type: str = "bigint") -> None:
+        schema = with_id_type(SCHEMAS["rental_corrections"], id_type)
+        self._table = BatchTable(spark, path, schema, _merged, max_deltas)
+        self._unresolved = BatchTable(spark, path, schema)
 
     def load(self, rentals: DataFrame) -> bool:
         """Store the records that the table lacks, and return whether there were any.

@@ -171,7 +171,8 @@ def latest_rental_versions(spark: SparkSession, source: Source) -> DataFrame:
 
 def merge_rental_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """The stored rental table after the change log has been merged into it in batches."""
-    table = corrections.CorrectedRentals(spark, scratch_dir(spark, "corrected-rentals"))
+    folder = scratch_dir(spark, "corrected-rentals")
+    table = corrections.CorrectedRentals(spark, folder, id_type=as_delivery(source).id_type)
     table.load(read_rentals(spark, source))
     table.catch_up(read_table(spark, source, "rental_corrections"))
     return table.read()
@@ -191,7 +192,7 @@ def settled_location_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def late_rows_partition_overwrite(spark: SparkSession, source: Source, cutoff: str = "2025-12-01") -> DataFrame:
     """The month-partitioned table, loaded with the records received before the cutoff and refreshed with the rest."""
     rentals = read_rentals(spark, source)
-    table = refresh.MonthPartitionedKpis(spark, scratch_dir(spark, "monthly-kpis"))
+    table = refresh.MonthPartitionedKpis(spark, scratch_dir(spark, "monthly-kpis"), as_delivery(source).id_type)
     table.refresh(rentals.where(F.col("received_at") < time_literal(cutoff)), load_no=1)
     table.refresh(rentals, load_no=2, received_since=cutoff)
     return table.read()
@@ -199,6 +200,7 @@ def late_rows_partition_overwrite(spark: SparkSession, source: Source, cutoff: s
 
 def incremental_location_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The location figures after merging the rentals half-year by half-year."""
-    figures = refresh.IncrementalLocationKpis(spark, scratch_dir(spark, "incremental-kpis"))
+    folder = scratch_dir(spark, "incremental-kpis")
+    figures = refresh.IncrementalLocationKpis(spark, folder, as_delivery(source).id_type)
     figures.merge_by_arrival(read_rentals(spark, source))
     return figures.read()

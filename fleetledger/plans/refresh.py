@@ -9,7 +9,7 @@ from fleetledger.quality.arrivals import latest_versions
 from fleetledger.session import side_by_side
 from fleetledger.sources.batch_table import BatchTable
 from fleetledger.sources.formats import overwrite_partitions, publish
-from fleetledger.sources.schemas import REQUIRED_FIELDS
+from fleetledger.sources.schemas import REQUIRED_FIELDS, with_id_type
 
 
 def write_latest_versions(rentals: DataFrame, output_dir: str) -> DataFrame:
@@ -23,16 +23,17 @@ def write_latest_versions(rentals: DataFrame, output_dir: str) -> DataFrame:
 
 
 class MonthPartitionedKpis:
-    """Transactions and revenue per day and location, stored with one partition per month."""
+    """Transactions and revenue per day and location, with a partition per month. Locations are of ``id_type``."""
 
     _SCHEMA = (
         "rental_month string, rental_date string, pickup_location bigint, "
         "total_transactions bigint, total_revenue double, load_no int"
     )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint") -> None:
         self._spark = spark
         self._path = path
+        self._schema = with_id_type(self._SCHEMA, id_type)
 
     def refresh(self, rentals: DataFrame, load_no: int, received_since: str | None = None) -> None:
         """Recompute, from all ``rentals`` so far, the months in which the records ``received_since`` a time start.
@@ -59,7 +60,7 @@ class MonthPartitionedKpis:
 
     def read(self) -> DataFrame:
         """The stored table; ``load_no`` is the load that last wrote a row's month."""
-        stored = self._spark.read.schema(self._SCHEMA).parquet(self._path)
+        stored = self._spark.read.schema(self._schema).parquet(self._path)
         return stored.select("rental_month", *stored.drop("rental_month").columns)
 
 

@@ -35,13 +35,15 @@ def read_csv(
     header: bool = True,
     multiline: bool = False,
     infer_schema: bool = False,
+    streaming: bool = False,
 ) -> DataFrame:
     """Read CSV files, failing on broken records and on files whose headers disagree.
 
     ``multiline`` allows line breaks inside quotes. Leave it off where it is not needed: such files cannot be
-    split between tasks.
+    split between tasks. With ``streaming`` the result is the stream of files that arrive anywhere under the path.
     """
-    reader = spark.read.options(
+    reader = (spark.readStream if streaming else spark.read).options(
+        recursiveFileLookup=streaming,
         header=header,
         multiLine=multiline,
         inferSchema=infer_schema,

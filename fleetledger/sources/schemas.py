@@ -42,6 +42,14 @@ def struct_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def with_id_type(schema: StructType | str, id_type: str) -> StructType:
+    """The schema with the given SQL type for its numbered ids and locations. Raw text fields stay text."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {field.name: field.dataType for field in fields}
+    numbered = (name for name in ID_FIELDS if types.get(name) == LongType())
+    return struct_of(**types | dict.fromkeys(numbered, DataType.fromDDL(id_type)))
+
+
 SCHEMAS: dict[str, StructType] = {
     "rental_transactions": struct_of(**RENTAL_FIELDS, received_at=TimestampNTZType()),
     "users": struct_of(

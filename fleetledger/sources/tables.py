@@ -13,7 +13,7 @@ from fleetledger.functions import quoted
 from fleetledger.functions.fields import null_if_empty
 from fleetledger.session import side_by_side, sql_settings
 from fleetledger.sources.formats import check_format, overwrite, read_csv
-from fleetledger.sources.schemas import ID_FIELDS, REQUIRED_FIELDS, SCHEMAS
+from fleetledger.sources.schemas import ID_FIELDS, REQUIRED_FIELDS, SCHEMAS, struct_of, with_id_type
 from fleetledger.sources.storage import modified_at
 
 # Tables with free text, whose CSV records may span several lines.
@@ -61,6 +61,11 @@ class Delivery:
         if self.infer_schema and self.text_ids:
             raise ValueError("inference would read the id 007 as 7; choose it or text ids, not both")
 
+    @property
+    def id_type(self) -> str:
+        """The SQL type of ids and locations, unless it is inferred."""
+        return "string" if self.text_ids else "bigint"
+
     def path(self, table: str) -> str:
         """Where the table's files lie."""
         return f"{self.folder}/{table}.{self.file_format}"
@@ -70,6 +75,26 @@ class Delivery:
         frame = self._read(spark, table)
         if table == "rental_transactions":
             require_columns(frame, REQUIRED_FIELDS, table)
+        return self._checked(frame, table)
+
+    def arrivals(self, spark: SparkSession, table: str) -> DataFrame:
+        """The stream of the files that arrive under ``<folder>/<table>``, with typed columns.
+
+        A stream cannot look at its files beforehand, so those in CSV need exactly the declared columns, in order.
+        """
+        if self.infer_schema:
+            raise ValueError("a stream cannot infer types from files that have yet to arrive")
+        inbox = f"{self.folder}/{table}"
+        if self.file_format == "parquet":
+            reader = spark.readStream.schema(with_id_type(SCHEMAS[table], self.id_type))
+            return reader.parquet(inbox, recursiveFileLookup=True)
+        as_text = struct_of(**dict.fromkeys(SCHEMAS[table].names, StringType()))
+        return self._checked(read_csv(spark, inbox, as_text, multiline=self._multiline(table), streaming=True), table)
+
+    def _multiline(self, table: str) -> bool:
+        return table in _FREE_TEXT_TABLES and not self.single_line
+
+    def _checked(self, frame: DataFrame, table: str) -> DataFrame:
         found = {field.name: field.dataType for field in frame.schema}
         declared = {field.name: field.dataType for field in SCHEMAS[table] if field.name in found}
         typed = frame.withColumns({name: self._typed(table, name, found[name], declared[name]) for name in declared})
@@ -80,7 +105,7 @@ class Delivery:
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
         if self.file_format == "parquet":
             return spark.read.parquet(self.path(table))
-        multiline = table in _FREE_TEXT_TABLES and not self.single_line
+        multiline = self._multiline(table)
         if not self.infer_schema:
             return read_csv(spark, self.path(table), multiline=multiline)
         with sql_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):

@@ -16,7 +16,7 @@ from fleetledger.kpis import locations
 from fleetledger.kpis.daily import daily_table, day_figures
 from fleetledger.kpis.users import user_measures
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
-from fleetledger.sources.schemas import SCHEMAS
+from fleetledger.sources.schemas import SCHEMAS, with_id_type
 from fleetledger.sources.tables import Source, read_table
 from fleetledger.streaming.first_seen import first_seen
 from fleetledger.streaming.job import StreamJob, batch_writer, file_writer
@@ -31,7 +31,7 @@ class LocationKpiStream(StreamJob):
 
     @cached_property
     def _totals(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/location_totals", locations.totals_schema())
+        return self.table("location_totals", locations.totals_schema())
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def add(additions: DataFrame, batch_id: int) -> bool:
@@ -57,7 +57,7 @@ class DailyKpiStream(StreamJob):
 
     @cached_property
     def _days(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/daily_kpis", self._SCHEMA)
+        return self.table("daily_kpis", self._SCHEMA)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def publish(days: DataFrame, batch_id: int) -> bool:
@@ -76,7 +76,7 @@ class UserMetricsStream(StreamJob):
 
     @cached_property
     def _users(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/user_metrics", self._SCHEMA, newest_per_key("user_id"))
+        return self.table("user_metrics", self._SCHEMA, newest_per_key("user_id"))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         users = self.arrivals().groupBy("user_id").agg(*user_measures(), F.max("received_at").alias("last_received"))
@@ -93,7 +93,7 @@ class VehiclePositionStream(StreamJob):
 
     @cached_property
     def _positions(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/positions", self._SCHEMA, newest_per_key("vehicle_id"))
+        return self.table("positions", self._SCHEMA, newest_per_key("vehicle_id"))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         dropoff = F.struct(
@@ -125,20 +125,18 @@ class ReturnWindowStream(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        inbox_dir: str,
+        inbox: Source,
         output_dir: str,
         master_dir: Source | None = None,
         late_after_hours: float = 48,
     ) -> None:
         """``master_dir`` is the folder with the locations table, if that does not lie in the inbox."""
-        super().__init__(spark, inbox_dir, output_dir)
-        desks = read_table(spark, master_dir or inbox_dir, "locations")
+        super().__init__(spark, inbox, output_dir)
+        desks = read_table(spark, master_dir or inbox, "locations")
         self._regions = desks.select(F.col("location_id").alias("dropoff_location"), "region_name")
         self._late_after_hours = late_after_hours
         self._late_path = f"{output_dir}/late_returns"
-        self._windows = BatchTable(
-            spark, f"{output_dir}/windows", self._SCHEMA, newest_per_key("region_name", "window_start")
-        )
+        self._windows = self.table("windows", self._SCHEMA, newest_per_key("region_name", "window_start"))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rentals, is_late = self.arrivals(), arrival_delay_hours() > self._late_after_hours
@@ -159,4 +157,5 @@ class ReturnWindowStream(StreamJob):
 
     def late_returns(self) -> DataFrame:
         """The records that were set aside."""
-        return self.spark.read.schema(SCHEMAS["rental_transactions"]).parquet(self._late_path)
+        schema = with_id_type(SCHEMAS["rental_transactions"], self.inbox.id_type)
+        return self.spark.read.schema(schema).parquet(self._late_path)

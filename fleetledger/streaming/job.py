@@ -1,17 +1,20 @@
 """What all streaming jobs share: reading an inbox, checkpoints, and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetledger.session import sql_settings
+from fleetledger.sources.batch_table import BatchTable, Resolve
 from fleetledger.sources.formats import drain
-from fleetledger.sources.schemas import SCHEMAS
+from fleetledger.sources.schemas import with_id_type
 from fleetledger.sources.scratch import temporary_scratch
 from fleetledger.sources.storage import qualified
+from fleetledger.sources.tables import Source, as_delivery
 
 # Used where the session does not say otherwise. State grows with users, vehicles and records, so it is kept off
 # the heap, and a batch uploads only its changes.
@@ -32,7 +35,9 @@ _MOUNTED_DISK_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """Reads the Parquet files that arrive under ``<inbox_dir>/<table>`` and keeps tables under ``output_dir`` current.
+    """Reads the files that arrive under ``<inbox>/<table>`` and keeps tables under ``output_dir`` current.
+
+    The inbox is a folder of Parquet files, or a ``Delivery`` where files are CSV or ids are text.
 
     Checkpoints lie beside the tables, so a job that is created again on the same folders carries on where the last
     one stopped, without losing or doubling a row.
@@ -40,9 +45,9 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[str, ...]] = ("rental_transactions",)
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: Source, output_dir: str) -> None:
         self.spark = spark
-        self.inbox_dir = inbox_dir
+        self.inbox = as_delivery(inbox)
         self.output_dir = output_dir
 
     @abstractmethod
@@ -55,8 +60,14 @@ class StreamJob(ABC):
 
     def arrivals(self, table: str = "rental_transactions") -> DataFrame:
         """The stream of a table's arriving files, with its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.inbox_dir}/{table}")
+        return self.inbox.arrivals(self.spark, table)
+
+    def table(
+        self, name: str, schema: StructType | str, resolve: Resolve | None = None, order: Sequence[str] = ()
+    ) -> BatchTable:
+        """One of the tables that the job keeps, with ids of the type that the inbox has."""
+        typed = with_id_type(schema, self.inbox.id_type)
+        return BatchTable(self.spark, f"{self.output_dir}/{name}", typed, resolve, order=order)
 
     def run(self, interval: str | None = None) -> None:
         """Process everything that has arrived and stop; with an ``interval`` such as ``"5 minutes"``, keep going."""

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetledger.functions.times import time_literal
 from fleetledger.operators.skew import lookup, only_keys_of
 from fleetledger.session import side_by_side
-from fleetledger.sources.batch_table import BatchTable
 from fleetledger.sources.scratch import materialize
+from fleetledger.sources.tables import Source
 from fleetledger.streaming.job import StreamJob, batch_writer
 
 _CORRECTION_COLUMNS = "correction_id bigint, rental_id bigint, change_type string, new_amount double"
@@ -26,20 +26,15 @@ class CorrectionMatchStream(StreamJob):
     inputs = ("rental_transactions", "rental_corrections")
 
     def __init__(
-        self, spark: SparkSession, inbox_dir: str, output_dir: str, days_before: int = 30, days_after: int = 1
+        self, spark: SparkSession, inbox: Source, output_dir: str, days_before: int = 30, days_after: int = 1
     ) -> None:
-        super().__init__(spark, inbox_dir, output_dir)
+        super().__init__(spark, inbox, output_dir)
         self._before, self._after = (F.expr(f"INTERVAL {days} DAYS") for days in (days_before, days_after))
-        self._records = BatchTable(
-            spark, f"{output_dir}/records", f"rental_id bigint, {_RECORD_COLUMNS}", order=["rental_id", "received_at"]
-        )
-        self._corrections = BatchTable(
-            spark,
-            f"{output_dir}/corrections",
-            f"{_CORRECTION_COLUMNS}, changed_at timestamp_ntz",
-            order=["correction_id"],
-        )
-        self._matches = BatchTable(spark, f"{output_dir}/matches", f"{_CORRECTION_COLUMNS}, {_RECORD_COLUMNS}")
+        records = f"rental_id bigint, {_RECORD_COLUMNS}"
+        corrections = f"{_CORRECTION_COLUMNS}, changed_at timestamp_ntz"
+        self._records = self.table("records", records, order=["rental_id", "received_at"])
+        self._corrections = self.table("corrections", corrections, order=["correction_id"])
+        self._matches = self.table("matches", f"{_CORRECTION_COLUMNS}, {_RECORD_COLUMNS}")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         records = self.arrivals().selectExpr("rental_id", "received_at", "total_amount AS old_amount")

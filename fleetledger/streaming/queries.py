@@ -3,56 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources.scratch import scratch_dir
-from fleetledger.sources.tables import Source
+from fleetledger.sources.tables import Delivery, Source, as_delivery
 from fleetledger.streaming import figures, matching, records, sessions
 from fleetledger.streaming.replay import replay
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    """A new inbox and output folder."""
-    return scratch_dir(spark, "inbox"), scratch_dir(spark, "stream")
+def _folders(spark: SparkSession, source: Source) -> tuple[Delivery, str]:
+    """A new inbox for ids like those of the source, and a new output folder."""
+    inbox = Delivery(scratch_dir(spark, "inbox"), "parquet", text_ids=as_delivery(source).text_ids)
+    return inbox, scratch_dir(spark, "stream")
 
 
 def stream_location_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The location figures, kept current from the stream of rental records."""
-    return replay(figures.LocationKpiStream(spark, *_folders(spark)), source)
+    return replay(figures.LocationKpiStream(spark, *_folders(spark, source)), source)
 
 
 def stream_daily_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The daily table, kept current from the stream; late records restate past days."""
-    return replay(figures.DailyKpiStream(spark, *_folders(spark)), source)
+    return replay(figures.DailyKpiStream(spark, *_folders(spark, source)), source)
 
 
 def stream_user_metrics_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's spending and mean rental duration, upserted as rentals stream in."""
-    return replay(figures.UserMetricsStream(spark, *_folders(spark)), source)
+    return replay(figures.UserMetricsStream(spark, *_folders(spark, source)), source)
 
 
 def stream_vehicle_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Each vehicle's last known location, from records that come out of order."""
-    return replay(figures.VehiclePositionStream(spark, *_folders(spark)), source)
+    return replay(figures.VehiclePositionStream(spark, *_folders(spark, source)), source)
 
 
 def stream_return_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Returns and revenue per region in sliding 24-hour windows, without records that came too late."""
-    return replay(figures.ReturnWindowStream(spark, *_folders(spark), master_dir=source), source)
+    return replay(figures.ReturnWindowStream(spark, *_folders(spark, source), master_dir=source), source)
 
 
 def stream_validate_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Per upload, the rows that were accepted and quarantined as they arrived."""
-    return replay(records.ValidationStream(spark, *_folders(spark)), source)
+    return replay(records.ValidationStream(spark, *_folders(spark, source)), source)
 
 
 def stream_deduplicate_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """Each version of a rental record once, with its first arrival."""
-    return replay(records.DeduplicationStream(spark, *_folders(spark)), source)
+    return replay(records.DeduplicationStream(spark, *_folders(spark, source)), source)
 
 
 def stream_correction_match(spark: SparkSession, source: Source) -> DataFrame:
     """Corrections paired with the rental records that they amend, and those that match nothing."""
-    return replay(matching.CorrectionMatchStream(spark, *_folders(spark)), source)
+    return replay(matching.CorrectionMatchStream(spark, *_folders(spark, source)), source)
 
 
 def stream_user_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's rentals grouped into journeys, which late records extend and join."""
-    return replay(sessions.SessionStream(spark, *_folders(spark)), source)
+    return replay(sessions.SessionStream(spark, *_folders(spark, source)), source)

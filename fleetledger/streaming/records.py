@@ -44,8 +44,7 @@ class DeduplicationStream(StreamJob):
 
     @cached_property
     def _versions(self) -> BatchTable:
-        schema = struct_of(**RENTAL_FIELDS, first_received=TimestampNTZType())
-        return BatchTable(self.spark, f"{self.output_dir}/versions", schema)
+        return self.table("versions", struct_of(**RENTAL_FIELDS, first_received=TimestampNTZType()))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rentals = self.arrivals().withColumnRenamed("received_at", "first_received")

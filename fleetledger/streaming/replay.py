@@ -20,7 +20,7 @@ _ARRIVAL_COLUMNS = {
 
 
 def replay(job: StreamJob, source: Source, batches: int = 3) -> DataFrame:
-    """Deliver the job's input tables to its empty inbox in batches of about equal size, and return its result.
+    """Deliver the job's input tables to its empty Parquet inbox in batches of similar size, and return its result.
 
     The job is started for each batch and stops after it, so every batch but the first is a restart from checkpoints.
     """
@@ -43,6 +43,6 @@ def _deliver(job: StreamJob, tables: dict[str, DataFrame], after: str | None, un
 
     def append(name: str) -> None:
         rows = tables[name].where(in_period(F.col(_ARRIVAL_COLUMNS[name])))
-        rows.write.mode("append").parquet(f"{job.inbox_dir}/{name}")
+        rows.write.mode("append").parquet(f"{job.inbox.folder}/{name}")
 
     side_by_side(job.spark, append, tables)

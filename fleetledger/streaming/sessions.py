@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetledger.functions import ColumnOrName, all_present
 from fleetledger.functions.times import MICROS_PER_HOUR, epoch_micros, period_number
 from fleetledger.operators.skew import only_keys_of
-from fleetledger.sources.batch_table import BatchTable, newest_per_key
+from fleetledger.sources.batch_table import newest_per_key
+from fleetledger.sources.tables import Source
 from fleetledger.streaming.job import StreamJob, batch_writer
 
 
@@ -21,12 +22,10 @@ class SessionStream(StreamJob):
 
     _SCHEMA = "user_id bigint, first_start timestamp_ntz, last_start timestamp_ntz, rentals bigint, total_spent double"
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, gap_hours: int = 72) -> None:
-        super().__init__(spark, inbox_dir, output_dir)
+    def __init__(self, spark: SparkSession, inbox: Source, output_dir: str, gap_hours: int = 72) -> None:
+        super().__init__(spark, inbox, output_dir)
         self._gap = gap_hours * MICROS_PER_HOUR
-        self._sessions = BatchTable(
-            spark, f"{output_dir}/sessions", self._SCHEMA, newest_per_key("user_id"), order=["user_id"]
-        )
+        self._sessions = self.table("sessions", self._SCHEMA, newest_per_key("user_id"), order=["user_id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rentals = self.arrivals().where(all_present("user_id", "rental_start_time"))
