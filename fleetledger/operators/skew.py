stream_correction_match: narrow each batch once, then join once

Symptom: Matching 2.7 million records and corrections read 57.9 million rows in 102 scans and 144 stages.
Evidence: Each batch was read four times, each key list was computed twice, and each new correction was expanded to 32 days for two joins and stored twice for each, while every new record was shuffled.
Fix: Take a batch's corrections and time spans in one pass, compute key lists once (stream_user_sessions shares this), and make one join of the corrected rentals' records with only the days that those records span. A heavy id is salted where narrowing the records needs a shuffle.
Effect: at 1 GB of input CPU 852 -> 647 s, shuffle 2.80 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 4.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3025 -> 1776 s, shuffle 17.62 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 37.68 -> 28.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 822 -> 566 s, shuffle 2.80 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 4.70 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.sources.formats import counted
 from fleetledger.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.fleetledger.rowsPerTask"
@@ -61,17 +62,18 @@ def lookup(
     return materialize(joined) if reused else joined
 
 
-def only_keys_of(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def only_keys_of(rows: DataFrame, key: str, *, salted: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows a large table to the non-null keys, whole numbers or text, that occur in ``rows``.
 
-    A few keys become a filter, which reaches the scan and skips files. Any more are joined.
+    A few keys become a filter, which reaches the scan and skips files. Any more are joined. ``rows`` is read once.
+    If ``salted``, a join that needs a shuffle first probes the table for heavy keys and spreads them over tasks.
     """
-    keys = rows.select(key).where(F.isnotnull(key)).distinct()
-    listed = [_sql_literal(row[0]) for row in keys.take(_MAX_LISTED_KEYS + 1)]
-    if len(listed) <= _MAX_LISTED_KEYS:
-        return lambda table: table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
+    keys, count = counted(rows.select(key).where(F.isnotnull(key)).distinct())
     stored = materialize(keys)
-    return lambda table: table.join(stored, key, "left_semi")
+    if count() > _MAX_LISTED_KEYS:
+        return lambda table: _semi_join(table, stored, key, salted)
+    listed = [_sql_literal(row[0]) for row in stored.collect()]
+    return lambda table: table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
 
 
 class Probe:
@@ -146,6 +148,13 @@ def _within_broadcast_threshold(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _semi_join(table: DataFrame, keys: DataFrame, key: str, salted: bool) -> DataFrame:
+    heavy = Probe.of(table.select(key)).heavy_keys(key) if salted and not _within_broadcast_threshold(keys) else None
+    if heavy is None:
+        return table.join(keys, key, "left_semi")
+    return _salted_join(table, keys.withColumn("_wanted", F.lit(True)), [key], heavy).where("_wanted").drop("_wanted")
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
     shares = F.coalesce("_shares", F.lit(1))
     # The input partition spreads even identical rows and, unlike a random salt, is the same when a task is retried.

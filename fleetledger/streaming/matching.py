@@ -1,6 +1,6 @@
 """Pairing corrections with the rental records that they amend, as both stream in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -53,11 +53,11 @@ class CorrectionMatchStream(StreamJob):
 
     def _match(self, batch: DataFrame, batch_id: int) -> bool:
         """Store the batch, then the pairs that it completes. Each of the three writes takes effect only once."""
-        logged = batch.where("correction_id IS NOT NULL").distinct()
+        logged, spans = _corrections_and_spans(batch)
         repeats = self._corrections.read(narrow=only_keys_of(logged, "correction_id"))
         new_rows = {
             self._records: batch.where("correction_id IS NULL"),
-            self._corrections: logged.join(repeats, "correction_id", "left_anti"),
+            self._corrections: logged.distinct().join(repeats, "correction_id", "left_anti"),
         }
         side_by_side(self.spark, lambda table: table.append(new_rows[table], batch_id), new_rows)
 
@@ -65,25 +65,51 @@ class CorrectionMatchStream(StreamJob):
         records, corrections = self._records.added_by(batch_id), self._corrections.added_by(batch_id)
         old_records = self._records.read("batch").where(F.col("batch") < batch_id).drop("batch")
         all_corrections = self._corrections.read()
-        reaching = _within_reach(all_corrections, "changed_at", records, "received_at", self._after, self._before)
-        reached = _within_reach(old_records, "received_at", corrections, "changed_at", self._before, self._after)
-        pairs = self._pairs(records, reaching).unionByName(self._pairs(reached, corrections))
+        reaching = materialize(
+            _within_reach(all_corrections, "changed_at", records, spans["received_at"], self._after, self._before)
+        )
+        reached = _within_reach(old_records, "received_at", corrections, spans["changed_at"], self._before, self._after)
+        amended = records.transform(only_keys_of(reaching, "rental_id", salted=True))
+        pairs = self._pairs(_by_record_age(amended, reached), _by_record_age(reaching, corrections))
         return self._matches.append(pairs, batch_id)
 
     def _pairs(self, records: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Join on rental and day, with each correction entered on every day that it reaches.
+        """Join on rental, ``new_record`` and day, with each correction entered on the days that it reaches.
 
         Only on the first and last of those days can a pair be formed that is no match, however busy a rental id is.
+        Days before a rental's first record and after its last are left out, so a single record takes a single day.
         """
+        dated = materialize(records).withColumn("day", F.col("received_at").cast("date"))
+        # Stored, because Spark splits a heavy key in a join of two tables, but not in a join with an aggregate.
+        recorded = materialize(dated.groupBy("rental_id").agg(F.min("day").alias("first"), F.max("day").alias("last")))
         earliest, latest = F.col("changed_at") - self._before, F.col("changed_at") + self._after
-        days = F.explode(F.sequence(earliest.cast("date"), latest.cast("date")))
-        # Stored first, because the planner's estimate of its size would overlook the expansion.
-        reach = materialize(corrections.withColumn("day", days))
-        dated = records.withColumn("day", F.col("received_at").cast("date"))
-        return lookup(dated, reach, "rental_id", "day").where(F.col("received_at").between(earliest, latest))
+        first, last = F.greatest("first", earliest.cast("date")), F.least("last", latest.cast("date"))
+        reach = (
+            corrections.join(recorded, "rental_id")
+            .where(F.isnotnull("changed_at") & (first <= last))
+            .select(*corrections.columns, F.explode(F.sequence(first, last)).alias("day"))
+        )
+        same_day = lookup(dated, reach, "rental_id", "new_record", "day")
+        return same_day.where(F.col("received_at").between(earliest, latest))
+
+
+def _corrections_and_spans(batch: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The batch's corrections as a stored table, and its first and last ``received_at`` and ``changed_at``.
+
+    Both come from one pass, because every action on a batch reads the files of both inputs again.
+    """
+    spans = Observation()
+    ends = (F.array(F.min(at), F.max(at)).cast("array<string>").alias(at) for at in ("received_at", "changed_at"))
+    corrections = materialize(batch.observe(spans, *ends).where("correction_id IS NOT NULL"))
+    return corrections, spans.get
 
 
-def _within_reach(stored: DataFrame, time: str, new: DataFrame, new_time: str, back: Column, on: Column) -> DataFrame:
-    """The stored rows of the new rows' rentals, from ``back`` before the first of those to ``on`` after the last."""
-    first, last = map(time_literal, new.selectExpr(f"string(min({new_time}))", f"string(max({new_time}))").first())
+def _within_reach(stored: DataFrame, time: str, new: DataFrame, span: list[str], back: Column, on: Column) -> DataFrame:
+    """The stored rows of the new rows' rentals, from ``back`` before the ``span`` of those to ``on`` after it."""
+    first, last = map(time_literal, span)
     return stored.where(F.col(time).between(first - back, last + on)).transform(only_keys_of(new, "rental_id"))
+
+
+def _by_record_age(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One side of the join, with ``new_record`` telling whether a row takes part in the pairs of new records."""
+    return new.withColumn("new_record", F.lit(True)).unionByName(old.withColumn("new_record", F.lit(False)))

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -55,6 +56,17 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], table: str = "rental_tra
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def metered(rows: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which add to ``rows_read`` each time they are read."""
+
+    def scan(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(scan, rows.schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables into a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -15,11 +15,11 @@ from fleetledger.operators.cooccurrence import cooccurrence
 from fleetledger.operators.propagation import propagate
 from fleetledger.operators.quantiles import nearest_rank_quantiles, percentiles
 from fleetledger.operators.ranking import top_per_group, with_descending_rank, with_standing
-from fleetledger.operators.skew import ROWS_PER_TASK_SETTING, lookup, with_range
+from fleetledger.operators.skew import ROWS_PER_TASK_SETTING, lookup, only_keys_of, with_range
 from fleetledger.operators.timelines import Timelines
 from fleetledger.operators.transport import shortest_transfers
 from fleetledger.session import sql_settings
-from tests.helpers import LARGE_SCALE_SETTINGS, assert_rows, rows_of
+from tests.helpers import LARGE_SCALE_SETTINGS, assert_rows, metered, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,24 @@ class TestLookup:
         assert max(per_task.values()) < 6000 / 8
 
 
+@pytest.mark.parametrize("keys", [0, 1_000, 1_001])
+def test_narrowing_reads_the_rows_once_and_ignores_their_nulls_and_repeats(spark, keys):
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame([(key,) for key in [None, *range(keys)] * 2], "key long")
+    table = spark.range(-1, 2_000).selectExpr("nullif(id, -1) AS key")
+    assert_rows(table.transform(only_keys_of(metered(rows, rows_read), "key")), [(key,) for key in range(keys)])
+    assert rows_read.value == rows.count()
+
+
+def test_salted_narrowing_spreads_a_heavy_key_over_tasks(spark, at_large_scale):
+    table = spark.range(0, 6000, numPartitions=40).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        narrowed = table.transform(only_keys_of(spark.range(3000).toDF("key"), "key", salted=True))
+        found = rows_of(narrowed.select("key", F.spark_partition_id()))
+    assert [key for key, _ in found] == [*[0] * 2000, *range(1, 3000, 3)]
+    assert max(Counter(task for _, task in found).values()) < 2000 / 3
+
+
 def test_a_limit_has_a_range_to_itself(spark):
     expected = [(-1e300, 0), (-0.0, 1), (0.0, 1), (1e-300, 2), (4.999, 2), (5.0, 3), (5.001, 4), (None, None)]
     rows = spark.createDataFrame([(value,) for value, _ in expected], "value double")

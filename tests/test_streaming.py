@@ -10,7 +10,19 @@ from pyspark.errors import StreamingQueryException
 from fleetledger.operators.skew import lookup
 from fleetledger.sources.batch_table import BatchTable, newest_per_key
 from fleetledger.streaming import figures, matching, records, sessions
-from tests.helpers import arrow_table, assert_rows, at, correction, data_files, rental, stop, upload, write_tables
+from fleetledger.streaming.job import StreamJob
+from tests.helpers import (
+    arrow_table,
+    assert_rows,
+    at,
+    correction,
+    data_files,
+    metered,
+    rental,
+    stop,
+    upload,
+    write_tables,
+)
 
 
 class Rig:
@@ -38,6 +50,14 @@ class Rig:
             (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture
+def inbox_rows_read(spark, monkeypatch):
+    """Counts the rows that jobs read from their inboxes."""
+    rows_read, arrivals = spark.sparkContext.accumulator(0), StreamJob.arrivals
+    monkeypatch.setattr(StreamJob, "arrivals", lambda *args: metered(arrivals(*args), rows_read))
+    return rows_read
+
+
 def test_location_figures_count_a_vehicle_once_across_batches(spark, tmp_path):
     rig = Rig(spark, tmp_path, figures.LocationKpiStream)
     untouched = (2, None, 1, None, None, None, 0, 2.0)
@@ -162,6 +182,38 @@ def test_a_batch_joins_only_its_own_rows_and_only_on_days_within_reach(spark, tm
     assert sum(formed) == job.result().where("received_at IS NOT NULL").count() == 1
 
 
+def test_matching_reads_a_batch_once_for_each_of_its_two_tables(spark, tmp_path, inbox_rows_read):
+    Rig(spark, tmp_path, matching.CorrectionMatchStream).feed([rental()] * 9, [correction(1, "2024-05-02")])
+    assert inbox_rows_read.value == 2 * 10
+
+
+def test_only_corrected_rentals_and_their_days_enter_the_join(spark, tmp_path, monkeypatch):
+    def watched_lookup(records, corrections, *keys):
+        joined.append((records.count(), corrections.select("day").distinct().count()))
+        return lookup(records, corrections, *keys)
+
+    rig, joined = Rig(spark, tmp_path, matching.CorrectionMatchStream), []
+    monkeypatch.setattr(matching, "lookup", watched_lookup)
+    rig.feed([rental(rental_id=number) for number in range(50)], [correction(1, "2024-05-02")])
+    assert joined == [(1, 1)]
+
+
+def test_rows_without_an_id_or_time_match_nothing_and_repeated_records_each_time(spark, tmp_path, at_large_scale):
+    rig = Rig(spark, tmp_path, matching.CorrectionMatchStream)
+    undated = [rental(received_at=None), rental(rental_id=2, received_at=None)]
+    rentals = [rental(total_amount=None), rental(rental_id=None), *undated]
+    log = [
+        correction(1, "2024-05-02", change_type=None),
+        correction(2, "2024-05-02", rental_id=2),
+        correction(3, "2024-05-02", rental_id=None),
+        correction(4, None),
+    ]
+    rig.feed(rentals, log * 2)
+    job = rig.feed(rentals, [*log, correction(5, "2024-04-30 11:00")])
+    matched = [(1, at("2024-05-01 11:00")), (5, at("2024-05-01 11:00"))]
+    assert_rows(job.result().select("correction_id", "received_at"), [*matched * 2, (2, None), (3, None), (4, None)])
+
+
 def test_a_batch_resolves_only_the_sessions_of_its_own_users(spark, tmp_path, monkeypatch):
     def watched_resolve(snapshot, changes):
         resolved.update(row.user_id for row in snapshot.union(changes).collect())
