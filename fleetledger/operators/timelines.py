rental_history_job: version ordinary rentals in one sorted pass

Symptom: The history of 2.7 million records and corrections read 18.6 million rows and shuffled every record four times.
Evidence: The job probed for heavy ids three times and stored and re-read two full-size tables, which only sliced timelines need. A last aggregate that paired starts with ends took 126 MB in a task.
Fix: Probe once and set heavy ids apart. For all other rentals the aggregate and the windows share one shuffle and one sort, and a version ends at the time of the next change. Heavy ids are still stored and sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 740 -> 453 s, shuffle 5.72 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 1.97 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 638 -> 203 MB; at 6 GB of input CPU 2904 -> 1681 s, shuffle 34.73 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 12.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 135 MB; with hot keys, at 1 GB of input CPU 739 -> 503 s, shuffle 5.71 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 1.97 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 638 -> 203 MB.

@@ -6,12 +6,14 @@ contribute. Ordinary keys stay in one piece, and without heavy keys the plan is
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import epoch_micros
-from fleetledger.operators.skew import Probe, with_range
+from fleetledger.operators.skew import Probe, lookup, with_range
+from fleetledger.sources.scratch import materialize
 
 
 class Timelines:
@@ -20,6 +22,7 @@ class Timelines:
     :attr:`rows` has the added column ``time_slice``, which is null where a key's timeline is in one piece. Heavy keys
     are looked for in ``key_source`` if given, a cheaper frame with about the same keys and times. No slice can
     separate identical rows, so say if ``copies_are_redundant``: masses of them are then reduced to one beforehand.
+    Where no key ``may_be_heavy``, the rows are not read to look for one.
     """
 
     def __init__(
@@ -30,13 +33,17 @@ class Timelines:
         *,
         key_source: DataFrame | None = None,
         copies_are_redundant: bool = False,
+        may_be_heavy: bool = True,
     ) -> None:
         self._key, self._order = key, order
         self.rows = rows.withColumn("time_slice", F.lit(None).cast("int"))
+        self._heavy_keys: DataFrame | None = None
         self._heavy_rows: DataFrame | None = None
+        if not may_be_heavy:
+            return
 
         probe = Probe.of((rows if key_source is None else key_source).select(key, order[0])).stored()
-        heavy = probe.heavy_keys(key)
+        self._heavy_keys = heavy = probe.heavy_keys(key)
         if heavy is None:
             return
         time = epoch_micros(order[0])
@@ -50,6 +57,18 @@ class Timelines:
             heavy_time = F.when(F.isnotnull("_shares"), time)
             self.rows = with_range(rows.join(heavy, key, "left"), "time_slice", heavy_time, limits).drop("_shares")
 
+    def narrowed_to(self, rows: DataFrame) -> "Timelines":
+        """The timelines of some of these rows, which keep their ``time_slice`` and so need no probe of their own.
+
+        Where there are slices the rows are stored, since every figure then reads them twice.
+        """
+        narrowed = copy(self)
+        narrowed.rows = rows
+        if self._heavy_keys is not None:
+            narrowed.rows = materialize(rows)
+            narrowed._heavy_rows = narrowed.rows.join(self._heavy_keys, self._key, "left_semi")
+        return narrowed
+
     def slice_window(self) -> WindowSpec:
         """The window over the rows of one slice, in order."""
         partition = [self._key] if self._heavy_rows is None else [self._key, "time_slice"]
@@ -65,11 +84,22 @@ class Timelines:
         within = F.max(column).over(_earlier(self.slice_window()))
         return self._across_slices(f"{column}_before", within, F.max, F.col(column), F.greatest)
 
-    def with_previous(self) -> DataFrame:
-        """The rows with the struct ``previous``: the ``order`` columns of the key's row just before, or null."""
-        row = F.struct(*self._order)
+    def with_previous(self, *columns: str) -> DataFrame:
+        """The rows with the struct ``previous``: ``order`` and any ``columns`` of the key's row before, or null."""
+        row = F.struct(*self._order, *columns)
         return self._across_slices("previous", F.lag(row).over(self.slice_window()), F.max, row, F.coalesce)
 
+    def with_next_time(self, figures: DataFrame) -> DataFrame:
+        """Add ``next_time``, that of the key's next row or null, to the ``figures`` that another method has given."""
+        time, slices = self._order[0], [self._key, "time_slice"]
+        windowed = figures.withColumn("next_time", F.lead(time).over(self.slice_window()))
+        if self._heavy_rows is None:
+            return windowed
+        next_start = F.lead(F.min(time)).over(Window.partitionBy(self._key).orderBy("time_slice"))
+        carried = self._heavy_rows.groupBy(*slices).agg(next_start.alias("_carried"))
+        joined = lookup(windowed, carried, *slices, key_source=self.rows)
+        return joined.select(*figures.columns, F.coalesce("next_time", "_carried").alias("next_time"))
+
     def _across_slices(
         self, name: str, within: Column, aggregate: Callable[..., Column], value: Column, combine: Callable[..., Column]
     ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import time_literal
-from fleetledger.operators.skew import lookup
+from fleetledger.operators.skew import Probe, lookup
 from fleetledger.operators.timelines import Timelines
 from fleetledger.sources.schemas import RENTAL_FIELDS, VERSION_FIELDS
 from fleetledger.sources.scratch import materialize
@@ -15,31 +15,15 @@ def rental_history(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
 
     A period runs from ``valid_from`` up to, and not including, ``valid_to``, which is null if it has not ended. Until
     a rental's first correction its latest record holds; from then on only corrections count, and a delete leaves it
-    absent. Records without an id are ignored. The timeline of a heavy rental id is cut into slices.
+    absent. Records without an id are ignored. Heavy rental ids are set apart, and their timelines cut into slices.
     """
-    changes = materialize(
-        Timelines(materialize(_states(rentals, corrections)), "rental_id", ["at", "state"])
-        .with_previous()
-        .where("NOT state <=> previous.state")
-        .selectExpr("rental_id", "at", "state", "int(isnotnull(state)) AS opens", "isnotnull(previous.state) AS closes")
-    )
-    # A change is the end of one version, the start of the next, or both.
-    ends = F.array(
-        F.expr("IF(closes, struct(opens_before AS version, false AS starts), NULL)"),
-        F.expr("IF(opens = 1, struct(opens_before + 1 AS version, true AS starts), NULL)"),
-    )
-    return (
-        Timelines(changes, "rental_id", ["at"])
-        .running_sums("opens")
-        .select("rental_id", "at", "state.*", F.inline(F.array_compact(ends)))
-        .groupBy("rental_id", "version")
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE starts) AS {name}") for name in VERSION_FIELDS),
-            F.expr("max(at) FILTER (WHERE starts) AS valid_from"),
-            F.expr("max(at) FILTER (WHERE NOT starts) AS valid_to"),
-        )
-        .select(*RENTAL_FIELDS, "version", "valid_from", "valid_to")
-    )
+    records, log = (rows.where("rental_id IS NOT NULL") for rows in (rentals, corrections))
+    heavy_ids = Probe.of(records.select("rental_id").union(log.select("rental_id"))).heavy_keys("rental_id")
+    if heavy_ids is None:
+        return _versions(records, log, heavy=False)
+    ordinary = _versions(*(rows.join(heavy_ids, "rental_id", "left_anti") for rows in (records, log)), heavy=False)
+    sliced = _versions(*(rows.join(heavy_ids, "rental_id", "left_semi") for rows in (records, log)), heavy=True)
+    return ordinary.unionByName(sliced)
 
 
 def rentals_as_of(history: DataFrame, moment: str) -> DataFrame:
@@ -49,20 +33,44 @@ def rentals_as_of(history: DataFrame, moment: str) -> DataFrame:
     return history.where((F.col("valid_from") <= instant) & ~ended).select(*RENTAL_FIELDS)
 
 
-def _states(rentals: DataFrame, corrections: DataFrame) -> DataFrame:
+def _versions(records: DataFrame, corrections: DataFrame, *, heavy: bool) -> DataFrame:
+    """The history of rentals that are all ``heavy``, or all ordinary."""
+    states = _states(records, corrections, heavy=heavy)
+    # Only timelines that are cut into slices read their rows more than once.
+    timelines = Timelines(materialize(states) if heavy else states, "rental_id", ["at"], may_be_heavy=heavy)
+    changes = timelines.narrowed_to(
+        timelines.with_previous("state")
+        .where("NOT state <=> previous.state")
+        .selectExpr("rental_id", "time_slice", "at", "state", "int(isnotnull(state)) AS opens")
+    )
+    # A change that leaves the rental present opens a version, and the next change of any kind ends it.
+    return (
+        changes.running_sums("opens")
+        .transform(changes.with_next_time)
+        .where("opens = 1")
+        .selectExpr("rental_id", "state.*", "opens_before + 1 AS version", "at AS valid_from", "next_time AS valid_to")
+    )
+
+
+def _states(records: DataFrame, corrections: DataFrame, *, heavy: bool) -> DataFrame:
     """The ``state`` of a rental, null if it is absent, ``at`` each instant at which something that counts happened."""
     fields = F.struct(*VERSION_FIELDS)
     first_changes = corrections.groupBy("rental_id").agg(F.min("changed_at").alias("first_change"))
+    # Ordinary rentals need not be searched for heavy ids again.
+    key_source = records if heavy else records.limit(0)
     recorded = (
-        lookup(rentals.where("rental_id IS NOT NULL"), first_changes, "rental_id")
+        lookup(records, first_changes, "rental_id", key_source=key_source)
         .where("first_change IS NULL OR received_at < first_change")
-        .groupBy("rental_id", F.col("received_at").alias("at"))
-        .agg(F.max(fields).alias("state"))
+        .select("rental_id", F.col("received_at").alias("at"), fields.alias("record"))
     )
-    outcome = F.when(~F.col("change_type").eqNullSafe("delete"), fields)
-    corrected = (
-        corrections.where("rental_id IS NOT NULL")
-        .groupBy("rental_id", F.col("changed_at").alias("at"))
-        .agg(F.max_by(outcome, "correction_id").alias("state"))
+    outcome = F.when(~F.col("change_type").eqNullSafe("delete"), fields).alias("outcome")
+    corrected = corrections.select("rental_id", F.col("changed_at").alias("at"), outcome, "correction_id")
+    events = recorded.unionByName(corrected, allowMissingColumns=True)
+    if not heavy:
+        # One shuffle and one sort then serve this aggregate and all the windows after it.
+        events = events.repartition("rental_id")
+    return (
+        events.groupBy("rental_id", "at", F.isnotnull("record"))
+        .agg(F.coalesce(F.max("record"), F.max_by("outcome", "correction_id")).alias("state"))
+        .select("rental_id", "at", "state")
     )
-    return recorded.unionByName(corrected)

@@ -1,17 +1,20 @@
 """The analyst's run, the consolidation of feeds and the rental history. All faulty input is made up for the tests."""
 
 import logging
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from fleetledger.cli import main
+from fleetledger.operators.skew import ROWS_PER_TASK_SETTING
 from fleetledger.plans.analyst import INPUT_TABLES, run_analyst_job
 from fleetledger.plans.consolidation import run_consolidation
 from fleetledger.plans.history import rental_history, rentals_as_of
+from fleetledger.session import sql_settings
 from fleetledger.sources.schemas import RENTAL_FIELDS
 from fleetledger.sources.tables import land_as_csv
-from tests.helpers import assert_rows, at, correction, data_files, frame, rental, upload, write_tables
+from tests.helpers import assert_rows, at, correction, data_files, frame, metered, rental, upload, write_tables
 
 
 class TestAnalystJob:
@@ -104,3 +107,47 @@ def test_a_history_joins_equal_states_and_has_gaps_after_deletes(spark):
     )
     for moment, amounts in {"2024-06-03": [(7.0,)], "2024-06-06": [], "2030-01-01": [(7.0,)]}.items():
         assert_rows(rentals_as_of(history, moment).select("total_amount"), amounts)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_an_ordinary_history_takes_one_probe_and_one_pass_with_one_sort(spark, capsys, threshold):
+    rows_read = spark.sparkContext.accumulator(0)
+    rentals = metered(frame(spark, [rental(rental_id=number) for number in range(100)]), rows_read)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        history = rental_history(rentals, frame(spark, [correction(1, "2024-06-01")], "rental_corrections"))
+        history.explain()
+        assert len(history.collect()) == 100
+    after_the_join = capsys.readouterr().out.partition("Union")[0]
+    assert [after_the_join.count(f"- {step} ") for step in ("Window", "Sort", "Exchange")] == [2, 1, 1]
+    assert rows_read.value == 2 * 100
+
+
+@pytest.mark.parametrize("rows_per_task", ["25", "1000000"])
+def test_a_long_history_with_nulls_and_repeats_is_the_same_whole_or_in_slices(spark, rows_per_task):
+    hours = [None, *(at("2024-06-01") + timedelta(hours=number) for number in range(1, 204))]
+    busy = [rental(received_at=hours[number], total_amount=float(number // 2)) for number in range(200)]
+    blank = dict.fromkeys(RENTAL_FIELDS) | {"rental_id": 2, "received_at": hours[1]}
+    log = [
+        correction(1, hours[200], "delete"),
+        correction(2, hours[201], "delete"),
+        correction(3, hours[202], None, total_amount=None),
+        correction(4, hours[203], rental_id=None),
+        correction(5, hours[203], "delete", rental_id=3),
+    ]
+    uncorrected = [record | {"rental_id": 4} for record in busy]
+    rentals = frame(spark, [*busy, *uncorrected, blank, rental(rental_id=None)] * 2)
+    with sql_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        history = rental_history(rentals, frame(spark, log * 2, "rental_corrections"))
+    assert_rows(
+        history.select("rental_id", "version", "total_amount", "valid_from", "valid_to"),
+        [
+            # A record without a time counts only if its rental has no correction.
+            (1, 1, 0.0, hours[1], hours[2]),
+            (4, 1, 0.0, None, hours[2]),
+            *((key, n + 1, float(n), hours[2 * n], hours[2 * n + 2]) for key in (1, 4) for n in range(1, 99)),
+            (1, 100, 99.0, hours[198], hours[200]),
+            (4, 100, 99.0, hours[198], None),
+            (1, 101, None, hours[202], None),
+            (2, 1, None, hours[1], None),
+        ],
+    )
